@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import MINUTES_PER_DAY
-from ridelog.models.features import starts_before, tokens, trip_features, with_linear_scores
-from ridelog.operators.cleaning import with_parsed_values
+from ridelog.models.features import starts_before, trip_traits, with_linear_scores
+from ridelog.operators.cleaning import with_distance, with_duration
 from ridelog.schema import ROUTE
 from ridelog.scratch import materialize
 
@@ -21,11 +21,11 @@ def predict_durations(rides: DataFrame, cutoff: date) -> DataFrame:
     The model is linear in the logarithm of the duration, so rush hours and kinds of place act as factors and stray
     values weigh little. Distance enters in narrow bands, which lets it bend and absorbs unit errors.
     """
-    timed = with_parsed_values(rides).where((F.col("distance") > 0) & F.col("minutes").isNotNull())
-    described = timed.withColumn("tokens", tokens(trip_features(bands_per_doubling=6)))
+    timed = with_distance(with_duration(rides)).where((F.col("distance") > 0) & F.col("minutes").isNotNull())
+    described = timed.withColumn("traits", trip_traits(bands_per_doubling=6))
     examples = materialize(
         described.where(starts_before(cutoff))
-        .groupBy("tokens")
+        .groupBy("traits")
         .agg(F.avg(F.log("minutes")).alias("label"), F.count(F.lit(1)).alias("weight"))
     )
     later = described.where(~starts_before(cutoff))

@@ -1,7 +1,6 @@
-"""Categorical ride features, written as tokens such as ``to=torre``, and linear models over them."""
+"""Categorical ride features, kept in a struct column ``traits``, and linear models over them."""
 
 import json
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,48 +12,53 @@ from pyspark.sql import functions as F
 from ridelog.functions.dates import is_weekend
 from ridelog.functions.text import place_kind
 
-# Models weigh this many of the commonest tokens. Rarer and unseen ones are ignored, while their rides still count.
+# Models weigh this many of the commonest trait values. Rarer and unseen ones weigh nothing, but their rides count.
 VOCABULARY_SIZE = 512
 
 
-def trip_features(bands_per_doubling: int = 1) -> dict[str, Column]:
-    """When a ride starts, what kinds of place it links and how far it goes. Needs ``with_parsed_values``."""
-    band = F.when(F.col("distance") > 0, F.floor(F.log2("distance") * bands_per_doubling))
-    return {
-        "hour": F.hour("started_at") + is_weekend("started_at").cast("int") * 24,
-        "from": place_kind("local_inicio"),
-        "to": place_kind("local_fim"),
-        "band": band,
-    }
+def trip_traits(bands_per_doubling: int = 1) -> Column:
+    """When a ride starts, what kinds of place it links and how far it goes. Needs ``started_at`` and ``distance``."""
+    return F.struct(
+        (F.hour("started_at") + is_weekend("started_at").cast("int") * 24).alias("hour"),
+        place_kind("local_inicio").alias("origin"),
+        place_kind("local_fim").alias("destination"),
+        F.floor(F.log2("distance") * bands_per_doubling).alias("band"),
+    )
 
 
 def starts_before(cutoff: date) -> Column:
     """Whether ``started_at`` lies before the cutoff; null for a ride without a valid start."""
-    return F.to_date("started_at") < F.lit(cutoff.isoformat()).cast("date")
-
-
-def tokens(features: Mapping[str, Column]) -> Column:
-    """An array with one ``name=value`` per feature. A null value is a token of its own."""
-    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()])
+    return F.col("started_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
 
 
 def with_linear_scores(
     rides: DataFrame, examples: DataFrame, estimator: LinearRegression | LogisticRegression
 ) -> DataFrame:
-    """Fit the estimator on the examples' one-hot ``tokens`` and add each ride's ``scores``, one per model output.
+    """Fit the estimator on the examples' one-hot ``traits`` and add each ride's ``scores``, one per model output.
 
-    A score is the intercept plus the weights of the ride's tokens. The weights, a vocabulary's worth at most, become
-    a literal of the plan, so scoring is a plain projection and the fitted model need not be sent to executors.
+    A score is the intercept plus the weights of the ride's traits. The weights, a vocabulary's worth at most, become
+    literals of the plan, so scoring is a plain projection and the fitted model need not be sent to executors.
     """
+    traits = {name: F.col("traits")[name].cast("string") for name in rides.schema["traits"].dataType.names}
+    tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]))
+    examples = examples.withColumn("tokens", tokens)
     encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
     model = estimator.fit(encoder.transform(examples))
     if isinstance(estimator, LinearRegression):
         weights, intercepts = model.coefficients.toArray().reshape(-1, 1), [model.intercept]
     else:
         weights, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray().tolist()
-    by_token = F.from_json(F.lit(json.dumps(dict(zip(encoder.vocabulary, weights.tolist())))), "map<string,array<double>>")
 
-    def add_token(scores: Column, token: Column) -> Column:
-        return F.coalesce(F.zip_with(scores, F.try_element_at(by_token, token), lambda a, b: a + b), scores)
-
-    return rides.withColumn("scores", F.aggregate("tokens", F.lit(intercepts).cast("array<double>"), add_token))
+    tables = {name: {} for name in traits}
+    for token, token_weights in zip(encoder.vocabulary, weights.tolist(), strict=True):
+        name, _, value = token.partition("=")
+        tables[name][value] = token_weights
+    found = {
+        f"_{name}": F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,array<double>>"), traits[name])
+        for name, table in tables.items()
+    }
+    scores = [
+        sum((F.coalesce(F.col(name)[output], F.lit(0.0)) for name in found), F.lit(intercept))
+        for output, intercept in enumerate(intercepts)
+    ]
+    return rides.withColumns(found).withColumn("scores", F.array(*scores)).drop(*found)

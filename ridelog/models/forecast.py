@@ -15,7 +15,7 @@ CATEGORIES = (BUSINESS, PERSONAL)
 _USUAL_FACTOR = 1.5
 
 
-def forecast_demand(rides: DataFrame, first_day: date, days: int, history_weeks: int = 20) -> DataFrame:
+def forecast_demand(rides: DataFrame, first_day: date, days: int = 31, history_weeks: int = 20) -> DataFrame:
     """Forecast the business and personal rides of each day from ``first_day`` on, beside the ``actual_rides``.
 
     A forecast is the weekday's median over the preceding weeks, times a linear trend fitted to the ordinary days among

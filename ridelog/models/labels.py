@@ -1,15 +1,15 @@
 """Predicting a ride's category and purpose. Models learn only from rides that start before the cutoff."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.text import fold_label
-from ridelog.models.features import starts_before, tokens, trip_features, with_linear_scores
-from ridelog.operators.cleaning import with_parsed_values
+from ridelog.models.features import starts_before, trip_traits, with_linear_scores
+from ridelog.operators.cleaning import with_distance, with_start
 from ridelog.schema import BUSINESS, PERSONAL, RIDE_COLUMNS, ROUTE
 from ridelog.scratch import materialize
 
@@ -22,11 +22,11 @@ def predict_categories(rides: DataFrame, cutoff: date) -> DataFrame:
 
     Returns each ride with its true ``categoria``, its ``business_probability`` and the ``predicted`` category.
     """
-    labelled = with_parsed_values(rides.where(F.col("categoria").isin(BUSINESS, PERSONAL)))
-    described = labelled.withColumn("tokens", tokens(trip_features()))
+    labelled = rides.where(F.col("categoria").isin(BUSINESS, PERSONAL))
+    described = with_distance(with_start(labelled)).withColumn("traits", trip_traits())
     examples = _count_examples(described.where(starts_before(cutoff)), "categoria")
-    scored = _with_probabilities(described.where(~starts_before(cutoff)), examples, [PERSONAL, BUSINESS])
-    probability = F.col("probabilities")[1]
+    scored = _with_class_scores(described.where(~starts_before(cutoff)), examples, [BUSINESS, PERSONAL])
+    probability = 1 / (1 + F.exp(F.col("scores")[1] - F.col("scores")[0]))
     return scored.select(
         "data_inicio",
         *ROUTE,
@@ -43,40 +43,34 @@ def suggest_purposes(rides: DataFrame, cutoff: date, class_count: int = 10) -> D
     The later rides that do declare a purpose show how good the suggestions are. ``predicted`` is null only if no ride
     before the cutoff declares a purpose.
     """
-    described = with_parsed_values(rides).withColumn(
-        "tokens", tokens(trip_features() | {"category": fold_label("categoria")})
-    )
+    traits = trip_traits().withField("category", fold_label("categoria"))
+    described = with_distance(with_start(rides)).withColumn("traits", traits)
     teaches = starts_before(cutoff) & F.col("proposito").isNotNull()
     examples = _count_examples(described.where(teaches), "proposito")
     commonest = examples.groupBy("answer").agg(F.sum("weight").alias("rides")).orderBy(F.desc("rides"), "answer")
     classes = [row.answer for row in commonest.take(class_count)]
-    scored = _with_probabilities(described.where(F.col("started_at").isNotNull() & ~teaches), examples, classes)
-    likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
+    scored = _with_class_scores(described.where(F.col("started_at").isNotNull() & ~teaches), examples, classes)
+    likeliest = F.array_position("scores", F.array_max("scores")).cast("int") - 1
     return scored.select(*RIDE_COLUMNS, F.get(_text_array(classes), likeliest).alias("predicted"))
 
 
 def _count_examples(rides: DataFrame, answer: str) -> DataFrame:
-    counted = rides.groupBy("tokens", F.col(answer).alias("answer")).agg(F.count(F.lit(1)).alias("weight"))
+    counted = rides.groupBy("traits", F.col(answer).alias("answer")).agg(F.count(F.lit(1)).alias("weight"))
     return materialize(counted).rows
 
 
-def _with_probabilities(rides: DataFrame, examples: DataFrame, classes: list[str]) -> DataFrame:
-    """Add the array ``probabilities``, one per class. With nothing to tell apart, no model is fitted."""
+def _with_class_scores(rides: DataFrame, examples: DataFrame, classes: list[str]) -> DataFrame:
+    """Add ``scores``: per class, its log-probability up to a constant. With nothing to tell apart, nothing is fitted."""
     label = F.array_position(_text_array(classes), F.col("answer")) - 1
     examples = examples.withColumn("label", label).where(F.col("label") >= 0)
     seen = {row.answer for row in examples.select("answer").distinct().take(2)}
     if len(seen) < 2:
-        prior = [float(name in seen) if seen else 1 / len(classes) for name in classes]
-        return rides.withColumn("probabilities", F.lit(prior).cast("array<double>"))
+        scores = [-math.inf if seen and name not in seen else 0.0 for name in classes]
+        return rides.withColumn("scores", F.lit(scores).cast("array<double>"))
     estimator = LogisticRegression(
-        family="multinomial", weightCol="weight", maxIter=_ITERATIONS, regParam=_REGULARISATION
-    )
-    return (
-        with_linear_scores(rides, examples, estimator)
-        .withColumn("odds", F.transform("scores", lambda score: F.exp(score)))
-        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
-        .withColumn("probabilities", F.transform("odds", lambda odds: odds / F.col("all_odds")))
+        family="multinomial", weightCol="weight", maxIter=_ITERATIONS, regParam=_REGULARISATION, tol=1e-4
     )
+    return with_linear_scores(rides, examples, estimator)
 
 
 def _text_array(values: list[str]) -> Column:

@@ -78,7 +78,8 @@ def screen_rides(raw: DataFrame) -> DataFrame:
     )
     accepted = F.col("reject_reason").isNull()
     cleaned = {name: F.when(accepted, F.lower(name)).otherwise(F.col(name)) for name in LABEL_COLUMNS}
-    return raw.withColumn("reject_reason", reason).withColumns(cleaned | {DAY: F.when(accepted, day_key("data_inicio"))})
+    cleaned[DAY] = F.when(accepted, day_key("data_inicio"))
+    return computed_once(raw, "reject_reason", reason).withColumns(cleaned)
 
 
 def repair_rides(rides: DataFrame) -> DataFrame:
@@ -93,15 +94,29 @@ def with_ride_kind(rides: DataFrame) -> DataFrame:
     return rides.withColumn("ride_kind", F.when(known, F.col("categoria")).otherwise(OTHER_KIND))
 
 
-def with_parsed_values(rides: DataFrame) -> DataFrame:
-    """Add ``distance``, ``started_at``, ``ended_at`` and ``minutes``, each null where the text does not yield one."""
-    return rides.withColumns(
-        {
-            "distance": parse_distance("distancia"),
-            "started_at": ride_time("data_inicio"),
-            "ended_at": ride_time("data_fim"),
-        }
-    ).withColumn("minutes", ride_minutes("started_at", "ended_at"))
+def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a column that is costly to compute.
+
+    After a plain ``withColumn``, Spark copies the expression into every filter that mentions the column. It does not
+    look through a generator, so a one-element ``explode`` has the expression evaluated once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(expression)))
+
+
+def with_distance(rides: DataFrame) -> DataFrame:
+    """Add ``distance`` as a number; null if it is unreadable."""
+    return computed_once(rides, "distance", parse_distance("distancia"))
+
+
+def with_start(rides: DataFrame) -> DataFrame:
+    """Add ``started_at`` as a zoneless timestamp; null if the start is no valid time."""
+    return computed_once(rides, "started_at", ride_time("data_inicio"))
+
+
+def with_duration(rides: DataFrame) -> DataFrame:
+    """Add ``started_at``, ``ended_at`` and the ``minutes`` between them; null unless that is a plausible duration."""
+    timed = computed_once(with_start(rides), "ended_at", ride_time("data_fim"))
+    return timed.withColumn("minutes", ride_minutes("started_at", "ended_at"))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

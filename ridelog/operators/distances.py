@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ridelog.functions.dates import month_key
-from ridelog.operators.cleaning import with_parsed_values
+from ridelog.operators.cleaning import with_distance
 from ridelog.operators.ranking import exact_percentiles, top_per_group
 from ridelog.schema import DAY, DISTANCE_TYPE, ROUTE, TOTAL_DISTANCE_TYPE
 
@@ -16,7 +16,7 @@ PERCENTILES = {"p50_dist": 50, "p90_dist": 90, "p99_dist": 99}
 
 def distance_percentiles(rides: DataFrame, percents: Mapping[str, int] = PERCENTILES) -> DataFrame:
     """Exact distance percentiles per day, and the number of ``measured_rides`` they rest on."""
-    percentiles = exact_percentiles(with_parsed_values(rides), [DAY], "distance", percents)
+    percentiles = exact_percentiles(with_distance(rides), [DAY], "distance", percents)
     return percentiles.withColumnRenamed("group_rows", "measured_rides")
 
 
@@ -26,7 +26,7 @@ def estimated_distance_percentiles(
     """Distance percentiles per month and category from mergeable sketches, off by at most ``1 / accuracy`` in rank."""
     fractions = [percent / 100 for percent in percents.values()]
     groups = (
-        with_parsed_values(rides)
+        with_distance(rides)
         .groupBy(month_key("data_inicio").alias("month_key"), "categoria")
         .agg(
             F.count("distance").alias("measured_rides"),
@@ -47,10 +47,6 @@ def estimated_distance_percentiles(
 def longest_rides(rides: DataFrame, count: int = 3) -> DataFrame:
     """Each day's longest rides with their ``ride_rank``. Ties go by start time and places."""
     details = ["data_inicio", *ROUTE]
-    order = [F.desc_nulls_last("distance"), *map(F.asc_nulls_last, details)]
-    candidates = with_parsed_values(rides).select(DAY, "distance", *details)
-    return (
-        top_per_group(candidates, [DAY], order, count, rank="ride_rank")
-        .where(F.col("distance").isNotNull())
-        .select(DAY, "ride_rank", "distance", *details)
-    )
+    order = [F.desc("distance"), *map(F.asc_nulls_last, details)]
+    measured = with_distance(rides).where(F.col("distance").isNotNull())
+    return top_per_group(measured, [DAY], order, count, rank="ride_rank").select(DAY, "ride_rank", "distance", *details)

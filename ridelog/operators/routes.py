@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import month_key
-from ridelog.operators.cleaning import is_complete, with_parsed_values
+from ridelog.operators.cleaning import is_complete, with_distance
 from ridelog.operators.ranking import exact_percentiles, top_per_group
 from ridelog.operators.skew import join_lookup
 from ridelog.schema import BUSINESS, ROUTE
@@ -63,4 +63,4 @@ def flow_balance(rides: DataFrame) -> DataFrame:
 
 
 def _measured_rides(rides: DataFrame) -> DataFrame:
-    return with_parsed_values(routed_rides(rides)).where(F.col("distance") > 0)
+    return with_distance(routed_rides(rides)).where(F.col("distance") > 0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import MINUTES_PER_DAY, iso_weekday, month_key
-from ridelog.operators.cleaning import with_parsed_values
+from ridelog.operators.cleaning import with_distance, with_duration, with_start
 from ridelog.operators.skew import join_lookup
 from ridelog.schema import BUSINESS, DAY, MEETING, PERSONAL
 from ridelog.scratch import materialize
@@ -17,7 +17,7 @@ def purpose_shares(rides: DataFrame) -> DataFrame:
     """
     group = ["month_key", "categoria"]
     purposes = materialize(
-        with_parsed_values(rides)
+        with_distance(rides)
         .groupBy(month_key("data_inicio").alias("month_key"), "categoria", "proposito")
         .agg(F.count(F.lit(1)).alias("rides"), F.sum("distance").alias("total_distance"))
     ).rows
@@ -30,7 +30,7 @@ def purpose_shares(rides: DataFrame) -> DataFrame:
 def hour_of_week_demand(rides: DataFrame) -> DataFrame:
     """Ride counts for each of the week's 168 hours, by the start of the rides that have a valid one."""
     counts = (
-        with_parsed_values(rides)
+        with_start(rides)
         .groupBy(iso_weekday("started_at").alias("iso_weekday"), F.hour("started_at").alias("start_hour"))
         .agg(
             F.count(F.lit(1)).alias("rides"),
@@ -50,7 +50,7 @@ def duration_and_speed(rides: DataFrame) -> DataFrame:
     moving = F.col("minutes").isNotNull() & (F.col("distance") > 0)
     distance, minutes = F.sum(F.when(moving, F.col("distance"))), F.sum(F.when(moving, F.col("minutes")))
     return (
-        with_parsed_values(rides)
+        with_distance(with_duration(rides))
         .groupBy(DAY)
         .agg(
             F.count("minutes").alias("timed_rides"),
@@ -68,7 +68,7 @@ def peak_concurrency(rides: DataFrame) -> DataFrame:
     A ride adds one at its start and takes it away at its end; one that passes midnight starts anew on the next day.
     These changes are summed per minute before the shuffle, so a day's running total has at most 1,440 rows.
     """
-    timed = with_parsed_values(rides).select(
+    timed = with_duration(rides).select(
         F.to_date("started_at").alias("date"),
         (F.hour("started_at") * 60 + F.minute("started_at")).alias("start"),
         "minutes",

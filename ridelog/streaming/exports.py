@@ -33,8 +33,12 @@ class IngestTables:
 
     @classmethod
     def of(cls, layout: Layout) -> "IngestTables":
-        """The stream's tables in a layout that the batch job does not use."""
-        return cls(layout.table("bronze", [LOAD]), layout.table("silver", [DAY, LOAD]), layout.table("refused_files", [LOAD]))
+        """The stream's tables in a layout, beside those of the batch job."""
+        return cls(
+            bronze=layout.table("stream_bronze", [LOAD]),
+            silver=layout.table("stream_silver", [DAY, LOAD]),
+            refused_files=layout.table("stream_refused_files", [LOAD]),
+        )
 
 
 def start_export_ingest(

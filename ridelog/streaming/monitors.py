@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelog.functions.dates import hour_start, ride_time
 from ridelog.functions.numbers import parse_distance
-from ridelog.operators.cleaning import is_complete
+from ridelog.operators.cleaning import is_complete, with_start
 from ridelog.plans.layout import Layout
 from ridelog.sinks.catalog import ensure_table
 from ridelog.sources.tables import partition_keys, read_partitions
@@ -31,7 +31,7 @@ def start_place_demand(
     A ride whose start was corrected counts wherever any of its messages puts it.
     """
     starts = (
-        messages.withColumn("started_at", ride_time("data_inicio"))
+        with_start(messages)
         .where(is_complete(["ride_id", "local_inicio", "started_at"]))
         .select(F.window("started_at", length, slide), "local_inicio", "ride_id")
         .withColumn("window_start", F.col("window.start"))
