@@ -8,8 +8,11 @@ _CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
 
 def cell_count(line: Column | str) -> Column:
-    """How many cells the line has, empty ones included."""
-    return F.regexp_count(F.concat(line, F.lit(";")), F.lit(_CELL))
+    """How many cells the line has, empty ones included. Only a line with quotes needs the regular expression."""
+    semicolon = F.lit(";")
+    matched = F.regexp_count(F.concat(line, semicolon), F.lit(_CELL))
+    counted = F.octet_length(line) - F.octet_length(F.replace(line, semicolon)) + 1
+    return F.when(F.contains(line, F.lit('"')), matched).otherwise(counted)
 
 
 def header_names(line: Column | str) -> Column:

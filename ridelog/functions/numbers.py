@@ -26,7 +26,9 @@ def parse_distance(text: Column | str) -> Column:
 
 def repair_distance(text: Column | str) -> Column:
     """Distance text with a decimal point for a comma and without a trailing unit: ``'4,3km'`` becomes ``'4.3'``."""
-    return F.replace(F.regexp_replace(F.trim(text), r"(?i)km\z", ""), F.lit(","), F.lit("."))
+    trimmed = F.trim(text)
+    number = F.when(F.lower(trimmed).endswith("km"), F.left(trimmed, F.length(trimmed) - 2)).otherwise(trimmed)
+    return F.replace(number, F.lit(","), F.lit("."))
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

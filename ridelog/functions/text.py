@@ -29,8 +29,10 @@ def is_blank(text: Column | str) -> Column:
 
 def fold_label(label: Column | str) -> Column:
     """The label in lower case without accents and outer spaces: ``' Negócio'`` becomes ``'negocio'``."""
-    accented, plain = _accent_table()
-    return F.trim(F.regexp_replace(F.translate(F.lower(label), accented, plain), r"\p{M}", ""))
+    lowered = F.lower(label)
+    is_ascii = F.octet_length(label) == F.length(label)
+    unaccented = F.regexp_replace(F.translate(lowered, *_accent_table()), r"\p{M}", "")
+    return F.trim(F.when(is_ascii, lowered).otherwise(unaccented))
 
 
 def place_kind(place: Column | str) -> Column:

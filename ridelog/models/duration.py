@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import MINUTES_PER_DAY
 from ridelog.models.features import starts_before, trip_traits, with_linear_scores
-from ridelog.operators.cleaning import with_distance, with_duration
+from ridelog.operators.parsing import with_distance, with_duration
 from ridelog.schema import ROUTE
 from ridelog.scratch import materialize
 
@@ -26,7 +26,7 @@ def predict_durations(rides: DataFrame, cutoff: date) -> DataFrame:
     examples = materialize(
         described.where(starts_before(cutoff))
         .groupBy("traits")
-        .agg(F.avg(F.log("minutes")).alias("label"), F.count(F.lit(1)).alias("weight"))
+        .agg(F.avg(F.log("minutes")).alias("label"), F.count("*").alias("weight"))
     )
     later = described.where(~starts_before(cutoff))
     if examples.count:

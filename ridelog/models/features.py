@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import is_weekend
 from ridelog.functions.text import place_kind
+from ridelog.operators.parsing import computed_once
+from ridelog.schema import DAY
 
 # Models weigh this many of the commonest trait values. Rarer and unseen ones weigh nothing, but their rides count.
 VOCABULARY_SIZE = 512
@@ -27,8 +29,8 @@ def trip_traits(bands_per_doubling: int = 1) -> Column:
 
 
 def starts_before(cutoff: date) -> Column:
-    """Whether ``started_at`` lies before the cutoff; null for a ride without a valid start."""
-    return F.col("started_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    """Whether a ride with a valid start lies before the cutoff. On stored silver, this skips the other partitions."""
+    return F.col(DAY) < cutoff.isoformat()
 
 
 def with_linear_scores(
@@ -39,26 +41,33 @@ def with_linear_scores(
     A score is the intercept plus the weights of the ride's traits. The weights, a vocabulary's worth at most, become
     literals of the plan, so scoring is a plain projection and the fitted model need not be sent to executors.
     """
-    traits = {name: F.col("traits")[name].cast("string") for name in rides.schema["traits"].dataType.names}
+    traits = {name: F.col(f"traits.{name}").cast("string") for name in rides.schema["traits"].dataType.names}
+    intercepts, weights = _fit(examples, traits, estimator)
+    tables = {name: F.from_json(F.lit(json.dumps(weights[name])), "map<string,array<double>>") for name in traits}
+    found = F.array(*[F.try_element_at(tables[name], value) for name, value in traits.items()])
+
+    def add(scores: Column, more: Column) -> Column:
+        return F.coalesce(F.zip_with(scores, more, lambda score, weight: score + weight), scores)
+
+    weighed = computed_once(rides, "_weights", found)
+    return weighed.withColumn("scores", F.aggregate("_weights", F.lit(intercepts), add)).drop("_weights")
+
+
+def _fit(
+    examples: DataFrame, traits: dict[str, Column], estimator: LinearRegression | LogisticRegression
+) -> tuple[list[float], dict[str, dict[str, list[float]]]]:
+    """The model's intercepts, and its weights by trait and value."""
     tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]))
     examples = examples.withColumn("tokens", tokens)
     encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
     model = estimator.fit(encoder.transform(examples))
     if isinstance(estimator, LinearRegression):
-        weights, intercepts = model.coefficients.toArray().reshape(-1, 1), [model.intercept]
+        matrix, intercepts = model.coefficients.toArray().reshape(-1, 1), [model.intercept]
     else:
-        weights, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray().tolist()
+        matrix, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray().tolist()
 
-    tables = {name: {} for name in traits}
-    for token, token_weights in zip(encoder.vocabulary, weights.tolist(), strict=True):
+    weights = {name: {} for name in traits}
+    for token, token_weights in zip(encoder.vocabulary, matrix.tolist(), strict=True):
         name, _, value = token.partition("=")
-        tables[name][value] = token_weights
-    found = {
-        f"_{name}": F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,array<double>>"), traits[name])
-        for name, table in tables.items()
-    }
-    scores = [
-        sum((F.coalesce(F.col(name)[output], F.lit(0.0)) for name in found), F.lit(intercept))
-        for output, intercept in enumerate(intercepts)
-    ]
-    return rides.withColumns(found).withColumn("scores", F.array(*scores)).drop(*found)
+        weights[name][value] = token_weights
+    return intercepts, weights

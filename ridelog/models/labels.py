@@ -7,9 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.functions.text import fold_label
 from ridelog.models.features import starts_before, trip_traits, with_linear_scores
-from ridelog.operators.cleaning import with_distance, with_start
+from ridelog.operators.parsing import with_distance, with_start
 from ridelog.schema import BUSINESS, PERSONAL, RIDE_COLUMNS, ROUTE
 from ridelog.scratch import materialize
 
@@ -22,8 +21,7 @@ def predict_categories(rides: DataFrame, cutoff: date) -> DataFrame:
 
     Returns each ride with its true ``categoria``, its ``business_probability`` and the ``predicted`` category.
     """
-    labelled = rides.where(F.col("categoria").isin(BUSINESS, PERSONAL))
-    described = with_distance(with_start(labelled)).withColumn("traits", trip_traits())
+    described = _describe(rides.where(F.col("categoria").isin(BUSINESS, PERSONAL)), trip_traits())
     examples = _count_examples(described.where(starts_before(cutoff)), "categoria")
     scored = _with_class_scores(described.where(~starts_before(cutoff)), examples, [BUSINESS, PERSONAL])
     probability = 1 / (1 + F.exp(F.col("scores")[1] - F.col("scores")[0]))
@@ -43,24 +41,28 @@ def suggest_purposes(rides: DataFrame, cutoff: date, class_count: int = 10) -> D
     The later rides that do declare a purpose show how good the suggestions are. ``predicted`` is null only if no ride
     before the cutoff declares a purpose.
     """
-    traits = trip_traits().withField("category", fold_label("categoria"))
-    described = with_distance(with_start(rides)).withColumn("traits", traits)
+    described = _describe(rides, trip_traits().withField("category", F.col("categoria")))
     teaches = starts_before(cutoff) & F.col("proposito").isNotNull()
     examples = _count_examples(described.where(teaches), "proposito")
     commonest = examples.groupBy("answer").agg(F.sum("weight").alias("rides")).orderBy(F.desc("rides"), "answer")
     classes = [row.answer for row in commonest.take(class_count)]
-    scored = _with_class_scores(described.where(F.col("started_at").isNotNull() & ~teaches), examples, classes)
+    scored = _with_class_scores(described.where(~teaches), examples, classes)
     likeliest = F.array_position("scores", F.array_max("scores")).cast("int") - 1
     return scored.select(*RIDE_COLUMNS, F.get(_text_array(classes), likeliest).alias("predicted"))
 
 
+def _describe(rides: DataFrame, traits: Column) -> DataFrame:
+    """The rides that have a valid start, with their ``traits``."""
+    return with_distance(with_start(rides).where(F.col("started_at").isNotNull())).withColumn("traits", traits)
+
+
 def _count_examples(rides: DataFrame, answer: str) -> DataFrame:
-    counted = rides.groupBy("traits", F.col(answer).alias("answer")).agg(F.count(F.lit(1)).alias("weight"))
+    counted = rides.groupBy("traits", F.col(answer).alias("answer")).agg(F.count("*").alias("weight"))
     return materialize(counted).rows
 
 
 def _with_class_scores(rides: DataFrame, examples: DataFrame, classes: list[str]) -> DataFrame:
-    """Add ``scores``: per class, its log-probability up to a constant. With nothing to tell apart, nothing is fitted."""
+    """Add ``scores``: per class, its log-probability up to a constant. A single class needs no model."""
     label = F.array_position(_text_array(classes), F.col("answer")) - 1
     examples = examples.withColumn("label", label).where(F.col("label") >= 0)
     seen = {row.answer for row in examples.select("answer").distinct().take(2)}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import is_weekend
-from ridelog.operators.cleaning import with_distance, with_start
+from ridelog.operators.parsing import with_distance, with_start
 from ridelog.scratch import materialize
 
 # Training merges points within a twentieth of a standard deviation in distance, so it runs on a small weighted grid.
@@ -22,7 +22,7 @@ def usage_segments(rides: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         with_distance(with_start(rides))
         .where(F.col("started_at").isNotNull() & (F.col("distance") > 0))
         .groupBy(F.hour("started_at").alias("start_hour"), is_weekend("started_at").alias("is_weekend"), "distance")
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(F.count("*").alias("rides"))
     )
     if points.count < 2:
         return points.rows.withColumn("segment", F.lit(0))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.errors import ValidationError
-from ridelog.functions.dates import day_key, ride_minutes, ride_time
+from ridelog.functions.dates import day_key, ride_time
 from ridelog.functions.numbers import parse_distance, repair_distance
 from ridelog.functions.text import column_named, fold_label
-from ridelog.operators.ranking import top_per_group
+from ridelog.operators.parsing import computed_once
 from ridelog.schema import BUSINESS, DAY, PERSONAL, REQUIRED_VALUES
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -23,9 +23,6 @@ Transform = Callable[[DataFrame], DataFrame]
 LABEL_COLUMNS = ("categoria", "proposito")
 OTHER_KIND = "outra"
 
-# Of two messages about one ride, the one that is greater in these columns is the later.
-MESSAGE_ORDER = ("sent_at", "message_id")
-
 
 def apply_transforms(rows: DataFrame, transforms: Iterable[Transform]) -> DataFrame:
     """Apply the transforms in order. Spark folds a chain of column transforms into one projection."""
@@ -89,42 +86,6 @@ def repair_rides(rides: DataFrame) -> DataFrame:
 
 
 def with_ride_kind(rides: DataFrame) -> DataFrame:
-    """Add ``ride_kind``: the category if it is business or personal, else ``outra``. Three values suit a partition key."""
+    """Add ``ride_kind``: the category if it is business or personal, else ``outra``. It suits a partition key."""
     known = F.col("categoria").isin(BUSINESS, PERSONAL)
     return rides.withColumn("ride_kind", F.when(known, F.col("categoria")).otherwise(OTHER_KIND))
-
-
-def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a column that is costly to compute.
-
-    After a plain ``withColumn``, Spark copies the expression into every filter that mentions the column. It does not
-    look through a generator, so a one-element ``explode`` has the expression evaluated once per row.
-    """
-    return rows.withColumn(name, F.explode(F.array(expression)))
-
-
-def with_distance(rides: DataFrame) -> DataFrame:
-    """Add ``distance`` as a number; null if it is unreadable."""
-    return computed_once(rides, "distance", parse_distance("distancia"))
-
-
-def with_start(rides: DataFrame) -> DataFrame:
-    """Add ``started_at`` as a zoneless timestamp; null if the start is no valid time."""
-    return computed_once(rides, "started_at", ride_time("data_inicio"))
-
-
-def with_duration(rides: DataFrame) -> DataFrame:
-    """Add ``started_at``, ``ended_at`` and the ``minutes`` between them; null unless that is a plausible duration."""
-    timed = computed_once(with_start(rides), "ended_at", ride_time("data_fim"))
-    return timed.withColumn("minutes", ride_minutes("started_at", "ended_at"))
-
-
-def count_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct row, with its number of ``copies``. Copies collapse before the shuffle."""
-    return rows.groupBy(*map(column_named, rows.columns)).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def latest_messages(messages: DataFrame) -> DataFrame:
-    """The last message sent about each ride. Messages without a ride are ignored."""
-    about_rides = messages.where(F.col("ride_id").isNotNull())
-    return top_per_group(about_rides, ["ride_id"], [F.desc(name) for name in MESSAGE_ORDER], 1)

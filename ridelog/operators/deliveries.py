@@ -16,7 +16,7 @@ def overwrite_scope(stored: DataFrame, batches: DataFrame) -> DataFrame:
     ``rows_by_day`` matches the delivered days, ``rows_by_lists`` also the delivered categories, and ``rows_by_pairs``
     only the combinations that the delivery holds. Both sides are reduced to one row per day and category first.
     """
-    stored_pairs = materialize(stored.groupBy(DAY, "categoria").agg(F.count(F.lit(1)).alias("rides"))).rows
+    stored_pairs = materialize(stored.groupBy(DAY, "categoria").agg(F.count("*").alias("rides"))).rows
     pairs = materialize(batches.select("batch_no", DAY, "categoria").distinct()).rows
     days = pairs.select("batch_no", DAY).distinct()
     categories = pairs.select("batch_no", "categoria").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ridelog.functions.dates import month_key
-from ridelog.operators.cleaning import with_distance
+from ridelog.operators.parsing import with_distance
 from ridelog.operators.ranking import exact_percentiles, top_per_group
 from ridelog.schema import DAY, DISTANCE_TYPE, ROUTE, TOTAL_DISTANCE_TYPE
 

@@ -18,7 +18,7 @@ def register_views(layers: Mapping[str, DataFrame]) -> None:
 
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per layer with its number of rows."""
-    return _stack({name: rows.agg(F.count(F.lit(1)).alias("row_count")) for name, rows in layers.items()})
+    return _stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in layers.items()})
 
 
 def preview(layers: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
@@ -33,8 +33,8 @@ def preview(layers: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
 
 def day_census(rides: DataFrame) -> DataFrame:
     """One row per day partition: its rides, their share of all, whether the key is a real date, and how many there are."""
-    days = rides.groupBy(DAY).agg(F.count(F.lit(1)).alias("rides"))
-    overall = days.agg(F.struct(F.sum("rides").alias("rides"), F.count(F.lit(1)).alias("days"))).scalar()
+    days = rides.groupBy(DAY).agg(F.count("*").alias("rides"))
+    overall = days.agg(F.struct(F.sum("rides").alias("rides"), F.count("*").alias("days"))).scalar()
     return days.withColumn("overall", overall).select(
         DAY,
         "rides",

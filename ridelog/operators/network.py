@@ -1,44 +1,48 @@
 """The network that rides form between places.
 
-Rides are reduced to distinct pairs of places first. Each iteration is a ``LookupJoin`` and an aggregation, so a hub's
-edges are spread over tasks, and ends in a reliable checkpoint, so a lost executor costs at most that iteration.
+Rides are reduced to distinct pairs of places first, and places are numbered, so iterations move only numbers. Each
+iteration is a lookup join and an aggregation, which spreads a hub's links over tasks, and ends in a reliable
+checkpoint, so a lost executor costs at most that iteration.
 """
 
-from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.operators.routes import route_medians
-from ridelog.operators.skew import LookupJoin, join_lookup
+from ridelog.operators.skew import RepeatedJoin, join_lookup
 from ridelog.schema import ROUTE, TOTAL_DISTANCE_TYPE
 from ridelog.scratch import Materialized, materialize
 
 
+class _Network(NamedTuple):
+    """``places`` has each ``place`` with its ``node`` number and ``departures``; ``links`` lead to a ``neighbour``."""
+
+    places: Materialized
+    links: DataFrame
+
+
 def rank_places(rides: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every place, with links weighted by their rides. Scores add up to 1.
 
     Rides that end where they began are ignored. A place without departures spreads its score over all places.
     """
-    pairs = materialize(_between_places(rides).groupBy(*ROUTE).count().toDF("place", "destination", "rides")).rows
-    ends = pairs.select("place", "rides").union(pairs.select("destination", F.lit(0)))
-    places = materialize(ends.groupBy("place").agg(F.sum("rides").alias("departures")))
-    links = join_lookup(pairs, places, ["place"]).select(
-        "place", "destination", (F.col("rides") / F.col("departures") * damping).alias("share")
-    )
+    places, links = _network(_count_routes(_between_places(rides)))
+    shares = links.select("node", "neighbour", (F.col("route_rides") / F.col("departures") * damping).alias("share"))
     # A link to itself that carries nothing keeps a place without arrivals in every iteration's result.
-    links = links.union(places.rows.select("place", "place", F.lit(0.0)))
-    outgoing = LookupJoin(materialize(links.hint("rebalance")).rows, ["place"])
+    shares = shares.union(places.rows.select("node", "node", F.lit(0.0)))
 
     # A score is what came in over links plus an even part of everything that did not travel over a link.
-    inflows = places.narrow(lambda rows: rows.select("place", F.lit(0.0).alias("inflow")))
+    inflows = places.narrow(lambda rows: rows.select("node", F.lit(0.0).alias("inflow")))
     even_part = 1 / max(places.count, 1)
-    for _ in range(iterations if places.count else 0):
-        passed_on = (F.col("inflow") + even_part) * F.col("share")
-        arrived = outgoing.join(inflows).groupBy("destination").agg(F.sum(passed_on))
-        inflows = materialize(arrived.toDF("place", "inflow"), total=F.sum("inflow"))
-        even_part = (1 - inflows.metrics["total"]) / places.count
-    return inflows.rows.select("place", (F.col("inflow") + even_part).alias("score"))
+    inflow, share = F.col("inflow"), F.col("share")
+    with RepeatedJoin(materialize(shares.hint("rebalance")).rows, ["node"]) as outgoing:
+        for _ in range(iterations if places.count else 0):
+            arrived = outgoing.join(inflows).groupBy("neighbour").agg(F.sum((inflow + even_part) * share))
+            inflows = materialize(arrived.toDF("node", "inflow"), total=F.sum(inflow))
+            even_part = (1 - inflows.metrics["total"]) / places.count
+    return places.rows.join(inflows.rows, "node").select("place", (inflow + even_part).alias("score"))
 
 
 def connected_areas(rides: DataFrame) -> DataFrame:
@@ -47,17 +51,20 @@ def connected_areas(rides: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its first neighbour in a
     fresh random order. The network shrinks by a constant factor each time, however long its chains are.
     """
-    pairs = materialize(rides.select(*ROUTE).distinct().toDF("node", "neighbour")).rows
-    places = pairs.select(F.explode(F.array("node", "neighbour")).alias("place")).dropna().distinct()
-    members = places.withColumn("node", F.col("place"))
-    links = _distinct_links(pairs)
-    seeds = count()
-    while links.count:
-        leaders = _choose_leaders(links.rows, next(seeds))
-        members = _follow(members, "node", leaders)
-        links = _distinct_links(_follow(_follow(links.rows, "node", leaders), "neighbour", leaders))
-    members = materialize(members).rows
-    areas = members.groupBy("node").agg(F.min("place").alias("area_name"), F.count(F.lit(1)).alias("area_places"))
+    places, links = _network(_count_routes(rides))
+    merges = []
+    remaining = _distinct_links(links)
+    while remaining.count:
+        leaders = _choose_leaders(remaining.rows, seed=len(merges))
+        remaining = _distinct_links(_follow(_follow(remaining.rows, "node", leaders), "neighbour", leaders))
+        merges.append(leaders)
+
+    # Going from the last merge to the first, each step is only as large as the network was at that time.
+    while len(merges) > 1:
+        later, earlier = merges.pop(), merges.pop()
+        merges.append(materialize(_follow(earlier.rows, "leader", later)))
+    members = _follow(places.rows, "node", merges[0]) if merges else places.rows
+    areas = members.groupBy("node").agg(F.min("place").alias("area_name"), F.count("*").alias("area_places"))
     return join_lookup(members, materialize(areas), ["node"]).select("place", "area_name", "area_places")
 
 
@@ -67,50 +74,63 @@ def distances_from_hub(rides: DataFrame) -> DataFrame:
     A leg is a route that riders have driven, as long as its median distance. Each iteration extends only the paths
     that the one before improved (Bellman-Ford), until none improves.
     """
-    legs = materialize(route_medians(_between_places(rides)).withColumnRenamed("local_inicio", "place")).rows
-    busiest = legs.groupBy("place").agg(F.sum("route_rides").alias("rides")).orderBy(F.desc("rides"), "place").limit(1)
-    start = busiest.select(
-        "place",
+    places, links = _network(route_medians(_between_places(rides)))
+    busiest = places.rows.orderBy(F.desc("departures"), "place").first()
+    hub, hub_node = (busiest.place, busiest.node) if busiest else (None, None)
+    paths = places.rows.where(F.col("node") == hub_node).select(
+        "node",
         F.lit(0).cast(TOTAL_DISTANCE_TYPE).alias("shortest_distance"),
         F.lit(0).alias("legs"),
         F.lit(True).alias("improved"),
     )
-    best = materialize(start, improved=F.count_if("improved"), hub=F.max("place"))
-    hub = best.metrics["hub"]
-    outgoing = LookupJoin(legs, ["place"])
-    while best.metrics["improved"]:
-        extended = outgoing.join(best.narrow(lambda rows: rows.where("improved"))).select(
-            "local_fim",
-            (F.col("shortest_distance") + F.col("route_median")).cast(TOTAL_DISTANCE_TYPE),
-            F.col("legs") + 1,
-            "improved",
-        )
-        # False sorts first, so a known path wins against an equally good new one.
-        candidates = best.rows.withColumn("improved", F.lit(False)).union(extended)
-        winners = candidates.groupBy("place").agg(F.min(F.struct("shortest_distance", "legs", "improved")).alias("path"))
-        best = materialize(winners.select("place", "path.*"), improved=F.count_if("improved"))
-    return best.rows.select("place", F.lit(hub).cast("string").alias("hub"), "shortest_distance", "legs")
+    longer = (F.col("shortest_distance") + F.col("route_median")).cast(TOTAL_DISTANCE_TYPE)
+    # False sorts first, so a known path wins against an equally good new one.
+    winner = F.min(F.struct("shortest_distance", "legs", "improved")).alias("path")
+    with RepeatedJoin(materialize(links.select("node", "neighbour", "route_median")).rows, ["node"]) as outgoing:
+        while (best := materialize(paths, improved=F.count_if("improved"))).metrics["improved"]:
+            frontier = best.narrow(lambda rows: rows.where("improved"))
+            extended = outgoing.join(frontier).select("neighbour", longer, F.col("legs") + 1, "improved")
+            candidates = best.rows.withColumn("improved", F.lit(False)).union(extended)
+            paths = candidates.groupBy("node").agg(winner).select("node", "path.*")
+    reached = places.rows.join(best.rows, "node")
+    return reached.select("place", F.lit(hub).cast("string").alias("hub"), "shortest_distance", "legs")
 
 
 def _between_places(rides: DataFrame) -> DataFrame:
     return rides.where(F.col("local_inicio") != F.col("local_fim"))
 
 
+def _count_routes(rides: DataFrame) -> DataFrame:
+    return rides.groupBy(*ROUTE).agg(F.count("*").alias("route_rides"))
+
+
+def _network(routes: DataFrame) -> _Network:
+    """Number the places of distinct pairs with ``route_rides``. A pair with an unknown end gives a place but no link."""
+    routes = materialize(routes).rows
+    ends = routes.select("local_inicio", "route_rides").union(routes.select("local_fim", F.lit(0))).dropna()
+    counted = ends.groupBy(F.col("local_inicio").alias("place")).agg(F.sum("route_rides").alias("departures"))
+    # The numbers depend on the order of rows, so they are used only after the checkpoint has fixed them.
+    places = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    origins = places.narrow(lambda rows: rows.withColumnRenamed("place", "local_inicio"))
+    destinations = places.narrow(lambda rows: rows.select("place", "node").toDF("local_fim", "neighbour"))
+    links = join_lookup(join_lookup(routes, origins, ["local_inicio"]), destinations, ["local_fim"])
+    return _Network(places, links.drop(*ROUTE))
+
+
 def _distinct_links(pairs: DataFrame) -> Materialized:
-    links = pairs.where(F.col("node") != F.col("neighbour")).select(
-        F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
-    )
-    return materialize(links.distinct())
+    links = pairs.where(F.col("node") != F.col("neighbour"))
+    ordered = links.select(F.least("node", "neighbour"), F.greatest("node", "neighbour")).toDF("node", "neighbour")
+    return materialize(ordered.distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Materialized:
     """For each linked node, the first of itself and its neighbours in the order that the seed defines."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in links.columns]
-    offers = links.select(F.least(*lots).alias("offer"), F.explode(F.array(*links.columns)).alias("node"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("leader")))
+    ends = F.array("node", "neighbour")
+    offers = links.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("offer", F.explode("ends"))
+    return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("leader")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: Materialized) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
-    lookup = leaders.narrow(lambda frame: frame.withColumnRenamed("node", column))
-    return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("leader", column)).drop("leader")
+    lookup = leaders.narrow(lambda frame: frame.select("node", "leader").toDF(column, "_leader"))
+    return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -37,7 +37,7 @@ def null_counts(rows: DataFrame, required: Sequence[str] = REQUIRED_VALUES) -> D
     checks = [(name, column_named(name).isNull()) for name in rows.columns] + [("required", ~is_complete(required))]
     results = [F.struct(F.lit(name).alias("check_name"), F.count_if(fails).alias("null_rows")) for name, fails in checks]
     return (
-        rows.agg(F.array(*results).alias("results"), F.count(F.lit(1)).alias("total_rows"))
+        rows.agg(F.array(*results).alias("results"), F.count("*").alias("total_rows"))
         .select(F.inline("results"), "total_rows")
         .withColumn("passed", F.col("null_rows") == 0)
     )
@@ -52,7 +52,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     frequencies = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value").count()
     commonest = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("count")).alias("rarity"), "value")))
     profiles = frequencies.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_values"),
+        F.count("*").alias("distinct_values"),
         F.sum(F.when(is_blank("value"), F.col("count"))).alias("blank_rows"),
         F.max(F.length("value")).alias("max_length"),
         commonest["value"].alias("top_value"),
@@ -66,7 +66,7 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     """Per day, how many raw rows cleaning drops, and how many of the rest each group of summary measures leaves out."""
     kept = is_complete()
     return raw.groupBy(day_key("data_inicio").alias(DAY)).agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count("*").alias("bronze_rows"),
         F.count_if(~kept).alias("dropped_rows"),
         F.count_if(kept).alias("silver_rows"),
         F.count_if(kept & ~F.lower("categoria").isin(BUSINESS, PERSONAL)).alias("other_category"),

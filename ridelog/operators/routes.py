@@ -1,15 +1,19 @@
 """Routes and places. A route is an ordered pair of known start and end place; places compare exactly as written."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import month_key
-from ridelog.operators.cleaning import is_complete, with_distance
+from ridelog.functions.numbers import ceiling_quotient
+from ridelog.operators.cleaning import is_complete
+from ridelog.operators.parsing import with_distance
 from ridelog.operators.ranking import exact_percentiles, top_per_group
-from ridelog.operators.skew import join_lookup
+from ridelog.operators.skew import join_lookup, split_hot
 from ridelog.schema import BUSINESS, ROUTE
 from ridelog.scratch import materialize
 
+_MEDIAN_COLUMNS = (*ROUTE, "route_rides", "route_median")
+
 
 def routed_rides(rides: DataFrame) -> DataFrame:
     """The rides whose start and end place are both known."""
@@ -17,17 +21,26 @@ def routed_rides(rides: DataFrame) -> DataFrame:
 
 
 def route_medians(rides: DataFrame) -> DataFrame:
-    """Per route, the exact lower median (``route_median``) and number (``route_rides``) of its positive distances."""
-    medians = exact_percentiles(_measured_rides(rides), ROUTE, "distance", {"route_median": 50})
-    return medians.withColumnRenamed("group_rows", "route_rides")
+    """Per route, the exact lower median (``route_median``) and number (``route_rides``) of its positive distances.
+
+    Most routes have a handful of rides and are simply sorted, in one shuffle. Busy ones go by ``exact_percentiles``,
+    which takes more steps but never holds a route in one task.
+    """
+    busy, quiet = _measured_rides(rides)
+    return _mark_medians(quiet).dropna(subset="route_median").select(*_MEDIAN_COLUMNS).union(_busy_medians(busy))
 
 
 def implausible_distances(rides: DataFrame, factor: int = 3, min_rides: int = 5) -> DataFrame:
     """The rides that are more than ``factor`` times longer or shorter than the median of a route with enough rides."""
-    medians = materialize(route_medians(rides).where(F.col("route_rides") >= min_rides))
+    busy, quiet = _measured_rides(rides)
+    compared = (
+        _mark_medians(quiet)
+        .withColumn("route_median", F.max("route_median").over(Window.partitionBy(*ROUTE)))
+        .unionByName(join_lookup(busy, materialize(_busy_medians(busy)), ROUTE))
+    )
     distance, median = F.col("distance"), F.col("route_median")
     return (
-        join_lookup(_measured_rides(rides).select(*ROUTE, "data_inicio", "distance"), medians, ROUTE)
+        compared.where(F.col("route_rides") >= min_rides)
         .where((distance > median * factor) | (distance * factor < median))
         .select(*ROUTE, "data_inicio", "distance", "route_median", "route_rides")
     )
@@ -38,7 +51,7 @@ def top_routes(rides: DataFrame, count: int = 10) -> DataFrame:
     routes = (
         routed_rides(rides)
         .groupBy(month_key("data_inicio").alias("month_key"), *ROUTE)
-        .agg(F.count(F.lit(1)).alias("rides"), F.count_if(F.col("categoria") == BUSINESS).alias("business_rides"))
+        .agg(F.count("*").alias("rides"), F.count_if(F.col("categoria") == BUSINESS).alias("business_rides"))
     )
     ranked = top_per_group(routes, ["month_key"], [F.desc("rides"), *map(F.asc, ROUTE)], count, rank="route_rank")
     return ranked.select("month_key", "route_rank", *ROUTE, "rides", "business_rides")
@@ -46,7 +59,7 @@ def top_routes(rides: DataFrame, count: int = 10) -> DataFrame:
 
 def flow_balance(rides: DataFrame) -> DataFrame:
     """Per place: departures, arrivals, rides that do both, the surplus of arrivals and the number of destinations."""
-    pairs = rides.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("rides"))
+    pairs = rides.groupBy(*ROUTE).agg(F.count("*").alias("rides"))
     ends = pairs.select("*", F.posexplode(F.array(*ROUTE)).alias("end", "place")).where(F.col("place").isNotNull())
     leaves = F.col("end") == 0
     returns = leaves & (F.col("local_inicio") == F.col("local_fim"))
@@ -62,5 +75,18 @@ def flow_balance(rides: DataFrame) -> DataFrame:
     )
 
 
-def _measured_rides(rides: DataFrame) -> DataFrame:
-    return with_distance(routed_rides(rides)).where(F.col("distance") > 0)
+def _measured_rides(rides: DataFrame) -> list[DataFrame]:
+    """The rides with a positive distance: those of busy routes, and those of all other routes."""
+    return [with_distance(part).where(F.col("distance") > 0) for part in split_hot(routed_rides(rides), ROUTE)]
+
+
+def _busy_medians(rides: DataFrame) -> DataFrame:
+    return exact_percentiles(rides, ROUTE, "distance", {"route_median": 50}).toDF(*_MEDIAN_COLUMNS)
+
+
+def _mark_medians(rides: DataFrame) -> DataFrame:
+    """Add ``route_rides`` to every ride, and ``route_median`` to the one in the middle of its route."""
+    by_distance = Window.partitionBy(*ROUTE).orderBy("distance")
+    size = F.count("*").over(by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    in_middle = F.row_number().over(by_distance) == ceiling_quotient(size, 2)
+    return rides.withColumns({"route_rides": size, "route_median": F.when(in_middle, F.col("distance"))})

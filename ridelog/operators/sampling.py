@@ -1,18 +1,27 @@
-"""A repeatable sample of rides for exploration."""
+"""A repeatable sample of rides for exploration.
+
+Rides are hashed into *cells*, and each stratum's quota is shared out among its cells from their counts alone. Nearly
+every cell is then taken whole or not at all, which is a filter on the scan. Only the few cells that are taken in part
+are shuffled and lined up.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.numbers import ceiling_quotient, whole_quotient
-from ridelog.functions.text import column_named
-from ridelog.operators.cleaning import count_copies
+from ridelog.functions.text import quote_name
+from ridelog.operators.duplicates import count_copies
 from ridelog.operators.ranking import with_positions
-from ridelog.operators.skew import repeat_rows
+from ridelog.operators.skew import join_lookup, repeat_rows
 from ridelog.schema import DAY
+from ridelog.scratch import materialize
 
-_BUCKETS = 32_768
+# Cells per stratum for the rides with a purpose. Those without one have as many again.
+_CELLS = 128
+# A cell that is taken in part is lined up in this many pieces.
+_PIECES = 4096
 
 
 def stratified_sample(
@@ -20,23 +29,70 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly one in ``one_in`` rides, rounded up, from each stratum, with the ``sample_weight`` each stands for.
 
-    This is systematic sampling: a stratum is lined up in hash order and drawn at even steps from a random offset, which
-    gives every ride the same chance. Rides without a purpose stand together in the line, so the sample has their share
-    almost exactly. The draw depends only on the rows' values and the seed, not on their order or partitioning.
+    Every ride of a stratum has the same chance. Rides without a purpose, and large groups of copies, get their share
+    of the sample almost exactly. The draw depends only on the rows' values and the seed, not on their order.
 
     Args:
         strata: Columns without nulls.
     """
-    columns = [column_named(name) for name in rides.columns]
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *columns), _BUCKETS) + F.col("proposito").isNull().cast("int") * _BUCKETS
-    lined_up = with_positions(count_copies(rides), strata, bucket, columns)
+    columns = [quote_name(name) for name in rides.columns]
+    lot = F.xxhash64(F.lit(seed), *columns)
+    placed = rides.withColumn("_cell", F.pmod(lot, _CELLS) + F.isnull("proposito").cast("int") * _CELLS)
+    cell = [*strata, "_cell"]
+    quotas = _cell_quotas(placed.groupBy(*cell).agg(F.count("*").alias("_rows")), strata, one_in, seed)
+    chosen = join_lookup(placed, materialize(quotas), cell)
+
+    in_part = materialize(count_copies(chosen.where(~F.col("_whole")))).rows
+    lined_up = with_positions(in_part, cell, F.pmod(F.xxhash64(lot), _PIECES), columns)
+    drawn = _systematic_share("rows_before", "copies", "group_rows", "_quota", F.xxhash64(F.lit(seed), *cell))
+    parts = repeat_rows(lined_up.select(*columns, "sample_weight", drawn.alias("_drawn")), "_drawn")
+    return chosen.where("_whole").select(*columns, "sample_weight").unionByName(parts)
+
+
+def _cell_quotas(cells: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """The cells to draw from, with their ``_quota``, whether that is the ``_whole`` cell, and the ``sample_weight``.
+
+    A stratum's quota goes to its *sections* in proportion to their rides. A cell that copies have swollen is a section
+    of its own; the others form two, with and without a purpose. A section's share is one stretch of its cells.
+    """
+    rows, cell = F.col("_rows"), F.col("_cell")
+    stratum, section = Window.partitionBy(*strata), Window.partitionBy(*strata, "_section")
+    mean_rows = F.col("_stratum_rows") / _CELLS
+    swollen = rows > mean_rows + 4 * F.sqrt(mean_rows) + 4
+    sections = (
+        cells.withColumn("_stratum_rows", F.sum(rows).over(stratum))
+        .withColumn("_stratum_quota", ceiling_quotient(F.col("_stratum_rows"), one_in))
+        .withColumn("_section", F.when(swollen, cell + 0.5).otherwise(cell - cell % _CELLS))
+        .withColumn("_section_rows", F.sum(rows).over(section))
+        .withColumn("_section_start", F.sum(rows).over(stratum.orderBy("_section")) - F.col("_section_rows"))
+        .withColumn("_cell_start", F.sum(rows).over(section.orderBy(cell)) - rows)
+    )
+    lot = F.xxhash64(F.lit(seed), *strata)
+    share = _systematic_share("_section_start", "_section_rows", "_stratum_rows", "_stratum_quota", lot)
+    quota = _stretch_share("_cell_start", "_rows", "_section_rows", "_share", F.xxhash64(lot, "_section"))
+    weight = F.col("_stratum_rows") / F.col("_stratum_quota")
+    return (
+        sections.withColumn("_share", share)
+        .withColumn("_quota", quota)
+        .where(F.col("_quota") > 0)
+        .select(*strata, "_cell", "_quota", (F.col("_quota") == rows).alias("_whole"), weight.alias("sample_weight"))
+    )
+
+
+def _systematic_share(start: str, size: str, total: str, quota: str, lot: Column) -> Column:
+    """Of ``quota`` evenly spaced draws from a line of ``total``, how many hit the ``size`` places from ``start`` on."""
+
+    def drawn_before(position: Column) -> Column:
+        return whole_quotient(position.cast("decimal(19,0)") * F.col(quota) + F.pmod(lot, total), F.col(total))
+
+    return drawn_before(F.col(start) + F.col(size)) - drawn_before(F.col(start))
+
 
-    size = F.col("group_rows")
-    quota = ceiling_quotient(size, one_in)
-    offset = F.pmod(F.xxhash64(F.lit(seed), *strata), size)
+def _stretch_share(start: str, size: str, total: str, quota: str, lot: Column) -> Column:
+    """Like ``_systematic_share``, but the draws are adjacent. They begin anywhere and wrap around the line's end."""
 
-    def drawn_among_first(rows: Column) -> Column:
-        return whole_quotient(rows.cast("decimal(19,0)") * quota + offset, size)
+    def drawn_before(position: Column) -> Column:
+        turned = position + F.pmod(lot, total)
+        return whole_quotient(turned, F.col(total)) * F.col(quota) + F.least(F.pmod(turned, total), quota)
 
-    drawn = drawn_among_first(F.col("rows_before") + F.col("copies")) - drawn_among_first(F.col("rows_before"))
-    return repeat_rows(lined_up.select(*columns, (size / quota).alias("sample_weight"), drawn.alias("drawn")), "drawn")
+    return drawn_before(F.col(start) + F.col(size)) - drawn_before(F.col(start))

@@ -21,7 +21,7 @@ def daily_route_sketches(rides: DataFrame, precision: int = 14) -> DataFrame:
     return (
         routed_rides(rides)
         .groupBy(DAY)
-        .agg(F.count(F.lit(1)).alias("rides"), F.hll_sketch_agg(F.xxhash64(*ROUTE), precision).alias("sketch"))
+        .agg(F.count("*").alias("rides"), F.hll_sketch_agg(F.xxhash64(*ROUTE), precision).alias("sketch"))
     )
 
 
@@ -48,7 +48,7 @@ def frequent_routes(rides: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("route"), tracked).alias("sketch"),
-            F.count(F.lit(1)).alias("rides"),
+            F.count("*").alias("rides"),
         )
     )
     merged = per_task.groupBy(F.lit("all").alias("scope")).agg(

@@ -1,4 +1,9 @@
-"""Joining and repeating rows when one key may hold a large share of them."""
+"""Joining, splitting and repeating rows when one key may hold a large share of them.
+
+A *lookup* has at most one row per key. It is broadcast if its measured size is within
+``spark.ridelog.broadcastLimitBytes``, and the rows stay where they are. A larger one is shuffled: each hot key is then
+salted in proportion to its rows, and only the lookup rows of hot keys are copied.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -6,23 +11,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.functions.text import quote_name
 from ridelog.scratch import Materialized, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.ridelog.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A key with more than one slice of all rows is hot, so fewer than this many keys can be.
-_SLICES = 4096
+# A key is hot only if it has more than one slice of all rows, so there are always fewer hot keys than slices.
+_SLICES = 32_768
 _COPIES_PER_PIECE = 10_000
 
 
 class LookupJoin:
-    """Joins many rows with lookups that have at most one row per key.
-
-    A lookup whose measured size is within ``spark.ridelog.broadcastLimitBytes`` is broadcast and the rows stay where
-    they are. A larger one is shuffled: each hot key is then salted in proportion to its rows, and only the lookup rows
-    of hot keys are copied. Keep the object to join the same rows repeatedly; hot keys are counted only once.
-    """
+    """Joins many rows with lookups. Hot keys are counted once, and only if a lookup is too large to broadcast."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
@@ -33,22 +34,43 @@ class LookupJoin:
         limit = int(self._rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         if lookup.size_bytes <= limit:
             return self._rows.join(F.broadcast(lookup.rows), self._keys, how)
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        copies = self._with_slices(lookup.rows).withColumn("_salt", every_salt).drop("_slices")
+        return self._salted_rows().join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salted_rows(self) -> DataFrame:
         # Salting by source partition also spreads rows that are exact copies, and a retried task salts alike.
-        rows = self._with_salt_count(self._rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
-        copies = self._with_salt_count(lookup.rows).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        )
-        return rows.drop("_salts").join(copies.drop("_salts").hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        salt = F.pmod(F.spark_partition_id(), "_slices")
+        return self._with_slices(self._rows).withColumn("_salt", salt).drop("_slices")
 
-    def _with_salt_count(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._hot_keys), self._keys, "left").fillna({"_salts": 1})
+    def _with_slices(self, frame: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(self._hot_keys), self._keys, "left").fillna({"_slices": 1})
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
-        counts = self._rows.groupBy(*self._keys).agg(F.count(F.lit(1)).alias("_rows"))
-        slices = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * _SLICES)
-        salts = F.least(slices, F.col("_rows")).cast("int")
-        return materialize(counts.select(*self._keys, salts.alias("_salts")).where(F.col("_salts") > 1)).rows
+        return hot_keys(self._rows, self._keys).rows
+
+
+class RepeatedJoin(LookupJoin):
+    """A ``LookupJoin`` for loops. Inside its ``with`` block the rows are cached, and shuffled at most once."""
+
+    def __enter__(self) -> "RepeatedJoin":
+        self._rows.persist()
+        self._arranged = None
+        return self
+
+    def __exit__(self, *_error) -> None:
+        if self._arranged is not None:
+            self._arranged.unpersist()
+        self._rows.unpersist()
+
+    def _salted_rows(self) -> DataFrame:
+        if self._arranged is None:
+            keys = [*self._keys, "_salt"]
+            self._arranged = super()._salted_rows().repartition(*keys).sortWithinPartitions(*keys).persist()
+            # Spark relies on a cache's partitioning only once the cache is filled.
+            self._arranged.count()
+        return self._arranged
 
 
 def join_lookup(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,6 +78,27 @@ def join_lookup(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how:
     return LookupJoin(rows, keys).join(lookup, how)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], least_slice: int = 1) -> Materialized:
+    """The keys whose rows fill more than one slice, with their number of ``_slices``. Few enough to broadcast.
+
+    Args:
+        least_slice: A slice has at least this many rows, however small the input is.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    slice_rows = counts.agg(F.greatest(F.sum("_rows") / _SLICES, F.lit(least_slice))).scalar()
+    sliced = counts.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"))
+    return materialize(sliced.where(F.col("_slices") > 1))
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str], least_slice: int = 10_000) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys, and the other rows, each key of which is small enough for one task. No key may be null."""
+    hot = hot_keys(rows, keys, least_slice)
+    if not hot.count:
+        return rows.limit(0), rows
+    listed = F.broadcast(hot.rows)
+    return rows.join(listed, list(keys), "left_semi"), rows.join(listed, list(keys), "left_anti")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its ``copies`` column says, without that column. Many copies are made by many tasks."""
     wanted = F.col(copies)
@@ -63,8 +106,10 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         "_made", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(_COPIES_PER_PIECE)))
     )
     piece_size = F.least(wanted - F.col("_made"), F.lit(_COPIES_PER_PIECE)).cast("int")
+    # The number is given so that Spark does not merge the pieces, which are tiny until they are expanded.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        pieces.repartition(*pieces.columns)
+        pieces.repartition(tasks, *map(quote_name, pieces.columns))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), piece_size)))
         .drop(copies, "_made", "_copy")
     )

@@ -17,6 +17,7 @@ extremes and sums that merge exactly, so a coarser summary never has to read the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def daily_summary(
         count_type: Use ``bigint`` where a group can exceed 2,147,483,647 rides; ``int`` then fails rather than wraps.
     """
     keys = [DAY, *also_by]
-    return _publish(_totals(rides, keys, labels), keys, count_type)
+    return _totals(rides, keys, labels).select(*keys, *_measures(count_type))
 
 
 def repaired_daily_summary(rides: DataFrame, count_type: str = "int") -> DataFrame:
@@ -66,12 +67,9 @@ def text_order_daily_summary(rides: DataFrame, count_type: str = "int") -> DataF
     It is only for matching tables that were published that way. Comparing text makes Spark sort, so rides are first
     reduced to one row per day and distance text.
     """
-    extremes = {
-        "longest": parse_distance(F.max("distancia")),
-        "shortest": parse_distance(F.min("distancia")),
-    }
+    extremes = parse_distance(F.max("distancia")), parse_distance(F.min("distancia"))
     per_text = _totals(rides, [DAY, "distancia"], STANDARD_LABELS)
-    return _publish(_aggregate(per_text, [DAY], _merged_totals() | extremes), [DAY], count_type)
+    return _merge(per_text, [DAY], *extremes).select(DAY, *_measures(count_type))
 
 
 def period_summary(rides: DataFrame) -> DataFrame:
@@ -79,39 +77,41 @@ def period_summary(rides: DataFrame) -> DataFrame:
     keys = ["grain", "period_key"]
     periods = periods_of(DAY, "day", "month", "year", "total")
     per_period = _totals(rides, [DAY], STANDARD_LABELS).select("*", F.inline(periods))
-    return _publish(_aggregate(per_period, keys, _merged_totals()), keys, "bigint")
+    return _merge(per_period, keys, F.max("longest"), F.min("shortest")).select(*keys, *_measures("bigint"))
 
 
 def _totals(rides: DataFrame, keys: Sequence[str], labels: Labels) -> DataFrame:
-    category, purpose = F.col("categoria"), F.col("proposito")
-    totals = {
-        "qt_corr": F.count(F.lit(1)),
-        "qt_corr_neg": F.count_if(category == labels.business),
-        "qt_corr_pess": F.count_if(category == labels.personal),
-        "qt_corr_reuni": F.count_if(purpose == labels.meeting),
-        "qt_corr_nao_reuni": F.count_if(purpose != labels.meeting),
-        "longest": F.max("_distance"),
-        "shortest": F.min("_distance"),
-        "distance_sum": F.sum("_distance"),
-        "distance_count": F.count("_distance"),
-    }
-    return _aggregate(rides.withColumn("_distance", parse_distance("distancia")), keys, totals)
+    return rides.withColumn("_distance", parse_distance("distancia")).groupBy(*keys).agg(*_aggregates(labels))
 
 
-def _merged_totals() -> dict[str, Column]:
-    sums = {name: F.sum(name) for name in (*_COUNTS, "distance_sum", "distance_count")}
-    return sums | {"longest": F.max("longest"), "shortest": F.min("shortest")}
+def _merge(totals: DataFrame, keys: Sequence[str], longest: Column, shortest: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in (*_COUNTS, "distance_sum", "distance_count")]
+    return totals.groupBy(*keys).agg(*sums, longest.alias("longest"), shortest.alias("shortest"))
 
 
-def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-
-
-def _publish(totals: DataFrame, keys: Sequence[str], count_type: str) -> DataFrame:
+# Building the two lists below takes hundreds of calls into the JVM, which a stream would repeat in every micro-batch.
+@cache
+def _aggregates(labels: Labels) -> tuple[Column, ...]:
+    category, purpose = F.col("categoria"), F.col("proposito")
+    return (
+        F.count("*").alias("qt_corr"),
+        F.count_if(category == labels.business).alias("qt_corr_neg"),
+        F.count_if(category == labels.personal).alias("qt_corr_pess"),
+        F.count_if(purpose == labels.meeting).alias("qt_corr_reuni"),
+        F.count_if(purpose != labels.meeting).alias("qt_corr_nao_reuni"),
+        F.max("_distance").alias("longest"),
+        F.min("_distance").alias("shortest"),
+        F.sum("_distance").alias("distance_sum"),
+        F.count("_distance").alias("distance_count"),
+    )
+
+
+@cache
+def _measures(count_type: str) -> tuple[Column, ...]:
     overflow = F.raise_error(F.lit(f"a ride count does not fit {count_type}; use count_type='bigint'"))
     measures = {name: F.coalesce(F.col(name).try_cast(count_type), overflow) for name in _COUNTS} | {
         "vl_max_dist": F.col("longest").try_cast(PUBLISHED_DISTANCE_TYPE),
         "vl_min_dist": F.col("shortest").try_cast(PUBLISHED_DISTANCE_TYPE),
         "vl_avg_dist": published_mean(F.col("distance_sum"), F.col("distance_count")),
     }
-    return totals.select(*keys, *[measures[name].alias(name) for name in MEASURES])
+    return tuple(measures[name].alias(name) for name in MEASURES)

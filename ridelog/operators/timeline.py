@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import calendar_date, iso_weekday
-from ridelog.operators.cleaning import computed_once
+from ridelog.operators.parsing import computed_once
 from ridelog.schema import BUSINESS, DAY, MEETING
 
 
 def per_calendar_day(rides: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per real day with its key, its ``date``, its rides as ``qt_corr`` and any further aggregates."""
-    days = rides.groupBy(DAY).agg(F.count(F.lit(1)).alias("qt_corr"), *aggregates)
+    days = rides.groupBy(DAY).agg(F.count("*").alias("qt_corr"), *aggregates)
     return computed_once(days, "date", calendar_date(DAY)).where(F.col("date").isNotNull())
 
 

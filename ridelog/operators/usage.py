@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import MINUTES_PER_DAY, iso_weekday, month_key
-from ridelog.operators.cleaning import with_distance, with_duration, with_start
+from ridelog.operators.parsing import with_distance, with_duration, with_start
 from ridelog.operators.skew import join_lookup
 from ridelog.schema import BUSINESS, DAY, MEETING, PERSONAL
 from ridelog.scratch import materialize
@@ -19,7 +19,7 @@ def purpose_shares(rides: DataFrame) -> DataFrame:
     purposes = materialize(
         with_distance(rides)
         .groupBy(month_key("data_inicio").alias("month_key"), "categoria", "proposito")
-        .agg(F.count(F.lit(1)).alias("rides"), F.sum("distance").alias("total_distance"))
+        .agg(F.count("*").alias("rides"), F.sum("distance").alias("total_distance"))
     ).rows
     totals = materialize(purposes.groupBy(*group).agg(F.sum("rides").alias("all_rides")))
     return join_lookup(purposes, totals, group).select(
@@ -33,7 +33,7 @@ def hour_of_week_demand(rides: DataFrame) -> DataFrame:
         with_start(rides)
         .groupBy(iso_weekday("started_at").alias("iso_weekday"), F.hour("started_at").alias("start_hour"))
         .agg(
-            F.count(F.lit(1)).alias("rides"),
+            F.count("*").alias("rides"),
             F.count_if(F.col("categoria") == BUSINESS).alias("business_rides"),
             F.count_if(F.col("categoria") == PERSONAL).alias("personal_rides"),
             F.count_if(F.col("proposito") == MEETING).alias("meeting_rides"),

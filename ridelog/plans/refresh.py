@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.operators.cleaning import MESSAGE_ORDER, clean_rides, latest_messages
+from ridelog.operators.cleaning import clean_rides
+from ridelog.operators.duplicates import MESSAGE_ORDER, latest_messages
 from ridelog.operators.deliveries import summary_changes, summary_versions
 from ridelog.operators.skew import join_lookup
 from ridelog.operators.summary import daily_summary

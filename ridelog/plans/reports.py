@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelog.errors import ValidationError
 from ridelog.models import duration, forecast, labels, rules, segments
 from ridelog.operators import (
-    cleaning,
     distances,
+    duplicates,
     exploration,
     network,
     quality,
@@ -39,7 +39,7 @@ REPORTS = {
     "profile": Report(quality.profile_columns, "bronze"),
     "reconciliation": Report(quality.reconcile_layers, "bronze"),
     "partitions": Report(exploration.day_census),
-    "copies": Report(cleaning.count_copies),
+    "copies": Report(duplicates.count_copies),
     "missing-days": Report(timeline.calendar_gaps),
     "distance-outliers": Report(routes.implausible_distances),
     "periods": Report(summary.period_summary),

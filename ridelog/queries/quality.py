@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelog.operators.cleaning import count_copies
+from ridelog.operators.duplicates import count_copies
 from ridelog.operators.quality import null_counts, profile_columns, reconcile_layers
 from ridelog.operators.routes import implausible_distances
 from ridelog.operators.timeline import calendar_gaps

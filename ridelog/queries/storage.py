@@ -41,7 +41,7 @@ def read_table_or_path(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = layout_with_silver(spark, data_dir).silver
     reads = [open_table(spark, table) for table in (silver, replace(silver, name=f"{silver.name}_unregistered"))]
     days = [read.rows.select(F.lit(read.served_by).alias("read_by"), DAY) for read in reads]
-    return reduce(DataFrame.union, days).groupBy("read_by", DAY).agg(F.count(F.lit(1)).alias("rides"))
+    return reduce(DataFrame.union, days).groupBy("read_by", DAY).agg(F.count("*").alias("rides"))
 
 
 READ_TABLE_OR_PATH_SQL = f"""
@@ -64,7 +64,7 @@ def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, table).agg(
             F.lit(mode).alias("write_mode"),
             F.lit(failed).alias("failed"),
-            F.count(F.lit(1)).alias("table_rows"),
+            F.count("*").alias("table_rows"),
             F.count("proposito").alias("declared_rows"),
         )
 

@@ -8,10 +8,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ridelog.errors import ProcessingError
-from ridelog.functions.text import column_named
+from ridelog.functions.text import quote_name
 from ridelog.session import is_local
 
 _FIELD_OVERHEAD_BYTES = 24
@@ -65,21 +65,17 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     """
     shared_folder(rows.sparkSession)
     observation = Observation()
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(0).cast("long"))
-    stored = rows.observe(
-        observation,
-        F.count(F.lit(1)).alias("_count"),
-        F.sum(row_bytes).alias("_bytes"),
-        *[metric.alias(name) for name, metric in metrics.items()],
-    ).checkpoint()
+    size = F.expr(f"struct(count(*), coalesce(sum({_row_bytes(rows.schema)}), 0)) AS _size")
+    stored = rows.observe(observation, size, *[metric.alias(name) for name, metric in metrics.items()]).checkpoint()
     measured = dict(observation.get)
-    return Materialized(stored, measured.pop("_count"), measured.pop("_bytes") or 0, measured)
+    return Materialized(stored, *measured.pop("_size"), measured)
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = column_named(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(_FIELD_OVERHEAD_BYTES)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_OVERHEAD_BYTES
+def _row_bytes(schema: StructType) -> str:
+    """SQL for a generous estimate of the memory that a row takes."""
+    lengths = [
+        f"coalesce(octet_length(string({quote_name(field.name)})), 0)"
+        for field in schema
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    return " + ".join([f"{_FIELD_OVERHEAD_BYTES * len(schema)}L", *lengths])

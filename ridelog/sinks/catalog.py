@@ -15,7 +15,8 @@ from ridelog.table import Table
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": name, "location": location})
+    arguments = {"name": name, "location": location}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", arguments)
 
 
 def ensure_table(spark: SparkSession, table: Table, schema: StructType) -> bool:
@@ -38,6 +39,13 @@ def ensure_table(spark: SparkSession, table: Table, schema: StructType) -> bool:
     return stored is not None
 
 
+def recover_partitions(spark: SparkSession, table: Table) -> None:
+    """List the partition folders that the catalog lacks, as after a write that was killed just before it told it."""
+    if table.partition_by:
+        with settings(spark, {"spark.sql.hive.gatherFastStats": "false"} | listing_settings(spark)):
+            spark.catalog.recoverPartitions(table.name)
+
+
 def widen_table(spark: SparkSession, table: Table, schema: StructType) -> StructType:
     """Add the columns of ``schema`` that the table lacks and return its schema. Stored rows read null in them."""
     current = spark.table(table.name).schema
@@ -50,7 +58,7 @@ def widen_table(spark: SparkSession, table: Table, schema: StructType) -> Struct
 
 
 def create_table_as(spark: SparkSession, name: str, query: str, folder: str) -> None:
-    """Store an SQL query's result as a table, unless one of that name exists. Each gets a new subfolder of ``folder``."""
+    """Store an SQL query's result as a table in a new subfolder of ``folder``, unless a table has that name."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING parquet LOCATION :location AS {query}",
         {"name": name, "location": f"{folder}/{unique_name()}"},
@@ -58,7 +66,7 @@ def create_table_as(spark: SparkSession, name: str, query: str, folder: str) ->
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Take an external table out of the catalog. A managed table is refused, since dropping it would erase its files."""
+    """Take an external table out of the catalog. A managed table is refused, since its files would be erased."""
     if spark.catalog.tableExists(name) and table_metadata(spark, name).get("type") != "EXTERNAL":
         raise ValidationError(f"{name} is not an external table")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
@@ -73,9 +81,7 @@ def _adopt(spark: SparkSession, table: Table, stored: StructType, incoming: Stru
     # Folder names carry no type, so partition columns take theirs from the incoming rows.
     fields = [incoming[field.name] if field.name in table.partition_by else field for field in stored]
     _register(spark, table, StructType(fields))
-    if table.partition_by:
-        with settings(spark, {"spark.sql.hive.gatherFastStats": "false"} | listing_settings(spark)):
-            spark.catalog.recoverPartitions(table.name)
+    recover_partitions(spark, table)
 
 
 def _register(spark: SparkSession, table: Table, schema: StructType) -> None:

@@ -50,5 +50,5 @@ def _file_census(spark: SparkSession, table: Table) -> DataFrame:
     """Rows and files per partition. The keys are packed in a struct, where null joins with null."""
     files = read_table(spark, table).groupBy(*table.partition_by, "_metadata.file_name").count()
     return files.groupBy(F.struct(*table.partition_by).alias("_key")).agg(
-        F.sum("count").alias("row_count"), F.count(F.lit(1)).alias("files")
+        F.sum("count").alias("row_count"), F.count("*").alias("files")
     )

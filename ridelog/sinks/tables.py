@@ -1,5 +1,6 @@
 """Writing whole tables and whole partitions."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,9 +15,15 @@ from ridelog.table import Table
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
-_INSERT_SETTINGS = {
+# Far more shuffle partitions than a write has days, so that a small day rarely shares one with a hot day and is split
+# with it. Adaptive execution then merges and splits them by size.
+_SHUFFLE_PARTITIONS = 1024
+
+_PARTITIONED_INSERT = {
     # For tables that were registered elsewhere and do not carry this option themselves.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # It splits hot partitions, and is off inside stateful streams.
+    "spark.sql.adaptive.enabled": "true",
     # Many small partitions cost time per file, not per byte, so they should not be merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
@@ -44,7 +51,7 @@ def write_table(rows: DataFrame, table: Table, mode: str = "overwrite", rebalanc
     if existed and mode == "ignore":
         return 0
     arranged = _rebalanced(rows, table) if rebalance and table.partition_by else rows
-    return _insert_measured(arranged, table, mode == "overwrite", F.count(F.lit(1)))
+    return _insert_measured(arranged, table, mode == "overwrite", F.count("*"))
 
 
 def replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
@@ -62,17 +69,16 @@ def replace_partitions(rows: DataFrame, table: Table, keys: Collection[Partition
 def insert_by_name(rows: DataFrame, table: Table, overwrite: bool) -> None:
     """Insert into a registered table without a shuffle: each task writes one file per partition that it holds."""
     spark = rows.sparkSession
-    given = {name.lower(): column_named(name) for name in rows.columns}
-    columns = [
-        given.get(field.name.lower(), F.lit(None).cast(field.dataType)).alias(field.name)
-        for field in widen_table(spark, table, rows.schema)
-    ]
-    with settings(spark, (_INSERT_SETTINGS if table.partition_by else {}) | listing_settings(spark)):
+    given = {name.lower(): quote_name(name) for name in rows.columns}
+    columns = [given.get(name.lower()) or F.lit(None) for name in widen_table(spark, table, rows.schema).names]
+    # Under Hadoop's default attempt number, a commit would also publish the files that a killed write left behind.
+    own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    with settings(spark, own_attempt | listing_settings(spark) | (_PARTITIONED_INSERT if table.partition_by else {})):
         rows.select(*columns).write.insertInto(table.name, overwrite=overwrite)
 
 
 def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.hint("rebalance", *map(column_named, table.partition_by))
+    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *map(column_named, table.partition_by))
 
 
 def _insert_measured(rows: DataFrame, table: Table, overwrite: bool, metric: Column):

@@ -10,6 +10,7 @@ Several functions take *lines*: a DataFrame of ``file_id``, ``line_no`` (anythin
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,20 @@ from ridelog.functions.text import is_blank
 from ridelog.operators.skew import join_lookup
 from ridelog.schema import REQUIRED_COLUMNS, RIDE_COLUMNS
 from ridelog.scratch import Materialized, materialize
+from ridelog.session import listing_settings, settings
 from ridelog.sources.files import CSV_DIALECT
 
 # Spark's CSV reader skips lines that hold nothing but spaces and control characters.
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
+# Up to this size, reading all of a file is cheaper than starting a task for its first line.
+SMALL_FILE_BYTES = 16 * 1024**2
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 @dataclass(frozen=True)
 class CsvDelivery:
@@ -40,13 +50,15 @@ class CsvDelivery:
     refused_files: int
 
 
-def read_exports(spark: SparkSession, location: str) -> CsvDelivery:
+def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMALL_FILE_BYTES) -> CsvDelivery:
     """Read one export file, or all files below a folder. Fails at once if the location is missing."""
-    text = with_origin(spark.read.text(location, recursiveFileLookup=True))
-    headers = _store_headers(number_lines(text.where(F.col("split_start") == 0)))
-    records = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT).csv(
-        location, schema=_positional_schema(headers)
-    )
+    with settings(spark, listing_settings(spark)):
+        text = spark.read.text(location, recursiveFileLookup=True)
+        is_small = F.col("_metadata.file_size") <= small_file_bytes
+        small, large = (number_lines(with_origin(text.where(wanted))) for wanted in (is_small, ~is_small))
+        headers = _store_headers(small.union(_first_line_of_each_file(large)))
+        reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
+        records = reader.csv(location, schema=_positional_schema(headers))
     cells = records.select(F.col("_metadata.file_path").alias("file_id"), F.struct(*records.columns).alias("cells"))
     return _delivery(cells, headers)
 
@@ -113,6 +125,12 @@ def ragged_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _first_line_of_each_file(lines: DataFrame) -> DataFrame:
+    """Read only the beginning of each file. No DataFrame operator leaves a partition early, so this takes an RDD."""
+    with settings(lines.sparkSession, _ONE_TASK_PER_FILE):
+        return lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).toDF(lines.schema)
+
+
 def _records(lines: DataFrame, headers: Materialized) -> DataFrame:
     filled = lines.where(~is_blank("line_text"))
     return join_lookup(filled, headers, ["file_id"]).where(F.col("line_no") > F.col("header_line_no"))

@@ -11,11 +11,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ridelog.operators.cleaning import clean_rides
 from ridelog.plans.layout import Layout
 from ridelog.schema import DAY, RIDE_SCHEMA, SILVER_SCHEMA
-from ridelog.sinks.catalog import ensure_table
 from ridelog.sinks.tables import write_table
 from ridelog.sources.exports import number_lines, parse_lines, with_origin
 from ridelog.sources.tables import read_partitions
-from ridelog.streaming.runtime import MAX_BYTES_PER_BATCH, StreamOptions, start_batches
+from ridelog.streaming.runtime import MAX_BYTES_PER_BATCH, StreamOptions, prepare_table, start_batches
 from ridelog.table import Table
 
 log = logging.getLogger(__name__)
@@ -50,8 +49,8 @@ def start_export_ingest(
     Files must appear in the folder whole, for instance by a rename.
     """
     load_field = StructField(LOAD, LongType())
-    ensure_table(spark, tables.bronze, StructType([*RIDE_SCHEMA, load_field]))
-    ensure_table(spark, tables.silver, StructType([*SILVER_SCHEMA, load_field]))
+    prepare_table(spark, tables.bronze, StructType([*RIDE_SCHEMA, load_field]), LOAD)
+    prepare_table(spark, tables.silver, StructType([*SILVER_SCHEMA, load_field]), DAY, LOAD)
 
     def load(text: DataFrame, batch_id: int) -> None:
         delivery = parse_lines(number_lines(text))

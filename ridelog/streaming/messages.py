@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelog.functions.dates import day_key, ride_time, seconds_between
 from ridelog.plans.layout import Layout
 from ridelog.schema import DAY
-from ridelog.sinks.catalog import ensure_table
 from ridelog.sinks.changes import append_missing
 from ridelog.sources.tables import partition_keys
-from ridelog.streaming.runtime import StreamOptions, start_batches
+from ridelog.streaming.runtime import StreamOptions, prepare_table, start_batches
 from ridelog.table import Table
 
 SENT_DAY = "sent_day"
@@ -38,7 +37,7 @@ def lane_tables(layout: Layout) -> dict[str, Table]:
 def start_message_landing(messages: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
     """Append every message to the table once, however often and however late it is delivered."""
     dated = _with_sent_day(messages)
-    ensure_table(messages.sparkSession, table, dated.schema)
+    prepare_table(messages.sparkSession, table, dated.schema, SENT_DAY)
 
     def land(batch: DataFrame, _batch_id: int) -> None:
         append_missing(batch.distinct(), table, "message_id", within=partition_keys(batch, [SENT_DAY]))
@@ -59,12 +58,15 @@ def with_lane(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
 
 
 def start_lane_routing(
-    messages: DataFrame, tables: Mapping[str, Table], options: StreamOptions, late_after_seconds: int = LATE_AFTER_SECONDS
+    messages: DataFrame,
+    tables: Mapping[str, Table],
+    options: StreamOptions,
+    late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> StreamingQuery:
     """Append every message once to the table of its lane. The late lane shows which published days need a refresh."""
     routed = _with_sent_day(with_lane(messages, late_after_seconds))
     for lane in LANES:
-        ensure_table(messages.sparkSession, tables[lane], routed.schema)
+        prepare_table(messages.sparkSession, tables[lane], routed.schema, SENT_DAY)
 
     def route(batch: DataFrame, _batch_id: int) -> None:
         present = partition_keys(batch, ["lane", SENT_DAY])

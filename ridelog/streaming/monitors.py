@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelog.functions.dates import hour_start, ride_time
 from ridelog.functions.numbers import parse_distance
-from ridelog.operators.cleaning import is_complete, with_start
+from ridelog.operators.cleaning import is_complete
+from ridelog.operators.parsing import with_start
 from ridelog.plans.layout import Layout
-from ridelog.sinks.catalog import ensure_table
-from ridelog.sources.tables import partition_keys, read_partitions
-from ridelog.streaming.runtime import StreamOptions, first_sightings, rewrite_once, start_batches
+from ridelog.sinks.tables import write_table
+from ridelog.sources.tables import partition_keys
+from ridelog.streaming.runtime import StreamOptions, first_sightings, prepare_table, rows_before_batch, start_batches
 from ridelog.table import Table
 
 COUNT_DAY = "day"
@@ -51,8 +52,8 @@ def start_quality_monitor(messages: DataFrame, table: Table, options: StreamOpti
     checked = messages.withColumns({"sent_hour": hour_start("sent_at")} | flaws)
     deliveries = checked.select("sent_hour", F.lit(1).alias("deliveries"))
     news = first_sightings(checked, ["message_id", "sent_hour", *flaws])
-    counts = deliveries.unionByName(news.select("sent_hour", F.lit(1).alias("messages"), *flaws), allowMissingColumns=True)
-    return _start_counting(counts, ["sent_hour"], table, options)
+    distinct = news.select("sent_hour", F.lit(1).alias("messages"), *flaws)
+    return _start_counting(deliveries.unionByName(distinct, allowMissingColumns=True), ["sent_hour"], table, options)
 
 
 def _start_counting(increments: DataFrame, keys: Sequence[str], table: Table, options: StreamOptions) -> StreamingQuery:
@@ -63,13 +64,11 @@ def _start_counting(increments: DataFrame, keys: Sequence[str], table: Table, op
         *[F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in counters],
         F.to_date(keys[0]).cast("string").alias(COUNT_DAY),
     )
-    table.require_partitioning(COUNT_DAY)
-    ensure_table(increments.sparkSession, table, dated.schema)
+    prepare_table(increments.sparkSession, table, dated.schema, COUNT_DAY)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        days = partition_keys(batch, [COUNT_DAY])
-        both = batch.unionByName(read_partitions(batch.sparkSession, table, days))
-        totals = both.groupBy(*keys, COUNT_DAY).agg(*[F.sum(name).alias(name) for name in counters])
-        rewrite_once(totals, table, days, batch_id, options)
+        stored = rows_before_batch(batch.sparkSession, table, partition_keys(batch, [COUNT_DAY]), batch_id, options)
+        sums = [F.sum(name).alias(name) for name in counters]
+        write_table(batch.unionByName(stored).groupBy(*keys, COUNT_DAY).agg(*sums), table)
 
     return start_batches(dated, add, options, "update")

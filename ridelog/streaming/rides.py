@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelog.functions.dates import day_key
-from ridelog.operators.cleaning import MESSAGE_ORDER, clean_rides
+from ridelog.operators.cleaning import clean_rides
+from ridelog.operators.duplicates import MESSAGE_ORDER
 from ridelog.operators.summary import daily_summary
 from ridelog.schema import DAY, GOLD_SCHEMA
-from ridelog.sinks.catalog import ensure_table
 from ridelog.sinks.tables import replace_partitions
 from ridelog.sources.tables import partition_keys, read_partitions
-from ridelog.streaming.runtime import StreamOptions, rewrite_once, start_batches
+from ridelog.streaming.runtime import StreamOptions, prepare_table, rows_before_batch, start_batches
 from ridelog.table import Table
 
 
@@ -29,20 +29,21 @@ def start_ride_upsert(
     latest = (
         messages.where(F.col("ride_id").isNotNull())
         .groupBy("ride_id")
-        .agg(F.max(F.struct(*MESSAGE_ORDER, *details)).alias("message"), F.collect_set(day_key("data_inicio")).alias("days"))
+        .agg(
+            F.max(F.struct(*MESSAGE_ORDER, *details)).alias("message"),
+            F.collect_set(day_key("data_inicio")).alias("days"),
+        )
         .select("ride_id", "message.*", "days")
     )
-    silver.require_partitioning(DAY)
-    ensure_table(spark, silver, clean_rides(latest.drop("days")).schema)
+    prepare_table(spark, silver, clean_rides(latest.drop("days")).schema, DAY)
     if gold:
-        gold.require_partitioning(DAY)
-        ensure_table(spark, gold, GOLD_SCHEMA)
+        prepare_table(spark, gold, GOLD_SCHEMA, DAY)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
         days = partition_keys(changed.select(F.explode("days").alias(DAY)), [DAY])
-        kept = read_partitions(session, silver, days).join(changed, "ride_id", "left_anti")
-        rewrite_once(kept.unionByName(clean_rides(changed.drop("days"))), silver, days, batch_id, options)
+        kept = rows_before_batch(session, silver, days, batch_id, options).join(changed, "ride_id", "left_anti")
+        replace_partitions(kept.unionByName(clean_rides(changed.drop("days"))), silver, days)
         if gold:
             replace_partitions(daily_summary(read_partitions(session, silver, days)), gold, days)
 

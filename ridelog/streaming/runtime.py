@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from ridelog import filesystem
 from ridelog.session import listing_settings, settings
-from ridelog.sinks.tables import replace_partitions
-from ridelog.sources.tables import PartitionKey, read_table
+from ridelog.sinks.catalog import ensure_table, recover_partitions
+from ridelog.sources.tables import PartitionKey, read_partitions, read_table
 from ridelog.table import Table
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -24,6 +24,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCH_SETTINGS = {
+    # Spark turns this off for stateful queries, but it is safe for the work on their output.
+    "spark.sql.adaptive.enabled": "true",
+    # A micro-batch is cached for two or three reads, which do not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -55,13 +62,11 @@ def start_batches(
     spark = stream.sparkSession
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Spark turns adaptive execution off for stateful queries, but writes need it to split hot partitions.
-            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with settings(batch.sparkSession, _BATCH_SETTINGS):
+            try:
+                apply(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
@@ -75,21 +80,28 @@ def start_batches(
         )
 
 
-def rewrite_once(
-    rows: DataFrame, table: Table, keys: Collection[PartitionKey], batch_id: int, options: StreamOptions
-) -> None:
-    """Replace partitions with rows that were computed from those same partitions, exactly once per micro-batch.
+def prepare_table(spark: SparkSession, table: Table, schema: StructType, *partition_by: str) -> None:
+    """Check a job's table and have the catalog know all of it, whatever the job was doing when it last stopped."""
+    table.require_partitioning(*partition_by)
+    if ensure_table(spark, table, schema):
+        recover_partitions(spark, table)
+
+
+def rows_before_batch(
+    spark: SparkSession, table: Table, keys: Collection[PartitionKey], batch_id: int, options: StreamOptions
+) -> DataFrame:
+    """The given partitions as they were before the micro-batch first ran. A job may call this once per micro-batch.
 
-    The rows are saved beside the checkpoint before the table is touched. A replayed batch finds them there and writes
-    them again, instead of computing them anew from a table that it may have changed in part or in full.
+    The rows are copied beside the checkpoint before the table is touched. A replayed batch starts from that copy and
+    not from a table that it may have changed in part or in full, so it writes the same result again.
     """
-    spark = rows.sparkSession
-    pending = f"{options.checkpoint}/pending"
-    if not all(filesystem.exists(spark, f"{pending}/{name}") for name in ("_SUCCESS", f"micro_batch={batch_id}")):
-        rows.withColumn("micro_batch", F.lit(batch_id)).write.options(
-            **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        ).parquet(pending, mode="overwrite", partitionBy="micro_batch")
-    replace_partitions(spark.read.schema(rows.schema).parquet(pending).drop("micro_batch"), table, keys)
+    stored = read_partitions(spark, table, keys)
+    copy = f"{options.checkpoint}/before_batch"
+    marker = f"{copy}/_complete_for_{batch_id}"
+    if not filesystem.exists(spark, marker):
+        stored.write.parquet(copy, mode="overwrite")
+        filesystem.make_folder(spark, marker)
+    return spark.read.schema(stored.schema).parquet(copy)
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
