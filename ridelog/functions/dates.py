@@ -30,7 +30,8 @@ def calendar_date(key: Column | str) -> Column:
 def ride_time(time: Column | str) -> Column:
     """The zoneless timestamp of ``MM-dd-yyyy HH:mm`` or ``MM-dd-yyyy HH``; null for any other or impossible time."""
     time = as_column(time)
-    iso_text = F.concat(day_key(time), F.rpad(F.substring(time, 11, 6), 6, ":00"))
+    month_and_day, year, clock = F.substring(time, 1, 5), F.substring(time, 7, 4), F.substring(time, 11, 6)
+    iso_text = F.concat(year, F.lit("-"), month_and_day, clock, F.lit(":00"))
     return F.when(time.rlike(_RIDE_TIME), iso_text.try_cast("timestamp_ntz"))
 
 

@@ -18,10 +18,10 @@ def parse_distance(text: Column | str) -> Column:
     from it: the number is either too large or as good as zero.
     """
     text = as_column(text)
-    return F.coalesce(
-        F.when(text.rlike(_ORDINARY_NUMBER), text.try_cast(DISTANCE_TYPE)),
-        F.when(text.rlike(_NUMBER_WITH_EXPONENT) & (text.try_cast("double") == 0), F.lit(0).cast(DISTANCE_TYPE)),
-    )
+    only_digits_and_points = ~text.rlike("[^0-9.]")  # Nearly all text passes this much cheaper test.
+    ordinary = only_digits_and_points | text.rlike(_ORDINARY_NUMBER)
+    vanishing = text.rlike(_NUMBER_WITH_EXPONENT) & (text.try_cast("double") == 0)
+    return F.when(ordinary, text.try_cast(DISTANCE_TYPE)).when(vanishing, F.lit(0).cast(DISTANCE_TYPE))
 
 
 def repair_distance(text: Column | str) -> Column:

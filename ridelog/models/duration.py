@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import MINUTES_PER_DAY
-from ridelog.models.features import starts_before, trip_traits, with_linear_scores
+from ridelog.models.features import TraitModel, starts_before, trip_traits
 from ridelog.operators.parsing import with_distance, with_duration
 from ridelog.schema import ROUTE
 from ridelog.scratch import materialize
@@ -28,12 +28,9 @@ def predict_durations(rides: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("traits")
         .agg(F.avg(F.log("minutes")).alias("label"), F.count("*").alias("weight"))
     )
-    later = described.where(~starts_before(cutoff))
-    if examples.count:
-        regression = LinearRegression(weightCol="weight", regParam=_REGULARISATION, solver="normal")
-        later = with_linear_scores(later, examples.rows, regression)
-    else:
-        later = later.withColumn("scores", F.lit([0.0]))
+    regression = LinearRegression(weightCol="weight", regParam=_REGULARISATION, solver="normal")
+    model = TraitModel.fit(examples.rows, regression) if examples.count else TraitModel([0.0])
+    later = model.score(described.where(~starts_before(cutoff)))
     minutes = F.least(F.greatest(F.exp(F.col("scores")[0]), F.lit(1.0)), F.lit(float(MINUTES_PER_DAY)))
     return later.select(
         "data_inicio", *ROUTE, "distance", F.col("minutes").alias("actual_minutes"), minutes.alias("predicted_minutes")

@@ -1,6 +1,9 @@
 """Categorical ride features, kept in a struct column ``traits``, and linear models over them."""
 
 import json
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -33,41 +36,48 @@ def starts_before(cutoff: date) -> Column:
     return F.col(DAY) < cutoff.isoformat()
 
 
-def with_linear_scores(
-    rides: DataFrame, examples: DataFrame, estimator: LinearRegression | LogisticRegression
-) -> DataFrame:
-    """Fit the estimator on the examples' one-hot ``traits`` and add each ride's ``scores``, one per model output.
+@dataclass(frozen=True)
+class TraitModel:
+    """A linear model with one or more outputs. Each is its intercept plus the weights of the ride's trait values.
 
-    A score is the intercept plus the weights of the ride's traits. The weights, a vocabulary's worth at most, become
-    literals of the plan, so scoring is a plain projection and the fitted model need not be sent to executors.
+    Attributes:
+        weights: By trait and value, one weight per output. There are at most ``VOCABULARY_SIZE`` values in all.
     """
-    traits = {name: F.col(f"traits.{name}").cast("string") for name in rides.schema["traits"].dataType.names}
-    intercepts, weights = _fit(examples, traits, estimator)
-    tables = {name: F.from_json(F.lit(json.dumps(weights[name])), "map<string,array<double>>") for name in traits}
-    found = F.array(*[F.try_element_at(tables[name], value) for name, value in traits.items()])
-
-    def add(scores: Column, more: Column) -> Column:
-        return F.coalesce(F.zip_with(scores, more, lambda score, weight: score + weight), scores)
-
-    weighed = computed_once(rides, "_weights", found)
-    return weighed.withColumn("scores", F.aggregate("_weights", F.lit(intercepts), add)).drop("_weights")
-
-
-def _fit(
-    examples: DataFrame, traits: dict[str, Column], estimator: LinearRegression | LogisticRegression
-) -> tuple[list[float], dict[str, dict[str, list[float]]]]:
-    """The model's intercepts, and its weights by trait and value."""
-    tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]))
-    examples = examples.withColumn("tokens", tokens)
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
-    model = estimator.fit(encoder.transform(examples))
-    if isinstance(estimator, LinearRegression):
-        matrix, intercepts = model.coefficients.toArray().reshape(-1, 1), [model.intercept]
-    else:
-        matrix, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray().tolist()
-
-    weights = {name: {} for name in traits}
-    for token, token_weights in zip(encoder.vocabulary, matrix.tolist(), strict=True):
-        name, _, value = token.partition("=")
-        weights[name][value] = token_weights
-    return intercepts, weights
+
+    intercepts: list[float]
+    weights: Mapping[str, Mapping[str, list[float]]] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, examples: DataFrame, estimator: LinearRegression | LogisticRegression) -> "TraitModel":
+        """Fit the estimator on the examples' one-hot ``traits``."""
+        names = examples.schema["traits"].dataType.names
+        tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), _trait_value(name)) for name in names]))
+        examples = examples.withColumn("tokens", tokens)
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
+        fitted = estimator.fit(encoder.transform(examples))
+        if isinstance(estimator, LinearRegression):
+            matrix, intercepts = fitted.coefficients.toArray().reshape(-1, 1), [fitted.intercept]
+        else:
+            matrix, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray().tolist()
+
+        weights = defaultdict(dict)
+        for token, token_weights in zip(encoder.vocabulary, matrix.tolist(), strict=True):
+            name, _, value = token.partition("=")
+            weights[name][value] = token_weights
+        return cls(intercepts, dict(weights))
+
+    def score(self, rides: DataFrame) -> DataFrame:
+        """Add ``scores``, one per output. The weights are literals of the plan, so this is a plain projection."""
+        weightless = F.array_repeat(F.lit(0.0), len(self.intercepts))
+        terms = ["_intercepts"]
+        rides = rides.withColumn(terms[0], F.lit(self.intercepts))
+        for name, by_value in self.weights.items():
+            table = F.from_json(F.lit(json.dumps(by_value)), "map<string,array<double>>")
+            terms.append(f"_{name}_weights")
+            rides = computed_once(rides, terms[-1], F.coalesce(F.try_element_at(table, _trait_value(name)), weightless))
+        sums = [" + ".join(f"{term}[{output}]" for term in terms) for output in range(len(self.intercepts))]
+        return computed_once(rides, "scores", F.array(*map(F.expr, sums)).cast("array<double>")).drop(*terms)
+
+
+def _trait_value(name: str) -> Column:
+    return F.col("traits")[name].cast("string")

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.models.features import starts_before, trip_traits, with_linear_scores
+from ridelog.models.features import TraitModel, starts_before, trip_traits
 from ridelog.operators.parsing import with_distance, with_start
 from ridelog.schema import BUSINESS, PERSONAL, RIDE_COLUMNS, ROUTE
 from ridelog.scratch import materialize
@@ -23,7 +23,7 @@ def predict_categories(rides: DataFrame, cutoff: date) -> DataFrame:
     """
     described = _describe(rides.where(F.col("categoria").isin(BUSINESS, PERSONAL)), trip_traits())
     examples = _count_examples(described.where(starts_before(cutoff)), "categoria")
-    scored = _with_class_scores(described.where(~starts_before(cutoff)), examples, [BUSINESS, PERSONAL])
+    scored = _fit_classes(examples, [BUSINESS, PERSONAL]).score(described.where(~starts_before(cutoff)))
     probability = 1 / (1 + F.exp(F.col("scores")[1] - F.col("scores")[0]))
     return scored.select(
         "data_inicio",
@@ -46,7 +46,7 @@ def suggest_purposes(rides: DataFrame, cutoff: date, class_count: int = 10) -> D
     examples = _count_examples(described.where(teaches), "proposito")
     commonest = examples.groupBy("answer").agg(F.sum("weight").alias("rides")).orderBy(F.desc("rides"), "answer")
     classes = [row.answer for row in commonest.take(class_count)]
-    scored = _with_class_scores(described.where(~teaches), examples, classes)
+    scored = _fit_classes(examples, classes).score(described.where(~teaches))
     likeliest = F.array_position("scores", F.array_max("scores")).cast("int") - 1
     return scored.select(*RIDE_COLUMNS, F.get(_text_array(classes), likeliest).alias("predicted"))
 
@@ -61,18 +61,17 @@ def _count_examples(rides: DataFrame, answer: str) -> DataFrame:
     return materialize(counted).rows
 
 
-def _with_class_scores(rides: DataFrame, examples: DataFrame, classes: list[str]) -> DataFrame:
-    """Add ``scores``: per class, its log-probability up to a constant. A single class needs no model."""
+def _fit_classes(examples: DataFrame, classes: list[str]) -> TraitModel:
+    """A model of each class's log-probability, up to a constant. With a single class there is nothing to learn."""
     label = F.array_position(_text_array(classes), F.col("answer")) - 1
     examples = examples.withColumn("label", label).where(F.col("label") >= 0)
     seen = {row.answer for row in examples.select("answer").distinct().take(2)}
     if len(seen) < 2:
-        scores = [-math.inf if seen and name not in seen else 0.0 for name in classes]
-        return rides.withColumn("scores", F.lit(scores).cast("array<double>"))
+        return TraitModel([-math.inf if seen and name not in seen else 0.0 for name in classes])
     estimator = LogisticRegression(
         family="multinomial", weightCol="weight", maxIter=_ITERATIONS, regParam=_REGULARISATION, tol=1e-4
     )
-    return with_linear_scores(rides, examples, estimator)
+    return TraitModel.fit(examples, estimator)
 
 
 def _text_array(values: list[str]) -> Column:

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.operators.cleaning import is_complete
+from ridelog.operators.skew import join_lookup
 from ridelog.schema import ROUTE
-from ridelog.scratch import materialize
+from ridelog.scratch import Materialized, materialize
 
 CONDITION_COLUMNS = ("categoria", *ROUTE)
 
@@ -17,40 +18,50 @@ def purpose_rules(rides: DataFrame, min_rides: int = 5, one_in: int = 10_000, mi
     """Every rule "rides with this category and these places tend to have this purpose", with confidence and lift.
 
     A rule fixes one, two or all of the condition columns and leaves the others null. It must hold for ``min_rides``
-    rides and for one in ``one_in`` of those that declare a purpose. Three columns allow only seven kinds of condition,
-    so all are counted exactly and no candidate search is needed.
-    """
-    declared = materialize(
-        rides.where(F.col("proposito").isNotNull()).groupBy(*CONDITION_COLUMNS, "proposito").count(),
-        rides=F.sum("count"),
-    )
-    total = declared.metrics["rides"] or 0
-    subsets = [fixed for size in (1, 2, 3) for fixed in combinations(CONDITION_COLUMNS, size)]
-    matches = declared.rows.select(
-        F.explode(F.array(*map(_condition, subsets))).alias("condition"), "proposito", "count"
-    ).where(F.col("condition").isNotNull())
+    rides and for one in ``one_in`` of those that declare a purpose.
 
-    rules = matches.groupBy("condition", "proposito").agg(F.sum("count").alias("rule_rides"))
-    conditions = matches.groupBy("condition").agg(F.sum("count").alias("condition_rides"))
-    purposes = declared.rows.groupBy("proposito").agg(F.sum("count").alias("purpose_rides"))
+    A value that is rarer than that on its own can be in no rule (the Apriori principle). A first pass finds the others,
+    at most ``one_in`` per column. The second counts all seven kinds of condition over them exactly.
+    """
+    declared = rides.where(F.col("proposito").isNotNull()).select(*CONDITION_COLUMNS, "proposito")
+    values = declared.unpivot([], declared.columns, "column", "value").groupBy("column", "value").count()
+    counted = materialize(values, cells=F.sum("count"))
+    total = (counted.metrics["cells"] or 0) // len(declared.columns)
     enough = max(min_rides, -(-total // one_in))
+    frequent = materialize(counted.rows.where(F.col("count") >= enough))
+    for name in (*ROUTE, "proposito"):
+        declared = _blank_rare_values(declared, name, frequent)
+
+    subsets = [fixed for size in (1, 2, 3) for fixed in combinations(CONDITION_COLUMNS, size)]
+    purpose = ["proposito", "proposito_rides"]
     confidence = F.col("rule_rides") / F.col("condition_rides")
     return (
-        rules.where(F.col("rule_rides") >= enough)
-        .join(conditions.where(F.col("condition_rides") >= enough), "condition")
-        .where(confidence >= min_confidence)
-        .join(purposes.where(F.col("purpose_rides") >= enough), "proposito")
+        declared.groupBy(*CONDITION_COLUMNS, *purpose)
+        .count()
+        .select(F.inline(F.array(*map(_condition, subsets))), *purpose, "count")
+        .dropna(how="all", subset=CONDITION_COLUMNS)
+        .groupBy(*CONDITION_COLUMNS, *purpose)
+        .agg(F.sum("count").alias("rule_rides"))
+        .withColumn("condition_rides", F.sum("rule_rides").over(Window.partitionBy(*ROUTE, "categoria")))
+        .where(F.col("proposito").isNotNull() & (F.col("rule_rides") >= enough) & (confidence >= min_confidence))
         .select(
-            "condition.*",
+            *CONDITION_COLUMNS,
             "proposito",
             "condition_rides",
             "rule_rides",
             confidence.alias("confidence"),
-            (confidence * total / F.col("purpose_rides")).alias("lift"),
+            (confidence * total / F.col("proposito_rides")).alias("lift"),
         )
     )
 
 
+def _blank_rare_values(rides: DataFrame, name: str, frequent: Materialized) -> DataFrame:
+    """Turn a column's values into null unless they are frequent, and add the frequent ones' ``<name>_rides``."""
+    count = f"{name}_rides"
+    lookup = frequent.narrow(lambda rows: rows.where(F.col("column") == name).drop("column").toDF(name, count))
+    return join_lookup(rides, lookup, [name], "left").withColumn(name, F.when(F.col(count).isNotNull(), F.col(name)))
+
+
 def _condition(fixed: Sequence[str]) -> Column:
     """The ride's values in the fixed columns and null in the others; null altogether if it lacks a fixed value."""
     values = [F.col(name) if name in fixed else F.lit(None).cast("string").alias(name) for name in CONDITION_COLUMNS]

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ridelog.functions.dates import month_key
-from ridelog.operators.parsing import with_distance
+from ridelog.operators.parsing import count_distances, with_distance
 from ridelog.operators.ranking import exact_percentiles, top_per_group
+from ridelog.operators.skew import join_lookup
 from ridelog.schema import DAY, DISTANCE_TYPE, ROUTE, TOTAL_DISTANCE_TYPE
+from ridelog.scratch import materialize
 
 PERCENTILES = {"p50_dist": 50, "p90_dist": 90, "p99_dist": 99}
 
 
 def distance_percentiles(rides: DataFrame, percents: Mapping[str, int] = PERCENTILES) -> DataFrame:
     """Exact distance percentiles per day, and the number of ``measured_rides`` they rest on."""
-    percentiles = exact_percentiles(with_distance(rides), [DAY], "distance", percents)
+    percentiles = exact_percentiles(count_distances(rides, [DAY]), [DAY], "distance", percents)
     return percentiles.withColumnRenamed("group_rows", "measured_rides")
 
 
@@ -45,8 +47,13 @@ def estimated_distance_percentiles(
 
 
 def longest_rides(rides: DataFrame, count: int = 3) -> DataFrame:
-    """Each day's longest rides with their ``ride_rank``. Ties go by start time and places."""
+    """Each day's longest rides with their ``ride_rank``. Ties go by start time and places.
+
+    A first pass finds each day's greatest distances, so that only the rides of those distances have to be sorted.
+    """
+    distances = count_distances(rides, [DAY]).dropna(subset="distance").drop("copies")
+    greatest = top_per_group(distances, [DAY], [F.desc("distance")], count, with_ties=True)
+    contenders = join_lookup(rides, materialize(greatest), [DAY, "distancia"])
     details = ["data_inicio", *ROUTE]
-    order = [F.desc("distance"), *map(F.asc_nulls_last, details)]
-    measured = with_distance(rides).where(F.col("distance").isNotNull())
-    return top_per_group(measured, [DAY], order, count, rank="ride_rank").select(DAY, "ride_rank", "distance", *details)
+    ranked = top_per_group(contenders, [DAY], [F.desc("distance"), *map(F.asc_nulls_last, details)], count, "ride_rank")
+    return ranked.select(DAY, "ride_rank", "distance", *details)

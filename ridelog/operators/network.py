@@ -5,15 +5,18 @@ iteration is a lookup join and an aggregation, which spreads a hub's links over
 checkpoint, so a lost executor costs at most that iteration.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.operators.routes import route_medians
 from ridelog.operators.skew import RepeatedJoin, join_lookup
 from ridelog.schema import ROUTE, TOTAL_DISTANCE_TYPE
-from ridelog.scratch import Materialized, materialize
+from ridelog.scratch import Materialized, materialize, materialize_as_parquet
 
 
 class _Network(NamedTuple):
@@ -48,8 +51,9 @@ def rank_places(rides: DataFrame, iterations: int = 20, damping: float = 0.85) -
 def connected_areas(rides: DataFrame) -> DataFrame:
     """Group places that chains of rides link, in either direction, into areas named after their least place.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its first neighbour in a
-    fresh random order. The network shrinks by a constant factor each time, however long its chains are.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): in a fresh random order, every node merges into
+    the first node that it is seen to reach. The network shrinks by a constant factor each time, however long its
+    chains are.
     """
     places, links = _network(_count_routes(rides))
     merges = []
@@ -105,7 +109,7 @@ def _count_routes(rides: DataFrame) -> DataFrame:
 
 
 def _network(routes: DataFrame) -> _Network:
-    """Number the places of distinct pairs with ``route_rides``. A pair with an unknown end gives a place but no link."""
+    """Number the places of distinct pairs with ``route_rides``. A pair with one end null gives a place, but no link."""
     routes = materialize(routes).rows
     ends = routes.select("local_inicio", "route_rides").union(routes.select("local_fim", F.lit(0))).dropna()
     counted = ends.groupBy(F.col("local_inicio").alias("place")).agg(F.sum("route_rides").alias("departures"))
@@ -120,14 +124,36 @@ def _network(routes: DataFrame) -> _Network:
 def _distinct_links(pairs: DataFrame) -> Materialized:
     links = pairs.where(F.col("node") != F.col("neighbour"))
     ordered = links.select(F.least("node", "neighbour"), F.greatest("node", "neighbour")).toDF("node", "neighbour")
-    return materialize(ordered.distinct())
+    return materialize_as_parquet(ordered.distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Materialized:
-    """For each linked node, the first of itself and its neighbours in the order that the seed defines."""
-    ends = F.array("node", "neighbour")
-    offers = links.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("offer", F.explode("ends"))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("leader")))
+    """For each linked node, the first node in the seed's order that it reaches over the links of any one Arrow batch.
+
+    That takes in itself and all its neighbours, and more the smaller the network has become.
+    """
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    # Nested, so that it is sent to the executors by value and they need not have this package installed.
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, lots = np.stack([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+            nodes, first_seen, indexes = np.unique(ends, return_index=True, return_inverse=True)
+            by_lot = np.argsort(lots[first_seen])
+            nodes, pairs = nodes[by_lot], np.argsort(by_lot)[indexes].reshape(2, -1)
+            leaders = np.arange(len(nodes))
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
+                while (leaders != leaders[leaders]).any():
+                    leaders = leaders[leaders]
+                pairs = leaders[pairs]
+            yield pa.record_batch({"node": nodes, "offer": nodes[leaders]})
+
+    drawn = links.select("node", "neighbour", lot("node"), lot("neighbour"))
+    offers = drawn.mapInArrow(offer_leaders, "node bigint, offer bigint")
+    return materialize(offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("leader")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: Materialized) -> DataFrame:

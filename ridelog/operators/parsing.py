@@ -1,5 +1,7 @@
 """Typed distances and times beside the text that the layers store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def with_distance(rides: DataFrame) -> DataFrame:
     return computed_once(rides, "distance", parse_distance("distancia"))
 
 
+def count_distances(rides: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """One row per group and distance text, with its ``copies`` and its ``distance``. Each text is parsed only once."""
+    return with_distance(rides.groupBy(*keys, "distancia").agg(F.count("*").alias("copies")))
+
+
 def with_start(rides: DataFrame) -> DataFrame:
     """Add ``started_at`` as a zoneless timestamp; null if the start is no valid time."""
     return computed_once(rides, "started_at", ride_time("data_inicio"))
@@ -27,6 +34,7 @@ def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a column that is costly to compute.
 
     After a plain ``withColumn``, Spark copies the expression into every filter that mentions the column. It does not
-    look through a generator, so a one-element ``explode`` has the expression evaluated once per row.
+    look through a generator, so a one-element ``explode`` has the expression evaluated once per row. It also starts a
+    new method in the generated code, which keeps each one short enough for the JVM to compile.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))

@@ -9,18 +9,27 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.numbers import ceiling_quotient
 
-# Buckets per unit of ln(1 + |value|). Distances fall into at most 18,000 of them, each under 0.4% wide.
-_LOG_BUCKETS = 256
+# Buckets per unit of asinh(value), a logarithm for either sign. Distances fall into under 2,300 of them, each 3% wide.
+_LOG_BUCKETS = 32
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    count: int,
+    rank: str | None = None,
+    with_ties: bool = False,
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank`` if that is named.
 
     Spark applies the limit in every task before the shuffle, so a hot group sends on only ``count`` rows per task.
+
+    Args:
+        with_ties: Also keep the rows that the order cannot tell from the last of these.
     """
-    numbered = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    position = F.rank() if with_ties else F.row_number()
+    numbered = rows.withColumn("_rank", position.over(Window.partitionBy(*keys).orderBy(*order)))
     first = numbered.where(F.col("_rank") <= count)
     return first.withColumnRenamed("_rank", rank) if rank else first.drop("_rank")
 
@@ -35,19 +44,21 @@ def with_positions(counted: DataFrame, keys: Sequence[str], bucket: Column, orde
     return _positions_in_buckets(bucketed, _bucket_offsets(bucketed, keys), keys, order)
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(counted: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, its number of non-null values as ``group_rows`` and the values at the given percent positions.
 
     Percent ``p`` of ``n`` values is the one at position ``p * n / 100``, rounded up, in ascending order. Nothing is
-    interpolated. Equal values are counted before the shuffle, and only buckets that hold a wanted position are sorted.
+    interpolated. Values are spread over narrow buckets, and only buckets that hold a wanted position are sorted.
 
     Args:
+        counted: Values that carry their number of ``copies``, so that equal ones are few.
         keys: Columns without nulls. A group that has only null values gets null percentiles.
         percents: Maps the name of each output column to a percent from 1 to 100.
     """
     number = F.col(value).cast("double")
-    bucket = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _LOG_BUCKETS), F.lit(0))
-    bucketed = rows.groupBy(*keys, value).agg(F.count(value).alias("copies")).withColumn("_bucket", bucket)
+    bucket = F.coalesce(F.floor(F.asinh(number) * _LOG_BUCKETS), F.lit(0))
+    copies = F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0)
+    bucketed = counted.withColumns({"copies": copies, "_bucket": bucket})
 
     def covers(before: str, size: str, percent: int) -> Column:
         position = ceiling_quotient(F.col("group_rows") * percent, 100)
@@ -68,7 +79,8 @@ def _bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         bucketed.groupBy(*keys, "_bucket")
         .agg(F.sum("copies").alias("_bucket_rows"))
-        .withColumns({"_offset": F.sum(size).over(group.orderBy("_bucket")) - size, "group_rows": F.sum(size).over(group)})
+        .withColumn("_offset", F.sum(size).over(group.orderBy("_bucket")) - size)
+        .withColumn("group_rows", F.sum(size).over(group))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelog.functions.dates import month_key
 from ridelog.functions.numbers import ceiling_quotient
 from ridelog.operators.cleaning import is_complete
-from ridelog.operators.parsing import with_distance
+from ridelog.operators.parsing import count_distances, with_distance
 from ridelog.operators.ranking import exact_percentiles, top_per_group
 from ridelog.operators.skew import join_lookup, split_hot
 from ridelog.schema import BUSINESS, ROUTE
@@ -26,17 +26,17 @@ def route_medians(rides: DataFrame) -> DataFrame:
     Most routes have a handful of rides and are simply sorted, in one shuffle. Busy ones go by ``exact_percentiles``,
     which takes more steps but never holds a route in one task.
     """
-    busy, quiet = _measured_rides(rides)
+    busy, quiet = split_hot(routed_rides(rides), ROUTE)
     return _mark_medians(quiet).dropna(subset="route_median").select(*_MEDIAN_COLUMNS).union(_busy_medians(busy))
 
 
 def implausible_distances(rides: DataFrame, factor: int = 3, min_rides: int = 5) -> DataFrame:
     """The rides that are more than ``factor`` times longer or shorter than the median of a route with enough rides."""
-    busy, quiet = _measured_rides(rides)
+    busy, quiet = split_hot(routed_rides(rides), ROUTE)
     compared = (
         _mark_medians(quiet)
         .withColumn("route_median", F.max("route_median").over(Window.partitionBy(*ROUTE)))
-        .unionByName(join_lookup(busy, materialize(_busy_medians(busy)), ROUTE))
+        .unionByName(join_lookup(_measured(busy), materialize(_busy_medians(busy)), ROUTE))
     )
     distance, median = F.col("distance"), F.col("route_median")
     return (
@@ -75,18 +75,18 @@ def flow_balance(rides: DataFrame) -> DataFrame:
     )
 
 
-def _measured_rides(rides: DataFrame) -> list[DataFrame]:
-    """The rides with a positive distance: those of busy routes, and those of all other routes."""
-    return [with_distance(part).where(F.col("distance") > 0) for part in split_hot(routed_rides(rides), ROUTE)]
+def _measured(rides: DataFrame) -> DataFrame:
+    return with_distance(rides).where(F.col("distance") > 0)
 
 
 def _busy_medians(rides: DataFrame) -> DataFrame:
-    return exact_percentiles(rides, ROUTE, "distance", {"route_median": 50}).toDF(*_MEDIAN_COLUMNS)
+    counted = count_distances(rides, ROUTE).where(F.col("distance") > 0)
+    return exact_percentiles(counted, ROUTE, "distance", {"route_median": 50}).toDF(*_MEDIAN_COLUMNS)
 
 
 def _mark_medians(rides: DataFrame) -> DataFrame:
-    """Add ``route_rides`` to every ride, and ``route_median`` to the one in the middle of its route."""
+    """The rides with a positive distance and their ``route_rides``. Each route's middle one has ``route_median``."""
     by_distance = Window.partitionBy(*ROUTE).orderBy("distance")
     size = F.count("*").over(by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     in_middle = F.row_number().over(by_distance) == ceiling_quotient(size, 2)
-    return rides.withColumns({"route_rides": size, "route_median": F.when(in_middle, F.col("distance"))})
+    return _measured(rides).withColumns({"route_rides": size, "route_median": F.when(in_middle, F.col("distance"))})

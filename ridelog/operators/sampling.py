@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from ridelog.functions.numbers import ceiling_quotient, whole_quotient
 from ridelog.functions.text import quote_name
 from ridelog.operators.duplicates import count_copies
+from ridelog.operators.parsing import computed_once
 from ridelog.operators.ranking import with_positions
 from ridelog.operators.skew import join_lookup, repeat_rows
 from ridelog.schema import DAY
 from ridelog.scratch import materialize
 
 # Cells per stratum for the rides with a purpose. Those without one have as many again.
-_CELLS = 128
+_CELLS = 64
 # A cell that is taken in part is lined up in this many pieces.
 _PIECES = 4096
 
@@ -37,7 +38,7 @@ def stratified_sample(
     """
     columns = [quote_name(name) for name in rides.columns]
     lot = F.xxhash64(F.lit(seed), *columns)
-    placed = rides.withColumn("_cell", F.pmod(lot, _CELLS) + F.isnull("proposito").cast("int") * _CELLS)
+    placed = computed_once(rides, "_cell", F.pmod(lot, _CELLS) + F.isnull("proposito").cast("int") * _CELLS)
     cell = [*strata, "_cell"]
     quotas = _cell_quotas(placed.groupBy(*cell).agg(F.count("*").alias("_rows")), strata, one_in, seed)
     chosen = join_lookup(placed, materialize(quotas), cell)
@@ -72,7 +73,7 @@ def _cell_quotas(cells: DataFrame, strata: Sequence[str], one_in: int, seed: int
     quota = _stretch_share("_cell_start", "_rows", "_section_rows", "_share", F.xxhash64(lot, "_section"))
     weight = F.col("_stratum_rows") / F.col("_stratum_quota")
     return (
-        sections.withColumn("_share", share)
+        computed_once(sections, "_share", share)
         .withColumn("_quota", quota)
         .where(F.col("_quota") > 0)
         .select(*strata, "_cell", "_quota", (F.col("_quota") == rows).alias("_whole"), weight.alias("sample_weight"))

@@ -11,13 +11,15 @@ qt_corr_reuni       rides to a meeting
 qt_corr_nao_reuni   rides with any other declared purpose
 ==================  ============================================================
 
-A ride with an unreadable distance enters the counts but not the distances. Summaries are built from *totals*: counts,
-extremes and sums that merge exactly, so a coarser summary never has to read the rides again.
+A ride with an unreadable distance enters the counts but not the distances.
+
+Summaries are built in three steps. *Tallies* hold the five counts for rides that share a distance text. *Totals* add
+the extremes and the sum of the parsed distances, and merge exactly into coarser totals. *Measures* are the published
+form of totals. Distance texts repeat heavily within a day, so tallying first spares most of the decimal arithmetic.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +43,22 @@ STANDARD_LABELS = Labels()
 UNACCENTED_LABELS = Labels(meeting="reuniao")
 
 _COUNTS = tuple(name for name in MEASURES if name.startswith("qt_"))
+_EXTREMES = ("longest", "shortest")
 
 
 def daily_summary(
     rides: DataFrame, also_by: Sequence[str] = (), labels: Labels = STANDARD_LABELS, count_type: str = "int"
 ) -> DataFrame:
-    """One row per day with the eight measures, in one hash aggregation. Works on streams too.
+    """One row per day with the eight measures. Works on streams too.
 
     Args:
         also_by: Further columns to group by.
         count_type: Use ``bigint`` where a group can exceed 2,147,483,647 rides; ``int`` then fails rather than wraps.
     """
     keys = [DAY, *also_by]
-    return _totals(rides, keys, labels).select(*keys, *_measures(count_type))
+    # Finer groups seldom repeat a distance, and a stream allows only one aggregation.
+    tally = _tally_each_ride if also_by or rides.isStreaming else _tally_by_day
+    return _merge(_totals(tally(rides, labels)), keys).select(*keys, *_measures(count_type))
 
 
 def repaired_daily_summary(rides: DataFrame, count_type: str = "int") -> DataFrame:
@@ -64,54 +69,62 @@ def repaired_daily_summary(rides: DataFrame, count_type: str = "int") -> DataFra
 def text_order_daily_summary(rides: DataFrame, count_type: str = "int") -> DataFrame:
     """The daily summary with the greatest and least distance chosen as text, so that ``'9'`` beats ``'100'``.
 
-    It is only for matching tables that were published that way. Comparing text makes Spark sort, so rides are first
-    reduced to one row per day and distance text.
+    It is only for matching tables that were published that way.
     """
-    extremes = parse_distance(F.max("distancia")), parse_distance(F.min("distancia"))
-    per_text = _totals(rides, [DAY, "distancia"], STANDARD_LABELS)
-    return _merge(per_text, [DAY], *extremes).select(DAY, *_measures(count_type))
+    totals = _totals(_tally_by_day(rides, STANDARD_LABELS)).withColumns(dict.fromkeys(_EXTREMES, F.col("distancia")))
+    days = _merge(totals, [DAY]).withColumns({name: parse_distance(name) for name in _EXTREMES})
+    return days.select(DAY, *_measures(count_type))
 
 
 def period_summary(rides: DataFrame) -> DataFrame:
     """The measures per day, month, year and in total, all merged from the daily totals."""
     keys = ["grain", "period_key"]
-    periods = periods_of(DAY, "day", "month", "year", "total")
-    per_period = _totals(rides, [DAY], STANDARD_LABELS).select("*", F.inline(periods))
-    return _merge(per_period, keys, F.max("longest"), F.min("shortest")).select(*keys, *_measures("bigint"))
+    days = _merge(_totals(_tally_by_day(rides, STANDARD_LABELS)), [DAY])
+    per_period = days.select("*", F.inline(periods_of(DAY, "day", "month", "year", "total")))
+    return _merge(per_period, keys).select(*keys, *_measures("bigint"))
 
 
-def _totals(rides: DataFrame, keys: Sequence[str], labels: Labels) -> DataFrame:
-    return rides.withColumn("_distance", parse_distance("distancia")).groupBy(*keys).agg(*_aggregates(labels))
+def _tally_each_ride(rides: DataFrame, labels: Labels) -> DataFrame:
+    category, purpose = F.col("categoria"), F.col("proposito")
+    counted_if = {
+        "qt_corr": F.lit(True),
+        "qt_corr_neg": category == labels.business,
+        "qt_corr_pess": category == labels.personal,
+        "qt_corr_reuni": purpose == labels.meeting,
+        "qt_corr_nao_reuni": purpose != labels.meeting,
+    }
+    return rides.withColumns({name: F.when(condition, 1).otherwise(0) for name, condition in counted_if.items()})
 
 
-def _merge(totals: DataFrame, keys: Sequence[str], longest: Column, shortest: Column) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in (*_COUNTS, "distance_sum", "distance_count")]
-    return totals.groupBy(*keys).agg(*sums, longest.alias("longest"), shortest.alias("shortest"))
+def _tally_by_day(rides: DataFrame, labels: Labels) -> DataFrame:
+    return _tally_each_ride(rides, labels).groupBy(DAY, "distancia").agg(*_sums(*_COUNTS))
 
 
-# Building the two lists below takes hundreds of calls into the JVM, which a stream would repeat in every micro-batch.
-@cache
-def _aggregates(labels: Labels) -> tuple[Column, ...]:
-    category, purpose = F.col("categoria"), F.col("proposito")
-    return (
-        F.count("*").alias("qt_corr"),
-        F.count_if(category == labels.business).alias("qt_corr_neg"),
-        F.count_if(category == labels.personal).alias("qt_corr_pess"),
-        F.count_if(purpose == labels.meeting).alias("qt_corr_reuni"),
-        F.count_if(purpose != labels.meeting).alias("qt_corr_nao_reuni"),
-        F.max("_distance").alias("longest"),
-        F.min("_distance").alias("shortest"),
-        F.sum("_distance").alias("distance_sum"),
-        F.count("_distance").alias("distance_count"),
+def _totals(tallies: DataFrame) -> DataFrame:
+    distance, rides = F.col("_distance"), F.col("qt_corr")
+    # Rounding keeps the order, and Spark compares decimals of up to 18 digits as plain integers.
+    extremes = dict.fromkeys(_EXTREMES, distance.cast("decimal(18,2)"))
+    sums = {"distance_sum": distance * rides, "distance_count": F.when(distance.isNotNull(), rides)}
+    return tallies.withColumn("_distance", parse_distance("distancia")).withColumns(extremes | sums)
+
+
+def _merge(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return totals.groupBy(*keys).agg(
+        *_sums(*_COUNTS, "distance_sum", "distance_count"),
+        F.max("longest").alias("longest"),
+        F.min("shortest").alias("shortest"),
     )
 
 
-@cache
-def _measures(count_type: str) -> tuple[Column, ...]:
+def _sums(*names: str) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def _measures(count_type: str) -> list[Column]:
     overflow = F.raise_error(F.lit(f"a ride count does not fit {count_type}; use count_type='bigint'"))
     measures = {name: F.coalesce(F.col(name).try_cast(count_type), overflow) for name in _COUNTS} | {
         "vl_max_dist": F.col("longest").try_cast(PUBLISHED_DISTANCE_TYPE),
         "vl_min_dist": F.col("shortest").try_cast(PUBLISHED_DISTANCE_TYPE),
         "vl_avg_dist": published_mean(F.col("distance_sum"), F.col("distance_count")),
     }
-    return tuple(measures[name].alias(name) for name in MEASURES)
+    return [measures[name].alias(name) for name in MEASURES]

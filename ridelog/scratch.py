@@ -46,7 +46,7 @@ def new_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Materialized:
-    """Checkpointed rows, with what was measured while they were written."""
+    """Rows on shared storage, with what was measured while they were written."""
 
     rows: DataFrame
     count: int
@@ -64,9 +64,30 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     The measuring happens in the final stage, whose tasks Spark counts once even when they are retried.
     """
     shared_folder(rows.sparkSession)
+    return _store_measured(rows, lambda observed: observed.checkpoint(), metrics)
+
+
+def materialize_as_parquet(rows: DataFrame) -> Materialized:
+    """Like ``materialize``, but into a Parquet folder, whose true size Spark knows.
+
+    A checkpoint inherits its plan's size estimate, and a join's estimate is the product of its sides'. Where a loop
+    joins a result with something derived from itself, that number soon has millions of digits and planning stalls.
+    """
+    folder = new_folder(rows.sparkSession)
+
+    def store(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    return _store_measured(rows, store, {})
+
+
+def _store_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
+) -> Materialized:
     observation = Observation()
     size = F.expr(f"struct(count(*), coalesce(sum({_row_bytes(rows.schema)}), 0)) AS _size")
-    stored = rows.observe(observation, size, *[metric.alias(name) for name, metric in metrics.items()]).checkpoint()
+    stored = store(rows.observe(observation, size, *[metric.alias(name) for name, metric in metrics.items()]))
     measured = dict(observation.get)
     return Materialized(stored, *measured.pop("_size"), measured)
 

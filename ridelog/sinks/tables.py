@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.session import listing_settings, settings
+from ridelog.session import estimated_bytes, listing_settings, settings
 from ridelog.sinks.catalog import ensure_table, widen_table
 from ridelog.sources.tables import PartitionKey
 from ridelog.table import Table
@@ -19,6 +19,11 @@ WRITE_MODES = ("overwrite", "append", "ignore", "error")
 # with it. Adaptive execution then merges and splits them by size.
 _SHUFFLE_PARTITIONS = 1024
 
+# The range of shuffled bytes that one task writes. The upper end makes Parquet files of about 100 MB.
+_LEAST_TASK_BYTES = 4 * 1024**2
+_MOST_TASK_BYTES = 256 * 1024**2
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 _PARTITIONED_INSERT = {
     # For tables that were registered elsewhere and do not carry this option themselves.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -73,8 +78,18 @@ def insert_by_name(rows: DataFrame, table: Table, overwrite: bool) -> None:
     columns = [given.get(name.lower()) or F.lit(None) for name in widen_table(spark, table, rows.schema).names]
     # Under Hadoop's default attempt number, a commit would also publish the files that a killed write left behind.
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    with settings(spark, own_attempt | listing_settings(spark) | (_PARTITIONED_INSERT if table.partition_by else {})):
-        rows.select(*columns).write.insertInto(table.name, overwrite=overwrite)
+    with settings(spark, own_attempt | listing_settings(spark)):
+        with settings(spark, _PARTITIONED_INSERT | _task_size(rows) if table.partition_by else {}):
+            rows.select(*columns).write.insertInto(table.name, overwrite=overwrite)
+
+
+def _task_size(rows: DataFrame) -> dict[str, str]:
+    """Unless the session names a size, cut hot partitions small enough that every core gets a share of the write."""
+    spark = rows.sparkSession
+    if spark.conf.get(_TASK_BYTES_SETTING, None) is not None:
+        return {}
+    per_core = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
+    return {_TASK_BYTES_SETTING: str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES))}
 
 
 def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:

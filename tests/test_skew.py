@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelog.errors import ProcessingError
+from ridelog.operators.duplicates import count_copies
 from ridelog.operators.ranking import exact_percentiles
 from ridelog.operators.skew import BROADCAST_LIMIT_SETTING, join_lookup, repeat_rows
 from ridelog.scratch import materialize, shared_folder
@@ -68,7 +69,7 @@ def test_percentiles_equal_those_of_a_sorted_list(spark):
         (name, len(values), *[sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in percents])
         for name, values in groups.items()
     ]
-    found = exact_percentiles(frame, ["name"], "value", {f"p{percent}": percent for percent in percents})
+    found = exact_percentiles(count_copies(frame), ["name"], "value", {f"p{percent}": percent for percent in percents})
     assert bag(found) == bag([*expected, ("void", 0, None, None, None, None)])
 
 
