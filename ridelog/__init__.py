@@ -3,17 +3,20 @@
 from ridelog.errors import ProcessingError, StageError, TableExistsError, UnknownStageError, ValidationError
 from ridelog.operators.cleaning import clean_rides
 from ridelog.operators.summary import daily_summary
-from ridelog.plans.job import JobOptions, StageReport, run_job, run_stage
+from ridelog.plans.job import ExtraLayer, JobOptions, StageReport, run_job, run_stage
 from ridelog.plans.layout import Layout, read_gold
+from ridelog.plans.refresh import ShrinkGuard
 from ridelog.session import build_session
 from ridelog.sinks.tables import write_table
 from ridelog.sources.tables import read_table
 from ridelog.table import Table
 
 __all__ = [
+    "ExtraLayer",
     "JobOptions",
     "Layout",
     "ProcessingError",
+    "ShrinkGuard",
     "StageError",
     "StageReport",
     "Table",

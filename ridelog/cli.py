@@ -2,38 +2,21 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from ridelog import commands
 from ridelog.errors import ProcessingError
-from ridelog.operators.exploration import register_views, row_counts
-from ridelog.operators.summary import daily_summary, repaired_daily_summary, text_order_daily_summary
-from ridelog.plans.job import JobOptions, run_job
-from ridelog.plans.layout import Layout
-from ridelog.plans.refresh import merge_late_rides
-from ridelog.plans.reports import REPORTS, run_report
-from ridelog.schema import BATCH_SCHEMA, DAY, MESSAGE_SCHEMA
+from ridelog.plans.reports import REPORTS
 from ridelog.session import build_session
-from ridelog.sinks.compaction import ROWS_PER_FILE, compact
-from ridelog.sinks.files import write_parquet
-from ridelog.sources.files import read_parquet
-from ridelog.sources.tables import read_table
-from ridelog.streaming.deliveries import start_delivery_refresh
-from ridelog.streaming.exports import IngestTables, start_export_ingest
-from ridelog.streaming.messages import lane_tables, message_table, start_lane_routing, start_message_landing
-from ridelog.streaming.monitors import count_table, start_place_demand, start_quality_monitor
-from ridelog.streaming.rides import start_ride_upsert
-from ridelog.streaming.runtime import StreamOptions, parquet_stream
+from ridelog.sinks.compaction import ROWS_PER_FILE
 
 log = logging.getLogger("ridelog")
 
-SUMMARIES = {"standard": daily_summary, "text-order": text_order_daily_summary, "repaired": repaired_daily_summary}
-STREAMS = ("exports", "deliveries", "messages", "lanes", "rides", "demand", "quality")
+Parser = argparse.ArgumentParser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -41,11 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    layout = Layout(args.database, args.root, dict(args.table), dict(args.location), args.compact_gold)
     owns_session = SparkSession.getActiveSession() is None
-    spark = build_session(f"ridelog {args.command}") if owns_session else SparkSession.active()
+    spark = build_session(f"ridelog {args.command}", dict(args.conf)) if owns_session else SparkSession.active()
     try:
-        args.action(spark, layout, args)
+        args.action(spark, args)
     except (ProcessingError, PySparkException) as error:
         log.error("%s", error)
         return 1
@@ -55,126 +37,121 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    options = JobOptions(
-        strict=args.strict,
-        summarize=partial(SUMMARIES[args.summary], count_type=args.count_type),
-        delivered_days_only=args.delivered_days_only,
+def _parser() -> Parser:
+    parser = Parser(
+        prog="ridelog",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
     )
-    run_job(spark, layout, args.input, first=args.from_stage, last=args.to_stage, options=options)
-
-
-def _explore(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    layers = {name: read_table(spark, table) for name, table in layout.layers.items()}
-    if args.sql:
-        register_views(layers)
-        spark.sql(args.sql).show(args.rows, truncate=False)
-        return
-    for name, rows in layers.items():
-        print(name)
-        rows.printSchema()
-        rows.show(args.rows)
-    row_counts(layers).show()
-
-
-def _report(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    result = run_report(spark, layout, args.name, args.cutoff)
-    if args.output:
-        write_parquet(result, args.output, mode="error")
-    else:
-        result.show(args.rows, truncate=60)
-
-
-def _merge_late(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    layout.create_database(spark)
-    log.info("added %d late rides", merge_late_rides(read_parquet(spark, args.input), layout))
-
-
-def _compact(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    layout.create_database(spark)
-    before, after = compact(spark, layout.silver, args.rows_per_file).groupBy().sum("files_before", "files_after").first()
-    log.info("silver had %d files and now has %d", before or 0, after or 0)
-
-
-def _stream(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    layout.create_database(spark)
-    _start_stream(spark, layout, args.job, args.input, StreamOptions(args.checkpoint, args.interval)).awaitTermination()
-
-
-def _start_stream(spark: SparkSession, layout: Layout, job: str, source: str, options: StreamOptions) -> StreamingQuery:
-    if job == "exports":
-        return start_export_ingest(spark, source, IngestTables.of(layout), options)
-    if job == "deliveries":
-        batches = parquet_stream(spark, source, BATCH_SCHEMA)
-        return start_delivery_refresh(batches, layout.table("delivery_gold", [DAY]), options)
-    feed = parquet_stream(spark, source, MESSAGE_SCHEMA)
-    if job == "messages":
-        return start_message_landing(feed, message_table(layout), options)
-    if job == "lanes":
-        return start_lane_routing(feed, lane_tables(layout), options)
-    if job == "rides":
-        return start_ride_upsert(feed, layout.table("feed_silver", [DAY]), options, layout.table("feed_gold", [DAY]))
-    if job == "demand":
-        return start_place_demand(feed, count_table(layout, "place_demand"), options)
-    return start_quality_monitor(feed, count_table(layout, "feed_quality"), options)
-
-
-def _assignment(text: str) -> tuple[str, str]:
-    role, separator, value = text.partition("=")
-    if not (role and separator and value):
-        raise argparse.ArgumentTypeError(f"expected ROLE=VALUE, got {text!r}")
-    return role.lower(), value
-
-
-def _layout_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
-    tables = parser.add_argument_group("tables")
-    tables.add_argument("--root", required=True, help="folder that holds the tables")
-    tables.add_argument("--database", default="ridelog", help="database to register them in (default: %(default)s)")
-    repeated = {"type": _assignment, "action": "append", "default": []}
-    tables.add_argument("--table", metavar="ROLE=NAME", help="another name for a table: gold=rides_per_day", **repeated)
-    tables.add_argument("--location", metavar="ROLE=PATH", help="another folder for a table", **repeated)
-    tables.add_argument("--compact-gold", action="store_true", help="gold is not partitioned by day")
-    return parser
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ridelog", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, action, description: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=description, description=description, parents=[_layout_parser()])
+    subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+
+    def command(action: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
+        added = subparsers.add_parser(
+            action.__name__.replace("_", "-"),
+            help=action.__doc__,
+            description=action.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(action=action)
+        _add_assignments(added, "--conf", "KEY=VALUE", "a Spark setting")
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    run = command("run", _run, "take one delivery of CSV exports through bronze, silver and gold")
+    _add_loading_commands(command)
+    _add_upkeep_commands(command)
+    _add_reading_commands(command)
+    return parser
+
+
+def _add_loading_commands(command: Callable[..., Parser]) -> None:
+    run = command(commands.run, _table_options, _summary_options)
     run.add_argument("--input", help="CSV file or folder; only the bronze stage needs it")
     run.add_argument("--from-stage", default="bronze", help="stage to begin or restart with")
-    run.add_argument("--to-stage", default="gold", help="stage to stop after")
+    run.add_argument("--to-stage", help="stage to stop after")
     run.add_argument("--strict", action="store_true", help="quarantine rides with a bad start time or distance")
-    run.add_argument("--summary", choices=SUMMARIES, default="standard", help="how gold is computed")
-    run.add_argument("--count-type", choices=("int", "bigint"), default="int", help="type of gold's counts")
     run.add_argument("--delivered-days-only", action="store_true", help="summarise just the delivered days")
+    run.add_argument("--run-no", type=int, help="record the run under this number in the audit trail and the history")
+    run.add_argument("--hold-below", type=float, metavar="SHARE", help="hold back days that shrink below this share")
 
-    explore = command("explore", _explore, "show each layer's schema, some rows and its size")
-    explore.add_argument("--sql", help="answer a query over the views bronze, silver and gold instead")
-    explore.add_argument("--rows", type=int, default=20, help="rows to show")
-
-    report = command("report", _report, "run an analysis on the stored layers")
-    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
-    report.add_argument("--cutoff", type=date.fromisoformat, help="for models: the first day not to learn from")
-    report.add_argument("--output", help="new Parquet folder for the whole result; without it, some rows are shown")
-    report.add_argument("--rows", type=int, default=20, help="rows to show")
-
-    merge = command("merge-late", _merge_late, "add the rides of feed messages to silver and update gold")
-    merge.add_argument("--input", required=True, help="Parquet file or folder of feed messages")
+    check = command(commands.check, _result_options)
+    check.add_argument("--input", required=True, help="CSV file or folder")
+    check.add_argument("--lines", action="store_true", help="list the lines that loading would pad, cut or misread")
 
-    compaction = command("compact", _compact, "merge the small files in silver's day partitions")
-    compaction.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="size to aim for")
+    diff = command(commands.diff, _table_options, _result_options)
+    diff.add_argument("--input", required=True, help="CSV file or folder")
 
-    stream = command("stream", _stream, "run a streaming job")
-    stream.add_argument("job", choices=STREAMS)
+    stream = command(commands.stream, _table_options)
+    _add_choice(stream, "job", commands.STREAMS)
     stream.add_argument("--input", required=True, help="folder that files arrive in")
     stream.add_argument("--checkpoint", required=True, help="the job's own folder on shared storage")
     stream.add_argument("--interval", help="time between micro-batches; without it, the job catches up and stops")
-    return parser
+
+
+def _add_upkeep_commands(command: Callable[..., Parser]) -> None:
+    correct = command(commands.correct, _table_options, _summary_options)
+    correct.add_argument("--input", required=True, help="CSV file or folder with the replacement rides")
+    correct.add_argument("--where", required=True, help="SQL condition on silver's columns")
+
+    merge = command(commands.merge_late, _table_options, _summary_options)
+    merge.add_argument("--input", required=True, help="Parquet file or folder of feed messages")
+
+    verify = command(commands.verify, _table_options, _summary_options, _result_options)
+    verify.add_argument("--repair", action="store_true", help="rewrite the days that disagree")
+
+    compact = command(commands.compact, _table_options)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="size to aim for")
+
+
+def _add_reading_commands(command: Callable[..., Parser]) -> None:
+    explore = command(commands.explore, _table_options)
+    explore.add_argument("--rows", type=int, default=5, help="rows to show of each layer")
+
+    sql = command(commands.sql, _table_options, _result_options)
+    sql.add_argument("query", help="Spark SQL")
+
+    report = command(commands.report, _table_options, _result_options)
+    _add_choice(report, "name", {name: listed.purpose for name, listed in REPORTS.items()})
+    report.add_argument("--cutoff", type=date.fromisoformat, help="for models: the first day not to learn from")
+
+    command(commands.audit, _table_options, _result_options)
+
+    history = command(commands.history, _table_options, _result_options)
+    history.add_argument("--as-of", type=int, metavar="RUN_NO", help="show gold as it stood after this run")
+
+
+def _table_options(parser: Parser) -> None:
+    group = parser.add_argument_group("tables")
+    group.add_argument("--root", required=True, help="folder that holds the tables")
+    group.add_argument("--database", default="ridelog", help="database to register them in (default: %(default)s)")
+    _add_assignments(group, "--table", "ROLE=NAME", "another name for a table, such as gold=rides_per_day")
+    _add_assignments(group, "--location", "ROLE=PATH", "another folder for a table")
+    group.add_argument("--compact-gold", action="store_true", help="gold is not partitioned by day")
+
+
+def _summary_options(parser: Parser) -> None:
+    group = parser.add_argument_group("summary", "Use the same values for all commands on one gold table.")
+    group.add_argument("--summary", choices=commands.SUMMARIES, default="standard", help="how gold is computed")
+    group.add_argument("--count-type", choices=("int", "bigint"), default="int", help="type of gold's counts")
+
+
+def _result_options(parser: Parser) -> None:
+    group = parser.add_argument_group("result")
+    group.add_argument("--output", help="new Parquet folder for the whole result")
+    group.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
+
+
+def _add_choice(parser: Parser, name: str, purposes: Mapping[str, str]) -> None:
+    parser.add_argument(name, choices=purposes, metavar=name.upper(), help="one of those listed below")
+    parser.epilog = "\n".join(f"  {choice:23}{purpose}" for choice, purpose in purposes.items())
+
+
+def _add_assignments(parser, flag: str, form: str, meaning: str) -> None:
+    def assignment(text: str) -> tuple[str, str]:
+        key, _, value = text.partition("=")
+        if not (key and value):
+            raise argparse.ArgumentTypeError(f"expected {form}, got {text!r}")
+        return key, value
+
+    parser.add_argument(flag, type=assignment, action="append", default=[], metavar=form, help=f"{meaning}; repeatable")

@@ -21,7 +21,7 @@ def parse_distance(text: Column | str) -> Column:
     only_digits_and_points = ~text.rlike("[^0-9.]")  # Nearly all text passes this much cheaper test.
     ordinary = only_digits_and_points | text.rlike(_ORDINARY_NUMBER)
     vanishing = text.rlike(_NUMBER_WITH_EXPONENT) & (text.try_cast("double") == 0)
-    return F.when(ordinary, text.try_cast(DISTANCE_TYPE)).when(vanishing, F.lit(0).cast(DISTANCE_TYPE))
+    return F.coalesce(F.when(ordinary, text.try_cast(DISTANCE_TYPE)), F.when(vanishing, F.lit(0).cast(DISTANCE_TYPE)))
 
 
 def repair_distance(text: Column | str) -> Column:

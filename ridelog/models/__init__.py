@@ -1 +1 @@
-"""Models of app usage. Rides are reduced to weighted feature combinations first, so training never iterates over them."""
+"""Models of app usage. Training iterates over weighted feature combinations, never over the rides themselves."""

@@ -66,7 +66,7 @@ def redelivery_changes(first: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def summary_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh summary rows with an ``outcome``: ``inserted``, ``updated`` or ``unchanged`` against the stored ones."""
+    """The fresh summary rows with their ``outcome`` for the stored ones: ``inserted``, ``updated`` or ``unchanged``."""
     before = stored.select(DAY, F.struct(*MEASURES).alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
@@ -76,6 +76,23 @@ def summary_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return fresh.join(before, DAY, "left").select(DAY, *MEASURES, outcome.alias("outcome"))
 
 
+def summary_faults(stored: DataFrame, correct: DataFrame) -> DataFrame:
+    """The days on which a stored summary is wrong, with their ``stored_rides`` and ``correct_rides``.
+
+    The ``fault`` is ``missing`` if the day is not stored, ``orphaned`` if it should not be, and else ``outdated``.
+    """
+    stored = stored.select(DAY, F.struct(*MEASURES).alias("stored"))
+    correct = correct.select(DAY, F.struct(*MEASURES).alias("correct"))
+    fault = F.when(F.isnull("stored"), "missing").when(F.isnull("correct"), "orphaned").otherwise("outdated")
+    wrong = stored.join(correct, DAY, "full").where(~F.equal_null("stored", "correct"))
+    return wrong.select(
+        DAY,
+        fault.alias("fault"),
+        F.col("stored.qt_corr").alias("stored_rides"),
+        F.col("correct.qt_corr").alias("correct_rides"),
+    )
+
+
 def summary_versions(summaries: DataFrame) -> DataFrame:
     """Turn summary rows labelled with ``from_run`` into versions that last until ``to_run``, which is null if current.
 

@@ -26,13 +26,13 @@ def preview(layers: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
 
     def numbered(rows: DataFrame) -> DataFrame:
         shown = rows.limit(count).agg(F.collect_list(F.to_json(F.struct("*"))).alias("shown"))
-        return shown.select(F.posexplode("shown")).select((F.col("pos") + 1).alias("row_no"), F.col("col").alias("row_json"))
+        return shown.select(F.posexplode("shown").alias("row_no", "row_json")).withColumn("row_no", F.col("row_no") + 1)
 
     return _stack({name: numbered(rows) for name, rows in layers.items()})
 
 
 def day_census(rides: DataFrame) -> DataFrame:
-    """One row per day partition: its rides, their share of all, whether the key is a real date, and how many there are."""
+    """Per day partition: its rides, their share of all, whether its key is a real date, and the partitions in all."""
     days = rides.groupBy(DAY).agg(F.count("*").alias("rides"))
     overall = days.agg(F.struct(F.sum("rides").alias("rides"), F.count("*").alias("days"))).scalar()
     return days.withColumn("overall", overall).select(

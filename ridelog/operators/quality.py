@@ -35,7 +35,7 @@ def has_no_nulls(rows: DataFrame, columns: Sequence[str] = REQUIRED_VALUES) -> b
 def null_counts(rows: DataFrame, required: Sequence[str] = REQUIRED_VALUES) -> DataFrame:
     """One check per column with its number of nulls, and a check ``required`` for the rows that cleaning would drop."""
     checks = [(name, column_named(name).isNull()) for name in rows.columns] + [("required", ~is_complete(required))]
-    results = [F.struct(F.lit(name).alias("check_name"), F.count_if(fails).alias("null_rows")) for name, fails in checks]
+    results = [F.struct(F.lit(name).alias("check_name"), F.count_if(null).alias("null_rows")) for name, null in checks]
     return (
         rows.agg(F.array(*results).alias("results"), F.count("*").alias("total_rows"))
         .select(F.inline("results"), "total_rows")

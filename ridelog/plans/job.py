@@ -1,12 +1,14 @@
 """The batch job: one delivery goes through bronze, silver and gold.
 
 Bronze is replaced by each delivery. Silver and gold have the delivered days replaced and keep all others. Each stage
-reads only the stored layer before it and can be repeated, so a run that stopped is resumed by naming a stage.
+reads only a stored layer before it and can be repeated, so a run that stopped is resumed by naming a stage.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +18,35 @@ from ridelog.operators.cleaning import Transform, apply_transforms, clean_rides,
 from ridelog.operators.quality import require_columns
 from ridelog.operators.summary import daily_summary
 from ridelog.plans.layout import Layout
+from ridelog.plans.refresh import ShrinkGuard, refresh_unless_shrunk
 from ridelog.schema import DAY
 from ridelog.sinks.changes import upsert_summary
 from ridelog.sinks.tables import write_table
-from ridelog.sources.exports import CsvDelivery, read_exports
+from ridelog.sources.exports import read_exports
 from ridelog.sources.tables import count_rows, partition_keys, read_partitions, read_table
+from ridelog.table import Table
 
 log = logging.getLogger(__name__)
 
-STAGES = ("bronze", "silver", "gold")
-
 # The location of CSV exports, or rows that are already split into columns.
 Source = str | DataFrame
 
-_REFUSALS_TO_NAME = 10
+
+@dataclass(frozen=True)
+class ExtraLayer:
+    """A layer of your own, which becomes a stage after gold.
+
+    Attributes:
+        name: The name of the stage, and the role of its table in the layout.
+        source: The earlier layer that it is made from.
+        build: Makes its rows from those of the source.
+        partition_by: With these columns a run replaces only the partitions that it makes; without, the whole table.
+    """
+
+    name: str
+    source: str
+    build: Transform
+    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -37,26 +54,29 @@ class JobOptions:
     """Ways to vary the job.
 
     Attributes:
+        allow_no_files: Go on with an empty delivery when no CSV file is accepted, instead of failing.
         transforms: Applied in order to the bronze rows before they are cleaned.
         strict: Keep only rides with a real start time and a usable distance, and quarantine the other rows.
+        guard: Holds back delivered days that are much smaller than the stored ones.
         summarize: Makes gold's rows from silver's.
         delivered_days_only: Summarise only the days in bronze instead of all of silver. Gold comes out the same as
             long as every earlier run reached it, and the cost follows the delivery instead of the history.
-        allow_no_files: Go on with an empty delivery when no CSV file is accepted, instead of failing.
+        extra_layers: Further stages, run in order after gold.
     """
 
+    allow_no_files: bool = False
     transforms: Sequence[Transform] = ()
     strict: bool = False
+    guard: ShrinkGuard | None = None
     summarize: Transform = daily_summary
     delivered_days_only: bool = False
-    allow_no_files: bool = False
+    extra_layers: Sequence[ExtraLayer] = ()
 
 
 DEFAULT_OPTIONS = JobOptions()
 
 
-@dataclass(frozen=True)
-class StageReport:
+class StageReport(NamedTuple):
     """How many rows a stage wrote, and how many its table held afterwards."""
 
     stage: str
@@ -64,54 +84,74 @@ class StageReport:
     table_rows: int
 
 
+class _Stage(NamedTuple):
+    table: Table
+    write: Callable[[], int]
+
+
 def run_job(
     spark: SparkSession,
     layout: Layout,
     source: Source | None = None,
     *,
     first: str = "bronze",
-    last: str = "gold",
+    last: str | None = None,
     options: JobOptions = DEFAULT_OPTIONS,
 ) -> list[StageReport]:
-    """Run the stages from ``first`` to ``last``, named in any letter case. Only bronze needs a ``source``.
+    """Run all stages, or those from ``first`` to ``last``, named in any letter case. Only bronze needs a ``source``.
 
     Raises:
         UnknownStageError: A name is no stage. Nothing has run.
         StageError: A stage failed. No later stage has run.
     """
-    stages = STAGES[_stage_index(first) : _stage_index(last) + 1]
-    if not stages:
+    stages = _plan_stages(spark, layout, source, options)
+    names = list(stages)
+    chosen = names[_position(first, names) : _position(names[-1] if last is None else last, names) + 1]
+    if not chosen:
         raise ValidationError(f"stage {first} comes after stage {last}")
-    return [run_stage(spark, layout, stage, source, options) for stage in stages]
+    return [_run(spark, layout, name, stages[name]) for name in chosen]
 
 
 def run_stage(
     spark: SparkSession, layout: Layout, stage: str, source: Source | None = None, options: JobOptions = DEFAULT_OPTIONS
 ) -> StageReport:
     """Run the one stage of the given name. It raises the same errors as ``run_job``."""
-    stage = STAGES[_stage_index(stage)]
-    table = layout.layers[stage]
+    [report] = run_job(spark, layout, source, first=stage, last=stage, options=options)
+    return report
+
+
+def _plan_stages(spark: SparkSession, layout: Layout, source: Source | None, options: JobOptions) -> dict[str, _Stage]:
+    stages = {
+        "bronze": _Stage(layout.bronze, partial(_write_bronze, spark, layout, source, options)),
+        "silver": _Stage(layout.silver, partial(_write_silver, spark, layout, options)),
+        "gold": _Stage(layout.gold, partial(_write_gold, spark, layout, options)),
+    }
+    for layer in options.extra_layers:
+        earlier = list(stages)
+        if layer.name.lower() in earlier:
+            raise ValidationError(f"there are two stages named {layer.name}")
+        origin = stages[earlier[_position(layer.source, earlier)]].table
+        table = layout.table(layer.name, layer.partition_by)
+        stages[layer.name.lower()] = _Stage(table, partial(_write_extra_layer, spark, origin, layer.build, table))
+    return stages
+
+
+def _position(stage: str, names: list[str]) -> int:
+    if stage.lower() not in names:
+        raise UnknownStageError(f"unknown stage {stage!r}; expected one of {', '.join(names)}")
+    return names.index(stage.lower())
+
+
+def _run(spark: SparkSession, layout: Layout, name: str, stage: _Stage) -> StageReport:
     try:
         layout.create_database(spark)
-        if stage == "bronze":
-            written = _write_bronze(spark, layout, source, options)
-        elif stage == "silver":
-            written = _write_silver(spark, layout, options)
-        else:
-            written = _write_gold(spark, layout, options)
-        report = StageReport(stage, written, count_rows(spark, table))
+        report = StageReport(name, stage.write(), count_rows(spark, stage.table))
     except Exception as error:
-        raise StageError(stage, str(error)) from error
-    log.info("%s: wrote %d rows; %s now holds %d", stage, report.rows_written, table.name, report.table_rows)
+        raise StageError(name, str(error)) from error
+    log.info("%s: wrote %d rows; %s now holds %d", name, report.rows_written, stage.table.name, report.table_rows)
     return report
 
 
-def _stage_index(name: str) -> int:
-    if name.lower() not in STAGES:
-        raise UnknownStageError(f"unknown stage {name!r}; expected one of {', '.join(STAGES)}")
-    return STAGES.index(name.lower())
-
-
 def _write_bronze(spark: SparkSession, layout: Layout, source: Source | None, options: JobOptions) -> int:
     if source is None:
         raise ValidationError("no input was given")
@@ -119,33 +159,36 @@ def _write_bronze(spark: SparkSession, layout: Layout, source: Source | None, op
         return write_table(require_columns(lower_column_names(source)), layout.bronze)
     delivery = read_exports(spark, source)
     if not delivery.accepted_files and not options.allow_no_files:
-        raise ValidationError(f"no file at {source} has the required columns; {_describe_refusals(delivery)}")
+        raise ValidationError(f"no file at {source} has the required columns; {delivery.describe_refusals()}")
     if delivery.refused_files:
-        log.warning("%s; see table %s", _describe_refusals(delivery), layout.refused_files.name)
+        log.warning("see table %s: %s", layout.refused_files.name, delivery.describe_refusals())
     write_table(delivery.refused, layout.refused_files)
     return write_table(delivery.rows, layout.bronze)
 
 
-def _describe_refusals(delivery: CsvDelivery) -> str:
-    named = delivery.refused.orderBy("file_id").take(_REFUSALS_TO_NAME)
-    details = "".join(f"\n  {file.file_id} lacks {', '.join(file.missing_names)}" for file in named)
-    return f"{delivery.refused_files} file(s) refused{details}"
-
-
 def _write_silver(spark: SparkSession, layout: Layout, options: JobOptions) -> int:
     raw = _transformed_bronze(spark, layout, options)
-    if options.strict:
-        screened = screen_rides(raw)
-        accepted = F.col("reject_reason").isNull()
-        write_table(screened.where(~accepted).drop(DAY), layout.quarantine)
-        rides = screened.where(accepted).drop("reject_reason")
-    else:
-        rides = clean_rides(raw)
-    kept = write_table(rides, layout.silver)
+    rides = _quarantine_rejects(raw, layout) if options.strict else clean_rides(raw)
+    kept = _write_guarded(rides, layout, options.guard) if options.guard else write_table(rides, layout.silver)
     log.info("silver: read %d rows and kept %d", count_rows(spark, layout.bronze), kept)
     return kept
 
 
+def _quarantine_rejects(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Store the rows that strict cleaning rejects, and return the rides that it accepts."""
+    screened = screen_rides(raw)
+    accepted = F.col("reject_reason").isNull()
+    write_table(screened.where(~accepted).drop(DAY), layout.quarantine)
+    return screened.where(accepted).drop("reject_reason")
+
+
+def _write_guarded(rides: DataFrame, layout: Layout, guard: ShrinkGuard) -> int:
+    rides_by_outcome = dict(refresh_unless_shrunk(rides, layout, guard).groupBy("outcome").sum("new_rows").collect())
+    if held := rides_by_outcome.pop("held", 0):
+        log.warning("silver: held back %d rides of shrunken days; see table %s", held, layout.held_rides.name)
+    return sum(rides_by_outcome.values())
+
+
 def _write_gold(spark: SparkSession, layout: Layout, options: JobOptions) -> int:
     if options.delivered_days_only:
         days = partition_keys(clean_rides(_transformed_bronze(spark, layout, options)), [DAY])
@@ -155,5 +198,9 @@ def _write_gold(spark: SparkSession, layout: Layout, options: JobOptions) -> int
     return upsert_summary(options.summarize(rides), layout.gold, [DAY])
 
 
+def _write_extra_layer(spark: SparkSession, origin: Table, build: Transform, table: Table) -> int:
+    return write_table(build(read_table(spark, origin)), table)
+
+
 def _transformed_bronze(spark: SparkSession, layout: Layout, options: JobOptions) -> DataFrame:
     return apply_transforms(read_table(spark, layout.bronze), options.transforms)

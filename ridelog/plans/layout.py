@@ -66,7 +66,12 @@ class Layout:
     @property
     def gold_history(self) -> Table:
         """Every version of every summary day."""
-        return self.table("gold_history")
+        return self.table("gold_history", ["from_run"])
+
+    @property
+    def audit(self) -> Table:
+        """The row counts of every numbered run."""
+        return self.table("audit", ["run_no", "layer"])
 
     @property
     def layers(self) -> dict[str, Table]:

@@ -1,63 +1,65 @@
-"""Changing some days of silver and gold. The work follows the days that change, not the stored history."""
+"""Changing some days of silver and gold. Only those days are rewritten, however long the stored history is.
+
+``summarize`` must be the function that gold was made with.
+"""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.operators.cleaning import clean_rides
+from ridelog.operators.cleaning import Transform, clean_rides
+from ridelog.operators.deliveries import summary_changes, summary_faults
 from ridelog.operators.duplicates import MESSAGE_ORDER, latest_messages
-from ridelog.operators.deliveries import summary_changes, summary_versions
 from ridelog.operators.skew import join_lookup
 from ridelog.operators.summary import daily_summary
 from ridelog.plans.layout import Layout
-from ridelog.schema import DAY, GOLD_SCHEMA
+from ridelog.schema import DAY
 from ridelog.scratch import materialize
 from ridelog.sinks.catalog import ensure_table
-from ridelog.sinks.changes import append_missing, upsert_summary
+from ridelog.sinks.changes import append_missing, replace_where, upsert_summary
 from ridelog.sinks.tables import write_table
-from ridelog.sources.tables import PartitionKey, partition_keys, read_partitions, read_table
+from ridelog.sources.tables import PartitionKey, partition_filter, partition_keys, read_partitions, read_table
 
 
-def refresh_days(rides: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the rides' days in silver and gold. Returns those summary rows with their ``outcome``."""
-    days = partition_keys(rides, [DAY])
-    write_table(rides, layout.silver)
-    return summarize_days(rides.sparkSession, layout, days)
+@dataclass(frozen=True)
+class ShrinkGuard:
+    """Protects stored days from a delivery that has far fewer rides for them.
 
+    Such a day is more likely a cut-off export or a few late rides than a correction.
 
-def summarize_days(spark: SparkSession, layout: Layout, days: Collection[PartitionKey]) -> DataFrame:
-    """Recompute the given silver partitions' rows in gold.
-
-    Returns:
-        The new summary rows, with an ``outcome`` of ``inserted``, ``updated`` or ``unchanged``.
+    Attributes:
+        batch_no: The delivery's number, under which held rides are kept.
+        least_share: A delivered day is held back if it has less than this share of its stored rides.
     """
-    ensure_table(spark, layout.gold, GOLD_SCHEMA)
-    stored = read_table(spark, layout.gold).where(F.col(DAY).isin([day for (day,) in days]))
-    changes = materialize(summary_changes(stored, daily_summary(read_partitions(spark, layout.silver, days)))).rows
-    upsert_summary(changes.where(F.col("outcome") != "unchanged").drop("outcome"), layout.gold, [DAY])
-    return changes
 
+    batch_no: int
+    least_share: float = 0.5
 
-def merge_late_rides(messages: DataFrame, layout: Layout) -> int:
-    """Add the rides that feed messages report to their stored days, update those days in gold, and count the rides added.
 
-    Each ride enters by its latest message and keeps its ``ride_id`` in silver, so a retry never adds it again.
-    """
-    rides = materialize(clean_rides(latest_messages(messages)).drop(*MESSAGE_ORDER)).rows
-    added = append_missing(rides, layout.silver, "ride_id")
-    summarize_days(messages.sparkSession, layout, partition_keys(rides, [DAY]))
-    return added
+def refresh_days(rides: DataFrame, layout: Layout, summarize: Transform = daily_summary) -> DataFrame:
+    """Replace the rides' days in silver and gold.
 
+    Returns:
+        Those days' summary rows, with an ``outcome`` of ``inserted``, ``updated`` or ``unchanged``.
+    """
+    spark = rides.sparkSession
+    days = partition_keys(rides, [DAY])
+    write_table(rides, layout.silver)
+    fresh = summarize(read_partitions(spark, layout.silver, days))
+    ensure_table(spark, layout.gold, fresh.schema)
+    stored = read_table(spark, layout.gold).where(partition_filter([DAY], days))
+    changes = materialize(summary_changes(stored, fresh)).rows
+    upsert_summary(changes.where(F.col("outcome") != "unchanged").drop("outcome"), layout.gold, [DAY])
+    return changes
 
-def refresh_unless_shrunk(rides: DataFrame, layout: Layout, batch_no: int, least_share: float = 0.5) -> DataFrame:
-    """Replace the rides' days in silver, but hold back a day that has under ``least_share`` of its stored rows.
 
-    Such a day is more likely a cut-off export or a few late rides than a correction. Its rides go to the layout's
-    ``held_rides`` table.
+def refresh_unless_shrunk(rides: DataFrame, layout: Layout, guard: ShrinkGuard) -> DataFrame:
+    """Replace the rides' days in silver, except those that the guard holds back in the ``held_rides`` table.
 
     Returns:
-        One row per delivered day: ``stored_rows``, ``new_rows`` and an ``outcome`` of ``added``, ``replaced`` or ``held``.
+        Each delivered day's ``stored_rows``, ``new_rows`` and ``outcome``: ``added``, ``replaced`` or ``held``.
     """
     spark = rides.sparkSession
     ensure_table(spark, layout.silver, rides.schema)
@@ -65,31 +67,59 @@ def refresh_unless_shrunk(rides: DataFrame, layout: Layout, batch_no: int, least
     both = stored.select(DAY, F.lit(False).alias("is_new")).union(rides.select(DAY, F.lit(True)))
     outcome = (
         F.when(F.col("stored_rows") == 0, "added")
-        .when(F.col("new_rows") < F.col("stored_rows") * least_share, "held")
+        .when(F.col("new_rows") < F.col("stored_rows") * guard.least_share, "held")
         .otherwise("replaced")
     )
     verdicts = materialize(
         both.groupBy(DAY)
         .agg(F.count_if(~F.col("is_new")).alias("stored_rows"), F.count_if("is_new").alias("new_rows"))
-        .select(F.lit(batch_no).alias("batch_no"), "*", outcome.alias("outcome"))
+        .withColumn("outcome", outcome)
     )
-    judged = join_lookup(rides, verdicts, [DAY]).drop("stored_rows", "new_rows")
-    held = F.col("outcome") == "held"
-    write_table(judged.where(held).drop("outcome"), layout.held_rides)
-    write_table(judged.where(~held).drop("outcome", "batch_no"), layout.silver)
-    return verdicts.rows
+    held_days = verdicts.narrow(lambda days: days.select(DAY, (F.col("outcome") == "held").alias("_held")))
+    judged = join_lookup(rides, held_days, [DAY])
+    batch_no = F.lit(guard.batch_no)
+    write_table(judged.where("_held").drop("_held").withColumn("batch_no", batch_no), layout.held_rides)
+    write_table(judged.where("NOT _held").drop("_held"), layout.silver)
+    return verdicts.rows.select(batch_no.alias("batch_no"), "*")
+
+
+def merge_late_rides(messages: DataFrame, layout: Layout, summarize: Transform = daily_summary) -> int:
+    """Add the rides that feed messages report to their stored days, update those days in gold, and count the new rides.
+
+    Each ride enters by its latest message and keeps its ``ride_id`` in silver, so a retry never adds it again.
+    """
+    spark = messages.sparkSession
+    rides = materialize(clean_rides(latest_messages(messages)).drop(*MESSAGE_ORDER)).rows
+    added = append_missing(rides, layout.silver, "ride_id")
+    upsert_summary(summarize(read_partitions(spark, layout.silver, partition_keys(rides, [DAY]))), layout.gold, [DAY])
+    return added
 
 
-def record_history(summaries: DataFrame, layout: Layout) -> None:
-    """Add summary rows, each labelled with its run as ``from_run``, to the layout's ``gold_history`` table.
+def correct_rides(
+    rides: DataFrame, layout: Layout, condition: Column | str, summarize: Transform = daily_summary
+) -> None:
+    """Put ``rides`` in place of the silver rides that meet the condition, and bring those days of gold in step.
 
-    Pass the newest run after it has finished, or many runs at once to fill in the past. Recording the newest run again
-    changes nothing.
+    A day that loses all its rides leaves gold too. Rides that do not meet the condition are refused.
     """
-    spark = summaries.sparkSession
-    versions = summary_versions(summaries)
-    if ensure_table(spark, layout.gold_history, versions.schema):
-        given = materialize(summaries).rows
-        earlier = read_table(spark, layout.gold_history).drop("to_run").join(given, [DAY, "from_run"], "left_anti")
-        versions = materialize(summary_versions(earlier.unionByName(given))).rows
-    write_table(versions, layout.gold_history)
+    _rebuild_gold_days(rides.sparkSession, layout, replace_where(rides, layout.silver, condition), summarize)
+
+
+def find_stale_days(spark: SparkSession, layout: Layout, summarize: Transform = daily_summary) -> DataFrame:
+    """The days on which gold disagrees with silver, as after a run that stopped between them. Reads all of silver."""
+    return summary_faults(read_table(spark, layout.gold), summarize(read_table(spark, layout.silver)))
+
+
+def repair_stale_days(spark: SparkSession, layout: Layout, summarize: Transform = daily_summary) -> DataFrame:
+    """Rewrite just the days that ``find_stale_days`` finds, and return them."""
+    stale = materialize(find_stale_days(spark, layout, summarize)).rows
+    _rebuild_gold_days(spark, layout, partition_keys(stale, [DAY]), summarize)
+    return stale
+
+
+def _rebuild_gold_days(
+    spark: SparkSession, layout: Layout, days: Collection[PartitionKey], summarize: Transform
+) -> None:
+    if days:
+        fresh = materialize(summarize(read_partitions(spark, layout.silver, days))).rows
+        replace_where(fresh, layout.gold, partition_filter([DAY], days))

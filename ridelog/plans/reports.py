@@ -27,44 +27,59 @@ from ridelog.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Report:
-    """An analysis, the layer it reads, and whether it needs the date that divides training rides from scored ones."""
+    """An analysis of one layer.
+
+    Attributes:
+        needs_cutoff: ``compute`` also takes the date that divides training rides from scored ones.
+    """
 
     compute: Callable[..., DataFrame]
+    purpose: str
     layer: str = "silver"
     needs_cutoff: bool = False
 
 
+def _summary_by_place(rides: DataFrame) -> DataFrame:
+    return summary.daily_summary(rides, also_by=["local_inicio"])
+
+
+def _distinct_routes(rides: DataFrame) -> DataFrame:
+    return sketches.distinct_route_estimates(sketches.daily_route_sketches(rides))
+
+
 REPORTS = {
-    "nulls": Report(quality.null_counts, "bronze"),
-    "profile": Report(quality.profile_columns, "bronze"),
-    "reconciliation": Report(quality.reconcile_layers, "bronze"),
-    "partitions": Report(exploration.day_census),
-    "copies": Report(duplicates.count_copies),
-    "missing-days": Report(timeline.calendar_gaps),
-    "distance-outliers": Report(routes.implausible_distances),
-    "periods": Report(summary.period_summary),
-    "features": Report(timeline.daily_features),
-    "unusual-days": Report(timeline.unusual_days),
-    "percentiles": Report(distances.distance_percentiles),
-    "estimated-percentiles": Report(distances.estimated_distance_percentiles),
-    "longest-rides": Report(distances.longest_rides),
-    "purposes": Report(usage.purpose_shares),
-    "hours": Report(usage.hour_of_week_demand),
-    "durations": Report(usage.duration_and_speed),
-    "peaks": Report(usage.peak_concurrency),
-    "top-routes": Report(routes.top_routes),
-    "frequent-routes": Report(sketches.frequent_routes),
-    "flow-balance": Report(routes.flow_balance),
-    "place-rank": Report(network.rank_places),
-    "service-areas": Report(network.connected_areas),
-    "hub-distances": Report(network.distances_from_hub),
-    "sample": Report(sampling.stratified_sample),
-    "segments": Report(segments.usage_segments),
-    "rules": Report(rules.purpose_rules),
-    "predict-category": Report(labels.predict_categories, needs_cutoff=True),
-    "predict-purpose": Report(labels.suggest_purposes, needs_cutoff=True),
-    "predict-duration": Report(duration.predict_durations, needs_cutoff=True),
-    "forecast": Report(forecast.forecast_demand, needs_cutoff=True),
+    "nulls": Report(quality.null_counts, "nulls per column, and the rows that cleaning drops", "bronze"),
+    "profile": Report(quality.profile_columns, "distinct, blank, longest and commonest values per column", "bronze"),
+    "reconciliation": Report(quality.reconcile_layers, "why the layers' counts differ, per day", "bronze"),
+    "partitions": Report(exploration.day_census, "size of each day, and keys that are no dates"),
+    "copies": Report(duplicates.count_copies, "each distinct ride with the times it was exported"),
+    "missing-days": Report(timeline.calendar_gaps, "runs of days that need a back-fill", "gold"),
+    "distance-outliers": Report(routes.implausible_distances, "rides far longer or shorter than their route"),
+    "periods": Report(summary.period_summary, "the summary by day, month, year and in total"),
+    "places": Report(_summary_by_place, "the daily summary per start place"),
+    "features": Report(timeline.daily_features, "daily inputs for usage models"),
+    "unusual-days": Report(timeline.unusual_days, "days far from their weekday's usual count"),
+    "percentiles": Report(distances.distance_percentiles, "exact distance percentiles per day"),
+    "estimated-percentiles": Report(distances.estimated_distance_percentiles, "percentiles per month and category"),
+    "longest-rides": Report(distances.longest_rides, "the rides behind each day's maximum"),
+    "purposes": Report(usage.purpose_shares, "share of every purpose per month and category"),
+    "hours": Report(usage.hour_of_week_demand, "rides in each hour of the week"),
+    "durations": Report(usage.duration_and_speed, "duration and speed per day"),
+    "peaks": Report(usage.peak_concurrency, "the most rides under way at once, per day"),
+    "top-routes": Report(routes.top_routes, "each month's most used routes"),
+    "frequent-routes": Report(sketches.frequent_routes, "routes with a thousandth of all rides, from a sketch"),
+    "distinct-routes": Report(_distinct_routes, "estimated number of different routes per period"),
+    "flow-balance": Report(routes.flow_balance, "where cars pile up or run short"),
+    "place-rank": Report(network.rank_places, "places by the traffic that flows to them"),
+    "service-areas": Report(network.connected_areas, "sets of places that rides link"),
+    "hub-distances": Report(network.distances_from_hub, "shortest distances from the busiest place"),
+    "sample": Report(sampling.stratified_sample, "a weighted tenth of every day and category"),
+    "segments": Report(segments.usage_segments, "five usage patterns by hour, weekend and distance"),
+    "rules": Report(rules.purpose_rules, "categories and places that go with a purpose"),
+    "predict-category": Report(labels.predict_categories, "business or personal, for later rides", needs_cutoff=True),
+    "predict-purpose": Report(labels.suggest_purposes, "a purpose for rides that declare none", needs_cutoff=True),
+    "predict-duration": Report(duration.predict_durations, "the minutes that later rides take", needs_cutoff=True),
+    "forecast": Report(forecast.forecast_demand, "a month of daily demand", needs_cutoff=True),
 }
 
 

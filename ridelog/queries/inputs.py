@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.operators.cleaning import clean_rides
-from ridelog.plans.job import run_job
+from ridelog.plans.job import run_job, run_stage
 from ridelog.plans.layout import Layout, scratch_layout
 from ridelog.sinks.tables import write_table
 from ridelog.sources.datasets import BATCHES, EXPORT, read_dataset
@@ -31,6 +31,13 @@ def layout_with_silver(spark: SparkSession, data_dir: str, compact_gold: bool =
     return layout
 
 
+def layout_with_gold(spark: SparkSession, data_dir: str, compact_gold: bool = False) -> Layout:
+    """A scratch layout whose silver table holds the first export, after the gold stage has run on it."""
+    layout = layout_with_silver(spark, data_dir, compact_gold)
+    run_stage(spark, layout, "gold")
+    return layout
+
+
 def layout_after_run(spark: SparkSession, data_dir: str, compact_gold: bool = False) -> Layout:
     """A scratch layout after one run of the whole job on the first export."""
     layout = scratch_layout(spark, compact_gold)

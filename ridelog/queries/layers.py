@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.operators.cleaning import add_day_key, apply_transforms, lower_case
-from ridelog.plans.job import JobOptions, run_job, run_stage
+from ridelog.operators.summary import period_summary
+from ridelog.plans.job import ExtraLayer, JobOptions, run_job, run_stage
 from ridelog.plans.layout import Layout, read_gold, scratch_layout
+from ridelog.plans.records import read_audit, record_audit
 from ridelog.queries import sql
-from ridelog.queries.inputs import layout_after_run, layout_with_silver, raw_export
+from ridelog.queries.inputs import layout_after_run, layout_with_gold, raw_export
 from ridelog.schema import DAY, RIDE_COLUMNS, RIDE_SCHEMA
 from ridelog.scratch import materialize
 from ridelog.sinks.catalog import ensure_table
-from ridelog.sources.datasets import BATCHES, EXPORT, WIDE_EXPORT, dataset_location, each_delivery, one_batch, read_dataset
-from ridelog.sources.literals import literal_rows
+from ridelog.sources import datasets
+from ridelog.sources.datasets import dataset_location, each_delivery, one_batch, read_dataset
 from ridelog.sources.tables import read_table
 
 _INCREMENTAL = JobOptions(delivered_days_only=True)
@@ -51,9 +53,7 @@ SELECT {sql.RIDE_COLUMNS}, NULL, reject_reason FROM screened WHERE reject_reason
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table that the gold stage makes of stored silver."""
-    layout = layout_with_silver(spark, data_dir)
-    run_stage(spark, layout, "gold")
-    return read_gold(spark, layout)
+    return read_gold(spark, layout_with_gold(spark, data_dir))
 
 
 GOLD_DAILY_SUMMARY_SQL = sql.summary(sql.EXPORT_RIDES)
@@ -73,7 +73,7 @@ INCREMENTAL_RUNS_SQL = sql.summary(sql.newest(sql.DELIVERED_RIDES))
 def restart_after_stop(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
     """Gold after a second run has ``stopped`` behind silver, and again once it has been ``restarted`` from gold."""
     layout = layout_after_run(spark, data_dir, compact_gold=True)
-    run_job(spark, layout, one_batch(read_dataset(spark, data_dir, BATCHES), batch_no), last="silver")
+    run_job(spark, layout, one_batch(read_dataset(spark, data_dir, datasets.BATCHES), batch_no), last="silver")
     stopped = materialize(read_gold(spark, layout)).rows.select(F.lit("stopped").alias("phase"), "*")
     run_stage(spark, layout, "Gold")
     return stopped.unionByName(read_gold(spark, layout).withColumn("phase", F.lit("restarted")))
@@ -90,7 +90,7 @@ SELECT 'restarted', * FROM ({sql.summary(sql.newest(_FIRST_TWO_RUNS))})"""
 def schema_widening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the first export and a delivery in the newer layout: it has the columns of both."""
     layout = layout_after_run(spark, data_dir, compact_gold=True)
-    run_job(spark, layout, read_dataset(spark, data_dir, WIDE_EXPORT), options=_INCREMENTAL)
+    run_job(spark, layout, read_dataset(spark, data_dir, datasets.WIDE_EXPORT), options=_INCREMENTAL)
     return read_table(spark, layout.silver)
 
 
@@ -101,14 +101,11 @@ SELECT {sql.RIDE_COLUMNS}, valor, forma_pagamento, dt_refe FROM {sql.newest(sql.
 
 
 def write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For one run per delivery, the rows that each layer was written and the rows that its table then held."""
+    """The audit trail of one run per delivery: the rows written to each layer, and the rows that it then held."""
     layout = scratch_layout(spark, compact_gold=True)
-    audit = [
-        (run_no, report.stage, report.rows_written, report.table_rows)
-        for run_no, delivery in enumerate(each_delivery(spark, data_dir))
-        for report in run_job(spark, layout, delivery)
-    ]
-    return literal_rows(spark, audit, "run_no int, layer string, rows_written bigint, table_rows bigint")
+    for run_no, delivery in enumerate(each_delivery(spark, data_dir)):
+        record_audit(spark, layout, run_no, run_job(spark, layout, delivery))
+    return read_audit(spark, layout)
 
 
 WRITE_AUDIT_SQL = f"""
@@ -131,12 +128,12 @@ UNION ALL SELECT run_no, 'gold', stored_days, stored_days FROM counts"""
 
 
 def custom_transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows with start and end day, lower-cased places and a round-trip flag: built-in transforms plus a custom one."""
+    """Raw rows with start and end day and lower-cased places, by built-in transforms, and a flag by a custom one."""
 
-    def flag_round_trips(rows: DataFrame) -> DataFrame:
+    def flag_same_place(rows: DataFrame) -> DataFrame:
         return rows.withColumn("same_place", F.col("local_inicio") == F.col("local_fim"))
 
-    chain = [add_day_key(), add_day_key("data_fim", "dt_fim"), lower_case("local_inicio", "local_fim"), flag_round_trips]
+    chain = [add_day_key(), add_day_key("data_fim", "dt_fim"), lower_case("local_inicio", "local_fim"), flag_same_place]
     return apply_transforms(raw_export(spark, data_dir), chain)
 
 
@@ -147,8 +144,25 @@ SELECT * REPLACE (lower(local_inicio) AS local_inicio, lower(local_fim) AS local
 FROM ride_export"""
 
 
+def custom_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly summary that the job keeps as a fourth layer, defined by its user."""
+
+    def monthly_summary(rides: DataFrame) -> DataFrame:
+        return period_summary(rides).where("grain = 'month'").drop("grain").withColumnRenamed("period_key", "month_key")
+
+    layout = scratch_layout(spark, compact_gold=True)
+    options = JobOptions(extra_layers=[ExtraLayer("monthly", source="silver", build=monthly_summary)])
+    run_job(spark, layout, raw_export(spark, data_dir), options=options)
+    return read_table(spark, layout.table("monthly"))
+
+
+_RIDES_WITH_MONTH = f"(SELECT *, left(dt_refe, 7) AS month_key FROM {sql.EXPORT_RIDES})"
+
+CUSTOM_LAYER_RUN_SQL = sql.summary(_RIDES_WITH_MONTH, "month_key", "BIGINT")
+
+
 def _layout_over_export(spark: SparkSession, data_dir: str) -> Layout:
     """A scratch layout whose bronze table is the first export where it lies. Only read from that table."""
-    layout = replace(scratch_layout(spark), locations={"bronze": dataset_location(data_dir, EXPORT)})
+    layout = replace(scratch_layout(spark), locations={"bronze": dataset_location(data_dir, datasets.EXPORT)})
     ensure_table(spark, layout.bronze, RIDE_SCHEMA)
     return layout

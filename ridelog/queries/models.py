@@ -30,9 +30,9 @@ def duration_regression(spark: SparkSession, data_dir: str, cutoff: date = HELD_
     return predict_durations(export_rides(spark, data_dir), cutoff)
 
 
-def daily_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM, days: int = 31) -> DataFrame:
+def daily_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
     """A forecast of a month's daily business and personal rides, beside what really happened."""
-    return forecast_demand(export_rides(spark, data_dir), cutoff, days)
+    return forecast_demand(export_rides(spark, data_dir), cutoff)
 
 
 def ride_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelog.operators.cleaning import clean_rides, with_ride_kind
 from ridelog.operators.deliveries import overwrite_scope, redelivery_changes, summary_as_of
 from ridelog.operators.summary import daily_summary
-from ridelog.plans.job import run_stage
+from ridelog.plans import refresh
 from ridelog.plans.layout import read_gold, scratch_layout
-from ridelog.plans.refresh import merge_late_rides, record_history, refresh_days, refresh_unless_shrunk
+from ridelog.plans.records import read_history, record_history
 from ridelog.queries import sql
-from ridelog.queries.inputs import batch_rides, export_rides, layout_with_silver
+from ridelog.queries.inputs import batch_rides, export_rides, layout_with_gold, layout_with_silver
+from ridelog.queries.storage import CORRECTED_RIDES, MARCH_CORRECTION
 from ridelog.schema import DAY
 from ridelog.sinks.tables import write_table
 from ridelog.sources.datasets import FEED, all_deliveries, batch_numbers, each_delivery, one_batch, read_dataset
@@ -49,7 +50,7 @@ SELECT {sql.RIDE_COLUMNS}, dt_refe, ride_kind FROM {sql.newest(_RIDES_BY_KIND, "
 
 
 def partition_filter_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, how many rides of the first export an overwrite by day, by value lists or by key pairs would hit."""
+    """Per delivery, how many stored rides an overwrite by day, by value lists or by key pairs would hit."""
     return overwrite_scope(export_rides(spark, data_dir), batch_rides(spark, data_dir))
 
 
@@ -68,9 +69,8 @@ GROUP BY ALL"""
 
 def gold_refresh_changed_days(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
     """The summary days that one delivery touches, each ``inserted``, ``updated`` or ``unchanged`` in stored gold."""
-    layout = layout_with_silver(spark, data_dir, compact_gold=True)
-    run_stage(spark, layout, "gold")
-    return refresh_days(one_batch(batch_rides(spark, data_dir), batch_no), layout)
+    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    return refresh.refresh_days(one_batch(batch_rides(spark, data_dir), batch_no), layout)
 
 
 GOLD_REFRESH_CHANGED_DAYS_SQL = f"""
@@ -84,21 +84,47 @@ FROM fresh"""
 
 def gold_merge_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the feed's rides have been added to the days of the first export."""
-    layout = layout_with_silver(spark, data_dir, compact_gold=True)
-    run_stage(spark, layout, "gold")
-    merge_late_rides(read_dataset(spark, data_dir, FEED), layout)
+    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    refresh.merge_late_rides(read_dataset(spark, data_dir, FEED), layout)
     return read_gold(spark, layout)
 
 
 GOLD_MERGE_LATE_RIDES_SQL = sql.summary(f"(FROM {sql.EXPORT_RIDES} UNION ALL BY NAME FROM {sql.FEED_RIDES})")
 
 
+def gold_after_correction(
+    spark: SparkSession, data_dir: str, condition: str = MARCH_CORRECTION, batch_no: int = 1
+) -> DataFrame:
+    """Gold after one delivery has replaced the silver rides that meet a condition. A day left without rides is gone."""
+    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    refresh.correct_rides(one_batch(batch_rides(spark, data_dir), batch_no).where(condition), layout, condition)
+    return read_gold(spark, layout)
+
+
+GOLD_AFTER_CORRECTION_SQL = sql.summary(CORRECTED_RIDES)
+
+
+def stale_gold_days(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
+    """The days on which gold disagrees with silver after a delivery has reached silver but not gold."""
+    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    write_table(one_batch(batch_rides(spark, data_dir), batch_no), layout.silver)
+    return refresh.find_stale_days(spark, layout)
+
+
+STALE_GOLD_DAYS_SQL = f"""
+WITH stored AS ({sql.summary(sql.EXPORT_RIDES)}),
+wrong AS ({sql.summary(f"{sql.BATCH_RIDES} WHERE batch_no = 1")} EXCEPT FROM stored)
+SELECT dt_refe, if(stored.qt_corr IS NULL, 'missing', 'outdated') AS fault,
+    stored.qt_corr AS stored_rides, wrong.qt_corr AS correct_rides
+FROM wrong LEFT JOIN stored USING (dt_refe)"""
+
+
 def gold_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every summary day across all deliveries, as a stored table filled in one pass."""
     layout = scratch_layout(spark)
     rides = clean_rides(all_deliveries(spark, data_dir)).withColumnRenamed("run_no", "from_run")
     record_history(daily_summary(rides, also_by=["from_run"]), layout)
-    return read_table(spark, layout.gold_history)
+    return read_history(spark, layout)
 
 
 GOLD_CHANGE_HISTORY_SQL = f"""
@@ -121,7 +147,10 @@ def refresh_shrink_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery and day, whether silver ``added`` or ``replaced`` it, or ``held`` it back as suspiciously small."""
     layout = layout_with_silver(spark, data_dir)
     batches = batch_rides(spark, data_dir)
-    verdicts = [refresh_unless_shrunk(one_batch(batches, number), layout, number) for number in batch_numbers(batches)]
+    verdicts = [
+        refresh.refresh_unless_shrunk(one_batch(batches, batch_no), layout, refresh.ShrinkGuard(batch_no))
+        for batch_no in batch_numbers(batches)
+    ]
     return reduce(DataFrame.unionByName, verdicts, literal_rows(spark, [], _VERDICT_SCHEMA))
 
 

@@ -79,30 +79,37 @@ UNION ALL SELECT 'ignore', false, count(*), count(proposito) FROM ride_export
 UNION ALL SELECT 'error', true, count(*), count(proposito) FROM ride_export"""
 
 
-def replace_where(spark: SparkSession, data_dir: str, condition: str = MARCH_CORRECTION, batch_no: int = 1) -> DataFrame:
+def replace_where(
+    spark: SparkSession, data_dir: str, condition: str = MARCH_CORRECTION, batch_no: int = 1
+) -> DataFrame:
     """Silver after the rides that meet the condition have been replaced by those of one delivery that meet it."""
     silver = layout_with_silver(spark, data_dir).silver
     changes.replace_where(one_batch(batch_rides(spark, data_dir), batch_no).where(condition), silver, condition)
     return read_table(spark, silver)
 
 
-REPLACE_WHERE_SQL = f"""
-SELECT * FROM {sql.EXPORT_RIDES} WHERE ({MARCH_CORRECTION}) IS NOT TRUE
-UNION ALL
-SELECT * EXCLUDE (batch_no) FROM {sql.BATCH_RIDES} WHERE batch_no = 1 AND ({MARCH_CORRECTION})"""
+CORRECTED_RIDES = f"""(
+    SELECT * FROM {sql.EXPORT_RIDES} WHERE ({MARCH_CORRECTION}) IS NOT TRUE
+    UNION ALL
+    SELECT * EXCLUDE (batch_no) FROM {sql.BATCH_RIDES} WHERE batch_no = 1 AND ({MARCH_CORRECTION}))"""
+
+REPLACE_WHERE_SQL = f"SELECT * FROM {CORRECTED_RIDES}"
 
 
 def snapshot_table_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A snapshot of personal rides that is dropped and made anew from business rides; a third creation leaves it be."""
-    layout = scratch_layout(spark)
-    snapshot = layout.table("snapshot")
+    """A snapshot of personal rides is dropped and made anew from business rides. A third creation leaves it be."""
+    snapshot = scratch_layout(spark).table("snapshot")
     silver = unique_name()
+
+    def create_if_absent(condition: str) -> None:
+        create_table_as(spark, snapshot.name, f"SELECT * FROM {silver} WHERE {condition}", snapshot.location)
+
     export_rides(spark, data_dir).createTempView(silver)
     try:
-        create_table_as(spark, snapshot.name, f"SELECT * FROM {silver} WHERE categoria = '{PERSONAL}'", snapshot.location)
+        create_if_absent(f"categoria = '{PERSONAL}'")
         drop_table(spark, snapshot.name)
-        create_table_as(spark, snapshot.name, f"SELECT * FROM {silver} WHERE categoria = '{BUSINESS}'", snapshot.location)
-        create_table_as(spark, snapshot.name, f"SELECT * FROM {silver}", snapshot.location)
+        create_if_absent(f"categoria = '{BUSINESS}'")
+        create_if_absent("true")
     finally:
         spark.catalog.dropTempView(silver)
     return spark.table(snapshot.name)

@@ -35,6 +35,9 @@ MESSAGE_SCHEMA = StructType(
         *RIDE_SCHEMA,
     ]
 )
+LINE_SCHEMA = StructType(
+    [StructField("file_id", LongType()), StructField("line_no", LongType()), StructField("line_text", StringType())]
+)
 GOLD_SCHEMA = StructType(
     [
         StructField(DAY, StringType()),

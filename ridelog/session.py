@@ -6,18 +6,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local file is cheap to open, so small inputs can be split finely enough to keep every core busy.
+_LOCAL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+_LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 
 def build_session(app_name: str = "ridelog", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and catalog are left to ``spark-submit`` or to ``overrides``."""
     spark = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(overrides or {})}).getOrCreate()
-    for key, value in listing_settings(spark).items():
-        spark.conf.set(key, value)
+    if is_local(spark):
+        for key, value in unless_set(spark, _LOCAL_SPLITS | _LOCAL_LISTING).items():
+            spark.conf.set(key, value)
     return spark
 
 
@@ -28,8 +33,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that list partition folders directly on a single machine, where a task per folder only adds delay."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-    return {key: "10000"} if is_local(spark) and spark.conf.get(key, None) is None else {}
+    return unless_set(spark, _LOCAL_LISTING) if is_local(spark) else {}
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings on which the session's owner has made no choice."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -14,11 +14,14 @@ from ridelog.sources.tables import PartitionKey, partition_keys, read_partitions
 from ridelog.table import Table
 
 
-def replace_where(rows: DataFrame, table: Table, condition: Column | str) -> None:
+def replace_where(rows: DataFrame, table: Table, condition: Column | str) -> set[PartitionKey]:
     """Remove the stored rows that meet the condition and insert ``rows`` in their place.
 
     Stored rows for which the condition is unknown (null) stay. If any new row does not meet the condition, a
     ``ValidationError`` is raised and the table is left as it was.
+
+    Returns:
+        The partitions that were rewritten or emptied; none for an unpartitioned table.
     """
     spark = rows.sparkSession
     condition = F.expr(condition) if isinstance(condition, str) else condition
@@ -29,10 +32,11 @@ def replace_where(rows: DataFrame, table: Table, condition: Column | str) -> Non
     stored = read_table(spark, table)
     if not table.partition_by:
         write_table(materialize(stored.where(outside).unionByName(rows, allowMissingColumns=True)).rows, table)
-        return
+        return set()
     touched = partition_keys(stored.where(condition).unionByName(rows, allowMissingColumns=True), table.partition_by)
     kept = read_partitions(spark, table, touched).where(outside)
     replace_partitions(kept.unionByName(rows, allowMissingColumns=True), table, touched)
+    return touched
 
 
 def upsert_summary(rows: DataFrame, table: Table, keys: Sequence[str]) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelog.errors import ValidationError
 from ridelog.functions.numbers import ceiling_quotient
 from ridelog.operators.skew import join_lookup
-from ridelog.scratch import materialize
+from ridelog.scratch import Materialized, materialize
 from ridelog.session import listing_settings, settings
 from ridelog.sinks.catalog import ensure_table
 from ridelog.sinks.tables import insert_by_name
@@ -19,8 +19,7 @@ ROWS_PER_FILE = 2_000_000
 def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the partitions that have more files than their rows need, leaving every row as it is.
 
-    Each new file is written by a task of its own, so a large partition is not funnelled through one. Nothing else may
-    write to the table meanwhile.
+    A large partition's new files are spread over many tasks. Nothing else may write to the table meanwhile.
 
     Returns:
         One row per partition: its keys, ``row_count``, ``files_before`` and ``files_after``.
@@ -29,21 +28,26 @@ def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FIL
         raise ValidationError(f"{table.name} has no partitions to compact")
     ensure_table(spark, table, read_table(spark, table).schema)
     with settings(spark, listing_settings(spark)):
-        needed = ceiling_quotient(F.col("row_count"), rows_per_file)
-        before = materialize(_file_census(spark, table).withColumn("_needed", needed))
-        scattered = before.narrow(lambda rows: rows.where(F.col("files") > F.col("_needed")).select("_key", "_needed"))
-        keys = partition_keys(scattered.rows.select("_key.*"), table.partition_by)
-        if keys:
-            rows = read_partitions(spark, table, keys).withColumns(
-                {"_key": F.struct(*table.partition_by), "_row": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
-            )
-            by_file = join_lookup(rows, scattered, ["_key"]).repartition("_key", F.pmod("_row", "_needed"))
-            insert_by_name(by_file.drop("_key", "_row", "_needed"), table, overwrite=True)
+        census = _file_census(spark, table).withColumn("_needed", ceiling_quotient(F.col("row_count"), rows_per_file))
+        is_scattered = F.col("files") > F.col("_needed")
+        before = materialize(census, to_rewrite=F.sum(F.when(is_scattered, F.col("row_count"))))
+        if to_rewrite := before.metrics["to_rewrite"]:
+            tasks = max(to_rewrite // rows_per_file, spark.sparkContext.defaultParallelism)
+            _rewrite(table, before.narrow(lambda rows: rows.where(is_scattered).select("_key", "_needed")), tasks)
         after = materialize(_file_census(spark, table)).rows
-    return (
-        after.join(before.rows.select("_key", F.col("files").alias("files_before")), "_key")
-        .select("_key.*", "row_count", "files_before", F.col("files").alias("files_after"))
+    compared = after.join(before.rows.select("_key", F.col("files").alias("files_before")), "_key")
+    return compared.select("_key.*", "row_count", "files_before", F.col("files").alias("files_after"))
+
+
+def _rewrite(table: Table, scattered: Materialized, tasks: int) -> None:
+    """Deal each scattered partition's rows out to its ``_needed`` files, by a hash of where they are stored now."""
+    spark = scattered.rows.sparkSession
+    keys = partition_keys(scattered.rows.select("_key.*"), table.partition_by)
+    rows = read_partitions(spark, table, keys).withColumns(
+        {"_key": F.struct(*table.partition_by), "_row": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
     )
+    by_file = join_lookup(rows, scattered, ["_key"]).repartition(tasks, "_key", F.pmod("_row", "_needed"))
+    insert_by_name(by_file.drop("_key", "_row", "_needed"), table, overwrite=True)
 
 
 def _file_census(spark: SparkSession, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.session import estimated_bytes, listing_settings, settings
+from ridelog.session import estimated_bytes, listing_settings, settings, unless_set
 from ridelog.sinks.catalog import ensure_table, widen_table
 from ridelog.sources.tables import PartitionKey
 from ridelog.table import Table
@@ -22,7 +22,6 @@ _SHUFFLE_PARTITIONS = 1024
 # The range of shuffled bytes that one task writes. The upper end makes Parquet files of about 100 MB.
 _LEAST_TASK_BYTES = 4 * 1024**2
 _MOST_TASK_BYTES = 256 * 1024**2
-_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _PARTITIONED_INSERT = {
     # For tables that were registered elsewhere and do not carry this option themselves.
@@ -86,10 +85,9 @@ def insert_by_name(rows: DataFrame, table: Table, overwrite: bool) -> None:
 def _task_size(rows: DataFrame) -> dict[str, str]:
     """Unless the session names a size, cut hot partitions small enough that every core gets a share of the write."""
     spark = rows.sparkSession
-    if spark.conf.get(_TASK_BYTES_SETTING, None) is not None:
-        return {}
     per_core = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
-    return {_TASK_BYTES_SETTING: str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES))}
+    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return unless_set(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)})
 
 
 def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:

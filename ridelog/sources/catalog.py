@@ -34,7 +34,8 @@ def list_databases(spark: SparkSession) -> DataFrame:
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """One row per table of the database, with its kind, location and partitions. Temporary views are left out."""
     shown = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).where(~F.col("isTemporary"))
-    return literal_rows(spark, [_listing_row(spark, database, row.tableName) for row in shown.collect()], _LISTING_SCHEMA)
+    listing = [_listing_row(spark, database, row.tableName) for row in shown.collect()]
+    return literal_rows(spark, listing, _LISTING_SCHEMA)
 
 
 def list_columns(spark: SparkSession, layers: Mapping[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.schema import BATCH_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, RIDE_SCHEMA
 from ridelog.sources.files import read_parquet
 
 EXPORT = "ride_export"  # the first full export
@@ -13,6 +14,9 @@ WIDE_EXPORT = "ride_export_v2"  # a delivery in the newer layout, with fare and
 FEED = "ride_feed"  # rides reported one message at a time
 CSV_LINES = "ride_csv_lines"  # export files as delivered, one row per line
 
+# The newer layout is not listed, since it may gain columns: its schema is taken from its files.
+_SCHEMAS = {EXPORT: RIDE_SCHEMA, BATCHES: BATCH_SCHEMA, FEED: MESSAGE_SCHEMA, CSV_LINES: LINE_SCHEMA}
+
 
 def dataset_location(data_dir: str, name: str) -> str:
     """Where a dataset lies. It may be a single file or a folder of files."""
@@ -21,7 +25,7 @@ def dataset_location(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a dataset."""
-    return read_parquet(spark, dataset_location(data_dir, name))
+    return read_parquet(spark, dataset_location(data_dir, name), _SCHEMAS.get(name))
 
 
 def batch_numbers(batches: DataFrame) -> list[int]:

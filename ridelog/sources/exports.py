@@ -26,6 +26,8 @@ from ridelog.sources.files import CSV_DIALECT
 # Spark's CSV reader skips lines that hold nothing but spaces and control characters.
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
+_REFUSALS_TO_NAME = 10
+
 # Up to this size, reading all of a file is cheaper than starting a task for its first line.
 SMALL_FILE_BYTES = 16 * 1024**2
 _ONE_TASK_PER_FILE = {
@@ -49,6 +51,12 @@ class CsvDelivery:
     accepted_files: int
     refused_files: int
 
+    def describe_refusals(self) -> str:
+        """For a log or an error: how many files were refused, and what the first few of them lack."""
+        named = self.refused.orderBy("file_id").take(_REFUSALS_TO_NAME)
+        details = "".join(f"\n  {file.file_id} lacks {', '.join(file.missing_names)}" for file in named)
+        return f"{self.refused_files} file(s) refused{details}"
+
 
 def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMALL_FILE_BYTES) -> CsvDelivery:
     """Read one export file, or all files below a folder. Fails at once if the location is missing."""
@@ -63,6 +71,12 @@ def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMA
     return _delivery(cells, headers)
 
 
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The non-blank lines of one export file, or of all files below a folder."""
+    with settings(spark, listing_settings(spark)):
+        return number_lines(with_origin(spark.read.text(location, recursiveFileLookup=True)))
+
+
 def parse_lines(lines: DataFrame) -> CsvDelivery:
     """Read export files that are at hand as lines, such as a line archive or a stream's micro-batch."""
     headers = _store_headers(lines)

@@ -1,6 +1,7 @@
 """Plain files on any file system that Spark can reach."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CSV_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 
@@ -13,6 +14,6 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.options(header=True, **CSV_DIALECT).csv(location)
 
 
-def read_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet file or folder. Fails at once if the location is missing."""
-    return spark.read.parquet(location)
+def read_parquet(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet file or folder. Fails at once if the location is missing. A ``schema`` spares the job that finds it."""
+    return spark.read.load(location, format="parquet", schema=schema)

@@ -1,11 +1,14 @@
 """Reading stored tables by name, by location or by partition."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.functions.text import column_named
@@ -75,15 +78,20 @@ def partition_keys(rows: DataFrame, columns: Sequence[str]) -> set[PartitionKey]
     return {tuple(key) for key in rows.select(*map(column_named, columns)).distinct().collect()}
 
 
+def partition_filter(columns: Sequence[str], keys: Collection[PartitionKey]) -> Column:
+    """The condition that the columns hold exactly one of the keys. Null matches null, and no keys match nothing."""
+    first, *others = map(column_named, columns)
+    first_values = defaultdict(set)
+    for key in keys:
+        first_values[key[1:]].add(key[0])
+    alternatives = []
+    for other_values, values in first_values.items():
+        listed = first.isin(sorted(values - {None})) | (first.isNull() & F.lit(None in values))
+        equalities = [column.eqNullSafe(value) for column, value in zip(others, other_values, strict=True)]
+        alternatives.append(reduce(and_, equalities, listed))
+    return reduce(or_, alternatives, F.lit(False))
+
+
 def read_partitions(spark: SparkSession, table: Table, keys: Collection[PartitionKey]) -> DataFrame:
     """The rows of the given partitions. No other partition's files are opened."""
-    rows = read_table(spark, table)
-    for position, name in enumerate(table.partition_by):
-        values = {key[position] for key in keys}
-        listed = column_named(name).isin(sorted(values - {None}))
-        rows = rows.where(listed | column_named(name).isNull() if None in values else listed)
-    if len(table.partition_by) == 1:
-        return rows
-    key_type = rows.select(*map(column_named, table.partition_by)).schema
-    wanted = [F.struct(*map(F.lit, key)).cast(key_type) for key in keys]
-    return rows.where(F.struct(*map(column_named, table.partition_by)).isin(wanted))
+    return read_table(spark, table).where(partition_filter(table.partition_by, keys))

@@ -19,6 +19,11 @@ def bag(rows) -> Counter:
     return Counter(map(_as_tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def counts_and_means(summary: DataFrame) -> dict:
+    """Each summary day's number of rides and mean distance."""
+    return {row.dt_refe: (row.qt_corr, row.vl_avg_dist) for row in summary.collect()}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view over each dataset in the folder."""
     connection = duckdb.connect(config={"threads": 2})
@@ -47,7 +52,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often. Floats may differ in their last digits."""
     actual, expected = (sorted(map(_as_tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {_difference(actual, expected)}"
+    assert len(actual) == len(expected), _difference(actual, expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
@@ -69,4 +74,4 @@ def _same_value(got, wanted) -> bool:
 
 def _difference(actual: list, expected: list) -> str:
     surplus, lacking = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
-    return f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
+    return f"{len(actual)} rows instead of {len(expected)}: surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"

@@ -10,6 +10,9 @@ from ridelog.plans.layout import Layout, scratch_layout
 from ridelog.session import build_session
 from tests import samples
 
+# Tests run many short jobs, for which the optimising compiler costs more than it gains.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "ridelog tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",  # A failed task gets a second attempt, as on a cluster.
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -26,8 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, for which the optimising compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -39,6 +39,12 @@ def clean_frame(spark: SparkSession, rides) -> DataFrame:
     return clean_rides(raw_frame(spark, rides))
 
 
+# Two plain deliveries, and each day's number of rides and mean distance after them.
+FIRST = [ride("05-06-2024 08:00", "1"), ride("05-07-2024 08:00", "2"), ride("05-07-2024 09:00", "4"), ride(None)]
+SECOND = [ride("05-07-2024 10:00", "10"), ride("05-08-2024 08:00", "20")]
+AFTER_FIRST = {"2024-05-06": (1, 1), "2024-05-07": (2, 3)}
+AFTER_SECOND = {"2024-05-06": (1, 1), "2024-05-07": (1, 10), "2024-05-08": (1, 20)}
+
 UNCHANGED_DAY = [
     ride("02-29-2024 07", "n/d", "Pessoal", None, None, None),
     ride("02-29-2024 07", "n/d", "Pessoal", None, None, None),

@@ -1,6 +1,7 @@
 """Cleaning rules, quality gates and the summary, against results worked out by hand."""
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,6 +79,23 @@ def test_summaries(spark, summarize, measures):
     assert result.collect() == [("2024-05-06", *measures)]
 
 
+def test_summary_distances_equal_exact_arithmetic_however_rides_are_grouped(spark):
+    chance = random.Random(3)
+    days = {}
+    for day in range(10, 29):
+        choices = [Decimal(chance.randint(-(10 ** (day - 8)), 10 ** (day - 8))).scaleb(-6) for _ in range(4)]
+        days[day] = chance.choices(choices, k=chance.randint(1, 12))
+    rides = clean_frame(spark, [ride(f"05-{day}-2024", str(value)) for day, values in days.items() for value in values])
+
+    def published(values: list[Decimal]) -> list[Decimal]:
+        exact = (max(values), min(values), sum(values) / len(values))
+        return [value.quantize(Decimal("0.01"), ROUND_HALF_UP) for value in exact]
+
+    expected = bag((f"2024-05-{day}", *published(values)) for day, values in days.items())
+    for summary in (daily_summary(rides), daily_summary(rides.repartition(5), also_by=["local_inicio"])):
+        assert bag(summary.select("dt_refe", "vl_max_dist", "vl_min_dist", "vl_avg_dist")) == expected
+
+
 def test_summary_counts_other_labels(spark):
     day = daily_summary(clean_frame(spark, ONE_DAY), labels=Labels("pessoal", "negocio", "")).first()
     assert (day.qt_corr_neg, day.qt_corr_pess, day.qt_corr_reuni) == (1, 2, 1)

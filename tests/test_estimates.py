@@ -72,7 +72,8 @@ def test_sample(spark, data_dir):
 
     assert drawn == {stratum: math.ceil(size / 10) for stratum, size in sizes.items()}
     assert bag(row[:-1] for row in sample) <= bag(rides)
-    assert all(row.sample_weight == sizes[row.dt_refe, row.categoria] / drawn[row.dt_refe, row.categoria] for row in sample)
+    weights = {stratum: size / drawn[stratum] for stratum, size in sizes.items()}
+    assert all(row.sample_weight == weights[row.dt_refe, row.categoria] for row in sample)
     miss = sum(row.sample_weight for row in sample if row.proposito is None) - sum(row[6] is None for row in rides)
     assert abs(miss) / len(rides) <= 2 / math.sqrt(len(sample))
 
@@ -81,3 +82,11 @@ def test_sample_depends_on_the_seed_but_not_on_row_order(spark):
     sample = bag(stratified_sample(clean_frame(spark, EXPORT), ["categoria"], one_in=2))
     assert bag(stratified_sample(clean_frame(spark, EXPORT[::-1]).repartition(3), ["categoria"], one_in=2)) == sample
     assert bag(stratified_sample(clean_frame(spark, EXPORT), ["categoria"], one_in=2, seed=1)) != sample
+
+
+def test_a_large_group_of_copies_gets_its_share_of_the_sample(spark):
+    ride_no = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("ride_no")
+    rides = spark.range(30_000).select(ride_no, F.lit("day").alias("dt_refe"), F.lit("any").alias("proposito"))
+    sample = bag(stratified_sample(rides, ["dt_refe"]).select("ride_no"))
+    assert sample.total() == 3000
+    assert sample.pop((0,)) == pytest.approx(1000, abs=2) and set(sample.values()) == {1}

@@ -63,10 +63,11 @@ def test_durations_ignore_daylight_saving(check):
 
 def test_timestamps_are_cut_downwards(check):
     moment = F.col("text").cast("timestamp_ntz")
-    check(
-        F.struct(seconds_between(ride_time(F.lit("03-10-2024 02")), moment), hour_start(moment)),
-        {"2024-03-10 02:00:01.9": (1, datetime(2024, 3, 10, 2)), "2024-03-10 01:59:59.9": (-1, datetime(2024, 3, 10, 1))},
-    )
+    expected = {
+        "2024-03-10 02:00:01.9": (1, datetime(2024, 3, 10, 2)),
+        "2024-03-10 01:59:59.9": (-1, datetime(2024, 3, 10, 1)),
+    }
+    check(F.struct(seconds_between(ride_time(F.lit("03-10-2024 02")), moment), hour_start(moment)), expected)
 
 
 def test_parse_distance(check):

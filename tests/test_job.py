@@ -1,34 +1,19 @@
-"""The batch job, the day-level refreshes and the command line."""
+"""The batch job and the tables that it registers."""
 
 import json
-from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from ridelog import JobOptions, StageError, UnknownStageError, ValidationError, read_gold, read_table, run_job, run_stage
-from ridelog.cli import main
-from ridelog.operators.deliveries import summary_as_of
+from ridelog.errors import StageError, UnknownStageError, ValidationError
 from ridelog.operators.exploration import preview
-from ridelog.operators.summary import daily_summary
-from ridelog.plans.layout import scratch_layout
-from ridelog.plans.refresh import merge_late_rides, record_history, refresh_days, refresh_unless_shrunk
-from ridelog.scratch import unique_name
+from ridelog.plans.job import ExtraLayer, JobOptions, run_job, run_stage
+from ridelog.plans.layout import read_gold, scratch_layout
 from ridelog.sinks.catalog import drop_table
-from ridelog.sinks.tables import write_table
 from ridelog.sources.catalog import describe_table, list_columns, list_databases, list_tables
-from ridelog.sources.datasets import FEED, read_dataset
-from tests.compare import bag
-from tests.samples import CSV_FILES, clean_frame, raw_frame, ride, write_csv_file
-
-FIRST = [ride("05-06-2024 08:00", "1"), ride("05-07-2024 08:00", "2"), ride("05-07-2024 09:00", "4"), ride(None)]
-SECOND = [ride("05-07-2024 10:00", "10"), ride("05-08-2024 08:00", "20")]
-AFTER_FIRST = {"2024-05-06": (1, 1), "2024-05-07": (2, 3)}
-AFTER_SECOND = {"2024-05-06": (1, 1), "2024-05-07": (1, 10), "2024-05-08": (1, 20)}
-
-
-def counts_and_means(summary) -> dict:
-    return {row.dt_refe: (row.qt_corr, row.vl_avg_dist) for row in summary.collect()}
+from ridelog.sources.tables import read_table
+from tests.compare import bag, counts_and_means
+from tests.samples import AFTER_FIRST, AFTER_SECOND, CSV_FILES, FIRST, SECOND, raw_frame, write_csv_file
 
 
 def stored_files(spark, layout) -> list:
@@ -91,7 +76,8 @@ def test_the_catalog_describes_the_layers(spark, loaded):
     )
     columns = list_columns(spark, {layer: table.name for layer, table in loaded.layers.items()}).collect()
     assert len(columns) == 24 and ("gold", "vl_avg_dist", "decimal(17,2)", False) in columns
-    assert {row[:3] for row in columns if row.is_partition} == {(layer, "dt_refe", "string") for layer in ("silver", "gold")}
+    partitioning = {row[:3] for row in columns if row.is_partition}
+    assert partitioning == {("silver", "dt_refe", "string"), ("gold", "dt_refe", "string")}
     details = {row.col_name: row.data_type for row in describe_table(spark, loaded.gold.name).collect()}
     assert details["Location"].endswith(loaded.gold.location)
 
@@ -103,55 +89,22 @@ def test_preview_numbers_the_rows_of_each_layer(spark, loaded):
     assert {json.loads(row.row_json)["dt_refe"] for row in shown if row.layer == "gold"} == set(AFTER_FIRST)
 
 
-def test_refreshed_gold_equals_a_rebuild(spark, layout):
-    refresh_days(clean_frame(spark, FIRST), layout)
-    changes = refresh_days(clean_frame(spark, FIRST[:1] + SECOND), layout)
-    assert [row.outcome for row in changes.orderBy("dt_refe").collect()] == ["unchanged", "updated", "inserted"]
-    assert bag(read_gold(spark, layout)) == bag(daily_summary(read_table(spark, layout.silver)))
-
-
-def test_a_retried_merge_adds_no_ride_twice(spark, layout, odd_data):
-    write_table(clean_frame(spark, [ride("03-10-2024 02:30", "5"), ride("03-10-2024 08:00", "6")]), layout.silver)
-    assert [merge_late_rides(read_dataset(spark, odd_data, FEED), layout) for _ in range(2)] == [5, 0]
-    assert counts_and_means(read_gold(spark, layout))["2024-03-10"] == (3, Decimal("5.33"))
-
-
-def test_the_shrink_guard_quarantines_what_it_holds_back(spark, layout):
-    write_table(clean_frame(spark, [ride("05-06-2024 08:00")] * 3 + [ride("05-07-2024 08:00")] * 2), layout.silver)
-    verdicts = refresh_unless_shrunk(clean_frame(spark, FIRST[:1] + SECOND), layout, batch_no=4)
-    assert [row.outcome for row in verdicts.orderBy("dt_refe").collect()] == ["held", "replaced", "added"]
-    assert bag(read_table(spark, layout.silver).select("distancia")) == {("5",): 3, ("10",): 1, ("20",): 1}
-    assert read_table(spark, layout.held_rides).select("batch_no", "distancia").collect() == [(4, "1")]
+def test_extra_layers_run_after_gold_and_by_name(spark, layout):
+    busy = ExtraLayer("busy_days", "GOLD", lambda days: days.where("qt_corr > 1"), partition_by=["dt_refe"])
+    counted = ExtraLayer("busy_count", "busy_days", lambda days: days.groupBy().count())
+    options = JobOptions(extra_layers=[busy, counted])
+    reports = run_job(spark, layout, raw_frame(spark, FIRST), options=options)
+    assert reports[3:] == [("busy_days", 1, 1), ("busy_count", 1, 1)]
+    assert run_stage(spark, layout, "Busy_Count", options=options) == ("busy_count", 1, 1)
+    with pytest.raises(UnknownStageError, match="busy_days"):
+        run_job(spark, layout, options=JobOptions(extra_layers=[counted]))
+    with pytest.raises(ValidationError, match="two stages"):
+        run_job(spark, layout, options=JobOptions(extra_layers=[busy, busy]))
 
 
-def test_history_recorded_run_by_run_reproduces_each_run(spark, layout):
-    for run_no, rides in [(0, FIRST), (1, FIRST[:1] + SECOND), (1, FIRST[:1] + SECOND)]:
-        record_history(daily_summary(clean_frame(spark, rides)).selectExpr("*", f"{run_no} AS from_run"), layout)
-    history = read_table(spark, layout.gold_history)
-    assert history.count() == 4
-    assert [counts_and_means(summary_as_of(history, run_no)) for run_no in (0, 1)] == [AFTER_FIRST, AFTER_SECOND]
-
-
-def test_command_line(spark, tmp_path, capsys, caplog):
-    for file_id, lines in CSV_FILES.items():
-        write_csv_file(tmp_path / "exports" / f"{file_id}.csv", lines)
-    database = unique_name()
-    tables = ["--root", str(tmp_path / "tables"), "--database", database, "--table", "gold=per_day"]
-    tables += ["--location", f"silver={tmp_path}/elsewhere"]
-
-    assert main(["run", "--input", str(tmp_path / "absent"), *tables]) == 1
-    assert "bronze stage failed" in caplog.text
-
-    assert main(["run", "--input", str(tmp_path / "exports"), *tables]) == 0
-    assert counts_and_means(spark.table(f"{database}.per_day"))["2024-01-02"] == (3, 38)
-    assert spark.table(f"{database}.refused_files").count() == 3
-    assert (tmp_path / "elsewhere" / "dt_refe=2024-01-02").is_dir()
-    assert "4.csv lacks distancia" in caplog.text and "read 8 rows and kept 6" in caplog.text
-
-    assert main(["explore", "--sql", "SELECT DT_REFE FROM gold WHERE QT_CORR_NEG > 0", *tables]) == 0
-    assert "2024-01-02" in capsys.readouterr().out
-
-    assert main(["report", "hours", "--output", str(tmp_path / "hours"), *tables]) == 0
-    assert spark.read.parquet(str(tmp_path / "hours")).count() == 168
-    assert main(["report", "forecast", *tables]) == 1
-    assert main(["compact", *tables]) == 0
+def test_a_delivery_without_clean_rides_changes_only_bronze(spark, layout):
+    incomplete = raw_frame(spark, FIRST[-1:])
+    assert run_job(spark, layout, incomplete) == [("bronze", 1, 1), ("silver", 0, 0), ("gold", 0, 0)]
+    run_job(spark, layout, raw_frame(spark, FIRST))
+    reports = run_job(spark, layout, incomplete, options=JobOptions(delivered_days_only=True))
+    assert reports == [("bronze", 1, 1), ("silver", 0, 3), ("gold", 0, 2)]

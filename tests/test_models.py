@@ -37,7 +37,8 @@ def test_category_classifier(spark, data_dir):
 
 def test_purpose_imputation(spark, data_dir):
     scored = models.purpose_imputation(spark, data_dir).collect()
-    commonest = f"SELECT proposito FROM {EARLIER} AND proposito IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10"
+    commonest = f"""SELECT proposito FROM {EARLIER} AND proposito IS NOT NULL
+        GROUP BY proposito ORDER BY count(*) DESC, proposito LIMIT 10"""
     classes = [name for (name,) in sql_rows(data_dir, commonest)]
     wanted = f"SELECT {sql.RIDE_COLUMNS} FROM {LATER} OR (started_at IS NOT NULL AND proposito IS NULL)"
     assert bag(row[:7] for row in scored) == bag(sql_rows(data_dir, wanted))

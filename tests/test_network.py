@@ -54,10 +54,13 @@ def dijkstra(trips) -> list[tuple]:
     return list(settled.values())
 
 
-def test_areas_of_a_long_chain_and_of_lone_places(spark):
+@pytest.mark.parametrize("links_per_batch", ["1", "10000"])
+def test_areas_of_a_long_chain_and_of_lone_places(spark, links_per_batch):
     chain = [(f"stop {number}", f"stop {number + 1}", 1) for number in range(25)]
     trips = [*chain, ("loop", "loop", 1), (None, "arrival", 1), (None, None, 1), ("😀", "￥", 1), ("", "x", 1)]
-    assert bag(connected_areas(rides_along(spark, trips))) == bag(flood_fill(trips))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        areas = connected_areas(rides_along(spark, trips))
+    assert bag(areas) == bag(flood_fill(trips))
 
 
 def test_shortest_paths_prefer_fewer_legs_and_use_medians(spark):

@@ -36,3 +36,8 @@ def test_on_odd_rows(spark, odd_data, query, sql):
 def test_on_generated_data(spark, generated_data, query, sql):
     data_dir = str(generated_data / "sf0.001")
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), READ_ONLY_QUERIES)
+def test_on_empty_datasets(spark, empty_data, query, sql):
+    assert_matches_sql(query(spark, empty_data), empty_data, sql)

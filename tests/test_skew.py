@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelog.errors import ProcessingError
 from ridelog.operators.duplicates import count_copies
 from ridelog.operators.ranking import exact_percentiles
+from ridelog.operators.routes import implausible_distances, route_medians
 from ridelog.operators.skew import BROADCAST_LIMIT_SETTING, join_lookup, repeat_rows
 from ridelog.scratch import materialize, shared_folder
 from ridelog.session import settings
@@ -39,18 +40,40 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how):
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, layout):
     table = layout.table("hot", ["day"])
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("sha(string(id)) AS n", "if(id % 2 = 0, 0, id % 20) AS day")
+    numbers = spark.range(0, 30_000, numPartitions=8)
+    rows = numbers.selectExpr("sha(string(id)) AS n", "if(id % 2 = 0, 0, id % 20) AS day")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}):
         write_table(rows, table)
     files = dict(read_table(spark, table).groupBy("day").agg(F.count_distinct("_metadata.file_name")).collect())
     assert files.pop(0) >= 4 and set(files.values()) == {1}
 
 
+def test_a_mid_sized_write_keeps_several_cores_on_its_hot_partition(spark, layout):
+    table = layout.table("hot", ["day"])
+    write_table(spark.range(0, 400_000, numPartitions=8).selectExpr("sha(string(id)) AS n", "0 AS day"), table)
+    assert len(read_table(spark, table).inputFiles()) >= min(spark.sparkContext.defaultParallelism, 3)
+
+
+def test_medians_of_a_busy_route_and_of_quiet_ones(spark):
+    busy = F.col("id") < 20_001
+    rides = spark.range(20_011).select(
+        F.when(busy, "hub").otherwise((F.col("id") % 2).cast("string")).alias("local_inicio"),
+        F.lit("centre").alias("local_fim"),
+        F.lit("any").alias("data_inicio"),
+        F.when(F.col("id").isin(0, 20_010), 1).otherwise(F.col("id") + 100_000).cast("string").alias("distancia"),
+    )
+    medians = [("hub", "centre", 20_001, 110_000), ("0", "centre", 5, 120_004), ("1", "centre", 5, 120_005)]
+    assert bag(route_medians(rides)) == bag(medians)
+    outliers = implausible_distances(rides).select("local_inicio", "distance", "route_median")
+    assert bag(outliers) == bag([("hub", 1, 110_000), ("0", 1, 120_004)])
+
+
 def test_many_copies_are_made_by_several_tasks(spark):
     counted = literal_rows(spark, [("none", 0), ("few", 2), ("many", 100_001)], "name string, copies bigint")
     with settings(spark, UNCOALESCED):
         repeated = repeat_rows(counted, "copies").withColumn("task", F.spark_partition_id())
-        found = {row[0]: row[1:] for row in repeated.groupBy("name").agg(F.count("*"), F.count_distinct("task")).collect()}
+        spread = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("task"))
+        found = {row[0]: row[1:] for row in spread.collect()}
     assert found.keys() == {"few", "many"} and found["few"] == (2, 1)
     assert found["many"][0] == 100_001 and found["many"][1] >= 4
 
@@ -62,8 +85,8 @@ def test_percentiles_equal_those_of_a_sorted_list(spark):
         "narrow": [100 + Decimal(chance.randint(0, 50)) / 10**6 for _ in range(301)],
         "single": [Decimal(0)],
     }
-    rows = [(name, str(value)) for name, values in groups.items() for value in values] + [("single", None), ("void", None)]
-    frame = literal_rows(spark, rows, "name string, value string").withColumn("value", F.col("value").cast("decimal(21,6)"))
+    rows = [(name, str(value)) for name, values in groups.items() for value in values]
+    frame = literal_rows(spark, [*rows, ("single", None), ("void", None)], "name string, value decimal(21,6)")
     percents = (1, 50, 99, 100)
     expected = [
         (name, len(values), *[sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in percents])

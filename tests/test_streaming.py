@@ -1,7 +1,7 @@
 """Streaming jobs reach the batch result when input comes in pieces, out of order, with stops and a crash between."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import pytest
@@ -39,7 +39,10 @@ class Ordeal:
         start().awaitTermination()
 
     def run_on_rows(self, start, pieces, fields) -> None:
-        self.run(start, lambda number: samples.write_parquet_rows(self.inbox / f"{number}.parquet", pieces[number], fields))
+        def deliver(number: int) -> None:
+            samples.write_parquet_rows(self.inbox / f"{number}.parquet", pieces[number], fields)
+
+        self.run(start, deliver)
 
     def run_on_feed(self, start) -> None:
         self.run_on_rows(start, [samples.FEED[:6], samples.FEED[6:]], samples.FEED_FIELDS)
@@ -80,7 +83,8 @@ def test_lane_routing(spark, layout, odd_data, ordeal, feed):
     tables = lane_tables(layout)
     ordeal.run_on_feed(lambda: start_lane_routing(feed, tables, ordeal.options))
     routed = reduce(DataFrame.union, [current_rows(spark, tables[lane]).where(f"lane = '{lane}'") for lane in tables])
-    assert_matches_sql(routed.select("message_id", "lane", DAY, "delay_seconds"), odd_data, streams.STREAM_LATE_ROUTING_SQL)
+    verdicts = routed.select("message_id", "lane", DAY, "delay_seconds")
+    assert_matches_sql(verdicts, odd_data, streams.STREAM_LATE_ROUTING_SQL)
     assert_matches_sql(routed.select(*MESSAGE_SCHEMA.names), odd_data, streams.STREAM_DEDUPLICATE_MESSAGES_SQL)
 
 
@@ -93,7 +97,10 @@ def test_ride_upsert_moves_a_ride_and_drops_its_emptied_day(spark, layout, odd_d
 
 @pytest.mark.parametrize(
     ("start", "expected"),
-    [(start_place_demand, streams.STREAM_PLACE_DEMAND_SQL), (start_quality_monitor, streams.STREAM_QUALITY_MONITOR_SQL)],
+    [
+        (start_place_demand, streams.STREAM_PLACE_DEMAND_SQL),
+        (start_quality_monitor, streams.STREAM_QUALITY_MONITOR_SQL),
+    ],
     ids=["place_demand", "quality"],
 )
 def test_monitors_count_nothing_twice(spark, layout, odd_data, ordeal, feed, start, expected):
@@ -105,7 +112,8 @@ def test_monitors_count_nothing_twice(spark, layout, odd_data, ordeal, feed, sta
 def test_the_newest_delivery_wins_though_it_comes_first_and_in_pieces(spark, layout, odd_data, ordeal):
     batches = parquet_stream(spark, str(ordeal.inbox), BATCH_SCHEMA)
     pieces = [samples.BATCHES[-3:], samples.BATCHES[:-3]]
-    ordeal.run_on_rows(lambda: start_delivery_refresh(batches, layout.gold, ordeal.options), pieces, samples.BATCH_FIELDS)
+    start = partial(start_delivery_refresh, batches, layout.gold, ordeal.options)
+    ordeal.run_on_rows(start, pieces, samples.BATCH_FIELDS)
     gold = current_rows(spark, layout.gold).select(DAY, "batch_no", *MEASURES)
     assert_matches_sql(gold, odd_data, streams.STREAM_DAY_REFRESH_SQL)
 
