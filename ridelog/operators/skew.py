@@ -17,11 +17,34 @@ from ridelog.scratch import Materialized, materialize
 BROADCAST_LIMIT_SETTING = "spark.ridelog.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A key is hot only if it has more than one slice of all rows, so there are always fewer hot keys than slices.
 _SLICES = 32_768
 _COPIES_PER_PIECE = 10_000
 
 
+class HotKeys:
+    """The keys whose rows fill more than one *slice*, which is one part in 32,768 of all rows.
+
+    There are thus fewer hot keys than that, and each is kept as a hash, so they are always under 1 MB to broadcast. A
+    key that shares a hot key's hash is spread needlessly, but no result changes.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], least_slice: int = 1):
+        """Count the rows of each key. A slice has at least ``least_slice`` rows, however small the input is."""
+        self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        counts = rows.groupBy(self._hash.alias("_hash")).agg(F.count("*").alias("_rows"))
+        slice_rows = counts.agg(F.greatest(F.sum("_rows") / _SLICES, F.lit(least_slice))).scalar()
+        sliced = counts.select("_hash", F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"))
+        self._hot = materialize(sliced.where(F.col("_slices") > 1))
+
+    def __len__(self) -> int:
+        return self._hot.count
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``: how many slices the row's key fills, which is 1 unless the key is hot."""
+        joined = rows.join(F.broadcast(self._hot.rows), self._hash == F.col("_hash"), "left")
+        return joined.drop("_hash").withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+
+
 class LookupJoin:
     """Joins many rows with lookups. Hot keys are counted once, and only if a lookup is too large to broadcast."""
 
@@ -35,20 +58,17 @@ class LookupJoin:
         if lookup.size_bytes <= limit:
             return self._rows.join(F.broadcast(lookup.rows), self._keys, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        copies = self._with_slices(lookup.rows).withColumn("_salt", every_salt).drop("_slices")
+        copies = self._hot_keys.with_slices(lookup.rows).withColumn("_salt", every_salt).drop("_slices")
         return self._salted_rows().join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted_rows(self) -> DataFrame:
         # Salting by source partition also spreads rows that are exact copies, and a retried task salts alike.
         salt = F.pmod(F.spark_partition_id(), "_slices")
-        return self._with_slices(self._rows).withColumn("_salt", salt).drop("_slices")
-
-    def _with_slices(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._hot_keys), self._keys, "left").fillna({"_slices": 1})
+        return self._hot_keys.with_slices(self._rows).withColumn("_salt", salt).drop("_slices")
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        return hot_keys(self._rows, self._keys).rows
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys(self._rows, self._keys)
 
 
 class RepeatedJoin(LookupJoin):
@@ -78,25 +98,13 @@ def join_lookup(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how:
     return LookupJoin(rows, keys).join(lookup, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], least_slice: int = 1) -> Materialized:
-    """The keys whose rows fill more than one slice, with their number of ``_slices``. Few enough to broadcast.
-
-    Args:
-        least_slice: A slice has at least this many rows, however small the input is.
-    """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    slice_rows = counts.agg(F.greatest(F.sum("_rows") / _SLICES, F.lit(least_slice))).scalar()
-    sliced = counts.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"))
-    return materialize(sliced.where(F.col("_slices") > 1))
-
-
 def split_hot(rows: DataFrame, keys: Sequence[str], least_slice: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """The rows of hot keys, and the other rows, each key of which is small enough for one task. No key may be null."""
-    hot = hot_keys(rows, keys, least_slice)
-    if not hot.count:
+    """The rows of hot keys, and the other rows, each key of which is small enough for one task."""
+    hot_keys = HotKeys(rows, keys, least_slice)
+    if not hot_keys:
         return rows.limit(0), rows
-    listed = F.broadcast(hot.rows)
-    return rows.join(listed, list(keys), "left_semi"), rows.join(listed, list(keys), "left_anti")
+    sliced = hot_keys.with_slices(rows)
+    return sliced.where("_slices > 1").drop("_slices"), sliced.where("_slices = 1").drop("_slices")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -20,6 +20,7 @@ form of totals. Distance texts repeat heavily within a day, so tallying first sp
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,15 +86,7 @@ def period_summary(rides: DataFrame) -> DataFrame:
 
 
 def _tally_each_ride(rides: DataFrame, labels: Labels) -> DataFrame:
-    category, purpose = F.col("categoria"), F.col("proposito")
-    counted_if = {
-        "qt_corr": F.lit(True),
-        "qt_corr_neg": category == labels.business,
-        "qt_corr_pess": category == labels.personal,
-        "qt_corr_reuni": purpose == labels.meeting,
-        "qt_corr_nao_reuni": purpose != labels.meeting,
-    }
-    return rides.withColumns({name: F.when(condition, 1).otherwise(0) for name, condition in counted_if.items()})
+    return rides.withColumns(_counts_of_one_ride(labels))
 
 
 def _tally_by_day(rides: DataFrame, labels: Labels) -> DataFrame:
@@ -120,11 +113,26 @@ def _sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def _measures(count_type: str) -> list[Column]:
+# The expressions below take hundreds of calls into the JVM to build, which a stream would repeat in every micro-batch.
+@cache
+def _counts_of_one_ride(labels: Labels) -> dict[str, Column]:
+    category, purpose = F.col("categoria"), F.col("proposito")
+    counted_if = {
+        "qt_corr": F.lit(True),
+        "qt_corr_neg": category == labels.business,
+        "qt_corr_pess": category == labels.personal,
+        "qt_corr_reuni": purpose == labels.meeting,
+        "qt_corr_nao_reuni": purpose != labels.meeting,
+    }
+    return {name: F.when(condition, 1).otherwise(0) for name, condition in counted_if.items()}
+
+
+@cache
+def _measures(count_type: str) -> tuple[Column, ...]:
     overflow = F.raise_error(F.lit(f"a ride count does not fit {count_type}; use count_type='bigint'"))
     measures = {name: F.coalesce(F.col(name).try_cast(count_type), overflow) for name in _COUNTS} | {
         "vl_max_dist": F.col("longest").try_cast(PUBLISHED_DISTANCE_TYPE),
         "vl_min_dist": F.col("shortest").try_cast(PUBLISHED_DISTANCE_TYPE),
         "vl_avg_dist": published_mean(F.col("distance_sum"), F.col("distance_count")),
     }
-    return [measures[name].alias(name) for name in MEASURES]
+    return tuple(measures[name].alias(name) for name in MEASURES)

@@ -1,5 +1,6 @@
 """Spark sessions and their settings. The library works with any session; ``build_session`` is a convenience."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -43,7 +44,10 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for the rows. It is good enough to size tasks by, but proves no bound."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except ValueError:  # After hundreds of joins, the estimate has more digits than Python agrees to read.
+        return sys.maxsize
 
 
 @contextmanager

@@ -29,7 +29,7 @@ _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 _REFUSALS_TO_NAME = 10
 
 # Up to this size, reading all of a file is cheaper than starting a task for its first line.
-SMALL_FILE_BYTES = 16 * 1024**2
+SMALL_FILE_BYTES = 4 * 1024**2
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -64,7 +64,7 @@ def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMA
         text = spark.read.text(location, recursiveFileLookup=True)
         is_small = F.col("_metadata.file_size") <= small_file_bytes
         small, large = (number_lines(with_origin(text.where(wanted))) for wanted in (is_small, ~is_small))
-        headers = _store_headers(small.union(_first_line_of_each_file(large)))
+        headers = _store_headers(small.union(_header_of_each_file(large)))
         reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
         records = reader.csv(location, schema=_positional_schema(headers))
     cells = records.select(F.col("_metadata.file_path").alias("file_id"), F.struct(*records.columns).alias("cells"))
@@ -72,7 +72,7 @@ def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMA
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The non-blank lines of one export file, or of all files below a folder."""
+    """The lines of one export file, or of all files below a folder."""
     with settings(spark, listing_settings(spark)):
         return number_lines(with_origin(spark.read.text(location, recursiveFileLookup=True)))
 
@@ -86,12 +86,13 @@ def parse_lines(lines: DataFrame) -> CsvDelivery:
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Label the non-blank lines of a batch or streaming text scan with their file and their split's offset in it."""
+    """Label the lines of a batch or streaming text scan with their file and their split's offset in it."""
+    line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    ).where(F.col("line_text").rlike(_VISIBLE_CHARACTER))
+        F.when(line.rlike(_VISIBLE_CHARACTER), line).otherwise("").alias("line_text"),
+    )
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -139,10 +140,10 @@ def ragged_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_line_of_each_file(lines: DataFrame) -> DataFrame:
-    """Read only the beginning of each file. No DataFrame operator leaves a partition early, so this takes an RDD."""
+def _header_of_each_file(lines: DataFrame) -> DataFrame:
+    """Read each file only up to its header. No built-in operator leaves a partition early, so this takes an RDD."""
     with settings(lines.sparkSession, _ONE_TASK_PER_FILE):
-        return lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).toDF(lines.schema)
+        return lines.where(~is_blank("line_text")).rdd.mapPartitions(lambda rows: islice(rows, 1)).toDF(lines.schema)
 
 
 def _records(lines: DataFrame, headers: Materialized) -> DataFrame:

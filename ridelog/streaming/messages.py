@@ -5,7 +5,7 @@ partitioned by ``sent_day`` and a micro-batch is checked against the ids of its
 however late it comes, without state that grows for ever, and makes a replayed batch harmless.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from ridelog.functions.dates import day_key, ride_time, seconds_between
 from ridelog.plans.layout import Layout
 from ridelog.schema import DAY
 from ridelog.sinks.changes import append_missing
-from ridelog.sources.tables import partition_keys
+from ridelog.sources.tables import PartitionKey, partition_keys
 from ridelog.streaming.runtime import StreamOptions, prepare_table, start_batches
 from ridelog.table import Table
 
@@ -40,7 +40,7 @@ def start_message_landing(messages: DataFrame, table: Table, options: StreamOpti
     prepare_table(messages.sparkSession, table, dated.schema, SENT_DAY)
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        append_missing(batch.distinct(), table, "message_id", within=partition_keys(batch, [SENT_DAY]))
+        _append_unseen(batch, table, partition_keys(batch, [SENT_DAY]))
 
     return start_batches(dated, land, options)
 
@@ -72,10 +72,14 @@ def start_lane_routing(
         present = partition_keys(batch, ["lane", SENT_DAY])
         for lane in {lane for lane, _ in present}:
             days = [(day,) for day_lane, day in present if day_lane == lane]
-            append_missing(batch.where(F.col("lane") == lane).distinct(), tables[lane], "message_id", within=days)
+            _append_unseen(batch.where(F.col("lane") == lane), tables[lane], days)
 
     return start_batches(routed, route, options)
 
 
+def _append_unseen(messages: DataFrame, table: Table, sent_days: Collection[PartitionKey]) -> None:
+    append_missing(messages.dropDuplicates(["message_id"]), table, "message_id", within=sent_days)
+
+
 def _with_sent_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn(SENT_DAY, F.to_date("sent_at").cast("string"))

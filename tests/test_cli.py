@@ -54,7 +54,7 @@ def test_loading_and_looking(shell, exports, capsys, caplog):
 
     assert shell.status("run", "--input", exports) == 0
     assert shell.gold()["2024-01-02"] == (3, 38)
-    assert shell.spark.read.parquet(f"{shell.folder}/tables/refused_files").count() == 3
+    assert shell.spark.read.parquet(f"{shell.folder}/tables/refused_files").count() == 4
     assert (shell.folder / "elsewhere" / "dt_refe=2024-01-02").is_dir()
     assert "4.csv lacks distancia" in caplog.text and "read 8 rows and kept 6" in caplog.text
 
@@ -70,7 +70,7 @@ def test_loading_and_looking(shell, exports, capsys, caplog):
 
 def test_checking_files_before_loading(spark, exports, capsys, caplog):
     assert main(["check", "--input", exports]) == 1
-    assert "3 of 7 file(s)" in caplog.text and "[distancia]" in capsys.readouterr().out
+    assert "4 of 8 file(s)" in caplog.text and "[distancia]" in capsys.readouterr().out
     assert main(["check", "--lines", "--input", f"{exports}/1.csv"]) == 0
     assert "repeated_header" in capsys.readouterr().out
 

@@ -39,11 +39,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, odd_data, small_fi
     assert_matches_sql(delivery.rows.select(*RIDE_COLUMNS), odd_data, ARCHIVED_RECORDS_SQL)
     assert delivery.rows.columns == [*RIDE_COLUMNS, "app.canal `x`"]
     assert [row[-1] for row in delivery.rows.collect() if row[-1]] == ["app"]
-    assert (delivery.accepted_files, delivery.refused_files) == (4, 3)
+    assert (delivery.accepted_files, delivery.refused_files) == (4, 4)
     assert {row.file_id.rpartition("/")[2]: row.missing_names for row in delivery.refused.collect()} == {
         "4.csv": ["distancia"],
         "5.csv": ["data_inicio", "categoria", "distancia", "proposito"],
         "6.csv": ["categoria"],
+        "8.csv": ["data_inicio", "categoria", "distancia", "proposito"],
     }
 
 

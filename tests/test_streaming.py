@@ -129,4 +129,4 @@ def test_every_export_file_is_loaded_once(spark, layout, odd_data, ordeal):
     assert_matches_sql(current_rows(spark, tables.bronze).select(*RIDE_COLUMNS), odd_data, ARCHIVED_RECORDS_SQL)
     silver = current_rows(spark, tables.silver).select(*RIDE_COLUMNS, DAY)
     assert_matches_sql(silver, odd_data, "FROM " + sql.clean(f"({ARCHIVED_RECORDS_SQL})"))
-    assert current_rows(spark, tables.refused_files).count() == 3
+    assert current_rows(spark, tables.refused_files).count() == 4
