@@ -15,7 +15,7 @@ from ridelog.operators.exploration import register_views, row_counts
 from ridelog.operators.summary import daily_summary, repaired_daily_summary, text_order_daily_summary
 from ridelog.plans import records, refresh
 from ridelog.plans.job import JobOptions, run_job
-from ridelog.plans.layout import Layout
+from ridelog.plans.layout import Layout, read_layers
 from ridelog.plans.reports import run_report
 from ridelog.schema import BATCH_SCHEMA, DAY, MESSAGE_SCHEMA, SILVER_SCHEMA
 from ridelog.scratch import materialize
@@ -23,7 +23,7 @@ from ridelog.sinks import compaction
 from ridelog.sinks.files import write_parquet
 from ridelog.sources.exports import check_headers, ragged_lines, read_exports, read_lines
 from ridelog.sources.files import read_parquet
-from ridelog.sources.tables import partition_keys, read_partitions, read_table
+from ridelog.sources.tables import partition_keys, read_partitions
 from ridelog.streaming.deliveries import start_delivery_refresh
 from ridelog.streaming.exports import IngestTables, start_export_ingest
 from ridelog.streaming.messages import lane_tables, message_table, start_lane_routing, start_message_landing
@@ -110,7 +110,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Show each layer's schema, some of its rows and its size."""
-    layers = {name: read_table(spark, table) for name, table in _layout(args).layers.items()}
+    layers = read_layers(spark, _layout(args))
     for name, rows in layers.items():
         print(name)
         rows.printSchema()
@@ -121,7 +121,7 @@ def explore(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer an SQL query. The layers are views named bronze, silver and gold, and also by their table names."""
     layout = _layout(args)
-    layers = {name: read_table(spark, table) for name, table in layout.layers.items()}
+    layers = read_layers(spark, layout)
     register_views(layers | {layout.names.get(name, name): rows for name, rows in layers.items()})
     _present(spark.sql(args.query), args)
 

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ridelog.functions.text import column_named
 from ridelog.schema import DAY, GOLD_SCHEMA, RIDE_SCHEMA, SILVER_SCHEMA
 from ridelog.scratch import shared_folder, unique_name
 from ridelog.sinks.catalog import create_database
@@ -103,5 +104,12 @@ def scratch_layout(spark: SparkSession, compact_gold: bool = False) -> Layout:
 
 
 def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The stored summary in its published column order. A partitioned table lists the day last."""
-    return read_table(spark, layout.gold).select(*GOLD_SCHEMA.names)
+    """The stored summary with the day first. A partitioned table lists it last."""
+    gold = read_table(spark, layout.gold)
+    return gold.select(DAY, *map(column_named, gold.drop(DAY).columns))
+
+
+def read_layers(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """The stored rows of bronze, silver and gold by name."""
+    bronze, silver = read_table(spark, layout.bronze), read_table(spark, layout.silver)
+    return {"bronze": bronze, "silver": silver, "gold": read_gold(spark, layout)}

@@ -6,7 +6,7 @@ from ridelog.operators.cleaning import clean_rides
 from ridelog.plans.job import run_job, run_stage
 from ridelog.plans.layout import Layout, scratch_layout
 from ridelog.sinks.tables import write_table
-from ridelog.sources.datasets import BATCHES, EXPORT, read_dataset
+from ridelog.sources.datasets import BATCHES, EXPORT, read_dataset, read_delivery
 
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,5 @@ def layout_with_gold(spark: SparkSession, data_dir: str, compact_gold: bool = Fa
 def layout_after_run(spark: SparkSession, data_dir: str, compact_gold: bool = False) -> Layout:
     """A scratch layout after one run of the whole job on the first export."""
     layout = scratch_layout(spark, compact_gold)
-    run_job(spark, layout, raw_export(spark, data_dir))
+    run_job(spark, layout, read_delivery(spark, data_dir, EXPORT))
     return layout

@@ -16,7 +16,7 @@ from ridelog.schema import DAY, RIDE_COLUMNS, RIDE_SCHEMA
 from ridelog.scratch import materialize
 from ridelog.sinks.catalog import ensure_table
 from ridelog.sources import datasets
-from ridelog.sources.datasets import dataset_location, each_delivery, one_batch, read_dataset
+from ridelog.sources.datasets import dataset_location, each_delivery, one_batch, read_delivery
 from ridelog.sources.tables import read_table
 
 _INCREMENTAL = JobOptions(delivered_days_only=True)
@@ -73,7 +73,7 @@ INCREMENTAL_RUNS_SQL = sql.summary(sql.newest(sql.DELIVERED_RIDES))
 def restart_after_stop(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
     """Gold after a second run has ``stopped`` behind silver, and again once it has been ``restarted`` from gold."""
     layout = layout_after_run(spark, data_dir, compact_gold=True)
-    run_job(spark, layout, one_batch(read_dataset(spark, data_dir, datasets.BATCHES), batch_no), last="silver")
+    run_job(spark, layout, one_batch(read_delivery(spark, data_dir, datasets.BATCHES), batch_no), last="silver")
     stopped = materialize(read_gold(spark, layout)).rows.select(F.lit("stopped").alias("phase"), "*")
     run_stage(spark, layout, "Gold")
     return stopped.unionByName(read_gold(spark, layout).withColumn("phase", F.lit("restarted")))
@@ -90,7 +90,7 @@ SELECT 'restarted', * FROM ({sql.summary(sql.newest(_FIRST_TWO_RUNS))})"""
 def schema_widening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the first export and a delivery in the newer layout: it has the columns of both."""
     layout = layout_after_run(spark, data_dir, compact_gold=True)
-    run_job(spark, layout, read_dataset(spark, data_dir, datasets.WIDE_EXPORT), options=_INCREMENTAL)
+    run_job(spark, layout, read_delivery(spark, data_dir, datasets.WIDE_EXPORT), options=_INCREMENTAL)
     return read_table(spark, layout.silver)
 
 
@@ -152,7 +152,7 @@ def custom_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     layout = scratch_layout(spark, compact_gold=True)
     options = JobOptions(extra_layers=[ExtraLayer("monthly", source="silver", build=monthly_summary)])
-    run_job(spark, layout, raw_export(spark, data_dir), options=options)
+    run_job(spark, layout, read_delivery(spark, data_dir, datasets.EXPORT), options=options)
     return read_table(spark, layout.table("monthly"))
 
 

@@ -10,7 +10,7 @@ from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
 from ridelog.session import estimated_bytes, listing_settings, settings, unless_set
 from ridelog.sinks.catalog import ensure_table, widen_table
-from ridelog.sources.tables import PartitionKey
+from ridelog.sources.tables import PartitionKey, as_stored
 from ridelog.table import Table
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
@@ -66,7 +66,7 @@ def replace_partitions(rows: DataFrame, table: Table, keys: Collection[Partition
     ensure_table(rows.sparkSession, table, rows.schema)
     written_keys = F.collect_set(F.struct(*map(column_named, table.partition_by)))
     written = _insert_measured(_rebalanced(rows, table), table, True, written_keys)
-    for key in {_as_stored(key) for key in keys} - {_as_stored(key) for key in written}:
+    for key in set(map(as_stored, keys)) - set(map(as_stored, written)):
         _empty_partition(rows.sparkSession, table, key)
 
 
@@ -107,11 +107,6 @@ def _require_partition_columns(rows: DataFrame, table: Table) -> None:
         raise ValidationError(f"rows for {table.name} lack the partition columns {missing}")
 
 
-def _as_stored(key: PartitionKey) -> PartitionKey:
-    """Empty text and null share one folder, which reads back as null."""
-    return tuple(None if value == "" else value for value in key)
-
-
 def _empty_partition(spark: SparkSession, table: Table, key: PartitionKey) -> None:
     """Overwrite a partition with no rows before unlisting it, so that reads by location agree with the catalog."""
     partition = ", ".join(f"{quote_name(name)} = :key{index}" for index, name in enumerate(table.partition_by))

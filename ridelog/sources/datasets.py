@@ -14,7 +14,6 @@ WIDE_EXPORT = "ride_export_v2"  # a delivery in the newer layout, with fare and
 FEED = "ride_feed"  # rides reported one message at a time
 CSV_LINES = "ride_csv_lines"  # export files as delivered, one row per line
 
-# The newer layout is not listed, since it may gain columns: its schema is taken from its files.
 _SCHEMAS = {EXPORT: RIDE_SCHEMA, BATCHES: BATCH_SCHEMA, FEED: MESSAGE_SCHEMA, CSV_LINES: LINE_SCHEMA}
 
 
@@ -24,10 +23,15 @@ def dataset_location(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a dataset."""
+    """All rows of a dataset, in the columns that it is known to have."""
     return read_parquet(spark, dataset_location(data_dir, name), _SCHEMAS.get(name))
 
 
+def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows of a dataset, in whatever columns its files have. The job must see those to check and to keep them."""
+    return read_parquet(spark, dataset_location(data_dir, name))
+
+
 def batch_numbers(batches: DataFrame) -> list[int]:
     """The numbers of the deliveries, ascending. Each stands for one run of the job."""
     return sorted(row.batch_no for row in batches.select("batch_no").distinct().collect())
@@ -40,8 +44,8 @@ def one_batch(batches: DataFrame, batch_no: int) -> DataFrame:
 
 def each_delivery(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The first export, then every later delivery in order."""
-    yield read_dataset(spark, data_dir, EXPORT)
-    batches = read_dataset(spark, data_dir, BATCHES)
+    yield read_delivery(spark, data_dir, EXPORT)
+    batches = read_delivery(spark, data_dir, BATCHES)
     for batch_no in batch_numbers(batches):
         yield one_batch(batches, batch_no)
 

@@ -14,9 +14,10 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelog.functions.cells import cell_count, header_names, sole_position
-from ridelog.functions.text import is_blank
+from ridelog.functions.text import column_named, is_blank
 from ridelog.operators.skew import join_lookup
 from ridelog.schema import REQUIRED_COLUMNS, RIDE_COLUMNS
 from ridelog.scratch import Materialized, materialize
@@ -67,8 +68,8 @@ def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMA
         headers = _store_headers(small.union(_header_of_each_file(large)))
         reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
         records = reader.csv(location, schema=_positional_schema(headers))
-    cells = records.select(F.col("_metadata.file_path").alias("file_id"), F.struct(*records.columns).alias("cells"))
-    return _delivery(cells, headers)
+    cells = F.array(*map(column_named, records.columns)).alias("cells")
+    return _delivery(records.select(records.metadataColumn("_metadata")["file_path"].alias("file_id"), cells), headers)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -81,8 +82,9 @@ def parse_lines(lines: DataFrame) -> CsvDelivery:
     """Read export files that are at hand as lines, such as a line archive or a stream's micro-batch."""
     headers = _store_headers(lines)
     header_lines = headers.narrow(lambda rows: rows.select("file_id", "header_line_no"))
-    cells = F.from_csv("line_text", _positional_schema(headers), CSV_DIALECT)
-    return _delivery(_records(lines, header_lines).select("file_id", cells.alias("cells")), headers)
+    record = F.from_csv("line_text", _positional_schema(headers).toDDL(), CSV_DIALECT)
+    records = _records(lines, header_lines).select("file_id", record.alias("record"))
+    return _delivery(records.select("file_id", F.array("record.*").alias("cells")), headers)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -152,18 +154,18 @@ def _records(lines: DataFrame, headers: Materialized) -> DataFrame:
 
 
 def _store_headers(lines: DataFrame) -> Materialized:
-    return materialize(
-        check_headers(lines).drop("header_text", "record_count"),
-        width=F.max(F.when(F.col("accepted"), F.size("column_names"))),
-    )
-
+    widest = F.max_by("column_names", F.when(F.col("accepted"), F.size("column_names")))
+    return materialize(check_headers(lines).drop("header_text", "record_count"), widest=widest)
 
-def _cell_names(headers: Materialized) -> list[str]:
-    return [f"cell_{position}" for position in range(headers.metrics["width"] or 1)]
 
+def _positional_schema(headers: Materialized) -> StructType:
+    """One text column per cell of the widest accepted header.
 
-def _positional_schema(headers: Materialized) -> str:
-    return ", ".join(f"{name} string" for name in _cell_names(headers))
+    The names mean nothing, but Spark warns about each file whose header differs, so they are borrowed where possible.
+    """
+    names = list(headers.metrics["widest"] or [""])
+    usable = [name if name.isidentifier() and names.count(name) == 1 else str(at) for at, name in enumerate(names)]
+    return StructType([StructField(name, StringType()) for name in usable])
 
 
 def _delivery(records: DataFrame, headers: Materialized) -> CsvDelivery:
@@ -172,8 +174,7 @@ def _delivery(records: DataFrame, headers: Materialized) -> CsvDelivery:
     names = [*RIDE_COLUMNS, *_extra_names(accepted)]
     positions = F.array(*[sole_position(F.col("column_names"), F.lit(name)) for name in names])
     layouts = materialize(accepted.select("file_id", positions.alias("positions")))
-    cells = F.array(*[F.col("cells")[name] for name in _cell_names(headers)])
-    rows = join_lookup(records.select("file_id", cells.alias("cells")), layouts, ["file_id"]).select(
+    rows = join_lookup(records, layouts, ["file_id"]).select(
         *[F.get("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
     )
     refused = headers.rows.where(~F.col("accepted")).select("file_id", "column_names", "missing_names")

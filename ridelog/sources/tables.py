@@ -75,7 +75,12 @@ def partition_keys(rows: DataFrame, columns: Sequence[str]) -> set[PartitionKey]
     The result has one entry per partition folder. It is the same list that Spark keeps in memory to write these rows,
     and does not grow with the number of rows in a partition.
     """
-    return {tuple(key) for key in rows.select(*map(column_named, columns)).distinct().collect()}
+    return {as_stored(key) for key in rows.select(*map(column_named, columns)).distinct().collect()}
+
+
+def as_stored(key: PartitionKey) -> PartitionKey:
+    """The key as it reads back. Empty text and null share one folder, which reads as null."""
+    return tuple(None if value == "" else value for value in key)
 
 
 def partition_filter(columns: Sequence[str], keys: Collection[PartitionKey]) -> Column:

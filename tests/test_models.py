@@ -13,7 +13,7 @@ from ridelog.models.labels import predict_categories, suggest_purposes
 from ridelog.models.segments import usage_segments
 from ridelog.queries import models, sql
 from tests.compare import bag, sql_rows
-from tests.samples import clean_frame, ride
+from tests.samples import EXPORT, clean_frame, ride
 
 CUTOFF = date(2024, 3, 1)
 EARLIER = f"{sql.PARSED_RIDES} WHERE started_at < '{CUTOFF}'"
@@ -100,6 +100,21 @@ def test_later_rides_do_not_reach_the_forecast(spark):
     assert bag(found) == bag([("2024-03-01", "negocio", 90, 4.0), ("2024-03-08", "negocio", 0, 4.0)])
 
 
+def test_a_plain_pattern_is_learnt_among_odd_rows(spark):
+    def trips(day: str) -> list[tuple]:
+        return [
+            ride(f"{day}-2024 08:00", "3", purpose="Reunião", destination="Sede Sul", end=f"{day}-2024 08:10"),
+            ride(f"{day}-2024 19:00", "40", purpose="Lazer", destination="Praia Sul", end=f"{day}-2024 20:00"),
+        ]
+
+    rides = clean_frame(spark, trips("02-01") * 50 + EXPORT + trips("04-04"))
+    held_out = "data_inicio LIKE '04-04-2024%'"
+    purposes = suggest_purposes(rides, CUTOFF).where(held_out).select("proposito", "predicted")
+    assert dict(purposes.collect()) == {"reunião": "reunião", "lazer": "lazer"}
+    minutes = predict_durations(rides, CUTOFF).where(held_out).select("actual_minutes", "predicted_minutes")
+    assert dict(minutes.collect()) == pytest.approx({10: 10, 60: 60}, rel=0.05)
+
+
 def test_models_with_a_single_example(spark):
     rides = clean_frame(spark, [ride(f"{day}-2024 08:00", end=f"{day}-2024 08:20") for day in ("02-01", "03-07")])
     assert predict_categories(rides, CUTOFF).first()[-2:] == (1.0, "negocio")

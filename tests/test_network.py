@@ -94,3 +94,8 @@ def test_ranks_without_broadcasting(spark):
 def test_on_generated_data(spark, generated_data, query, expected):
     data_dir = str(generated_data / "sf0.001")
     assert bag(query(spark, data_dir)) == bag(expected(sql_rows(data_dir, TRIPS_SQL)))
+
+
+@pytest.mark.parametrize(("query", "expected"), [(service_areas, flood_fill), (hub_shortest_distances, dijkstra)])
+def test_on_odd_rows(spark, odd_data, query, expected):
+    assert bag(query(spark, odd_data)) == bag(expected(sql_rows(odd_data, TRIPS_SQL)))

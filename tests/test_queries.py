@@ -1,12 +1,17 @@
-"""Every query that has SQL beside it returns what that SQL returns."""
+"""Every query that has SQL beside it returns what that SQL returns. Those about files and the catalog follow."""
 
 import importlib
+import json
 import pkgutil
 
 import pytest
 
 import ridelog.queries
-from tests.compare import assert_matches_sql
+from ridelog.queries import exploration, storage
+from ridelog.queries.sql import DELIVERED_RIDES, EXPORT_RIDES
+from ridelog.schema import GOLD_SCHEMA, RIDE_SCHEMA, SILVER_SCHEMA
+from tests.compare import assert_matches_sql, bag, sql_rows
+from tests.samples import EXPORT
 
 # Their queries store no table, so they are quick enough to run on every data folder.
 READ_ONLY_MODULES = ("exports", "quality", "summaries", "usage")
@@ -41,3 +46,40 @@ def test_on_generated_data(spark, generated_data, query, sql):
 @pytest.mark.parametrize(("query", "sql"), READ_ONLY_QUERIES)
 def test_on_empty_datasets(spark, empty_data, query, sql):
     assert_matches_sql(query(spark, empty_data), empty_data, sql)
+
+
+def test_compaction_keeps_every_ride_and_leaves_one_file_per_day(spark, odd_data):
+    days = storage.silver_compaction(spark, odd_data).collect()
+    appended = sql_rows(odd_data, f"SELECT dt_refe, count(*), count(DISTINCT run_no) FROM {DELIVERED_RIDES} GROUP BY 1")
+    assert bag(days) == bag((*day, 1) for day in appended)
+
+
+def test_preview_shows_five_real_rows_of_each_layer(spark, odd_data):
+    shown = exploration.layer_preview(spark, odd_data).collect()
+
+    def rows_of(layer: str, columns: list[str]):
+        return bag(map(json.loads(row.row_json).get, columns) for row in shown if row.layer == layer)
+
+    assert bag(row[:1] for row in shown) == {("bronze",): 5, ("silver",): 5, ("gold",): 5}
+    assert rows_of("bronze", RIDE_SCHEMA.names) <= bag(EXPORT)
+    assert rows_of("silver", SILVER_SCHEMA.names) <= bag(sql_rows(odd_data, f"FROM {EXPORT_RIDES}"))
+    days = sql_rows(odd_data, f"SELECT dt_refe, count(*) FROM {EXPORT_RIDES} GROUP BY dt_refe")
+    assert rows_of("gold", ["dt_refe", "qt_corr"]) <= bag(days)
+
+
+def test_catalog_listing_counts_malformed_days_too(spark, odd_data):
+    [(days,)] = sql_rows(odd_data, f"SELECT count(DISTINCT dt_refe) FROM {EXPORT_RIDES}")
+    listing = exploration.catalog_listing(spark, odd_data).collect()
+    assert {row.table_name: row.partition_count for row in listing} == {"bronze": 0, "silver": days, "gold": days}
+    assert len({row.database_name for row in listing}) == 1 and len({row.table_location for row in listing}) == 3
+
+
+def test_registered_schemas_are_the_declared_ones(spark, odd_data):
+    layers = {"bronze": RIDE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
+    declared = [(layer, field.name, field.dataType.simpleString()) for layer in layers for field in layers[layer]]
+    assert bag(exploration.layer_schemas(spark, odd_data)) == bag((*row, row[1] == "dt_refe") for row in declared)
+
+
+def test_table_details_describe_gold(spark, odd_data):
+    details = {row.col_name: row.data_type for row in exploration.table_details(spark, odd_data).collect()}
+    assert details.items() >= {"Table": "gold", "Type": "EXTERNAL", "vl_avg_dist": "decimal(17,2)"}.items()

@@ -44,3 +44,11 @@ def test_an_overwrite_that_fails_leaves_the_stored_days(spark, layout):
     with pytest.raises(Exception, match="task lost"):
         write_table(numbers(spark, failing_attempts=99), table, rebalance=False)
     assert bag(read_table(spark, table)) == bag(read_location(spark, table)) == bag([(0, "1"), (1, "1")])
+
+
+def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, layout):
+    table = layout.table("appended")
+    write_table(spark.range(1), table)
+    spark.range(100, 101).write.parquet(f"{table.location}/_temporary/0/task_202401010000_0001_m_000000")
+    write_table(spark.range(1, 2), table, "append")
+    assert bag(read_table(spark, table)) == bag([(0,), (1,)])

@@ -114,6 +114,12 @@ def test_replace_where(spark, frame, layout, partition_by):
         assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 3
 
 
+def test_replacing_with_an_empty_key_keeps_the_rows_that_share_its_folder(spark, frame, table):
+    write_table(frame((9, None), (1, "a")), table)
+    replace_where(frame((2, "")), table, "n < 5")
+    assert bag(read_table(spark, table)) == bag([(9, None), (2, None)])
+
+
 @pytest.mark.parametrize("partition_by", [(), ("day",)])
 def test_upsert_summary(spark, frame, layout, partition_by):
     table = layout.table("summary", partition_by)
