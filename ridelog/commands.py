@@ -21,7 +21,7 @@ from ridelog.schema import BATCH_SCHEMA, DAY, MESSAGE_SCHEMA, SILVER_SCHEMA
 from ridelog.scratch import materialize
 from ridelog.sinks import compaction
 from ridelog.sinks.files import write_parquet
-from ridelog.sources.exports import check_headers, ragged_lines, read_exports, read_lines
+from ridelog.sources.exports import check_headers, inspect_exports, ragged_lines, read_exports
 from ridelog.sources.files import read_parquet
 from ridelog.sources.tables import partition_keys, read_partitions
 from ridelog.streaming.deliveries import start_delivery_refresh
@@ -64,11 +64,13 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Check CSV exports before loading them, and fail if a file would be refused."""
-    lines = read_lines(spark, args.input)
-    files = materialize(check_headers(lines).drop("header_line_no", "header_text"), good=F.count_if("accepted"))
-    _present(ragged_lines(lines).drop("line_no") if args.lines else files.rows.orderBy("accepted", "file_id"), args)
-    if refused := files.count - files.metrics["good"]:
-        raise ValidationError(f"{refused} of {files.count} file(s) lack a required column")
+    files = inspect_exports(spark, args.input, check_headers).drop("header_line_no", "header_text")
+    if args.lines:
+        _present(inspect_exports(spark, args.input, ragged_lines).drop("line_no"), args)
+    else:
+        _present(files.orderBy("accepted", "file_id"), args)
+    if refused := files.where("NOT accepted").count():
+        raise ValidationError(f"{refused} of {files.count()} file(s) lack a required column")
 
 
 def diff(spark: SparkSession, args: Namespace) -> None:

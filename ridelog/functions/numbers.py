@@ -1,5 +1,7 @@
 """Exact arithmetic on distances."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,6 @@ def published_mean(total: Column, count: Column) -> Column:
 
     It works in whole hundredths because a decimal division would round once before the final rounding.
     """
-    hundredths = whole_quotient(F.abs(total) * 200 + count, F.nullif(count * 2, F.lit(0)))
-    signed = F.when(total < 0, -hundredths).otherwise(hundredths)
-    return (signed.cast("decimal(19,0)") / 100).try_cast(PUBLISHED_DISTANCE_TYPE)
+    half_away_from_zero = F.when(total < 0, -count).otherwise(count)
+    hundredths = whole_quotient(total * 200 + half_away_from_zero, F.nullif(count * 2, F.lit(0)))
+    return (hundredths * Decimal("0.01")).try_cast(PUBLISHED_DISTANCE_TYPE)

@@ -57,9 +57,15 @@ def daily_summary(
         count_type: Use ``bigint`` where a group can exceed 2,147,483,647 rides; ``int`` then fails rather than wraps.
     """
     keys = [DAY, *also_by]
-    # Finer groups seldom repeat a distance, and a stream allows only one aggregation.
-    tally = _tally_each_ride if also_by or rides.isStreaming else _tally_by_day
-    return _merge(_totals(tally(rides, labels)), keys).select(*keys, *_measures(count_type))
+    # A stream allows only one aggregation.
+    tallies = _tally_each_ride(rides, labels) if rides.isStreaming else _tally(rides, keys, labels)
+    return _merge(_totals(tallies), keys).select(*keys, *_measures(count_type))
+
+
+def place_summary(rides: DataFrame) -> DataFrame:
+    """The daily summary per start place. Groups this fine seldom repeat a distance, so it takes a single shuffle."""
+    keys = [DAY, "local_inicio"]
+    return _merge(_totals(_tally_each_ride(rides)), keys).select(*keys, *_measures("int"))
 
 
 def repaired_daily_summary(rides: DataFrame, count_type: str = "int") -> DataFrame:
@@ -72,7 +78,7 @@ def text_order_daily_summary(rides: DataFrame, count_type: str = "int") -> DataF
 
     It is only for matching tables that were published that way.
     """
-    totals = _totals(_tally_by_day(rides, STANDARD_LABELS)).withColumns(dict.fromkeys(_EXTREMES, F.col("distancia")))
+    totals = _totals(_tally(rides, [DAY])).withColumns(dict.fromkeys(_EXTREMES, F.col("distancia")))
     days = _merge(totals, [DAY]).withColumns({name: parse_distance(name) for name in _EXTREMES})
     return days.select(DAY, *_measures(count_type))
 
@@ -80,17 +86,17 @@ def text_order_daily_summary(rides: DataFrame, count_type: str = "int") -> DataF
 def period_summary(rides: DataFrame) -> DataFrame:
     """The measures per day, month, year and in total, all merged from the daily totals."""
     keys = ["grain", "period_key"]
-    days = _merge(_totals(_tally_by_day(rides, STANDARD_LABELS)), [DAY])
+    days = _merge(_totals(_tally(rides, [DAY])), [DAY])
     per_period = days.select("*", F.inline(periods_of(DAY, "day", "month", "year", "total")))
     return _merge(per_period, keys).select(*keys, *_measures("bigint"))
 
 
-def _tally_each_ride(rides: DataFrame, labels: Labels) -> DataFrame:
+def _tally_each_ride(rides: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
     return rides.withColumns(_counts_of_one_ride(labels))
 
 
-def _tally_by_day(rides: DataFrame, labels: Labels) -> DataFrame:
-    return _tally_each_ride(rides, labels).groupBy(DAY, "distancia").agg(*_sums(*_COUNTS))
+def _tally(rides: DataFrame, keys: Sequence[str], labels: Labels = STANDARD_LABELS) -> DataFrame:
+    return _tally_each_ride(rides, labels).groupBy(*keys, "distancia").agg(*_sums(*_COUNTS))
 
 
 def _totals(tallies: DataFrame) -> DataFrame:

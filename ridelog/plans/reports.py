@@ -39,10 +39,6 @@ class Report:
     needs_cutoff: bool = False
 
 
-def _summary_by_place(rides: DataFrame) -> DataFrame:
-    return summary.daily_summary(rides, also_by=["local_inicio"])
-
-
 def _distinct_routes(rides: DataFrame) -> DataFrame:
     return sketches.distinct_route_estimates(sketches.daily_route_sketches(rides))
 
@@ -56,7 +52,7 @@ REPORTS = {
     "missing-days": Report(timeline.calendar_gaps, "runs of days that need a back-fill", "gold"),
     "distance-outliers": Report(routes.implausible_distances, "rides far longer or shorter than their route"),
     "periods": Report(summary.period_summary, "the summary by day, month, year and in total"),
-    "places": Report(_summary_by_place, "the daily summary per start place"),
+    "places": Report(summary.place_summary, "the daily summary per start place"),
     "features": Report(timeline.daily_features, "daily inputs for usage models"),
     "unusual-days": Report(timeline.unusual_days, "days far from their weekday's usual count"),
     "percentiles": Report(distances.distance_percentiles, "exact distance percentiles per day"),

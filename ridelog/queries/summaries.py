@@ -49,7 +49,7 @@ DAILY_SUMMARY_REPAIRED_SQL = sql.summary(_REPAIRED_RIDES, meeting="reuniao")
 
 def daily_summary_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary per start place. An unknown place is a place of its own."""
-    return summary.daily_summary(export_rides(spark, data_dir), also_by=["local_inicio"])
+    return summary.place_summary(export_rides(spark, data_dir))
 
 
 DAILY_SUMMARY_BY_PLACE_SQL = sql.summary(sql.EXPORT_RIDES, "dt_refe, local_inicio")

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from ridelog.errors import ProcessingError
 from ridelog.functions.text import quote_name
-from ridelog.session import is_local
+from ridelog.session import is_local, scan_settings, settings
 
 _FIELD_OVERHEAD_BYTES = 24
 
@@ -87,7 +87,8 @@ def _store_measured(
 ) -> Materialized:
     observation = Observation()
     size = F.expr(f"struct(count(*), coalesce(sum({_row_bytes(rows.schema)}), 0)) AS _size")
-    stored = store(rows.observe(observation, size, *[metric.alias(name) for name, metric in metrics.items()]))
+    with settings(rows.sparkSession, scan_settings(rows.sparkSession)):
+        stored = store(rows.observe(observation, size, *[metric.alias(name) for name, metric in metrics.items()]))
     measured = dict(observation.get)
     return Materialized(stored, *measured.pop("_size"), measured)
 

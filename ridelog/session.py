@@ -13,17 +13,18 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A local file is cheap to open, so small inputs can be split finely enough to keep every core busy.
-_LOCAL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+# Spark takes opening a file to be as much work as 4 MB of data, which here is 300,000 rides. Among many small files, it
+# then packs all the files of a hot day into one task.
+_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+# On a single machine, listing folders with a task for each only adds delay.
 _LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 def build_session(app_name: str = "ridelog", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and catalog are left to ``spark-submit`` or to ``overrides``."""
     spark = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(overrides or {})}).getOrCreate()
-    if is_local(spark):
-        for key, value in unless_set(spark, _LOCAL_SPLITS | _LOCAL_LISTING).items():
-            spark.conf.set(key, value)
+    for key, value in scan_settings(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -32,9 +33,9 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that list partition folders directly on a single machine, where a task per folder only adds delay."""
-    return unless_set(spark, _LOCAL_LISTING) if is_local(spark) else {}
+def scan_settings(spark: SparkSession) -> dict[str, str]:
+    """How to list and split files, as far as the session leaves that open."""
+    return unless_set(spark, _SPLITS | (_LOCAL_LISTING if is_local(spark) else {}))
 
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -7,7 +7,7 @@ from ridelog import filesystem
 from ridelog.errors import ValidationError
 from ridelog.functions.text import quote_name
 from ridelog.scratch import unique_name
-from ridelog.session import listing_settings, settings
+from ridelog.session import scan_settings, settings
 from ridelog.sources.catalog import table_metadata
 from ridelog.sources.tables import read_data_files
 from ridelog.table import Table
@@ -42,7 +42,7 @@ def ensure_table(spark: SparkSession, table: Table, schema: StructType) -> bool:
 def recover_partitions(spark: SparkSession, table: Table) -> None:
     """List the partition folders that the catalog lacks, as after a write that was killed just before it told it."""
     if table.partition_by:
-        with settings(spark, {"spark.sql.hive.gatherFastStats": "false"} | listing_settings(spark)):
+        with settings(spark, {"spark.sql.hive.gatherFastStats": "false"} | scan_settings(spark)):
             spark.catalog.recoverPartitions(table.name)
 
 

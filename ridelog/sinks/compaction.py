@@ -7,19 +7,23 @@ from ridelog.errors import ValidationError
 from ridelog.functions.numbers import ceiling_quotient
 from ridelog.operators.skew import join_lookup
 from ridelog.scratch import Materialized, materialize
-from ridelog.session import listing_settings, settings
+from ridelog.session import scan_settings, settings
 from ridelog.sinks.catalog import ensure_table
 from ridelog.sinks.tables import insert_by_name
 from ridelog.sources.tables import partition_keys, read_partitions, read_table
 from ridelog.table import Table
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 5_000_000  # about 100 MB of rides
+_LEAST_CORE_SHARE = 250_000
+# Files go to tasks by hash. With more tasks than full files, few tasks get two of them.
+_TASKS_PER_FILE = 3
 
 
 def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the partitions that have more files than their rows need, leaving every row as it is.
 
-    A large partition's new files are spread over many tasks. Nothing else may write to the table meanwhile.
+    Files are made smaller than ``rows_per_file`` where one would otherwise hold more than a core's share of the table,
+    so that a hot partition is neither written nor read by one task. Nothing else may write to the table meanwhile.
 
     Returns:
         One row per partition: its keys, ``row_count``, ``files_before`` and ``files_after``.
@@ -27,25 +31,26 @@ def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FIL
     if not table.partition_by:
         raise ValidationError(f"{table.name} has no partitions to compact")
     ensure_table(spark, table, read_table(spark, table).schema)
-    with settings(spark, listing_settings(spark)):
-        census = _file_census(spark, table).withColumn("_needed", ceiling_quotient(F.col("row_count"), rows_per_file))
-        is_scattered = F.col("files") > F.col("_needed")
-        before = materialize(census, to_rewrite=F.sum(F.when(is_scattered, F.col("row_count"))))
-        if to_rewrite := before.metrics["to_rewrite"]:
-            tasks = max(to_rewrite // rows_per_file, spark.sparkContext.defaultParallelism)
-            _rewrite(table, before.narrow(lambda rows: rows.where(is_scattered).select("_key", "_needed")), tasks)
+    with settings(spark, scan_settings(spark)):
+        before = materialize(_file_census(spark, table), table_rows=F.sum("row_count"))
+        _rewrite_scattered(spark, table, before, rows_per_file)
         after = materialize(_file_census(spark, table)).rows
     compared = after.join(before.rows.select("_key", F.col("files").alias("files_before")), "_key")
     return compared.select("_key.*", "row_count", "files_before", F.col("files").alias("files_after"))
 
 
-def _rewrite(table: Table, scattered: Materialized, tasks: int) -> None:
-    """Deal each scattered partition's rows out to its ``_needed`` files, by a hash of where they are stored now."""
-    spark = scattered.rows.sparkSession
+def _rewrite_scattered(spark: SparkSession, table: Table, census: Materialized, rows_per_file: int) -> None:
+    """Deal the rows of each partition with too many files out to those it needs, by a hash of where they lie now."""
+    table_rows, cores = census.metrics["table_rows"] or 0, spark.sparkContext.defaultParallelism
+    file_rows = min(rows_per_file, max(table_rows // cores, _LEAST_CORE_SHARE))
+    needed = ceiling_quotient(F.col("row_count"), file_rows)
+    scattered = census.narrow(lambda rows: rows.where(F.col("files") > needed).select("_key", needed.alias("_needed")))
     keys = partition_keys(scattered.rows.select("_key.*"), table.partition_by)
-    rows = read_partitions(spark, table, keys).withColumns(
-        {"_key": F.struct(*table.partition_by), "_row": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
-    )
+    if not keys:
+        return
+    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    rows = read_partitions(spark, table, keys).withColumns({"_key": F.struct(*table.partition_by), "_row": position})
+    tasks = max(table_rows // file_rows, cores) * _TASKS_PER_FILE
     by_file = join_lookup(rows, scattered, ["_key"]).repartition(tasks, "_key", F.pmod("_row", "_needed"))
     insert_by_name(by_file.drop("_key", "_row", "_needed"), table, overwrite=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.session import estimated_bytes, listing_settings, settings, unless_set
+from ridelog.session import estimated_bytes, scan_settings, settings, unless_set
 from ridelog.sinks.catalog import ensure_table, widen_table
 from ridelog.sources.tables import PartitionKey, as_stored
 from ridelog.table import Table
@@ -77,7 +77,7 @@ def insert_by_name(rows: DataFrame, table: Table, overwrite: bool) -> None:
     columns = [given.get(name.lower()) or F.lit(None) for name in widen_table(spark, table, rows.schema).names]
     # Under Hadoop's default attempt number, a commit would also publish the files that a killed write left behind.
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    with settings(spark, own_attempt | listing_settings(spark)):
+    with settings(spark, own_attempt | scan_settings(spark)):
         with settings(spark, _PARTITIONED_INSERT | _task_size(rows) if table.partition_by else {}):
             rows.select(*columns).write.insertInto(table.name, overwrite=overwrite)
 

@@ -8,7 +8,7 @@ Several functions take *lines*: a DataFrame of ``file_id``, ``line_no`` (anythin
 ``line_text``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -21,7 +21,7 @@ from ridelog.functions.text import column_named, is_blank
 from ridelog.operators.skew import join_lookup
 from ridelog.schema import REQUIRED_COLUMNS, RIDE_COLUMNS
 from ridelog.scratch import Materialized, materialize
-from ridelog.session import listing_settings, settings
+from ridelog.session import scan_settings, settings
 from ridelog.sources.files import CSV_DIALECT
 
 # Spark's CSV reader skips lines that hold nothing but spaces and control characters.
@@ -61,7 +61,7 @@ class CsvDelivery:
 
 def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMALL_FILE_BYTES) -> CsvDelivery:
     """Read one export file, or all files below a folder. Fails at once if the location is missing."""
-    with settings(spark, listing_settings(spark)):
+    with settings(spark, scan_settings(spark)):
         text = spark.read.text(location, recursiveFileLookup=True)
         is_small = F.col("_metadata.file_size") <= small_file_bytes
         small, large = (number_lines(with_origin(text.where(wanted))) for wanted in (is_small, ~is_small))
@@ -72,10 +72,10 @@ def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMA
     return _delivery(records.select(records.metadataColumn("_metadata")["file_path"].alias("file_id"), cells), headers)
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of one export file, or of all files below a folder."""
-    with settings(spark, listing_settings(spark)):
-        return number_lines(with_origin(spark.read.text(location, recursiveFileLookup=True)))
+def inspect_exports(spark: SparkSession, location: str, inspect: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``check_headers`` or ``ragged_lines`` to export files. It runs at once, while their line numbers hold."""
+    with settings(spark, scan_settings(spark)):
+        return materialize(inspect(number_lines(with_origin(spark.read.text(location, recursiveFileLookup=True))))).rows
 
 
 def parse_lines(lines: DataFrame) -> CsvDelivery:

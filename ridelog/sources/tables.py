@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.functions.text import column_named
-from ridelog.session import listing_settings, settings
+from ridelog.session import scan_settings, settings
 from ridelog.sources.literals import literal_rows
 from ridelog.table import Table
 
@@ -55,7 +55,7 @@ def read_data_files(spark: SparkSession, location: str) -> DataFrame | None:
     """The Parquet files below an existing location, or ``None`` if there are none."""
     keys_as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
     try:
-        with settings(spark, keys_as_text | listing_settings(spark)):
+        with settings(spark, keys_as_text | scan_settings(spark)):
             return spark.read.option("mergeSchema", True).parquet(location)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
@@ -65,7 +65,7 @@ def read_data_files(spark: SparkSession, location: str) -> DataFrame | None:
 
 def count_rows(spark: SparkSession, table: Table) -> int:
     """How many rows the table holds. Parquet answers this from file footers."""
-    with settings(spark, listing_settings(spark)):
+    with settings(spark, scan_settings(spark)):
         return read_table(spark, table).count()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridelog import filesystem
-from ridelog.session import listing_settings, settings, unless_set
+from ridelog.session import scan_settings, settings, unless_set
 from ridelog.sinks.catalog import ensure_table, recover_partitions
 from ridelog.sources.tables import PartitionKey, read_partitions, read_table
 from ridelog.table import Table
@@ -69,7 +69,7 @@ def start_batches(
                 batch.unpersist()
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with settings(spark, unless_set(spark, _STATE_DEFAULTS) | listing_settings(spark)):
+    with settings(spark, unless_set(spark, _STATE_DEFAULTS) | scan_settings(spark)):
         return (
             stream.writeStream.foreachBatch(apply_cached)
             .outputMode(output_mode)

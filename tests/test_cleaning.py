@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ridelog.errors import ValidationError
 from ridelog.operators.cleaning import add_day_key, apply_transforms, lower_case, lower_column_names, screen_rides
 from ridelog.operators.quality import has_no_nulls, missing_columns, require_columns
-from ridelog.operators.summary import Labels, daily_summary, repaired_daily_summary, text_order_daily_summary
+from ridelog.operators.summary import (
+    Labels,
+    daily_summary,
+    place_summary,
+    repaired_daily_summary,
+    text_order_daily_summary,
+)
 from ridelog.schema import GOLD_SCHEMA, RIDE_COLUMNS
 from tests.compare import bag
 from tests.samples import clean_frame, raw_frame, ride
@@ -92,7 +98,7 @@ def test_summary_distances_equal_exact_arithmetic_however_rides_are_grouped(spar
         return [value.quantize(Decimal("0.01"), ROUND_HALF_UP) for value in exact]
 
     expected = bag((f"2024-05-{day}", *published(values)) for day, values in days.items())
-    for summary in (daily_summary(rides), daily_summary(rides.repartition(5), also_by=["local_inicio"])):
+    for summary in (daily_summary(rides), place_summary(rides.repartition(5))):
         assert bag(summary.select("dt_refe", "vl_max_dist", "vl_min_dist", "vl_avg_dist")) == expected
 
 
