@@ -30,8 +30,9 @@ def calendar_date(key: Column | str) -> Column:
 def ride_time(time: Column | str) -> Column:
     """The zoneless timestamp of ``MM-dd-yyyy HH:mm`` or ``MM-dd-yyyy HH``; null for any other or impossible time."""
     time = as_column(time)
-    month_and_day, year, clock = F.substring(time, 1, 5), F.substring(time, 7, 4), F.substring(time, 11, 6)
-    iso_text = F.concat(year, F.lit("-"), month_and_day, clock, F.lit(":00"))
+    raw = time.cast("binary")  # Valid text is ASCII, and bytes are quicker to cut than characters.
+    month_and_day, year, clock = F.substring(raw, 1, 5), F.substring(raw, 7, 4), F.substring(raw, 11, 6)
+    iso_text = F.concat(year, F.lit(b"-"), month_and_day, clock, F.lit(b":00")).cast("string")
     return F.when(time.rlike(_RIDE_TIME), iso_text.try_cast("timestamp_ntz"))
 
 

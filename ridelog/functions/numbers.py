@@ -46,8 +46,13 @@ def ceiling_quotient(dividend: Column, divisor: int) -> Column:
 def published_mean(total: Column, count: Column) -> Column:
     """``total / count`` rounded half-up to two places, or null for a count of zero.
 
-    It works in whole hundredths because a decimal division would round once before the final rounding.
+    It works in whole hundredths because a decimal division would round once before the final rounding. Dividing
+    decimals is also slow, so that is left for totals too large for a long.
     """
-    half_away_from_zero = F.when(total < 0, -count).otherwise(count)
-    hundredths = whole_quotient(total * 200 + half_away_from_zero, F.nullif(count * 2, F.lit(0)))
+    halves, divisor = total * 200, F.nullif(count * 2, F.lit(0))
+    away_from_zero = F.when(total < 0, -count).otherwise(count)
+    hundredths = F.coalesce(
+        whole_quotient(F.try_add(halves.try_cast("long"), away_from_zero), divisor),
+        whole_quotient(halves + away_from_zero, divisor),
+    )
     return (hundredths * Decimal("0.01")).try_cast(PUBLISHED_DISTANCE_TYPE)

@@ -52,10 +52,15 @@ class LookupJoin:
         self._rows = rows
         self._keys = list(keys)
 
-    def join(self, lookup: Materialized, how: str = "inner") -> DataFrame:
-        """The rows with the lookup's columns added. ``how`` is ``inner`` or ``left``."""
+    def join(self, lookup: Materialized, how: str = "inner", limit_factor: int = 1) -> DataFrame:
+        """The rows with the lookup's columns added.
+
+        Args:
+            how: ``inner`` or ``left``.
+            limit_factor: Multiplies the broadcast limit, for rows that would be especially costly to shuffle.
+        """
         limit = int(self._rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if lookup.size_bytes <= limit:
+        if lookup.size_bytes <= limit * limit_factor:
             return self._rows.join(F.broadcast(lookup.rows), self._keys, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
         copies = self._hot_keys.with_slices(lookup.rows).withColumn("_salt", every_salt).drop("_slices")

@@ -10,7 +10,6 @@ Several functions take *lines*: a DataFrame of ``file_id``, ``line_no`` (anythin
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelog.functions.cells import cell_count, header_names, sole_position
 from ridelog.functions.text import column_named, is_blank
-from ridelog.operators.skew import join_lookup
+from ridelog.operators.skew import LookupJoin
 from ridelog.schema import REQUIRED_COLUMNS, RIDE_COLUMNS
 from ridelog.scratch import Materialized, materialize
 from ridelog.session import scan_settings, settings
@@ -29,14 +28,6 @@ _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
 _REFUSALS_TO_NAME = 10
 
-# Up to this size, reading all of a file is cheaper than starting a task for its first line.
-SMALL_FILE_BYTES = 4 * 1024**2
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
-
 
 @dataclass(frozen=True)
 class CsvDelivery:
@@ -59,13 +50,11 @@ class CsvDelivery:
         return f"{self.refused_files} file(s) refused{details}"
 
 
-def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMALL_FILE_BYTES) -> CsvDelivery:
+def read_exports(spark: SparkSession, location: str) -> CsvDelivery:
     """Read one export file, or all files below a folder. Fails at once if the location is missing."""
     with settings(spark, scan_settings(spark)):
-        text = spark.read.text(location, recursiveFileLookup=True)
-        is_small = F.col("_metadata.file_size") <= small_file_bytes
-        small, large = (number_lines(with_origin(text.where(wanted))) for wanted in (is_small, ~is_small))
-        headers = _store_headers(small.union(_header_of_each_file(large)))
+        # Like the CSV reader, look for a header only in a file's first split.
+        headers = _store_headers(number_lines(_read_text(spark, location).where(F.col("split_start") == 0)))
         reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
         records = reader.csv(location, schema=_positional_schema(headers))
     cells = F.array(*map(column_named, records.columns)).alias("cells")
@@ -75,7 +64,7 @@ def read_exports(spark: SparkSession, location: str, small_file_bytes: int = SMA
 def inspect_exports(spark: SparkSession, location: str, inspect: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``check_headers`` or ``ragged_lines`` to export files. It runs at once, while their line numbers hold."""
     with settings(spark, scan_settings(spark)):
-        return materialize(inspect(number_lines(with_origin(spark.read.text(location, recursiveFileLookup=True))))).rows
+        return materialize(inspect(number_lines(_read_text(spark, location)))).rows
 
 
 def parse_lines(lines: DataFrame) -> CsvDelivery:
@@ -142,15 +131,18 @@ def ragged_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _header_of_each_file(lines: DataFrame) -> DataFrame:
-    """Read each file only up to its header. No built-in operator leaves a partition early, so this takes an RDD."""
-    with settings(lines.sparkSession, _ONE_TASK_PER_FILE):
-        return lines.where(~is_blank("line_text")).rdd.mapPartitions(lambda rows: islice(rows, 1)).toDF(lines.schema)
+def _read_text(spark: SparkSession, location: str) -> DataFrame:
+    return with_origin(spark.read.text(location, recursiveFileLookup=True))
 
 
 def _records(lines: DataFrame, headers: Materialized) -> DataFrame:
     filled = lines.where(~is_blank("line_text"))
-    return join_lookup(filled, headers, ["file_id"]).where(F.col("line_no") > F.col("header_line_no"))
+    return _join_by_file(filled, headers).where(F.col("line_no") > F.col("header_line_no"))
+
+
+def _join_by_file(rows: DataFrame, files: Materialized) -> DataFrame:
+    """Spark holds a list of all files anyway, so broadcast up to some two million rather than shuffle their content."""
+    return LookupJoin(rows, ["file_id"]).join(files, limit_factor=16)
 
 
 def _store_headers(lines: DataFrame) -> Materialized:
@@ -174,7 +166,7 @@ def _delivery(records: DataFrame, headers: Materialized) -> CsvDelivery:
     names = [*RIDE_COLUMNS, *_extra_names(accepted)]
     positions = F.array(*[sole_position(F.col("column_names"), F.lit(name)) for name in names])
     layouts = materialize(accepted.select("file_id", positions.alias("positions")))
-    rows = join_lookup(records, layouts, ["file_id"]).select(
+    rows = _join_by_file(records, layouts).select(
         *[F.get("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
     )
     refused = headers.rows.where(~F.col("accepted")).select("file_id", "column_names", "missing_names")

@@ -90,6 +90,9 @@ def test_mean_is_rounded_once_and_away_from_zero(check):
         "-2.01/2": Decimal("-1.01"),
         "1004999.999999/1000000": Decimal("1.00"),
         "999999999999999.99/1": Decimal("999999999999999.99"),
+        "-0.004999/1": Decimal("0.00"),
+        "-1999999999999999.97/2": Decimal("-999999999999999.99"),
+        "99999999999999998.5/100": Decimal("999999999999999.99"),
         "0/0": None,
     }
     check(published_mean(total, count), expected)

@@ -7,7 +7,7 @@ from ridelog.queries.exports import ARCHIVED_RECORDS_SQL
 from ridelog.schema import RIDE_COLUMNS
 from ridelog.session import settings
 from ridelog.sinks.files import write_parquet
-from ridelog.sources.exports import SMALL_FILE_BYTES, read_exports
+from ridelog.sources.exports import read_exports
 from ridelog.sources.files import read_csv, read_parquet
 from tests.compare import assert_matches_sql, bag
 from tests.samples import CSV_FILES, EXPORT, raw_frame, write_csv_file
@@ -30,11 +30,17 @@ def test_parquet_keeps_every_value(spark, tmp_path):
     assert bag(read_parquet(spark, str(tmp_path / "export"))) == bag(EXPORT)
 
 
-@pytest.mark.parametrize("small_file_bytes", [SMALL_FILE_BYTES, 100], ids=["all small", "some large"])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, odd_data, small_file_bytes):
+@pytest.fixture(params=["128m", "100"], ids=["whole files", "split files"])
+def any_splits(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("any_splits")
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, odd_data):
     for file_id, lines in CSV_FILES.items():
         write_csv_file(tmp_path / f"sent {file_id % 2}" / f"{file_id}.csv", lines)
-    delivery = read_exports(spark, str(tmp_path), small_file_bytes)
+    delivery = read_exports(spark, str(tmp_path))
 
     assert_matches_sql(delivery.rows.select(*RIDE_COLUMNS), odd_data, ARCHIVED_RECORDS_SQL)
     assert delivery.rows.columns == [*RIDE_COLUMNS, "app.canal `x`"]

@@ -59,7 +59,8 @@ def test_two_keys_select_and_replace_exact_pairs(spark, frame, layout):
 def test_columns_match_by_name_and_are_never_lost(spark, frame, table):
     write_table(frame((1, "a")), table)
     write_table(frame(("b", "x"), schema="DAY string, `new. col` string"), table)
-    expected = bag([(1, None, "a"), (None, "x", "b")])
+    write_table(frame(("c",), schema="day string"), table)
+    expected = bag([(1, None, "a"), (None, "x", "b"), (None, None, "c")])
     assert bag(read_table(spark, table)) == expected
     assert bag(read_location(spark, table)) == expected
 
