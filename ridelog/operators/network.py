@@ -139,10 +139,12 @@ def _choose_leaders(links: DataFrame, seed: int) -> Materialized:
     # Nested, so that it is sent to the executors by value and they need not have this package installed.
     def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, lots = np.stack([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+            # Number the batch's nodes from 0 in the order of their lots, and restate the links in those numbers.
+            ends, lots = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
             nodes, first_seen, indexes = np.unique(ends, return_index=True, return_inverse=True)
             by_lot = np.argsort(lots[first_seen])
             nodes, pairs = nodes[by_lot], np.argsort(by_lot)[indexes].reshape(2, -1)
+            # Hang each link's later end under its earlier one and shorten the chains, until linked nodes agree.
             leaders = np.arange(len(nodes))
             while (pairs[0] != pairs[1]).any():
                 np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))

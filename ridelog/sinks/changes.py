@@ -49,7 +49,7 @@ def upsert_summary(rows: DataFrame, table: Table, keys: Sequence[str]) -> int:
     if table.partition_by not in ((), tuple(keys)):
         raise ValidationError(f"{table.name} must be unpartitioned or partitioned by {list(keys)}")
     if table.partition_by or not ensure_table(spark, table, rows.schema):
-        return write_table(rows, table)
+        return write_table(rows, table, rebalance=False)
     both = rows.withColumn("_given", F.lit(True)).unionByName(read_table(spark, table), allowMissingColumns=True)
     merged = materialize(top_per_group(both, keys, [F.col("_given").desc_nulls_last()], 1), given=F.count("_given"))
     write_table(merged.rows.drop("_given"), table)

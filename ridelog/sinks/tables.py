@@ -43,7 +43,7 @@ def write_table(rows: DataFrame, table: Table, mode: str = "overwrite", rebalanc
             table is replaced whole. ``append`` adds the rows. ``ignore`` and ``error`` write only a new table: an
             existing one is left alone, silently or with a ``TableExistsError``.
         rebalance: Shuffle a partitioned write so that each small partition gets one file and a large one is split
-            over many tasks. Turn it off for rows that all go to the same partition.
+            over many tasks. Turn it off if all rows go to one partition, or each to a partition of its own.
     """
     mode = "error" if mode.lower() == "errorifexists" else mode.lower()
     if mode not in WRITE_MODES:
