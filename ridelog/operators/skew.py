@@ -79,9 +79,10 @@ class LookupJoin:
 class RepeatedJoin(LookupJoin):
     """A ``LookupJoin`` for loops. Inside its ``with`` block the rows are cached, and shuffled at most once."""
 
+    _arranged: DataFrame | None = None
+
     def __enter__(self) -> "RepeatedJoin":
         self._rows.persist()
-        self._arranged = None
         return self
 
     def __exit__(self, *_error) -> None:

@@ -1,12 +1,18 @@
 """The starting points that the queries share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ridelog.operators.cleaning import clean_rides
 from ridelog.plans.job import run_job, run_stage
 from ridelog.plans.layout import Layout, scratch_layout
+from ridelog.scratch import new_folder
+from ridelog.session import scan_settings, settings
 from ridelog.sinks.tables import write_table
 from ridelog.sources.datasets import BATCHES, EXPORT, read_dataset, read_delivery
+from ridelog.streaming.runtime import StreamOptions
 
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +49,9 @@ def layout_after_run(spark: SparkSession, data_dir: str, compact_gold: bool = Fa
     layout = scratch_layout(spark, compact_gold)
     run_job(spark, layout, read_delivery(spark, data_dir, EXPORT))
     return layout
+
+
+def catch_up(spark: SparkSession, start: Callable[[StreamOptions], StreamingQuery]) -> None:
+    """Start a streaming job with a new checkpoint, and wait until it has worked through all of its input."""
+    with settings(spark, scan_settings(spark)):
+        start(StreamOptions(checkpoint=new_folder(spark))).awaitTermination()

@@ -1,25 +1,25 @@
 """Queries that run a streaming job until it has caught up with a dataset, and return the table it keeps."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.plans.layout import scratch_layout
 from ridelog.queries import sql
+from ridelog.queries.inputs import catch_up
 from ridelog.schema import BATCH_SCHEMA, DAY, MEASURES, MESSAGE_SCHEMA, RIDE_COLUMNS
-from ridelog.scratch import new_folder
 from ridelog.sources.datasets import BATCHES, FEED, dataset_location
 from ridelog.streaming.deliveries import start_delivery_refresh
 from ridelog.streaming.messages import lane_tables, message_table, start_lane_routing, start_message_landing
 from ridelog.streaming.monitors import COUNT_DAY, count_table, start_place_demand, start_quality_monitor
 from ridelog.streaming.rides import start_ride_upsert
-from ridelog.streaming.runtime import StreamOptions, current_rows, parquet_stream
+from ridelog.streaming.runtime import current_rows, parquet_stream
 
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's bronze table: every message exactly once."""
     bronze = message_table(scratch_layout(spark))
-    start_message_landing(_feed(spark, data_dir), bronze, _catch_up(spark)).awaitTermination()
+    catch_up(spark, partial(start_message_landing, _feed(spark, data_dir), bronze))
     return current_rows(spark, bronze).select(*MESSAGE_SCHEMA.names)
 
 
@@ -29,7 +29,7 @@ STREAM_DEDUPLICATE_MESSAGES_SQL = f"SELECT * FROM {sql.MESSAGES}"
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its lane (``timely``, ``late`` or ``invalid``), read back from the three lanes' tables."""
     tables = lane_tables(scratch_layout(spark))
-    start_lane_routing(_feed(spark, data_dir), tables, _catch_up(spark)).awaitTermination()
+    catch_up(spark, partial(start_lane_routing, _feed(spark, data_dir), tables))
     lanes = [current_rows(spark, table) for table in tables.values()]
     return reduce(DataFrame.unionByName, lanes).select("message_id", "lane", DAY, "delay_seconds")
 
@@ -48,7 +48,7 @@ FROM timed"""
 def stream_ride_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's silver table: the latest version of every ride, unless that version is incomplete."""
     silver = scratch_layout(spark).silver
-    start_ride_upsert(_feed(spark, data_dir), silver, _catch_up(spark)).awaitTermination()
+    catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), silver))
     return current_rows(spark, silver).select("ride_id", "message_id", "sent_at", *RIDE_COLUMNS, DAY)
 
 
@@ -58,7 +58,7 @@ STREAM_RIDE_UPSERT_SQL = f"SELECT ride_id, message_id, sent_at, {sql.RIDE_COLUMN
 def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's gold table: the daily summary over the latest version of every ride."""
     layout = scratch_layout(spark)
-    start_ride_upsert(_feed(spark, data_dir), layout.silver, _catch_up(spark), gold=layout.gold).awaitTermination()
+    catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), layout.silver, gold=layout.gold))
     return current_rows(spark, layout.gold).select(DAY, *MEASURES)
 
 
@@ -69,7 +69,7 @@ def stream_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of the streamed deliveries: each day by the newest delivery that has it."""
     gold = scratch_layout(spark).gold
     batches = parquet_stream(spark, dataset_location(data_dir, BATCHES), BATCH_SCHEMA)
-    start_delivery_refresh(batches, gold, _catch_up(spark)).awaitTermination()
+    catch_up(spark, partial(start_delivery_refresh, batches, gold))
     return current_rows(spark, gold).select(DAY, "batch_no", *MEASURES)
 
 
@@ -79,7 +79,7 @@ STREAM_DAY_REFRESH_SQL = sql.summary(sql.newest(sql.BATCH_RIDES, order="batch_no
 def stream_place_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides per start place in one-hour windows that begin every half hour."""
     table = count_table(scratch_layout(spark), "place_demand")
-    start_place_demand(_feed(spark, data_dir), table, _catch_up(spark)).awaitTermination()
+    catch_up(spark, partial(start_place_demand, _feed(spark, data_dir), table))
     return current_rows(spark, table).drop(COUNT_DAY)
 
 
@@ -95,7 +95,7 @@ WHERE window_start IS NOT NULL GROUP BY ALL"""
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of sending: deliveries, distinct messages, and the incomplete or unreadable ones among them."""
     table = count_table(scratch_layout(spark), "feed_quality")
-    start_quality_monitor(_feed(spark, data_dir), table, _catch_up(spark)).awaitTermination()
+    catch_up(spark, partial(start_quality_monitor, _feed(spark, data_dir), table))
     return current_rows(spark, table).drop(COUNT_DAY)
 
 
@@ -109,7 +109,3 @@ FROM ride_feed GROUP BY sent_hour"""
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_stream(spark, dataset_location(data_dir, FEED), MESSAGE_SCHEMA)
-
-
-def _catch_up(spark: SparkSession) -> StreamOptions:
-    return StreamOptions(checkpoint=new_folder(spark))

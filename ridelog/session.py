@@ -43,11 +43,12 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows for the rows. It is good enough to size tasks by, but proves no bound."""
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the data that the rows are made from. It will do to size tasks by, but proves no bound."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     try:
-        return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except ValueError:  # After hundreds of joins, the estimate has more digits than Python agrees to read.
+        return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    except ValueError:  # A checkpoint behind hundreds of joins has an estimate too long for Python to read.
         return sys.maxsize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.session import estimated_bytes, scan_settings, settings, unless_set
+from ridelog.session import input_bytes, scan_settings, settings, unless_set
 from ridelog.sinks.catalog import ensure_table, widen_table
 from ridelog.sources.tables import PartitionKey, as_stored
 from ridelog.table import Table
@@ -20,7 +20,7 @@ WRITE_MODES = ("overwrite", "append", "ignore", "error")
 _SHUFFLE_PARTITIONS = 1024
 
 # The range of shuffled bytes that one task writes. The upper end makes Parquet files of about 100 MB.
-_LEAST_TASK_BYTES = 4 * 1024**2
+_LEAST_TASK_BYTES = 1024**2
 _MOST_TASK_BYTES = 256 * 1024**2
 
 _PARTITIONED_INSERT = {
@@ -85,7 +85,7 @@ def insert_by_name(rows: DataFrame, table: Table, overwrite: bool) -> None:
 def _task_size(rows: DataFrame) -> dict[str, str]:
     """Unless the session names a size, cut hot partitions small enough that every core gets a share of the write."""
     spark = rows.sparkSession
-    per_core = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
+    per_core = input_bytes(rows) // spark.sparkContext.defaultParallelism
     task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
     return unless_set(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)})
 
