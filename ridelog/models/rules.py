@@ -21,7 +21,8 @@ def purpose_rules(rides: DataFrame, min_rides: int = 5, one_in: int = 10_000, mi
     rides and for one in ``one_in`` of those that declare a purpose.
 
     A value that is rarer than that on its own can be in no rule (the Apriori principle). A first pass finds the others,
-    at most ``one_in`` per column. The second counts all seven kinds of condition over them exactly.
+    at most ``one_in`` per column. The second counts all seven kinds of condition over them exactly. Rare purposes are
+    counted together, so even the commonest condition has no more than ``one_in + 1`` rows.
     """
     declared = rides.where(F.col("proposito").isNotNull()).select(*CONDITION_COLUMNS, "proposito")
     values = declared.unpivot([], declared.columns, "column", "value").groupBy("column", "value").count()

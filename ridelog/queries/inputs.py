@@ -30,16 +30,16 @@ def batch_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rides(read_dataset(spark, data_dir, BATCHES))
 
 
-def layout_with_silver(spark: SparkSession, data_dir: str, compact_gold: bool = False) -> Layout:
+def layout_with_silver(spark: SparkSession, data_dir: str) -> Layout:
     """A scratch layout whose silver table holds the first export."""
-    layout = scratch_layout(spark, compact_gold)
+    layout = scratch_layout(spark)
     write_table(export_rides(spark, data_dir), layout.silver)
     return layout
 
 
-def layout_with_gold(spark: SparkSession, data_dir: str, compact_gold: bool = False) -> Layout:
+def layout_with_gold(spark: SparkSession, data_dir: str) -> Layout:
     """A scratch layout whose silver table holds the first export, after the gold stage has run on it."""
-    layout = layout_with_silver(spark, data_dir, compact_gold)
+    layout = layout_with_silver(spark, data_dir)
     run_stage(spark, layout, "gold")
     return layout
 

@@ -69,7 +69,7 @@ GROUP BY ALL"""
 
 def gold_refresh_changed_days(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
     """The summary days that one delivery touches, each ``inserted``, ``updated`` or ``unchanged`` in stored gold."""
-    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    layout = layout_with_gold(spark, data_dir)
     return refresh.refresh_days(one_batch(batch_rides(spark, data_dir), batch_no), layout)
 
 
@@ -84,7 +84,7 @@ FROM fresh"""
 
 def gold_merge_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the feed's rides have been added to the days of the first export."""
-    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    layout = layout_with_gold(spark, data_dir)
     refresh.merge_late_rides(read_dataset(spark, data_dir, FEED), layout)
     return read_gold(spark, layout)
 
@@ -96,7 +96,7 @@ def gold_after_correction(
     spark: SparkSession, data_dir: str, condition: str = MARCH_CORRECTION, batch_no: int = 1
 ) -> DataFrame:
     """Gold after one delivery has replaced the silver rides that meet a condition. A day left without rides is gone."""
-    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    layout = layout_with_gold(spark, data_dir)
     refresh.correct_rides(one_batch(batch_rides(spark, data_dir), batch_no).where(condition), layout, condition)
     return read_gold(spark, layout)
 
@@ -106,7 +106,7 @@ GOLD_AFTER_CORRECTION_SQL = sql.summary(CORRECTED_RIDES)
 
 def stale_gold_days(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
     """The days on which gold disagrees with silver after a delivery has reached silver but not gold."""
-    layout = layout_with_gold(spark, data_dir, compact_gold=True)
+    layout = layout_with_gold(spark, data_dir)
     write_table(one_batch(batch_rides(spark, data_dir), batch_no), layout.silver)
     return refresh.find_stale_days(spark, layout)
 

@@ -50,11 +50,12 @@ def test_distance_quantiles(spark, data_dir):
 
 def test_frequent_routes(spark, data_dir):
     exact = bag(sql_rows(data_dir, f"SELECT local_inicio, local_fim FROM {ROUTED}"))
+    total = exact.total()
     found = estimates.approx_frequent_routes(spark, data_dir).collect()
-    assert {row[:2] for row in found} >= {route for route, rides in exact.items() if rides * 1000 >= exact.total()}
+    assert {row[:2] for row in found} >= {route for route, rides in exact.items() if rides * 1000 >= total}
     for row in found:
-        assert row.total_rides == exact.total()
-        assert 0 <= row.rides_estimate - exact[row[:2]] <= exact.total() / 4000
+        assert row.total_rides == total
+        assert 0 <= row.rides_estimate - exact[row[:2]] <= total / 4000
 
 
 def test_a_route_on_the_threshold_survives_an_overfull_sketch(spark):
