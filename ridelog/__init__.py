@@ -1,5 +1,9 @@
 """Ride exports to bronze, silver and gold tables, and the analyses on top of them, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from ridelog.errors import ProcessingError, StageError, TableExistsError, UnknownStageError, ValidationError
 from ridelog.operators.cleaning import clean_rides
 from ridelog.operators.summary import daily_summary
@@ -11,6 +15,9 @@ from ridelog.sinks.tables import write_table
 from ridelog.sources.tables import read_table
 from ridelog.table import Table
 
+# Functions that run inside tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ExtraLayer",
     "JobOptions",

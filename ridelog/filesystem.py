@@ -11,10 +11,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations inside the folder that match the glob pattern."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
 def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether anything inside the folder matches the glob pattern."""
-    filesystem, path = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
-    return bool(filesystem.globStatus(path))
+    return bool(_matches(spark, folder, pattern))
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system. The catalog would take a relative one to be in the warehouse."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -23,6 +33,11 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    filesystem, path = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
+    return filesystem.globStatus(path) or []
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,18 +5,16 @@ iteration is a lookup join and an aggregation, which spreads a hub's links over
 checkpoint, so a lost executor costs at most that iteration.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.operators.components import connected_components, follow
 from ridelog.operators.routes import route_medians
 from ridelog.operators.skew import RepeatedJoin, join_lookup
 from ridelog.schema import ROUTE, TOTAL_DISTANCE_TYPE
-from ridelog.scratch import Materialized, materialize, materialize_as_parquet
+from ridelog.scratch import Materialized, materialize
 
 
 class _Network(NamedTuple):
@@ -49,25 +47,9 @@ def rank_places(rides: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
 
 def connected_areas(rides: DataFrame) -> DataFrame:
-    """Group places that chains of rides link, in either direction, into areas named after their least place.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): in a fresh random order, every node merges into
-    the first node that it is seen to reach. The network shrinks by a constant factor each time, however long its
-    chains are.
-    """
+    """Group places that chains of rides link, in either direction, into areas named after their least place."""
     places, links = _network(_count_routes(rides))
-    merges = []
-    remaining = _distinct_links(links)
-    while remaining.count:
-        leaders = _choose_leaders(remaining.rows, seed=len(merges))
-        remaining = _distinct_links(_follow(_follow(remaining.rows, "node", leaders), "neighbour", leaders))
-        merges.append(leaders)
-
-    # Going from the last merge to the first, each step is only as large as the network was at that time.
-    while len(merges) > 1:
-        later, earlier = merges.pop(), merges.pop()
-        merges.append(materialize(_follow(earlier.rows, "leader", later)))
-    members = _follow(places.rows, "node", merges[0]) if merges else places.rows
+    members = follow(places.rows, "node", connected_components(links))
     areas = members.groupBy("node").agg(F.min("place").alias("area_name"), F.count("*").alias("area_places"))
     return join_lookup(members, materialize(areas), ["node"]).select("place", "area_name", "area_places")
 
@@ -119,46 +101,3 @@ def _network(routes: DataFrame) -> _Network:
     destinations = places.narrow(lambda rows: rows.select("place", "node").toDF("local_fim", "neighbour"))
     links = join_lookup(join_lookup(routes, origins, ["local_inicio"]), destinations, ["local_fim"])
     return _Network(places, links.drop(*ROUTE))
-
-
-def _distinct_links(pairs: DataFrame) -> Materialized:
-    links = pairs.where(F.col("node") != F.col("neighbour"))
-    ordered = links.select(F.least("node", "neighbour"), F.greatest("node", "neighbour")).toDF("node", "neighbour")
-    return materialize_as_parquet(ordered.distinct())
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> Materialized:
-    """For each linked node, the first node in the seed's order that it reaches over the links of any one Arrow batch.
-
-    That takes in itself and all its neighbours, and more the smaller the network has become.
-    """
-
-    def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    # Nested, so that it is sent to the executors by value and they need not have this package installed.
-    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Number the batch's nodes from 0 in the order of their lots, and restate the links in those numbers.
-            ends, lots = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
-            nodes, first_seen, indexes = np.unique(ends, return_index=True, return_inverse=True)
-            by_lot = np.argsort(lots[first_seen])
-            nodes, pairs = nodes[by_lot], np.argsort(by_lot)[indexes].reshape(2, -1)
-            # Hang each link's later end under its earlier one and shorten the chains, until linked nodes agree.
-            leaders = np.arange(len(nodes))
-            while (pairs[0] != pairs[1]).any():
-                np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
-                while (leaders != leaders[leaders]).any():
-                    leaders = leaders[leaders]
-                pairs = leaders[pairs]
-            yield pa.record_batch({"node": nodes, "offer": nodes[leaders]})
-
-    drawn = links.select("node", "neighbour", lot("node"), lot("neighbour"))
-    offers = drawn.mapInArrow(offer_leaders, "node bigint, offer bigint")
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("leader")))
-
-
-def _follow(rows: DataFrame, column: str, leaders: Materialized) -> DataFrame:
-    """Replace the node in ``column`` by its leader, if it has one."""
-    lookup = leaders.narrow(lambda frame: frame.select("node", "leader").toDF(column, "_leader"))
-    return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")

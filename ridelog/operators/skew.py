@@ -59,8 +59,7 @@ class LookupJoin:
             how: ``inner`` or ``left``.
             limit_factor: Multiplies the broadcast limit, for rows that would be especially costly to shuffle.
         """
-        limit = int(self._rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if lookup.size_bytes <= limit * limit_factor:
+        if lookup.size_bytes <= _broadcast_limit(self._rows) * limit_factor:
             return self._rows.join(F.broadcast(lookup.rows), self._keys, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
         copies = self._hot_keys.with_slices(lookup.rows).withColumn("_salt", every_salt).drop("_slices")
@@ -104,6 +103,12 @@ def join_lookup(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how:
     return LookupJoin(rows, keys).join(lookup, how)
 
 
+def join_unique(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``join_lookup``, for rows that never share a key and so need no salt. Semi and anti joins work too."""
+    small = lookup.size_bytes <= _broadcast_limit(rows)
+    return rows.join(lookup.rows.hint("broadcast" if small else "merge"), list(keys), how)
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str], least_slice: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """The rows of hot keys, and the other rows, each key of which is small enough for one task."""
     hot_keys = HotKeys(rows, keys, least_slice)
@@ -127,3 +132,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), piece_size)))
         .drop(copies, "_made", "_copy")
     )
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

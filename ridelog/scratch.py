@@ -67,7 +67,7 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     return _store_measured(rows, lambda observed: observed.checkpoint(), metrics)
 
 
-def materialize_as_parquet(rows: DataFrame) -> Materialized:
+def materialize_as_parquet(rows: DataFrame, **metrics: Column) -> Materialized:
     """Like ``materialize``, but into a Parquet folder, whose true size Spark knows.
 
     A checkpoint inherits its plan's size estimate, and a join's estimate is the product of its sides'. Where a loop
@@ -79,7 +79,7 @@ def materialize_as_parquet(rows: DataFrame) -> Materialized:
         observed.write.parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    return _store_measured(rows, store, {})
+    return _store_measured(rows, store, metrics)
 
 
 def _store_measured(

@@ -33,6 +33,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's owner has chosen for a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scan_settings(spark: SparkSession) -> dict[str, str]:
     """How to list and split files, as far as the session leaves that open."""
     return unless_set(spark, _SPLITS | (_LOCAL_LISTING if is_local(spark) else {}))

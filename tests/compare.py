@@ -7,10 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ridelog.sources import datasets
-
-DATASETS = (datasets.EXPORT, datasets.BATCHES, datasets.WIDE_EXPORT, datasets.FEED, datasets.CSV_LINES)
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 
 
@@ -27,10 +23,9 @@ def counts_and_means(summary: DataFrame) -> dict:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view over each dataset in the folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in DATASETS:
-        location = Path(datasets.dataset_location(data_dir, name))
-        if location.exists():
-            connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
+    for location in Path(data_dir).glob("*.parquet"):
+        files = location / "*.parquet" if location.is_dir() else location
+        connection.read_parquet(str(files)).create_view(location.stem)
     return connection
 
 
