@@ -151,8 +151,8 @@ def _search_shard(windows: _Windows, texts: pa.Array) -> list:
     symbols = np.append(np.insert(codes + _FIRST_WORD, words.first[1:], _DOCUMENT_END), np.int32(_SHARD_END))
     # The alphabet has one spare symbol, for the words of items that the shard lacks.
     index = FmIndex(symbols, alphabet=_FIRST_WORD + len(vocabulary) + 1)
-    spelling = pc.index_in(windows.vocabulary, value_set=vocabulary).fill_null(len(vocabulary)).to_numpy() + _FIRST_WORD
-    found, rows = expand_ranges(*index.search(spelling[windows.words], windows.lengths))
+    spelling = pc.index_in(windows.vocabulary, value_set=vocabulary).fill_null(len(vocabulary)).to_numpy()
+    found, rows = expand_ranges(*index.search((spelling + _FIRST_WORD)[windows.words], windows.lengths))
     positions, found = distinct_pairs(index.locate(rows), found)
 
     owners = np.searchsorted(words.first + np.arange(len(texts) + 1), positions, side="right") - 1
@@ -169,7 +169,7 @@ def _search_shard(windows: _Windows, texts: pa.Array) -> list:
 
 
 def _merge_spans(found: DataFrame) -> DataFrame:
-    """Add ``spans``. With starts and ends sorted apart, a span breaks wherever a start lies beyond the end before it."""
+    """Add ``spans``. With starts and ends sorted apart, a span breaks where a start lies beyond the end before."""
     starts, ends = F.col("starts"), F.col("ends")
 
     def breaks_before(number: Column) -> Column:

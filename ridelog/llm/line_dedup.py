@@ -29,12 +29,10 @@ from ridelog.scratch import materialize_as_parquet, new_folder, unique_name
 from ridelog.session import settings, shuffle_partitions
 
 _HASH = ["high", "low"]
+_RUN_SCHEMA = "high bigint, low bigint, owner bigint"
 _LAST_ID = 2**63 - 1
-# Makes Spark read runs bucket by bucket, and rely on the order within a bucket's file instead of sorting it again.
-_SORTED_SCANS = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-}
+# Lets Spark rely on the order within a bucket's file instead of sorting it again.
+_SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class Run(NamedTuple):
@@ -99,13 +97,13 @@ class LineIndex:
             # Each task first reduces its own lines, so a line that most documents have is shuffled once per task.
             owners = lines.groupBy(*_HASH).agg(F.min("owner").alias("owner")).repartition(self._buckets, *_HASH)
             for run in self.runs():
-                owners = owners.join(self._read(run).hint("merge"), _HASH, "left_anti")
+                owners = owners.join(self._read_sorted(run).hint("merge"), _HASH, "left_anti")
             self._write(owners, own)
         return self._read(own)
 
     def _compact(self) -> None:
         while len(newest := self.runs()[-self._fan_in :]) == self._fan_in and newest[0].level == newest[-1].level:
-            merged = reduce(DataFrame.union, map(self._read, newest)).repartition(self._buckets, *_HASH)
+            merged = self._read(*newest).repartition(self._buckets, *_HASH)
             self._write(merged, Run(newest[0].first, newest[-1].last, newest[0].level + 1, self._buckets))
 
     def _write(self, hashes: DataFrame, run: Run) -> None:
@@ -116,10 +114,13 @@ class LineIndex:
             writer.saveAsTable(table, mode="overwrite", path=f"{self._folder}/{run.name}")
         self._spark.sql(f"DROP TABLE {table}")
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read(self, *runs: Run) -> DataFrame:
+        return self._spark.read.schema(_RUN_SCHEMA).parquet(*[f"{self._folder}/{run.name}" for run in runs])
+
+    def _read_sorted(self, run: Run) -> DataFrame:
         table, keys = unique_name(), ", ".join(_HASH)
         self._spark.sql(
-            f"CREATE TABLE {table} (high BIGINT, low BIGINT, owner BIGINT) USING parquet OPTIONS (path :folder)"
+            f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet OPTIONS (path :folder)"
             f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {run.buckets} BUCKETS",
             args={"folder": f"{self._folder}/{run.name}"},
         )

@@ -5,7 +5,6 @@ the words that can occur in the names it splits.
 """
 
 import math
-import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np

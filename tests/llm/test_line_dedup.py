@@ -52,7 +52,7 @@ def test_batches_are_compacted_found_again_and_replayed(spark, tmp_path):
     with pytest.raises(ValidationError):
         index.admit(batch, 2)
 
-    older, newer = map(index._read, index.runs())
+    older, newer = map(index._read_sorted, index.runs())
     with settings(spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}):
         plan = physical_plan(newer.join(older.hint("merge"), ["high", "low"], "left_anti"))
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
