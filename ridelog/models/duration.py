@@ -12,7 +12,8 @@ from ridelog.operators.parsing import with_distance, with_duration
 from ridelog.schema import ROUTE
 from ridelog.scratch import materialize
 
-_REGULARISATION = 0.001
+_ITERATIONS = 25
+_REGULARISATION = 0.0002
 
 
 def predict_durations(rides: DataFrame, cutoff: date) -> DataFrame:
@@ -28,7 +29,7 @@ def predict_durations(rides: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("traits")
         .agg(F.avg(F.log("minutes")).alias("label"), F.count("*").alias("weight"))
     )
-    regression = LinearRegression(weightCol="weight", regParam=_REGULARISATION, solver="normal")
+    regression = LinearRegression(weightCol="weight", regParam=_REGULARISATION, solver="l-bfgs", maxIter=_ITERATIONS)
     model = TraitModel.fit(examples.rows, regression) if examples.count else TraitModel([0.0])
     later = model.score(described.where(~starts_before(cutoff)))
     minutes = F.least(F.greatest(F.exp(F.col("scores")[0]), F.lit(1.0)), F.lit(float(MINUTES_PER_DAY)))

@@ -1,11 +1,11 @@
 """Categorical ride features, kept in a struct column ``traits``, and linear models over them."""
 
-import json
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
@@ -17,16 +17,21 @@ from ridelog.functions.text import place_kind
 from ridelog.operators.parsing import computed_once
 from ridelog.schema import DAY
 
-# Models weigh this many of the commonest trait values. Rarer and unseen ones weigh nothing, but their rides count.
-VOCABULARY_SIZE = 512
+# Trait values are hashed into this many buckets. That bounds a model, and every value counts however rare it is.
+BUCKETS = 2**15
 
 
 def trip_traits(bands_per_doubling: int = 1) -> Column:
-    """When a ride starts, what kinds of place it links and how far it goes. Needs ``started_at`` and ``distance``."""
+    """When a ride starts, which places of what kinds it links and how far it goes.
+
+    Needs ``started_at`` and ``distance``.
+    """
     return F.struct(
         (F.hour("started_at") + is_weekend("started_at").cast("int") * 24).alias("hour"),
         place_kind("local_inicio").alias("origin"),
         place_kind("local_fim").alias("destination"),
+        F.lower("local_inicio").alias("origin_name"),
+        F.lower("local_fim").alias("destination_name"),
         F.floor(F.log2("distance") * bands_per_doubling).alias("band"),
     )
 
@@ -41,43 +46,46 @@ class TraitModel:
     """A linear model with one or more outputs. Each is its intercept plus the weights of the ride's trait values.
 
     Attributes:
-        weights: By trait and value, one weight per output. There are at most ``VOCABULARY_SIZE`` values in all.
+        weights: One weight per output for each bucket that an example fell into. Other buckets weigh nothing.
     """
 
     intercepts: list[float]
-    weights: Mapping[str, Mapping[str, list[float]]] = field(default_factory=dict)
+    weights: Mapping[int, list[float]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, examples: DataFrame, estimator: LinearRegression | LogisticRegression) -> "TraitModel":
-        """Fit the estimator on the examples' one-hot ``traits``."""
-        names = examples.schema["traits"].dataType.names
-        tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), _trait_value(name)) for name in names]))
-        examples = examples.withColumn("tokens", tokens)
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
-        fitted = estimator.fit(encoder.transform(examples))
+        """Fit the estimator on the examples' hashed ``traits``."""
+        examples = examples.withColumn("tokens", F.array_compact(F.array(*_buckets(examples))).cast("array<string>"))
+        # The vectorizer has room for all buckets. It only spares the estimator those that are empty.
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=BUCKETS).fit(examples)
+        # Without standardisation, the penalty holds back the weights of rare values most.
+        fitted = estimator.setStandardization(False).fit(encoder.transform(examples))
         if isinstance(estimator, LinearRegression):
             matrix, intercepts = fitted.coefficients.toArray().reshape(-1, 1), [fitted.intercept]
         else:
             matrix, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray().tolist()
-
-        weights = defaultdict(dict)
-        for token, token_weights in zip(encoder.vocabulary, matrix.tolist(), strict=True):
-            name, _, value = token.partition("=")
-            weights[name][value] = token_weights
-        return cls(intercepts, dict(weights))
+        return cls(intercepts, dict(zip(map(int, encoder.vocabulary), matrix.tolist(), strict=True)))
 
     def score(self, rides: DataFrame) -> DataFrame:
-        """Add ``scores``, one per output. The weights are literals of the plan, so this is a plain projection."""
-        weightless = F.array_repeat(F.lit(0.0), len(self.intercepts))
-        terms = ["_intercepts"]
-        rides = rides.withColumn(terms[0], F.lit(self.intercepts))
-        for name, by_value in self.weights.items():
-            table = F.from_json(F.lit(json.dumps(by_value)), "map<string,array<double>>")
-            terms.append(f"_{name}_weights")
-            rides = computed_once(rides, terms[-1], F.coalesce(F.try_element_at(table, _trait_value(name)), weightless))
-        sums = [" + ".join(f"{term}[{output}]" for term in terms) for output in range(len(self.intercepts))]
-        return computed_once(rides, "scores", F.array(*map(F.expr, sums)).cast("array<double>")).drop(*terms)
-
-
-def _trait_value(name: str) -> Column:
-    return F.col("traits")[name].cast("string")
+        """Add ``scores``, one per output. The weights are broadcast, so the rides are not shuffled."""
+        # The last row stands for a trait without a value.
+        table, intercepts = np.zeros((BUCKETS + 1, len(self.intercepts))), self.intercepts
+        for bucket, weights in self.weights.items():
+            table[bucket] = weights
+        shared = rides.sparkSession.sparkContext.broadcast(table)
+
+        @F.arrow_udf("array<double>")
+        def scores(*buckets: pa.Array) -> pa.Array:
+            sums = sum(shared.value[trait.fill_null(BUCKETS).to_numpy()] for trait in buckets) + intercepts
+            return pa.FixedSizeListArray.from_arrays(sums.ravel(), len(intercepts)).cast(pa.list_(pa.float64()))
+
+        return computed_once(rides, "scores", scores(*_buckets(rides)))
+
+
+def _buckets(rides: DataFrame) -> list[Column]:
+    """The bucket of each trait's value, or null where it has none."""
+    values = {name: F.col("traits")[name] for name in rides.schema["traits"].dataType.names}
+    return [
+        F.when(value.isNotNull(), F.pmod(F.xxhash64(F.lit(name), value), F.lit(BUCKETS)))
+        for name, value in values.items()
+    ]

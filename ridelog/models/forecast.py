@@ -15,10 +15,10 @@ CATEGORIES = (BUSINESS, PERSONAL)
 _USUAL_FACTOR = 1.5
 
 
-def forecast_demand(rides: DataFrame, first_day: date, days: int = 31, history_weeks: int = 20) -> DataFrame:
+def forecast_demand(rides: DataFrame, first_day: date, days: int = 31) -> DataFrame:
     """Forecast the business and personal rides of each day from ``first_day`` on, beside the ``actual_rides``.
 
-    A forecast is the weekday's median over the preceding weeks, times a linear trend fitted to the ordinary days among
+    A forecast is the weekday's median over all earlier weeks, times a linear trend fitted to the ordinary days among
     them. Days without any ride are taken for gaps in the data. Nothing from ``first_day`` on affects a forecast.
     """
     origin = F.lit(first_day.isoformat()).cast("date")
@@ -26,7 +26,7 @@ def forecast_demand(rides: DataFrame, first_day: date, days: int = 31, history_w
     counts = materialize(
         per_calendar_day(rides.where(F.col("categoria").isin(*CATEGORIES)), *per_category)
         .withColumn("offset", F.datediff("date", origin))
-        .where(F.col("offset").between(-7 * history_weeks, days - 1))
+        .where(F.col("offset") < days)
         .unpivot("offset", list(CATEGORIES), "categoria", "actual_rides")
     ).rows
     calendar = rides.sparkSession.range(0, days, numPartitions=1).select(

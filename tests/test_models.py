@@ -100,6 +100,23 @@ def test_later_rides_do_not_reach_the_forecast(spark):
     assert bag(found) == bag([("2024-03-01", "negocio", 90, 4.0), ("2024-03-08", "negocio", 0, 4.0)])
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    found = forecast_demand(clean_frame(spark, [ride("03-03-2023 08:00")] * 4), CUTOFF, days=1)
+    assert bag(found) == bag([("2024-03-01", "negocio", 0, 4.0), ("2024-03-01", "pessoal", 0, 0.0)])
+
+
+def test_the_rarest_of_many_places_counts_by_its_whole_name(spark):
+    def trip(day: str, category: str, place: str) -> tuple:
+        return ride(f"{day}-2024 08:00", category=category, destination=place)
+
+    common = [trip("02-01", category, f"Loja {n}") for n in range(600) for category in ("Negocio", "Pessoal")]
+    rare = [trip("02-01", "Negocio", "Loja Rara"), trip("02-01", "Pessoal", "Loja Nova")]
+    asked = [trip("03-07", "Negocio", place) for place in ("Loja Nova", "Loja Inédita", "Loja Rara")]
+    scored = predict_categories(clean_frame(spark, common + rare + asked), CUTOFF)
+    chance = dict(scored.select("local_fim", "business_probability").collect())
+    assert chance["Loja Nova"] < chance["Loja Inédita"] < chance["Loja Rara"]
+
+
 def test_a_plain_pattern_is_learnt_among_odd_rows(spark):
     def trips(day: str) -> list[tuple]:
         return [
