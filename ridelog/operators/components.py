@@ -48,6 +48,17 @@ def follow(rows: DataFrame, column: str, leaders: Materialized) -> DataFrame:
     return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def in_blocks(links: DataFrame, count: int) -> DataFrame:
+    """Give each task many of the ``count`` links, so that it can follow long chains of them by itself."""
+    return links.coalesce(max(1, math.ceil(count / _LINKS_PER_TASK)))
+
+
+def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Inside a task: its links, a bounded number of batches at a time."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        yield pa.Table.from_batches(held)
+
+
 def unite(leaders: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Inside a task: join the sets that the two rows of ``pairs`` link.
 
@@ -78,15 +89,14 @@ def _choose_leaders(links: Materialized, seed: int) -> Materialized:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    gathered = links.rows.coalesce(math.ceil(links.count / _LINKS_PER_TASK))
-    drawn = gathered.select("node", "neighbour", lot("node"), lot("neighbour"))
+    drawn = in_blocks(links.rows, links.count).select("node", "neighbour", lot("node"), lot("neighbour"))
     offers = drawn.mapInArrow(_offer_leaders, "node bigint, offer bigint")
     return materialize(offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("leader")))
 
 
 def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
-        columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+    for block in link_blocks(batches):
+        columns = [column.to_numpy() for column in block.columns]
         # Number the nodes from 0 in the order of their lots, and restate the links in those numbers.
         ends, lots = np.concatenate(columns[:2]), np.concatenate(columns[2:])
         nodes, first_seen, indexes = np.unique(ends, return_index=True, return_inverse=True)

@@ -1,20 +1,27 @@
 """The network that rides form between places.
 
 Rides are reduced to distinct pairs of places first, and places are numbered, so iterations move only numbers. Each
-iteration is a lookup join and an aggregation, which spreads a hub's links over tasks, and ends in a reliable
-checkpoint, so a lost executor costs at most that iteration.
+iteration is a lookup join and an aggregation, which spreads a hub's links over tasks. Results go to shared storage
+every few iterations at most, so a lost executor costs no more than those.
 """
 
+import heapq
+from collections.abc import Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.operators.components import connected_components, follow
+from ridelog.operators.components import connected_components, follow, in_blocks, link_blocks
 from ridelog.operators.routes import route_medians
 from ridelog.operators.skew import RepeatedJoin, join_lookup
 from ridelog.schema import ROUTE, TOTAL_DISTANCE_TYPE
-from ridelog.scratch import Materialized, materialize
+from ridelog.scratch import Materialized, materialize, materialize_as_parquet
+
+_EVERYWHERE = -1  # a node that no place has
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 class _Network(NamedTuple):
@@ -31,19 +38,24 @@ def rank_places(rides: DataFrame, iterations: int = 20, damping: float = 0.85) -
     """
     places, links = _network(_count_routes(_between_places(rides)))
     shares = links.select("node", "neighbour", (F.col("route_rides") / F.col("departures") * damping).alias("share"))
-    # A link to itself that carries nothing keeps a place without arrivals in every iteration's result.
-    shares = shares.union(places.rows.select("node", "node", F.lit(0.0)))
-
-    # A score is what came in over links plus an even part of everything that did not travel over a link.
-    inflows = places.narrow(lambda rows: rows.select("node", F.lit(0.0).alias("inflow")))
-    even_part = 1 / max(places.count, 1)
-    inflow, share = F.col("inflow"), F.col("share")
-    with RepeatedJoin(materialize(shares.hint("rebalance")).rows, ["node"]) as outgoing:
-        for _ in range(iterations if places.count else 0):
-            arrived = outgoing.join(inflows).groupBy("neighbour").agg(F.sum((inflow + even_part) * share))
-            inflows = materialize(arrived.toDF("node", "inflow"), total=F.sum(inflow))
-            even_part = (1 - inflows.metrics["total"]) / places.count
-    return places.rows.join(inflows.rows, "node").select("place", (inflow + even_part).alias("score"))
+    # A score is what came in over links plus an even part of everything that did not travel over a link. That part is
+    # the inflow of one more node, which passes it on as all places together would. No iteration then needs a total.
+    leak = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0) / max(places.count, 1)
+    shares = materialize(shares.union(places.rows.select("node", F.lit(_EVERYWHERE), leak)).hint("rebalance")).rows
+    arrivals = shares.select("neighbour", "share").union(places.rows.select("node", F.lit(0.0)))
+    passed_on = arrivals.groupBy("neighbour").agg(F.sum("share").alias("share")).withColumn("node", F.lit(_EVERYWHERE))
+
+    start = F.when(F.col("neighbour") == _EVERYWHERE, 1 / max(places.count, 1)).otherwise(0.0)
+    inflows = materialize(passed_on.select("neighbour", start).toDF("node", "inflow"))
+    with RepeatedJoin(shares.unionByName(passed_on), ["node"]) as outgoing:
+        for left in reversed(range(iterations)):
+            arrived = outgoing.join(inflows).groupBy("neighbour").agg(F.sum(F.col("inflow") * F.col("share")))
+            # Every iteration has one row per node, so the measured size holds for all of them.
+            inflows = replace(inflows, rows=arrived.toDF("node", "inflow"))
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+                inflows = materialize(inflows.rows)
+    even_part = inflows.rows.where(F.col("node") == _EVERYWHERE).agg(F.sum("inflow")).scalar()
+    return places.rows.join(inflows.rows, "node").select("place", (F.col("inflow") + even_part).alias("score"))
 
 
 def connected_areas(rides: DataFrame) -> DataFrame:
@@ -57,29 +69,49 @@ def connected_areas(rides: DataFrame) -> DataFrame:
 def distances_from_hub(rides: DataFrame) -> DataFrame:
     """The shortest distance, and the fewest legs that achieve it, from the busiest start place to all it can reach.
 
-    A leg is a route that riders have driven, as long as its median distance. Each iteration extends only the paths
-    that the one before improved (Bellman-Ford), until none improves.
+    A leg is a route that riders have driven, as long as its median distance. Each iteration starts from the paths that
+    the one before improved, and every task extends them over as many of its own legs as it can. Only improved paths are
+    stored. It ends when none improves.
     """
     places, links = _network(route_medians(_between_places(rides)))
     busiest = places.rows.orderBy(F.desc("departures"), "place").first()
     hub, hub_node = (busiest.place, busiest.node) if busiest else (None, None)
-    paths = places.rows.where(F.col("node") == hub_node).select(
-        "node",
-        F.lit(0).cast(TOTAL_DISTANCE_TYPE).alias("shortest_distance"),
-        F.lit(0).alias("legs"),
-        F.lit(True).alias("improved"),
-    )
-    longer = (F.col("shortest_distance") + F.col("route_median")).cast(TOTAL_DISTANCE_TYPE)
-    # False sorts first, so a known path wins against an equally good new one.
-    winner = F.min(F.struct("shortest_distance", "legs", "improved")).alias("path")
-    with RepeatedJoin(materialize(links.select("node", "neighbour", "route_median")).rows, ["node"]) as outgoing:
-        while (best := materialize(paths, improved=F.count_if("improved"))).metrics["improved"]:
-            frontier = best.narrow(lambda rows: rows.where("improved"))
-            extended = outgoing.join(frontier).select("neighbour", longer, F.col("legs") + 1, "improved")
-            candidates = best.rows.withColumn("improved", F.lit(False)).union(extended)
-            paths = candidates.groupBy("node").agg(winner).select("node", "path.*")
-    reached = places.rows.join(best.rows, "node")
-    return reached.select("place", F.lit(hub).cast("string").alias("hub"), "shortest_distance", "legs")
+    no_way = F.struct(F.lit(0).cast(TOTAL_DISTANCE_TYPE).alias("shortest_distance"), F.lit(0).alias("legs"))
+    improved = materialize(places.rows.where(F.col("node") == hub_node).select("node", no_way.alias("path")))
+    known = improved.rows
+    legs = materialize(links.select("node", "neighbour", "route_median"))
+    with RepeatedJoin(legs.rows, ["node"]) as outgoing:
+        while improved.count:
+            seeded = in_blocks(outgoing.join(improved, "left"), legs.count)
+            extended = seeded.mapInArrow(_extend_paths, known.schema.toNullable())
+            offers = materialize_as_parquet(extended.groupBy("node").agg(F.min("path").alias("offer")))
+            beaten = join_lookup(known, offers, ["node"]).where("path <= offer")
+            improved = materialize_as_parquet(offers.rows.join(beaten, "node", "left_anti").toDF("node", "path"))
+            known = known.union(improved.rows)
+    reached = places.rows.join(known.groupBy("node").agg(F.min("path").alias("path")), "node")
+    return reached.select("place", F.lit(hub).cast("string").alias("hub"), "path.*")
+
+
+def _extend_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Dijkstra's algorithm over each block of legs, from all nodes at which one of them starts with a ``path``."""
+    for block in link_blocks(batches):
+        block = block.sort_by("node").combine_chunks()
+        starts = block["node"].to_numpy()
+        seeds = block.filter(block["path"].is_valid()).flatten()
+        seeds = seeds.group_by(["path.shortest_distance", "path.legs", "node"]).aggregate([])
+        queue = sorted(zip(*seeds.to_pydict().values()))
+        best, offers = {node: (distance, legs) for distance, legs, node in queue}, {}
+        while queue:
+            distance, legs, node = heapq.heappop(queue)
+            if (distance, legs) > best[node]:
+                continue
+            onward = block[starts.searchsorted(node) : starts.searchsorted(node, side="right")]
+            for neighbour, length in zip(onward["neighbour"].to_pylist(), onward["route_median"].to_pylist()):
+                path = (distance + length, legs + 1)
+                if neighbour not in best or path < best[neighbour]:
+                    best[neighbour] = offers[neighbour] = path
+                    heapq.heappush(queue, (*path, neighbour))
+        yield pa.record_batch([list(offers), list(offers.values())], schema=block.select(["node", "path"]).schema)
 
 
 def _between_places(rides: DataFrame) -> DataFrame:

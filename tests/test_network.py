@@ -1,10 +1,13 @@
 """The network analyses against textbook algorithms in plain Python."""
 
 import heapq
+import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
+from ridelog.operators import network
 from ridelog.operators.network import connected_areas, distances_from_hub, rank_places
 from ridelog.operators.skew import BROADCAST_LIMIT_SETTING
 from ridelog.queries import sql
@@ -79,6 +82,20 @@ def test_shortest_paths_prefer_fewer_legs_and_use_medians(spark):
     assert bag(distances_from_hub(rides_along(spark, trips))) == bag(expected) == bag(dijkstra(trips))
 
 
+def test_a_chain_of_eighty_legs_takes_two_iterations(spark):
+    trips = [(f"stop {number}", f"stop {number + 1}", 2) for number in range(80)]
+    with patch.object(network, "in_blocks", wraps=network.in_blocks) as iteration:
+        assert bag(distances_from_hub(rides_along(spark, trips))) == bag(dijkstra(trips))
+    assert iteration.call_count == 2
+
+
+def test_shortest_paths_that_cross_blocks_without_broadcasting(spark):
+    generator = random.Random(4)
+    trips = [(str(generator.randrange(25)), str(generator.randrange(25)), generator.randint(1, 9)) for _ in range(80)]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert bag(distances_from_hub(rides_along(spark, trips))) == bag(dijkstra(trips))
+
+
 def test_ranks_without_broadcasting(spark):
     trips = [("a", "b", 1), ("a", "b", 1), ("a", "c", 1), ("b", "c", 1), ("c", "c", 1)]
     a = b = c = 1 / 3
