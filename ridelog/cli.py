@@ -73,6 +73,7 @@ def _add_loading_commands(command: Callable[..., Parser]) -> None:
     run.add_argument("--strict", action="store_true", help="quarantine rides with a bad start time or distance")
     run.add_argument("--delivered-days-only", action="store_true", help="summarise just the delivered days")
     run.add_argument("--run-no", type=int, help="record the run under this number in the audit trail and the history")
+    run.add_argument("--withdrawable", action="store_true", help="save the rides that this run replaces")
     run.add_argument("--hold-below", type=float, metavar="SHARE", help="hold back days that shrink below this share")
 
     check = command(commands.check, _result_options)
@@ -97,6 +98,12 @@ def _add_upkeep_commands(command: Callable[..., Parser]) -> None:
     merge = command(commands.merge_late, _table_options, _summary_options)
     merge.add_argument("--input", required=True, help="Parquet file or folder of feed messages")
 
+    withdraw = command(commands.withdraw, _table_options, _summary_options)
+    withdraw.add_argument("--run-no", type=int, required=True, help="number of the run that loaded the delivery")
+
+    archive = command(commands.archive, _table_options)
+    archive.add_argument("--before", type=date.fromisoformat, required=True, help="the first day that stays in silver")
+
     verify = command(commands.verify, _table_options, _summary_options, _result_options)
     verify.add_argument("--repair", action="store_true", help="rewrite the days that disagree")
 

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelog.errors import ValidationError
 from ridelog.operators.cleaning import Transform, clean_rides
 from ridelog.operators.deliveries import redelivery_changes, summary_as_of
-from ridelog.operators.exploration import register_views, row_counts
+from ridelog.operators.exploration import register_views, row_counts, show_layers
 from ridelog.operators.summary import daily_summary, repaired_daily_summary, text_order_daily_summary
-from ridelog.plans import records, refresh
+from ridelog.plans import records, refresh, retention, withdrawal
 from ridelog.plans.job import JobOptions, run_job
 from ridelog.plans.layout import Layout, read_layers
 from ridelog.plans.reports import run_report
@@ -28,7 +28,7 @@ from ridelog.streaming.deliveries import start_delivery_refresh
 from ridelog.streaming.exports import IngestTables, start_export_ingest
 from ridelog.streaming.messages import lane_tables, message_table, start_lane_routing, start_message_landing
 from ridelog.streaming.monitors import count_table, start_place_demand, start_quality_monitor
-from ridelog.streaming.rides import start_ride_upsert
+from ridelog.streaming.rides import FeedTables, start_ride_upsert
 from ridelog.streaming.runtime import StreamOptions, parquet_stream
 
 log = logging.getLogger(__name__)
@@ -50,9 +50,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Take one delivery of CSV exports through bronze, silver and gold."""
     if args.hold_below is not None and args.run_no is None:
         raise ValidationError("--hold-below needs --run-no, under which held rides are kept")
+    if args.withdrawable and args.run_no is None:
+        raise ValidationError("--withdrawable needs --run-no, by which the delivery is named later")
     options = JobOptions(
         strict=args.strict,
         guard=None if args.hold_below is None else refresh.ShrinkGuard(args.run_no, args.hold_below),
+        withdrawable_as=args.run_no if args.withdrawable else None,
         summarize=_summarize(args),
         delivered_days_only=args.delivered_days_only,
     )
@@ -92,6 +95,17 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
     log.info("added %d late rides", added)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take back a delivery that was loaded with --withdrawable, keeping what later ones have replaced."""
+    days = withdrawal.withdraw(spark, _writable_layout(spark, args), args.run_no, _summarize(args))
+    log.info("restored or removed %d day(s)", days)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the rides of old days from silver to the archive. Gold keeps those days."""
+    log.info("archived %d rides", retention.archive_days(spark, _writable_layout(spark, args), args.before))
+
+
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Compare gold with silver, and fail on days that disagree unless they are repaired."""
     if args.repair:
@@ -113,10 +127,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Show each layer's schema, some of its rows and its size."""
     layers = read_layers(spark, _layout(args))
-    for name, rows in layers.items():
-        print(name)
-        rows.printSchema()
-        rows.show(args.rows)
+    show_layers(layers, args.rows)
     row_counts(layers).show()
 
 
@@ -162,7 +173,7 @@ def _start_stream(spark: SparkSession, layout: Layout, job: str, source: str, op
     if job == "lanes":
         return start_lane_routing(feed, lane_tables(layout), options)
     if job == "rides":
-        return start_ride_upsert(feed, layout.table("feed_silver", [DAY]), options, layout.table("feed_gold", [DAY]))
+        return start_ride_upsert(feed, FeedTables.of(layout), options)
     if job == "demand":
         return start_place_demand(feed, count_table(layout, "place_demand"), options)
     return start_quality_monitor(feed, count_table(layout, "feed_quality"), options)

@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, made through the session's Hadoop configuration."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,39 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system, creating the target's folder if need be."""
+    filesystem, path = _resolve(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, location: str) -> Iterator[None]:
+    """Make a new folder, and remove it when the ``with`` block ends well. After a failure it stays for a later run."""
+    filesystem, path = _resolve(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    filesystem.mkdirs(path)
+    yield
+    filesystem.delete(path, True)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     filesystem, path = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
     return filesystem.globStatus(path) or []

@@ -21,6 +21,32 @@ def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     return _stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in layers.items()})
 
 
+def show_layers(layers: Mapping[str, DataFrame], count: int = 5) -> None:
+    """Print each layer's name, its schema and any ``count`` of its rows."""
+    for name, rows in layers.items():
+        print(name)
+        rows.printSchema()
+        rows.show(count)
+
+
+def findings(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``amount`` of each ``finding`` and ``item`` in bronze, silver and gold, which are offered as views too.
+
+    The findings are each layer's ``rows``, silver's rides per ``category`` and per ``partition``, and gold's rides of
+    that kind on each ``business_day`` and ``personal_day``.
+    """
+    register_views(layers)
+    silver, gold = layers["silver"], layers["gold"]
+    found = {
+        "rows": row_counts(layers),
+        "category": silver.groupBy("categoria").count(),
+        "partition": silver.groupBy(DAY).count(),
+        "business_day": gold.sparkSession.sql("SELECT DT_REFE, QT_CORR_NEG FROM gold WHERE QT_CORR_NEG > 0"),
+        "personal_day": gold.where(F.col("qt_corr_pess") > 0).select(DAY, "qt_corr_pess"),
+    }
+    return _stack({name: rows.toDF("item", "amount") for name, rows in found.items()}).toDF("finding", "item", "amount")
+
+
 def preview(layers: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
     """Any ``count`` rows of each layer as JSON, so that layers with different columns fit into one result."""
 

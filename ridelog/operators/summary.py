@@ -18,8 +18,8 @@ the extremes and the sum of the parsed distances, and merge exactly into coarser
 form of totals. Distance texts repeat heavily within a day, so tallying first spares most of the decimal arithmetic.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import periods_of
 from ridelog.functions.numbers import parse_distance, published_mean
+from ridelog.functions.text import column_named
 from ridelog.operators.cleaning import repair_rides
 from ridelog.schema import BUSINESS, DAY, MEASURES, MEETING, PERSONAL, PUBLISHED_DISTANCE_TYPE
 
@@ -40,6 +41,23 @@ class Labels:
     meeting: str = MEETING
 
 
+@dataclass(frozen=True)
+class SummaryColumns:
+    """The columns that play each part in the summary.
+
+    Attributes:
+        measure: Numbers or their text, to take the greatest, least and mean of.
+        outputs: Other names for measures, such as ``{"vl_avg_dist": "mean_fare"}``.
+    """
+
+    day: str = DAY
+    category: str = "categoria"
+    purpose: str = "proposito"
+    measure: str = "distancia"
+    outputs: Mapping[str, str] = field(default_factory=dict)
+
+
+STANDARD_COLUMNS = SummaryColumns()
 STANDARD_LABELS = Labels()
 UNACCENTED_LABELS = Labels(meeting="reuniao")
 
@@ -48,18 +66,34 @@ _EXTREMES = ("longest", "shortest")
 
 
 def daily_summary(
-    rides: DataFrame, also_by: Sequence[str] = (), labels: Labels = STANDARD_LABELS, count_type: str = "int"
+    rides: DataFrame,
+    also_by: Sequence[str] = (),
+    labels: Labels = STANDARD_LABELS,
+    count_type: str = "int",
+    columns: SummaryColumns = STANDARD_COLUMNS,
 ) -> DataFrame:
     """One row per day with the eight measures. Works on streams too.
 
     Args:
         also_by: Further columns to group by.
         count_type: Use ``bigint`` where a group can exceed 2,147,483,647 rides; ``int`` then fails rather than wraps.
+        columns: Which columns to summarise and what to call the results.
     """
-    keys = [DAY, *also_by]
+    keys = [column_named(name) for name in (columns.day, *also_by)]
     # A stream allows only one aggregation.
-    tallies = _tally_each_ride(rides, labels) if rides.isStreaming else _tally(rides, keys, labels)
-    return _merge(_totals(tallies), keys).select(*keys, *_measures(count_type))
+    tallies = _tally_each_ride(rides, labels, columns) if rides.isStreaming else _tally(rides, keys, labels, columns)
+    summary = _merge(_totals(tallies, columns.measure), keys).select(*keys, *_measures(count_type))
+    return summary.toDF(*[columns.outputs.get(name, name) for name in summary.columns]) if columns.outputs else summary
+
+
+def ride_totals(rides: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals of each group of rides. Store those of parts of days to summarise the days without their rides."""
+    return _merge(_totals(_tally_each_ride(rides)), keys)
+
+
+def summary_of_totals(totals: DataFrame, count_type: str = "int") -> DataFrame:
+    """The daily summary from ``ride_totals`` whose keys include the day."""
+    return _merge(totals, [DAY]).select(DAY, *_measures(count_type))
 
 
 def place_summary(rides: DataFrame) -> DataFrame:
@@ -91,23 +125,31 @@ def period_summary(rides: DataFrame) -> DataFrame:
     return _merge(per_period, keys).select(*keys, *_measures("bigint"))
 
 
-def _tally_each_ride(rides: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
-    return rides.withColumns(_counts_of_one_ride(labels))
+def _tally_each_ride(
+    rides: DataFrame, labels: Labels = STANDARD_LABELS, columns: SummaryColumns = STANDARD_COLUMNS
+) -> DataFrame:
+    return rides.withColumns(_counts_of_one_ride(labels, columns.category, columns.purpose))
 
 
-def _tally(rides: DataFrame, keys: Sequence[str], labels: Labels = STANDARD_LABELS) -> DataFrame:
-    return _tally_each_ride(rides, labels).groupBy(*keys, "distancia").agg(*_sums(*_COUNTS))
+def _tally(
+    rides: DataFrame,
+    keys: Sequence[Column | str],
+    labels: Labels = STANDARD_LABELS,
+    columns: SummaryColumns = STANDARD_COLUMNS,
+) -> DataFrame:
+    return _tally_each_ride(rides, labels, columns).groupBy(*keys, column_named(columns.measure)).agg(*_sums(*_COUNTS))
 
 
-def _totals(tallies: DataFrame) -> DataFrame:
+def _totals(tallies: DataFrame, measure: str = STANDARD_COLUMNS.measure) -> DataFrame:
     distance, rides = F.col("_distance"), F.col("qt_corr")
     # Rounding keeps the order, and Spark compares decimals of up to 18 digits as plain integers.
     extremes = dict.fromkeys(_EXTREMES, distance.cast("decimal(18,2)"))
     sums = {"distance_sum": distance * rides, "distance_count": F.when(distance.isNotNull(), rides)}
-    return tallies.withColumn("_distance", parse_distance("distancia")).withColumns(extremes | sums)
+    parsed = parse_distance(column_named(measure).cast("string"))
+    return tallies.withColumn("_distance", parsed).withColumns(extremes | sums)
 
 
-def _merge(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge(totals: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return totals.groupBy(*keys).agg(
         *_sums(*_COUNTS, "distance_sum", "distance_count"),
         F.max("longest").alias("longest"),
@@ -121,8 +163,8 @@ def _sums(*names: str) -> list[Column]:
 
 # The expressions below take hundreds of calls into the JVM to build, which a stream would repeat in every micro-batch.
 @cache
-def _counts_of_one_ride(labels: Labels) -> dict[str, Column]:
-    category, purpose = F.col("categoria"), F.col("proposito")
+def _counts_of_one_ride(labels: Labels, category_name: str, purpose_name: str) -> dict[str, Column]:
+    category, purpose = column_named(category_name), column_named(purpose_name)
     counted_if = {
         "qt_corr": F.lit(True),
         "qt_corr_neg": category == labels.business,

@@ -18,11 +18,12 @@ from ridelog.operators.cleaning import Transform, apply_transforms, clean_rides,
 from ridelog.operators.quality import require_columns
 from ridelog.operators.summary import daily_summary
 from ridelog.plans.layout import Layout
-from ridelog.plans.refresh import ShrinkGuard, refresh_unless_shrunk
+from ridelog.plans.refresh import ShrinkGuard, refresh_unless_shrunk, replace_days
+from ridelog.plans.withdrawal import deliver_days
 from ridelog.schema import DAY
 from ridelog.sinks.changes import upsert_summary
 from ridelog.sinks.tables import write_table
-from ridelog.sources.exports import read_exports
+from ridelog.sources.exports import ExportNamer, read_exports
 from ridelog.sources.tables import count_rows, partition_keys, read_partitions, read_table
 from ridelog.table import Table
 
@@ -55,9 +56,11 @@ class JobOptions:
 
     Attributes:
         allow_no_files: Go on with an empty delivery when no CSV file is accepted, instead of failing.
+        export_of: For exports that arrive in several files: names the export that a path belongs to.
         transforms: Applied in order to the bronze rows before they are cleaned.
         strict: Keep only rides with a real start time and a usable distance, and quarantine the other rows.
         guard: Holds back delivered days that are much smaller than the stored ones.
+        withdrawable_as: Keep what it takes to withdraw this delivery later, under this number.
         summarize: Makes gold's rows from silver's.
         delivered_days_only: Summarise only the days in bronze instead of all of silver. Gold comes out the same as
             long as every earlier run reached it, and the cost follows the delivery instead of the history.
@@ -65,9 +68,11 @@ class JobOptions:
     """
 
     allow_no_files: bool = False
+    export_of: ExportNamer | None = None
     transforms: Sequence[Transform] = ()
     strict: bool = False
     guard: ShrinkGuard | None = None
+    withdrawable_as: int | None = None
     summarize: Transform = daily_summary
     delivered_days_only: bool = False
     extra_layers: Sequence[ExtraLayer] = ()
@@ -157,21 +162,27 @@ def _write_bronze(spark: SparkSession, layout: Layout, source: Source | None, op
         raise ValidationError("no input was given")
     if isinstance(source, DataFrame):
         return write_table(require_columns(lower_column_names(source)), layout.bronze)
-    delivery = read_exports(spark, source)
+    delivery = read_exports(spark, source).by_export(options.export_of)
+    write_table(delivery.refused, layout.refused_files)
     if not delivery.accepted_files and not options.allow_no_files:
-        raise ValidationError(f"no file at {source} has the required columns; {delivery.describe_refusals()}")
+        refusals = f"see table {layout.refused_files.name}: {delivery.describe_refusals()}"
+        raise ValidationError(f"no file at {source} has the required columns; {refusals}")
     if delivery.refused_files:
-        log.warning("see table %s: %s", layout.refused_files.name, delivery.describe_refusals())
-    write_table(delivery.refused, layout.refused_files)
+        log.warning("%d file(s) refused; see table %s", delivery.refused_files, layout.refused_files.name)
     return write_table(delivery.rows, layout.bronze)
 
 
 def _write_silver(spark: SparkSession, layout: Layout, options: JobOptions) -> int:
     raw = _transformed_bronze(spark, layout, options)
     rides = _quarantine_rejects(raw, layout) if options.strict else clean_rides(raw)
-    kept = _write_guarded(rides, layout, options.guard) if options.guard else write_table(rides, layout.silver)
-    log.info("silver: read %d rows and kept %d", count_rows(spark, layout.bronze), kept)
-    return kept
+    store = replace_days if options.withdrawable_as is None else partial(deliver_days, batch_no=options.withdrawable_as)
+    if not options.guard:
+        return store(rides, layout)
+    verdicts = refresh_unless_shrunk(rides, layout, options.guard, store)
+    rides_by_outcome = dict(verdicts.groupBy("outcome").sum("new_rows").collect())
+    if held := rides_by_outcome.pop("held", 0):
+        log.warning("silver: held back %d rides of shrunken days; see table %s", held, layout.held_rides.name)
+    return sum(rides_by_outcome.values())
 
 
 def _quarantine_rejects(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -182,13 +193,6 @@ def _quarantine_rejects(raw: DataFrame, layout: Layout) -> DataFrame:
     return screened.where(accepted).drop("reject_reason")
 
 
-def _write_guarded(rides: DataFrame, layout: Layout, guard: ShrinkGuard) -> int:
-    rides_by_outcome = dict(refresh_unless_shrunk(rides, layout, guard).groupBy("outcome").sum("new_rows").collect())
-    if held := rides_by_outcome.pop("held", 0):
-        log.warning("silver: held back %d rides of shrunken days; see table %s", held, layout.held_rides.name)
-    return sum(rides_by_outcome.values())
-
-
 def _write_gold(spark: SparkSession, layout: Layout, options: JobOptions) -> int:
     if options.delivered_days_only:
         days = partition_keys(clean_rides(_transformed_bronze(spark, layout, options)), [DAY])

@@ -64,6 +64,26 @@ class Layout:
         """The delivered days that the shrink guard held back."""
         return self.table("held_rides", ["batch_no", DAY])
 
+    @property
+    def archive(self) -> Table:
+        """The rides of the days that have expired from silver."""
+        return self.table("archive", [DAY], SILVER_SCHEMA)
+
+    @property
+    def merged_rides(self) -> Table:
+        """Every message by which a late ride was merged into silver, with the day that it gave."""
+        return self.table("merged_rides")
+
+    @property
+    def delivered_days(self) -> Table:
+        """The days of every delivery that can still be withdrawn."""
+        return self.table("delivered_days", ["batch_no"])
+
+    @property
+    def replaced_rides(self) -> Table:
+        """The rides that such deliveries have replaced, by the delivery that had brought them."""
+        return self.table("replaced_rides", ["batch_no", DAY])
+
     @property
     def gold_history(self) -> Table:
         """Every version of every summary day."""

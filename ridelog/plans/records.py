@@ -13,8 +13,7 @@ from ridelog.plans.job import StageReport
 from ridelog.plans.layout import Layout, read_gold
 from ridelog.schema import DAY, MEASURES
 from ridelog.scratch import materialize
-from ridelog.sinks.catalog import ensure_table
-from ridelog.sinks.tables import replace_partitions, write_table
+from ridelog.sinks.tables import open_for_writing, rewrite_partitions, write_table
 from ridelog.sources.literals import literal_rows
 from ridelog.sources.tables import partition_keys, read_table
 
@@ -46,13 +45,13 @@ def record_history(summaries: DataFrame, layout: Layout) -> None:
     """
     spark = summaries.sparkSession
     versions = summary_versions(summaries)
-    if not ensure_table(spark, layout.gold_history, versions.schema):
+    if not open_for_writing(spark, layout.gold_history, versions.schema):
         write_table(versions, layout.gold_history)
         return
     given = materialize(summaries).rows
     earlier = read_history(spark, layout).drop("to_run").join(given, [DAY, "from_run"], "left_anti")
     versions = summary_versions(earlier.unionByName(given))
-    replace_partitions(versions, layout.gold_history, partition_keys(given, ["from_run"]))
+    rewrite_partitions(versions, layout.gold_history, partition_keys(given, ["from_run"]))
 
 
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame:

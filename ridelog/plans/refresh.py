@@ -3,12 +3,14 @@
 ``summarize`` must be the function that gold was made with.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog import filesystem
+from ridelog.functions.dates import day_key
 from ridelog.operators.cleaning import Transform, clean_rides
 from ridelog.operators.deliveries import summary_changes, summary_faults
 from ridelog.operators.duplicates import MESSAGE_ORDER, latest_messages
@@ -17,9 +19,8 @@ from ridelog.operators.summary import daily_summary
 from ridelog.plans.layout import Layout
 from ridelog.schema import DAY
 from ridelog.scratch import materialize
-from ridelog.sinks.catalog import ensure_table
-from ridelog.sinks.changes import append_missing, replace_where, upsert_summary
-from ridelog.sinks.tables import write_table
+from ridelog.sinks.changes import replace_versions, replace_where, upsert_summary
+from ridelog.sinks.tables import open_for_writing, replace_partitions, write_table
 from ridelog.sources.tables import PartitionKey, partition_filter, partition_keys, read_partitions, read_table
 
 
@@ -38,6 +39,11 @@ class ShrinkGuard:
     least_share: float = 0.5
 
 
+def replace_days(rides: DataFrame, layout: Layout) -> int:
+    """Replace the rides' days in silver, and count the rides written."""
+    return write_table(rides, layout.silver)
+
+
 def refresh_days(rides: DataFrame, layout: Layout, summarize: Transform = daily_summary) -> DataFrame:
     """Replace the rides' days in silver and gold.
 
@@ -46,23 +52,28 @@ def refresh_days(rides: DataFrame, layout: Layout, summarize: Transform = daily_
     """
     spark = rides.sparkSession
     days = partition_keys(rides, [DAY])
-    write_table(rides, layout.silver)
+    replace_days(rides, layout)
     fresh = summarize(read_partitions(spark, layout.silver, days))
-    ensure_table(spark, layout.gold, fresh.schema)
+    open_for_writing(spark, layout.gold, fresh.schema)
     stored = read_table(spark, layout.gold).where(partition_filter([DAY], days))
     changes = materialize(summary_changes(stored, fresh)).rows
     upsert_summary(changes.where(F.col("outcome") != "unchanged").drop("outcome"), layout.gold, [DAY])
     return changes
 
 
-def refresh_unless_shrunk(rides: DataFrame, layout: Layout, guard: ShrinkGuard) -> DataFrame:
+def refresh_unless_shrunk(
+    rides: DataFrame, layout: Layout, guard: ShrinkGuard, store: Callable[[DataFrame, Layout], int] = replace_days
+) -> DataFrame:
     """Replace the rides' days in silver, except those that the guard holds back in the ``held_rides`` table.
 
+    Args:
+        store: Writes the days that pass to silver.
+
     Returns:
         Each delivered day's ``stored_rows``, ``new_rows`` and ``outcome``: ``added``, ``replaced`` or ``held``.
     """
     spark = rides.sparkSession
-    ensure_table(spark, layout.silver, rides.schema)
+    open_for_writing(spark, layout.silver, rides.schema)
     stored = read_partitions(spark, layout.silver, partition_keys(rides, [DAY]))
     both = stored.select(DAY, F.lit(False).alias("is_new")).union(rides.select(DAY, F.lit(True)))
     outcome = (
@@ -79,19 +90,31 @@ def refresh_unless_shrunk(rides: DataFrame, layout: Layout, guard: ShrinkGuard)
     judged = join_lookup(rides, held_days, [DAY])
     batch_no = F.lit(guard.batch_no)
     write_table(judged.where("_held").drop("_held").withColumn("batch_no", batch_no), layout.held_rides)
-    write_table(judged.where("NOT _held").drop("_held"), layout.silver)
+    store(judged.where("NOT _held").drop("_held"), layout)
     return verdicts.rows.select(batch_no.alias("batch_no"), "*")
 
 
 def merge_late_rides(messages: DataFrame, layout: Layout, summarize: Transform = daily_summary) -> int:
-    """Add the rides that feed messages report to their stored days, update those days in gold, and count the new rides.
+    """Add the rides that feed messages report to their stored days, update those days in gold, and count the new rows.
 
-    Each ride enters by its latest message and keeps its ``ride_id`` in silver, so a retry never adds it again.
+    Each ride counts once, by its latest message in this or any earlier merge: a correction replaces it, moves it to
+    another day or, if it is incomplete, removes it. The table ``merged_rides`` says on which days a ride can be, so no
+    other day of silver is opened. It is written first, which lets a retry finish a merge that stopped.
     """
-    spark = messages.sparkSession
-    rides = materialize(clean_rides(latest_messages(messages)).drop(*MESSAGE_ORDER)).rows
-    added = append_missing(rides, layout.silver, "ride_id")
-    upsert_summary(summarize(read_partitions(spark, layout.silver, partition_keys(rides, [DAY]))), layout.gold, [DAY])
+    spark, order = messages.sparkSession, F.struct(*MESSAGE_ORDER)
+    latest = latest_messages(messages).withColumn(DAY, day_key("data_inicio"))
+    entry = ["ride_id", *MESSAGE_ORDER, DAY]
+    open_for_writing(spark, layout.merged_rides, latest.select(entry).schema)
+    by_ride = read_table(spark, layout.merged_rides).groupBy("ride_id")
+    merged = by_ride.agg(F.max(order).alias("_merged"), F.collect_set(DAY).alias("_days"))
+    known = latest.join(merged, "ride_id", "left")
+    current = materialize(known.where(F.col("_merged").isNull() | (order >= F.col("_merged")))).rows
+    write_table(current.where(~order.eqNullSafe(F.col("_merged"))).select(entry), layout.merged_rides, "append")
+
+    days = partition_keys(current.select(DAY).union(current.select(F.explode("_days"))), [DAY])
+    rides = clean_rides(current.drop(DAY, "_merged", "_days"))
+    added = replace_versions(rides, current.select("ride_id", "message_id"), layout.silver, days)
+    rebuild_gold_days(spark, layout, days, summarize)
     return added
 
 
@@ -102,24 +125,36 @@ def correct_rides(
 
     A day that loses all its rides leaves gold too. Rides that do not meet the condition are refused.
     """
-    _rebuild_gold_days(rides.sparkSession, layout, replace_where(rides, layout.silver, condition), summarize)
+    rebuild_gold_days(rides.sparkSession, layout, replace_where(rides, layout.silver, condition), summarize)
 
 
 def find_stale_days(spark: SparkSession, layout: Layout, summarize: Transform = daily_summary) -> DataFrame:
-    """The days on which gold disagrees with silver, as after a run that stopped between them. Reads all of silver."""
-    return summary_faults(read_table(spark, layout.gold), summarize(read_table(spark, layout.silver)))
+    """The days on which gold disagrees with silver, as after a run that stopped between them. Reads all of silver.
+
+    Gold rightly keeps the days that have moved to the archive.
+    """
+    faults = summary_faults(read_table(spark, layout.gold), summarize(read_table(spark, layout.silver)))
+    if not filesystem.exists(spark, layout.archive.location):
+        return faults
+    archived = read_table(spark, layout.archive).select(DAY, F.lit("orphaned").alias("fault")).distinct()
+    return faults.join(archived, [DAY, "fault"], "left_anti")
 
 
 def repair_stale_days(spark: SparkSession, layout: Layout, summarize: Transform = daily_summary) -> DataFrame:
     """Rewrite just the days that ``find_stale_days`` finds, and return them."""
     stale = materialize(find_stale_days(spark, layout, summarize)).rows
-    _rebuild_gold_days(spark, layout, partition_keys(stale, [DAY]), summarize)
+    rebuild_gold_days(spark, layout, partition_keys(stale, [DAY]), summarize)
     return stale
 
 
-def _rebuild_gold_days(
+def rebuild_gold_days(
     spark: SparkSession, layout: Layout, days: Collection[PartitionKey], summarize: Transform
 ) -> None:
-    if days:
-        fresh = materialize(summarize(read_partitions(spark, layout.silver, days))).rows
-        replace_where(fresh, layout.gold, partition_filter([DAY], days))
+    """Summarise the given days anew from silver. Those that silver no longer has leave gold."""
+    if not days:
+        return
+    fresh = summarize(read_partitions(spark, layout.silver, days))
+    if layout.gold.partition_by:
+        replace_partitions(fresh, layout.gold, days)
+    else:
+        replace_where(materialize(fresh).rows, layout.gold, partition_filter([DAY], days))

@@ -4,16 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.operators.cleaning import clean_rides
-from ridelog.operators.exploration import day_census, preview, register_views, row_counts
+from ridelog.operators.exploration import day_census, findings, preview, register_views, row_counts, show_layers
 from ridelog.operators.summary import daily_summary
+from ridelog.plans.job import JobOptions, run_job
 from ridelog.plans.layout import scratch_layout
 from ridelog.queries import sql
 from ridelog.queries.inputs import export_rides, layout_after_run, layout_with_silver, raw_export
 from ridelog.sinks.tables import write_table
 from ridelog.sources.catalog import describe_table, list_columns, list_databases, list_tables
+from ridelog.sources.datasets import each_delivery
 from ridelog.sources.tables import read_location, read_partitions
 
 
+def explore_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an analyst finds in the three layers' folders after the job has run on every delivery."""
+    layout = scratch_layout(spark)
+    for delivery in each_delivery(spark, data_dir):
+        run_job(spark, layout, delivery, options=JobOptions(delivered_days_only=True))
+    layers = {name: read_location(spark, table) for name, table in layout.layers.items()}
+    show_layers(layers)
+    return findings(layers)
+
+
+EXPLORE_STORED_LAYERS_SQL = f"""
+WITH silver AS {sql.newest(sql.DELIVERED_RIDES)}
+SELECT 'rows' AS finding, 'bronze' AS item, count(*) AS amount FROM {sql.newest(sql.DELIVERIES, keys="true")}
+UNION ALL SELECT 'rows', 'silver', count(*) FROM silver
+UNION ALL SELECT 'rows', 'gold', count(DISTINCT dt_refe) FROM silver
+UNION ALL SELECT 'category', categoria, count(*) FROM silver GROUP BY categoria
+UNION ALL SELECT 'partition', dt_refe, count(*) FROM silver GROUP BY dt_refe
+UNION ALL SELECT 'business_day', dt_refe, count(*) FROM silver WHERE categoria = 'negocio' GROUP BY dt_refe
+UNION ALL SELECT 'personal_day', dt_refe, count(*) FROM silver WHERE categoria = 'pessoal' GROUP BY dt_refe"""
+
+
 def gold_days_with_personal_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary days with at least one personal ride, read from gold's folder."""
     gold = scratch_layout(spark, compact_gold=True).gold

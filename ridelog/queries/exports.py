@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.schema import RIDE_COLUMNS
 from ridelog.sources.datasets import CSV_LINES, read_dataset
-from ridelog.sources.exports import check_headers, parse_lines, ragged_lines
+from ridelog.sources.exports import archived_lines, check_headers, parse_lines, ragged_lines
 
 _LINES = """
 lines AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
         [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
             FOR cell IN regexp_extract_all(line_text || ';', '("(?:[^"]|"")*"|[^;]*);', 1)] AS cells
-    FROM ride_csv_lines WHERE trim(line_text, ' ') <> ''),
+    FROM (SELECT * REPLACE (if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text) AS line_text)
+        FROM ride_csv_lines)
+    WHERE trim(line_text, ' ') <> ''),
 headers AS (
     SELECT file_id, line_text AS header_text, coalesce([lower(cell) FOR cell IN cells], []) AS column_names
     FROM (SELECT DISTINCT file_id FROM ride_csv_lines) LEFT JOIN (FROM lines WHERE is_header) USING (file_id)),
@@ -27,7 +29,7 @@ records AS (SELECT * FROM lines JOIN checked USING (file_id) WHERE NOT is_header
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's lower-cased header names, the required ones it lacks, and its number of records."""
-    headers = check_headers(read_dataset(spark, data_dir, CSV_LINES))
+    headers = check_headers(_lines(spark, data_dir))
     return headers.select("file_id", "column_names", "missing_names", "accepted", "record_count")
 
 
@@ -40,7 +42,7 @@ FROM checked"""
 
 def csv_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that have too few or too many cells, or that repeat their file's header."""
-    return ragged_lines(read_dataset(spark, data_dir, CSV_LINES))
+    return ragged_lines(_lines(spark, data_dir))
 
 
 CSV_RAGGED_LINES_SQL = f"""
@@ -55,7 +57,7 @@ FROM records WHERE problem IS NOT NULL"""
 
 def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rides of all acceptable files in the line archive, to rebuild bronze once the files are gone."""
-    return parse_lines(read_dataset(spark, data_dir, CSV_LINES)).rows.select(*RIDE_COLUMNS)
+    return parse_lines(_lines(spark, data_dir)).rows.select(*RIDE_COLUMNS)
 
 
 _NAMED_CELLS = ",\n    ".join(
@@ -67,4 +69,8 @@ _NAMED_CELLS = ",\n    ".join(
 ARCHIVED_RECORDS_SQL = f"""
 WITH {_LINES}
 SELECT {_NAMED_CELLS}
-FROM records WHERE len(missing_names) = 0"""
+FROM records WHERE len(missing_names) = 0 AND regexp_matches(line_text, '[^\\x00-\\x20]')"""
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archived_lines(read_dataset(spark, data_dir, CSV_LINES))

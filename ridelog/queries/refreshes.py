@@ -1,5 +1,6 @@
 """Queries about what later deliveries do to the stored days."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelog.operators.cleaning import clean_rides, with_ride_kind
 from ridelog.operators.deliveries import overwrite_scope, redelivery_changes, summary_as_of
 from ridelog.operators.summary import daily_summary
-from ridelog.plans import refresh
+from ridelog.plans import refresh, retention, withdrawal
+from ridelog.plans.job import run_stage
 from ridelog.plans.layout import read_gold, scratch_layout
 from ridelog.plans.records import read_history, record_history
 from ridelog.queries import sql
 from ridelog.queries.inputs import batch_rides, export_rides, layout_with_gold, layout_with_silver
 from ridelog.queries.storage import CORRECTED_RIDES, MARCH_CORRECTION
-from ridelog.schema import DAY
+from ridelog.schema import DAY, MEASURES
 from ridelog.sinks.tables import write_table
 from ridelog.sources.datasets import FEED, all_deliveries, batch_numbers, each_delivery, one_batch, read_dataset
 from ridelog.sources.literals import literal_rows
@@ -182,3 +184,35 @@ SELECT resent.batch_no, {sql.RIDE_COLUMNS}, rides.dt_refe,
     count(*) FILTER (rides.run_no = resent.run_no) AS new_copies
 FROM resent JOIN rides ON rides.dt_refe = resent.dt_refe AND rides.run_no IN (resent.run_no, earlier_run)
 GROUP BY ALL HAVING old_copies <> new_copies"""
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
+    """Gold, with the delivery that supplies each day, after all deliveries have come and one has been taken back."""
+    layout = layout_with_silver(spark, data_dir)
+    batches = batch_rides(spark, data_dir)
+    for number in batch_numbers(batches):
+        withdrawal.deliver_days(one_batch(batches, number), layout, number)
+    run_stage(spark, layout, "gold")
+    withdrawal.withdraw(spark, layout, batch_no)
+    supplied = read_gold(spark, layout).join(withdrawal.day_suppliers(spark, layout), DAY, "left")
+    return supplied.select(DAY, "batch_no", *MEASURES)
+
+
+WITHDRAW_DELIVERY_SQL = sql.summary(
+    sql.newest(f"{sql.DELIVERED_RIDES} WHERE batch_no IS DISTINCT FROM 2"), "dt_refe, batch_no"
+)
+
+
+def silver_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Each day's rides in silver, the archive and gold, after the days before the cutoff have been archived."""
+    layout = layout_with_gold(spark, data_dir)
+    retention.archive_days(spark, layout, cutoff)
+    run_stage(spark, layout, "gold")
+    return retention.retention_census(spark, layout)
+
+
+SILVER_RETENTION_SQL = f"""
+SELECT dt_refe, count(*) FILTER (NOT expired) AS silver_rides, count(*) FILTER (expired) AS archived_rides,
+    count(*) AS gold_rides
+FROM (SELECT dt_refe, coalesce({sql.REAL_DATE} < DATE '2024-01-01', false) AS expired FROM {sql.EXPORT_RIDES})
+GROUP BY dt_refe"""

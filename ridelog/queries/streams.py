@@ -11,8 +11,15 @@ from ridelog.schema import BATCH_SCHEMA, DAY, MEASURES, MESSAGE_SCHEMA, RIDE_COL
 from ridelog.sources.datasets import BATCHES, FEED, dataset_location
 from ridelog.streaming.deliveries import start_delivery_refresh
 from ridelog.streaming.messages import lane_tables, message_table, start_lane_routing, start_message_landing
-from ridelog.streaming.monitors import COUNT_DAY, count_table, start_place_demand, start_quality_monitor
-from ridelog.streaming.rides import start_ride_upsert
+from ridelog.streaming.monitors import (
+    DEMAND_KEYS,
+    QUALITY_KEYS,
+    count_table,
+    read_counts,
+    start_place_demand,
+    start_quality_monitor,
+)
+from ridelog.streaming.rides import FeedTables, start_ride_upsert
 from ridelog.streaming.runtime import current_rows, parquet_stream
 
 
@@ -45,21 +52,21 @@ SELECT message_id,
 FROM timed"""
 
 
-def stream_ride_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ride_upsert(spark: SparkSession, data_dir: str, slice_hours: int = 4) -> DataFrame:
     """The feed's silver table: the latest version of every ride, unless that version is incomplete."""
-    silver = scratch_layout(spark).silver
-    catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), silver))
-    return current_rows(spark, silver).select("ride_id", "message_id", "sent_at", *RIDE_COLUMNS, DAY)
+    tables = FeedTables.of(scratch_layout(spark), slice_hours)
+    catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), tables, with_gold=False))
+    return current_rows(spark, tables.silver).select("ride_id", "message_id", "sent_at", *RIDE_COLUMNS, DAY)
 
 
 STREAM_RIDE_UPSERT_SQL = f"SELECT ride_id, message_id, sent_at, {sql.RIDE_COLUMNS}, dt_refe FROM {sql.FEED_RIDES}"
 
 
-def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_daily(spark: SparkSession, data_dir: str, slice_hours: int = 4) -> DataFrame:
     """The feed's gold table: the daily summary over the latest version of every ride."""
-    layout = scratch_layout(spark)
-    catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), layout.silver, gold=layout.gold))
-    return current_rows(spark, layout.gold).select(DAY, *MEASURES)
+    tables = FeedTables.of(scratch_layout(spark), slice_hours)
+    catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), tables))
+    return current_rows(spark, tables.gold).select(DAY, *MEASURES)
 
 
 STREAM_GOLD_DAILY_SQL = sql.summary(sql.FEED_RIDES)
@@ -80,7 +87,7 @@ def stream_place_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides per start place in one-hour windows that begin every half hour."""
     table = count_table(scratch_layout(spark), "place_demand")
     catch_up(spark, partial(start_place_demand, _feed(spark, data_dir), table))
-    return current_rows(spark, table).drop(COUNT_DAY)
+    return read_counts(spark, table, DEMAND_KEYS)
 
 
 STREAM_PLACE_DEMAND_SQL = f"""
@@ -96,7 +103,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of sending: deliveries, distinct messages, and the incomplete or unreadable ones among them."""
     table = count_table(scratch_layout(spark), "feed_quality")
     catch_up(spark, partial(start_quality_monitor, _feed(spark, data_dir), table))
-    return current_rows(spark, table).drop(COUNT_DAY)
+    return read_counts(spark, table, QUALITY_KEYS)
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.operators import summary
+from ridelog.operators.cleaning import clean_rides, lower_case
 from ridelog.operators.distances import distance_percentiles, longest_rides
 from ridelog.operators.timeline import daily_features
 from ridelog.queries import sql
 from ridelog.queries.inputs import export_rides
+from ridelog.schema import BUSINESS, DAY
+from ridelog.sources.datasets import WIDE_EXPORT, read_delivery
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,35 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_SUMMARY_SQL = sql.summary(sql.EXPORT_RIDES)
 
 
+_FARE_MEASURES = {
+    "qt_corr_neg": "qt_cartao",
+    "qt_corr_pess": "qt_faturado",
+    "vl_max_dist": "vl_max_valor",
+    "vl_min_dist": "vl_min_valor",
+    "vl_avg_dist": "vl_avg_valor",
+    "qt_corr_reuni": "qt_negocio",
+    "qt_corr_nao_reuni": "qt_nao_negocio",
+}
+
+
+def summary_of_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary put to another use: fares, and rides paid by card or invoice, in the newer export layout."""
+    rides = clean_rides(read_delivery(spark, data_dir, WIDE_EXPORT)).transform(lower_case("forma_pagamento"))
+    return summary.daily_summary(
+        rides.withColumnRenamed(DAY, "dt_corrida"),
+        labels=summary.Labels("cartão", "faturado", BUSINESS),
+        columns=summary.SummaryColumns("dt_corrida", "forma_pagamento", "categoria", "valor", _FARE_MEASURES),
+    )
+
+
+_FARES = f"""(
+    SELECT dt_refe, lower(forma_pagamento) AS categoria, categoria AS proposito, valor AS distancia
+    FROM {sql.clean("ride_export_v2")})"""
+
+SUMMARY_OF_NAMED_COLUMNS_SQL = f"""
+FROM ({sql.summary(_FARES)}) AS fares(dt_corrida, qt_corr, {", ".join(_FARE_MEASURES.values())})"""
+
+
 def gold_daily_summary_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary with its extreme distances chosen as text, to match tables that were published that way."""
     return summary.text_order_daily_summary(export_rides(spark, data_dir))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ridelog.errors import ValidationError
 from ridelog.operators.ranking import top_per_group
 from ridelog.scratch import materialize
-from ridelog.sinks.catalog import ensure_table, widen_table
-from ridelog.sinks.tables import replace_partitions, write_table
+from ridelog.sinks.catalog import widen_table
+from ridelog.sinks.tables import open_for_writing, rewrite_partitions, write_table
 from ridelog.sources.tables import PartitionKey, partition_keys, read_partitions, read_table
 from ridelog.table import Table
 
@@ -28,14 +28,14 @@ def replace_where(rows: DataFrame, table: Table, condition: Column | str) -> set
     outside = ~condition.eqNullSafe(True)
     if not rows.where(outside).isEmpty():
         raise ValidationError(f"the replacement for {table.name} holds rows that do not meet the condition")
-    ensure_table(spark, table, rows.schema)
+    open_for_writing(spark, table, rows.schema)
     stored = read_table(spark, table)
     if not table.partition_by:
-        write_table(materialize(stored.where(outside).unionByName(rows, allowMissingColumns=True)).rows, table)
+        write_table(stored.where(outside).unionByName(rows, allowMissingColumns=True), table)
         return set()
     touched = partition_keys(stored.where(condition).unionByName(rows, allowMissingColumns=True), table.partition_by)
     kept = read_partitions(spark, table, touched).where(outside)
-    replace_partitions(kept.unionByName(rows, allowMissingColumns=True), table, touched)
+    rewrite_partitions(kept.unionByName(rows, allowMissingColumns=True), table, touched)
     return touched
 
 
@@ -48,7 +48,7 @@ def upsert_summary(rows: DataFrame, table: Table, keys: Sequence[str]) -> int:
     spark = rows.sparkSession
     if table.partition_by not in ((), tuple(keys)):
         raise ValidationError(f"{table.name} must be unpartitioned or partitioned by {list(keys)}")
-    if table.partition_by or not ensure_table(spark, table, rows.schema):
+    if table.partition_by or not open_for_writing(spark, table, rows.schema):
         return write_table(rows, table, rebalance=False)
     both = rows.withColumn("_given", F.lit(True)).unionByName(read_table(spark, table), allowMissingColumns=True)
     merged = materialize(top_per_group(both, keys, [F.col("_given").desc_nulls_last()], 1), given=F.count("_given"))
@@ -64,8 +64,34 @@ def append_missing(rows: DataFrame, table: Table, key: str, within: Collection[P
         within: The only partitions in which these keys can be stored. Without it, the whole key column is searched.
     """
     spark = rows.sparkSession
-    ensure_table(spark, table, rows.schema)
+    open_for_writing(spark, table, rows.schema)
     widen_table(spark, table, rows.schema)
     stored = read_table(spark, table) if within is None else read_partitions(spark, table, within)
     stored_keys = stored.select(key).where(F.col(key).isNotNull())
     return write_table(rows.join(stored_keys, key, "left_anti"), table, "append")
+
+
+def replace_versions(rows: DataFrame, versions: DataFrame, table: Table, within: Collection[PartitionKey]) -> int:
+    """Bring some records of a partitioned table to their current versions, and return how many rows were added.
+
+    Only partitions that hold an outdated version are rewritten. New versions are appended, unless they are there.
+
+    Args:
+        rows: The current version of each record that still exists.
+        versions: Two columns, the key and the current version, for these records and for those that are to go.
+        within: The only partitions in which any version of these records can be stored.
+    """
+    spark, (key, version) = rows.sparkSession, versions.columns
+    open_for_writing(spark, table, rows.schema)
+    widen_table(spark, table, rows.schema)
+
+    def judged(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col(key).isNotNull()).join(versions.toDF(key, "_current"), key, "left")
+
+    outdated = F.col("_current").isNotNull() & ~F.col("_current").eqNullSafe(F.col(version))
+    if stale := partition_keys(judged(read_partitions(spark, table, within)).where(outdated), table.partition_by):
+        stored = read_partitions(spark, table, stale)
+        # Rows without a key may be most of the table, and would all meet in one task of the join.
+        kept = stored.where(F.col(key).isNull()).unionByName(judged(stored).where(~outdated).drop("_current"))
+        rewrite_partitions(kept, table, stale)
+    return append_missing(rows, table, key, within)

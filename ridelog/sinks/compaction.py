@@ -8,8 +8,7 @@ from ridelog.functions.numbers import ceiling_quotient
 from ridelog.operators.skew import join_lookup
 from ridelog.scratch import Materialized, materialize
 from ridelog.session import scan_settings, settings
-from ridelog.sinks.catalog import ensure_table
-from ridelog.sinks.tables import insert_by_name
+from ridelog.sinks.tables import FILE_NO, open_for_writing, rewrite_files
 from ridelog.sources.tables import partition_keys, read_partitions, read_table
 from ridelog.table import Table
 
@@ -24,13 +23,14 @@ def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FIL
 
     Files are made smaller than ``rows_per_file`` where one would otherwise hold more than a core's share of the table,
     so that a hot partition is neither written nor read by one task. Nothing else may write to the table meanwhile.
+    A compaction that is killed loses no row once it is run again.
 
     Returns:
         One row per partition: its keys, ``row_count``, ``files_before`` and ``files_after``.
     """
     if not table.partition_by:
         raise ValidationError(f"{table.name} has no partitions to compact")
-    ensure_table(spark, table, read_table(spark, table).schema)
+    open_for_writing(spark, table, read_table(spark, table).schema)
     with settings(spark, scan_settings(spark)):
         before = materialize(_file_census(spark, table), table_rows=F.sum("row_count"))
         _rewrite_scattered(spark, table, before, rows_per_file)
@@ -51,8 +51,8 @@ def _rewrite_scattered(spark: SparkSession, table: Table, census: Materialized,
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     rows = read_partitions(spark, table, keys).withColumns({"_key": F.struct(*table.partition_by), "_row": position})
     tasks = max(table_rows // file_rows, cores) * _TASKS_PER_FILE
-    by_file = join_lookup(rows, scattered, ["_key"]).repartition(tasks, "_key", F.pmod("_row", "_needed"))
-    insert_by_name(by_file.drop("_key", "_row", "_needed"), table, overwrite=True)
+    dealt = join_lookup(rows, scattered, ["_key"]).withColumn(FILE_NO, F.pmod("_row", "_needed"))
+    rewrite_files(dealt.drop("_key", "_row", "_needed"), table, tasks)
 
 
 def _file_census(spark: SparkSession, table: Table) -> DataFrame:

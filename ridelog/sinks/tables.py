@@ -1,16 +1,27 @@
-"""Writing whole tables and whole partitions."""
+"""Writing whole tables and whole partitions.
 
+A write that fails leaves the stored rows as they were. Where a write replaces rows that cannot be made again, it is
+staged first, and if it is killed while they are being swapped, the next write to the table finishes it.
+"""
+
+import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ridelog import filesystem
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
+from ridelog.scratch import unique_name
 from ridelog.session import input_bytes, scan_settings, settings, unless_set
-from ridelog.sinks.catalog import ensure_table, widen_table
-from ridelog.sources.tables import PartitionKey, as_stored
+from ridelog.sinks.catalog import ensure_table, recover_partitions, widen_table
+from ridelog.sinks.staging import Staging
+from ridelog.sources.literals import literal_rows
+from ridelog.sources.tables import PartitionKey, as_stored, partition_keys, read_partitions
 from ridelog.table import Table
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
@@ -23,6 +34,8 @@ _SHUFFLE_PARTITIONS = 1024
 _LEAST_TASK_BYTES = 1024**2
 _MOST_TASK_BYTES = 256 * 1024**2
 
+FILE_NO = "_file_no"
+
 _PARTITIONED_INSERT = {
     # For tables that were registered elsewhere and do not carry this option themselves.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -33,6 +46,15 @@ _PARTITIONED_INSERT = {
 }
 
 
+def open_for_writing(spark: SparkSession, table: Table, schema: StructType) -> bool:
+    """Register the table if need be, finish any rewrite that a killed run has staged, and tell whether it existed."""
+    existed = ensure_table(spark, table, schema)
+    unfinished = Staging.marked(spark, table, "pending")
+    for staging in unfinished:
+        _swap_in(staging)
+    return existed or bool(unfinished)
+
+
 def write_table(rows: DataFrame, table: Table, mode: str = "overwrite", rebalance: bool = True) -> int:
     """Write rows to a table, registering it if need be, and return how many were written.
 
@@ -49,37 +71,125 @@ def write_table(rows: DataFrame, table: Table, mode: str = "overwrite", rebalanc
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {', '.join(WRITE_MODES)}")
     _require_partition_columns(rows, table)
-    existed = ensure_table(rows.sparkSession, table, rows.schema)
+    existed = open_for_writing(rows.sparkSession, table, rows.schema)
     if existed and mode == "error":
         raise TableExistsError(f"table {table.name} already exists")
     if existed and mode == "ignore":
         return 0
+    if existed and mode == "overwrite" and not table.partition_by:
+        observation = Observation()
+        _rewrite(rows.observe(observation, F.count("*").alias("rows")), table, keys=())
+        return observation.get["rows"]
     arranged = _rebalanced(rows, table) if rebalance and table.partition_by else rows
     return _insert_measured(arranged, table, mode == "overwrite", F.count("*"))
 
 
+def append_once(rows: DataFrame, table: Table, name: str) -> None:
+    """Append rows to a partitioned table exactly once, however often and however far this is tried under one name."""
+    _open_partitioned(rows, table)
+    staging = Staging(rows.sparkSession, table, name)
+    if staging.has("written"):
+        staging.publish()
+    else:
+        # The folder of an attempt that failed is written over, but it is not this run's to remove.
+        fresh = not filesystem.exists(staging.spark, staging.rows)
+        with filesystem.working_folder(staging.spark, staging.rows) if fresh else nullcontext():
+            with _write_settings(rows, table):
+                arranged = _rebalanced(_in_table_columns(rows, table), table)
+                arranged.write.parquet(staging.rows, mode="overwrite", partitionBy=list(table.partition_by))
+            staging.mark("written")
+            staging.publish()
+    recover_partitions(staging.spark, table)
+
+
 def replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
-    """Make ``rows`` the whole content of the given partitions. Those that get no row end up empty and unlisted."""
+    """Make ``rows`` the whole content of the given partitions. Those that get no row end up empty and unlisted.
+
+    If this is killed, run it again. For rows that are read from these very partitions, use ``rewrite_partitions``.
+    """
+    _open_partitioned(rows, table)
+    _replace_partitions(rows, table, keys)
+
+
+def rewrite_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
+    """Like ``replace_partitions``, but the rows are staged first, so none is lost at whatever moment this is killed."""
+    _open_partitioned(rows, table)
+    _rewrite(rows, table, keys)
+
+
+def rewrite_files(rows: DataFrame, table: Table, tasks: int) -> None:
+    """Like ``rewrite_partitions`` for the rows' partitions, with at most one file per value of ``FILE_NO``."""
+    _open_partitioned(rows.drop(FILE_NO), table)
+    _rewrite(rows, table, (), tasks)
+
+
+def _rewrite(rows: DataFrame, table: Table, keys: Collection[PartitionKey], tasks: int = 0) -> None:
+    staging = Staging(rows.sparkSession, table, unique_name())
+    # The staged files of an unpartitioned table become its own. Partitions are written from theirs.
+    staged = rows if table.partition_by else _in_table_columns(rows, table)
+    with filesystem.working_folder(staging.spark, staging.folder):
+        with settings(staging.spark, scan_settings(staging.spark)):
+            staged.write.parquet(staging.rows)
+        plan = {"schema": staged.schema.jsonValue(), "keys": list(keys), "tasks": tasks}
+        filesystem.write_text(staging.spark, f"{staging.folder}/plan.json", json.dumps(plan, default=str))
+        staging.mark("pending")
+        _swap_in(staging)
+
+
+def _swap_in(staging: Staging) -> None:
+    """Put a staged rewrite in place. This can be repeated from any point at which it stopped."""
+    spark, table = staging.spark, staging.table
+    plan = json.loads(filesystem.read_text(spark, f"{staging.folder}/plan.json"))
+    schema = StructType.fromJson(plan["schema"])
+    if not table.partition_by:
+        if not staging.has("emptied"):
+            _insert(literal_rows(spark, [], schema), table, overwrite=True)
+            staging.mark("emptied")
+        staging.publish()
+    elif plan["tasks"]:
+        staged = spark.read.schema(schema).parquet(staging.rows)
+        _insert(staged.repartition(plan["tasks"], *table.partition_by, FILE_NO).drop(FILE_NO), table, overwrite=True)
+    else:
+        _replace_partitions(spark.read.schema(schema).parquet(staging.rows), table, plan["keys"])
+    staging.advance("pending", "done")
+
+
+def _open_partitioned(rows: DataFrame, table: Table) -> None:
     if not table.partition_by:
-        raise ValidationError(f"{table.name} has no partitions to replace")
+        raise ValidationError(f"{table.name} has no partitions")
     _require_partition_columns(rows, table)
-    ensure_table(rows.sparkSession, table, rows.schema)
+    open_for_writing(rows.sparkSession, table, rows.schema)
+
+
+def _replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
+    def as_text(key: PartitionKey) -> PartitionKey:
+        return tuple(None if value is None else str(value) for value in as_stored(key))
+
     written_keys = F.collect_set(F.struct(*map(column_named, table.partition_by)))
     written = _insert_measured(_rebalanced(rows, table), table, True, written_keys)
-    for key in set(map(as_stored, keys)) - set(map(as_stored, written)):
-        _empty_partition(rows.sparkSession, table, key)
+    if unwritten := set(map(as_text, keys)) - set(map(as_text, written)):
+        _empty_partitions(rows.sparkSession, table, unwritten)
 
 
-def insert_by_name(rows: DataFrame, table: Table, overwrite: bool) -> None:
+def _insert(rows: DataFrame, table: Table, overwrite: bool) -> None:
     """Insert into a registered table without a shuffle: each task writes one file per partition that it holds."""
+    with _write_settings(rows, table):
+        _in_table_columns(rows, table).write.insertInto(table.name, overwrite=overwrite)
+
+
+def _in_table_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows in the table's columns and types, after the table has gained those that it lacked."""
+    return rows.to(widen_table(rows.sparkSession, table, rows.schema))
+
+
+@contextmanager
+def _write_settings(rows: DataFrame, table: Table) -> Iterator[None]:
     spark = rows.sparkSession
-    given = {name.lower(): quote_name(name) for name in rows.columns}
-    columns = [given.get(name.lower()) or F.lit(None) for name in widen_table(spark, table, rows.schema).names]
     # Under Hadoop's default attempt number, a commit would also publish the files that a killed write left behind.
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
     with settings(spark, own_attempt | scan_settings(spark)):
         with settings(spark, _PARTITIONED_INSERT | _task_size(rows) if table.partition_by else {}):
-            rows.select(*columns).write.insertInto(table.name, overwrite=overwrite)
+            yield
 
 
 def _task_size(rows: DataFrame) -> dict[str, str]:
@@ -96,7 +206,7 @@ def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
 
 def _insert_measured(rows: DataFrame, table: Table, overwrite: bool, metric: Column):
     observation = Observation()
-    insert_by_name(rows.observe(observation, metric.alias("metric")), table, overwrite)
+    _insert(rows.observe(observation, metric.alias("metric")), table, overwrite)
     return observation.get["metric"]
 
 
@@ -107,10 +217,17 @@ def _require_partition_columns(rows: DataFrame, table: Table) -> None:
         raise ValidationError(f"rows for {table.name} lack the partition columns {missing}")
 
 
-def _empty_partition(spark: SparkSession, table: Table, key: PartitionKey) -> None:
-    """Overwrite a partition with no rows before unlisting it, so that reads by location agree with the catalog."""
-    partition = ", ".join(f"{quote_name(name)} = :key{index}" for index, name in enumerate(table.partition_by))
-    arguments = {"name": table.name} | {f"key{index}": value for index, value in enumerate(key)}
-    nulls = ", ".join(["NULL"] * (len(spark.table(table.name).columns) - len(key)))
-    spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({partition}) SELECT {nulls} WHERE false", arguments)
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({partition})", arguments)
+def _empty_partitions(spark: SparkSession, table: Table, keys: Collection[PartitionKey]) -> None:
+    """Overwrite the partitions with no rows before unlisting them, so that reads by location agree with the catalog."""
+    stored = read_partitions(spark, table, keys)
+    nulls = ", ".join(["NULL"] * (len(stored.columns) - len(table.partition_by)))
+    partitions, values = [], {}
+    for number, key in enumerate(partition_keys(stored, table.partition_by)):
+        markers = [f"key{number}_{index}" for index in range(len(key))]
+        values |= dict(zip(markers, key))
+        equalities = (f"{quote_name(name)} = :{marker}" for name, marker in zip(table.partition_by, markers))
+        partitions.append(f"PARTITION ({', '.join(equalities)})")
+    if partitions:
+        inserts = " ".join(f"INSERT OVERWRITE IDENTIFIER(:name) {partition} SELECT {nulls}" for partition in partitions)
+        spark.sql(f"FROM range(0) {inserts}", {"name": table.name, **values})
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {', '.join(partitions)}", {"name": table.name, **values})

@@ -4,14 +4,18 @@ Spark's CSV reader applies one header to all files, by position, but exports dif
 optional columns. So headers are checked first, cells are read by position, and a join with the headers puts each cell
 under its name. Large files are split over tasks as usual.
 
+Files and lines follow the same rules. A byte order mark that opens a file is dropped. The header is the first line that
+holds more than spaces, wherever it lies. A later line is loaded if it holds more than spaces and control characters.
+
 Several functions take *lines*: a DataFrame of ``file_id``, ``line_no`` (anything that orders a file's lines) and
 ``line_text``.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,12 +26,19 @@ from ridelog.schema import REQUIRED_COLUMNS, RIDE_COLUMNS
 from ridelog.scratch import Materialized, materialize
 from ridelog.session import scan_settings, settings
 from ridelog.sources.files import CSV_DIALECT
+from ridelog.sources.literals import literal_rows
 
 # Spark's CSV reader skips lines that hold nothing but spaces and control characters.
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
+# A larger file gets a task that reads only its header. Smaller ones are scanned whole, many to a task.
+PEEK_ABOVE_BYTES = 8 * 1024**2
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 _REFUSALS_TO_NAME = 10
 
+ExportNamer = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class CsvDelivery:
@@ -43,6 +54,13 @@ class CsvDelivery:
     accepted_files: int
     refused_files: int
 
+    def by_export(self, export_of: ExportNamer | None) -> "CsvDelivery":
+        """For exports that arrive in several files with a header each: report each refused export once, by its name."""
+        if not (export_of and self.refused_files):
+            return self
+        exports = materialize(self.refused.withColumn("file_id", export_of(F.col("file_id"))).distinct())
+        return replace(self, refused=exports.rows, refused_files=exports.count)
+
     def describe_refusals(self) -> str:
         """For a log or an error: how many files were refused, and what the first few of them lack."""
         named = self.refused.orderBy("file_id").take(_REFUSALS_TO_NAME)
@@ -50,21 +68,35 @@ class CsvDelivery:
         return f"{self.refused_files} file(s) refused{details}"
 
 
-def read_exports(spark: SparkSession, location: str) -> CsvDelivery:
+def read_exports(spark: SparkSession, location: str, peek_above: int = PEEK_ABOVE_BYTES) -> CsvDelivery:
     """Read one export file, or all files below a folder. Fails at once if the location is missing."""
     with settings(spark, scan_settings(spark)):
-        # Like the CSV reader, look for a header only in a file's first split.
-        headers = _store_headers(number_lines(_read_text(spark, location).where(F.col("split_start") == 0)))
-        reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-        records = reader.csv(location, schema=_positional_schema(headers))
-    cells = F.array(*map(column_named, records.columns)).alias("cells")
-    return _delivery(records.select(records.metadataColumn("_metadata")["file_path"].alias("file_id"), cells), headers)
+        lines = _lines_with_headers(spark.read.text(location, recursiveFileLookup=True), peek_above)
+        is_deep = F.col("accepted") & (F.col("header_line_no.split_start") > 0)
+        headers = _store_headers(lines, deep=F.collect_list(F.when(is_deep, F.col("file_id"))))
+        schema, deep = _positional_schema(headers), headers.metrics["deep"]
+        records = _read_cells(spark, location, schema, skip_header=True)
+        if deep:
+            # Spark skips a header only in a file's first split. These files are read with theirs, which is taken out.
+            header = F.from_csv("header_text", schema.toDDL(), CSV_DIALECT).alias("record")
+            unwanted = headers.rows.where(is_deep).select("file_id", header).select("file_id", F.array("record.*"))
+            whole = _read_cells(spark, location, schema, skip_header=False).where(F.col("file_id").isin(deep))
+            records = records.where(~F.col("file_id").isin(deep)).union(whole.exceptAll(unwanted))
+    return _delivery(records, headers)
+
+
+def archived_lines(archive: DataFrame) -> DataFrame:
+    """The lines of an archive that numbers them from 1, as they would be read from the files."""
+    text = F.col("line_text")
+    marked = (F.col("line_no") == 1) & text.startswith("\N{BYTE ORDER MARK}")
+    return archive.withColumn("line_text", F.when(marked, F.substr(text, F.lit(2))).otherwise(text))
 
 
 def inspect_exports(spark: SparkSession, location: str, inspect: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``check_headers`` or ``ragged_lines`` to export files. It runs at once, while their line numbers hold."""
     with settings(spark, scan_settings(spark)):
-        return materialize(inspect(number_lines(_read_text(spark, location)))).rows
+        text = spark.read.text(location, recursiveFileLookup=True)
+        return materialize(inspect(number_lines(with_origin(text)))).rows
 
 
 def parse_lines(lines: DataFrame) -> CsvDelivery:
@@ -72,17 +104,17 @@ def parse_lines(lines: DataFrame) -> CsvDelivery:
     headers = _store_headers(lines)
     header_lines = headers.narrow(lambda rows: rows.select("file_id", "header_line_no"))
     record = F.from_csv("line_text", _positional_schema(headers).toDDL(), CSV_DIALECT)
-    records = _records(lines, header_lines).select("file_id", record.alias("record"))
+    visible = lines.where(F.col("line_text").rlike(_VISIBLE_CHARACTER))
+    records = _records(visible, header_lines).select("file_id", record.alias("record"))
     return _delivery(records.select("file_id", F.array("record.*").alias("cells")), headers)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Label the lines of a batch or streaming text scan with their file and their split's offset in it."""
-    line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.rlike(_VISIBLE_CHARACTER), line).otherwise("").alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
@@ -131,8 +163,32 @@ def ragged_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_text(spark: SparkSession, location: str) -> DataFrame:
-    return with_origin(spark.read.text(location, recursiveFileLookup=True))
+def _lines_with_headers(text: DataFrame, peek_above: int) -> DataFrame:
+    """Lines among which every file's header is: the first of a large file unless that is blank, and otherwise all."""
+    spark, large = text.sparkSession, F.col("_metadata.file_size") > peek_above
+    first_lines = _first_lines(with_origin(text.where(large)))
+    opening = {file_id: line for file_id, line in first_lines.items() if line.strip(" ")}
+    scanned = text.where(~large | F.col("_metadata.file_path").isin(sorted(first_lines.keys() - opening.keys())))
+    lines = number_lines(with_origin(scanned))
+    peeked = [(file_id, {"split_start": 0, "row": 0}, line) for file_id, line in opening.items()]
+    return lines.union(literal_rows(spark, peeked, lines.schema)) if peeked else lines
+
+
+def _first_lines(text: DataFrame) -> dict[str, str]:
+    """The first line of each file, and so one entry for each that Spark lists anyway. No more of a file is read."""
+    # A limit stops every task after one row and then keeps one of these rows. An observation before it sees them all.
+    seen, lines = Observation(), F.map_from_entries(F.collect_set(F.struct("file_id", "line_text")))
+    with settings(text.sparkSession, _ONE_TASK_PER_FILE):
+        if not text.rdd.getNumPartitions():
+            return {}
+        text.observe(seen, F.to_json(lines).alias("lines")).limit(1).write.save(format="noop", mode="append")
+    return json.loads(seen.get["lines"])
+
+
+def _read_cells(spark: SparkSession, location: str, schema: StructType, skip_header: bool) -> DataFrame:
+    records = spark.read.csv(location, schema, header=skip_header, recursiveFileLookup=True, **CSV_DIALECT)
+    cells = F.array(*map(column_named, records.columns)).alias("cells")
+    return records.select(records.metadataColumn("_metadata")["file_path"].alias("file_id"), cells)
 
 
 def _records(lines: DataFrame, headers: Materialized) -> DataFrame:
@@ -145,9 +201,11 @@ def _join_by_file(rows: DataFrame, files: Materialized) -> DataFrame:
     return LookupJoin(rows, ["file_id"]).join(files, limit_factor=16)
 
 
-def _store_headers(lines: DataFrame) -> Materialized:
-    widest = F.max_by("column_names", F.when(F.col("accepted"), F.size("column_names")))
-    return materialize(check_headers(lines).drop("header_text", "record_count"), widest=widest)
+def _store_headers(lines: DataFrame, **metrics: Column) -> Materialized:
+    """Every file's header, measuring how many are accepted and which distinct ``layouts`` these have."""
+    layouts = F.collect_set(F.when(F.col("accepted"), F.col("column_names")))
+    headers = check_headers(lines).drop("record_count")
+    return materialize(headers, layouts=layouts, accepted=F.count_if("accepted"), **metrics)
 
 
 def _positional_schema(headers: Materialized) -> StructType:
@@ -155,26 +213,23 @@ def _positional_schema(headers: Materialized) -> StructType:
 
     The names mean nothing, but Spark warns about each file whose header differs, so they are borrowed where possible.
     """
-    names = list(headers.metrics["widest"] or [""])
+    names = max(sorted(headers.metrics["layouts"]), key=len, default=[""])
     usable = [name if name.isidentifier() and names.count(name) == 1 else str(at) for at, name in enumerate(names)]
     return StructType([StructField(name, StringType()) for name in usable])
 
 
 def _delivery(records: DataFrame, headers: Materialized) -> CsvDelivery:
     """Name the positional ``cells`` of each record after the header of its file."""
-    accepted = headers.rows.where("accepted")
-    names = [*RIDE_COLUMNS, *_extra_names(accepted)]
-    positions = F.array(*[sole_position(F.col("column_names"), F.lit(name)) for name in names])
-    layouts = materialize(accepted.select("file_id", positions.alias("positions")))
+    named_once = {name for layout in headers.metrics["layouts"] for name in layout if layout.count(name) == 1}
+    names = [*RIDE_COLUMNS, *sorted(named_once - {"", *RIDE_COLUMNS})]
+    positions = F.transform(F.lit(names), lambda name: sole_position(F.col("column_names"), name)).alias("positions")
+    layouts = replace(
+        headers,
+        rows=headers.rows.where("accepted").select("file_id", positions),
+        size_bytes=headers.size_bytes + headers.count * len(names) * 8,
+    )
     rows = _join_by_file(records, layouts).select(
         *[F.get("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
     )
     refused = headers.rows.where(~F.col("accepted")).select("file_id", "column_names", "missing_names")
-    return CsvDelivery(rows, refused, layouts.count, headers.count - layouts.count)
-
-
-def _extra_names(headers: DataFrame) -> list[str]:
-    """The names beyond the ride columns. They become the schema, so they have to be known up front."""
-    names = headers.select("column_names", F.explode("column_names").alias("name"))
-    usable = sole_position(F.col("column_names"), F.col("name")).isNotNull() & ~F.col("name").isin("", *RIDE_COLUMNS)
-    return sorted(row.name for row in names.where(usable).select("name").distinct().collect())
+    return CsvDelivery(rows, refused, headers.metrics["accepted"], headers.count - headers.metrics["accepted"])

@@ -11,8 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ridelog.operators.cleaning import clean_rides
 from ridelog.plans.layout import Layout
 from ridelog.schema import DAY, RIDE_SCHEMA, SILVER_SCHEMA
-from ridelog.sinks.tables import write_table
-from ridelog.sources.exports import number_lines, parse_lines, with_origin
+from ridelog.sinks.tables import append_once, write_table
+from ridelog.sources.exports import ExportNamer, number_lines, parse_lines, with_origin
 from ridelog.sources.tables import read_partitions
 from ridelog.streaming.runtime import MAX_BYTES_PER_BATCH, StreamOptions, prepare_table, start_batches
 from ridelog.table import Table
@@ -24,7 +24,11 @@ LOAD = "load_id"
 
 @dataclass(frozen=True)
 class IngestTables:
-    """The tables of the file stream. Each micro-batch appends a ``load_id`` partition, which a replay just replaces."""
+    """The tables of the file stream.
+
+    A micro-batch adds a ``load_id`` partition to bronze and to the refused files, which a replay just replaces. Silver
+    is partitioned by day alone, and a load's files are moved into it exactly once.
+    """
 
     bronze: Table
     silver: Table
@@ -35,31 +39,38 @@ class IngestTables:
         """The stream's tables in a layout, beside those of the batch job."""
         return cls(
             bronze=layout.table("stream_bronze", [LOAD]),
-            silver=layout.table("stream_silver", [DAY, LOAD]),
+            silver=layout.table("stream_silver", [DAY]),
             refused_files=layout.table("stream_refused_files", [LOAD]),
         )
 
 
 def start_export_ingest(
-    spark: SparkSession, folder: str, tables: IngestTables, options: StreamOptions, max_bytes: int = MAX_BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    tables: IngestTables,
+    options: StreamOptions,
+    max_bytes: int = MAX_BYTES_PER_BATCH,
+    export_of: ExportNamer | None = None,
 ) -> StreamingQuery:
     """Append the records of arriving export files to bronze and their clean rides to silver.
 
     Files add to a day and never replace it. One that lacks a required column is recorded as refused and skipped.
-    Files must appear in the folder whole, for instance by a rename.
+    Files must appear in the folder whole, for instance by a rename. Where an export arrives in several files,
+    ``export_of`` names the export that a path belongs to.
     """
     load_field = StructField(LOAD, LongType())
     prepare_table(spark, tables.bronze, StructType([*RIDE_SCHEMA, load_field]), LOAD)
-    prepare_table(spark, tables.silver, StructType([*SILVER_SCHEMA, load_field]), DAY, LOAD)
+    prepare_table(spark, tables.silver, SILVER_SCHEMA, DAY)
 
     def load(text: DataFrame, batch_id: int) -> None:
-        delivery = parse_lines(number_lines(text))
+        delivery = parse_lines(number_lines(text)).by_export(export_of)
         load_id = F.lit(batch_id).cast("long")
         if delivery.refused_files:
             log.warning("%d file(s) refused; see table %s", delivery.refused_files, tables.refused_files.name)
             write_table(delivery.refused.withColumn(LOAD, load_id), tables.refused_files)
         write_table(delivery.rows.withColumn(LOAD, load_id), tables.bronze, rebalance=False)
-        write_table(clean_rides(read_partitions(text.sparkSession, tables.bronze, [(batch_id,)])), tables.silver)
+        loaded = read_partitions(text.sparkSession, tables.bronze, [(batch_id,)]).drop(LOAD)
+        append_once(clean_rides(loaded), tables.silver, f"load-{batch_id}")
 
     text = spark.readStream.option("maxBytesPerTrigger", max_bytes).text(folder, recursiveFileLookup=True)
     return start_batches(with_origin(text), load, options)

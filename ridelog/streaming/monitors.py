@@ -1,8 +1,13 @@
-"""Live counts over the feed. The state remembers only what was counted; each micro-batch adds its news to a table."""
+"""Live counts over the feed.
+
+The state remembers only what was counted. Each micro-batch writes its increments as a partition of their own, which a
+replay just replaces, and ``read_counts`` adds them up. Every ``FOLD_EVERY`` batches are folded into one partition, as
+are every ``FOLD_EVERY`` of those and so on, which keeps the partitions few without rewriting all of them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,17 +16,26 @@ from ridelog.functions.numbers import parse_distance
 from ridelog.operators.cleaning import is_complete
 from ridelog.operators.parsing import with_start
 from ridelog.plans.layout import Layout
-from ridelog.sinks.tables import write_table
-from ridelog.sources.tables import partition_keys
-from ridelog.streaming.runtime import StreamOptions, first_sightings, prepare_table, rows_before_batch, start_batches
+from ridelog.sinks.tables import rewrite_partitions, write_table
+from ridelog.sources.tables import partition_keys, read_table
+from ridelog.streaming.runtime import StreamOptions, current_rows, first_sightings, prepare_table, start_batches
 from ridelog.table import Table
 
-COUNT_DAY = "day"
+BATCH = "batch_id"
+FOLD_EVERY = 16
+
+DEMAND_KEYS = ("window_start", "local_inicio")
+QUALITY_KEYS = ("sent_hour",)
 
 
 def count_table(layout: Layout, role: str) -> Table:
     """A table for one of the monitors."""
-    return layout.table(role, [COUNT_DAY])
+    return layout.table(role, [BATCH])
+
+
+def read_counts(spark: SparkSession, table: Table, keys: Sequence[str]) -> DataFrame:
+    """A monitor's counts so far, one row per value of its ``DEMAND_KEYS`` or ``QUALITY_KEYS``."""
+    return _sum_by(current_rows(spark, table), keys)
 
 
 def start_place_demand(
@@ -39,7 +53,7 @@ def start_place_demand(
     )
     news = first_sightings(starts, ["window_start", "local_inicio", "ride_id"])
     counts = news.select("window_start", "local_inicio", F.lit(1).alias("rides"))
-    return _start_counting(counts, ["window_start", "local_inicio"], table, options)
+    return _start_counting(counts, DEMAND_KEYS, table, options)
 
 
 def start_quality_monitor(messages: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
@@ -53,22 +67,30 @@ def start_quality_monitor(messages: DataFrame, table: Table, options: StreamOpti
     deliveries = checked.select("sent_hour", F.lit(1).alias("deliveries"))
     news = first_sightings(checked, ["message_id", "sent_hour", *flaws])
     distinct = news.select("sent_hour", F.lit(1).alias("messages"), *flaws)
-    return _start_counting(deliveries.unionByName(distinct, allowMissingColumns=True), ["sent_hour"], table, options)
+    return _start_counting(deliveries.unionByName(distinct, allowMissingColumns=True), QUALITY_KEYS, table, options)
 
 
 def _start_counting(increments: DataFrame, keys: Sequence[str], table: Table, options: StreamOptions) -> StreamingQuery:
-    """Keep per key the sum of every other column. The first key is a time, whose day is the table's partition."""
-    counters = [name for name in increments.columns if name not in keys]
-    dated = increments.select(
-        *keys,
-        *[F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in counters],
-        F.to_date(keys[0]).cast("string").alias(COUNT_DAY),
-    )
-    prepare_table(increments.sparkSession, table, dated.schema, COUNT_DAY)
+    """Keep per key the sum of every other column."""
+
+    def summed(rows: DataFrame, batch_id: int) -> DataFrame:
+        return _sum_by(rows, keys).withColumn(BATCH, F.lit(batch_id).cast("long"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        stored = rows_before_batch(batch.sparkSession, table, partition_keys(batch, [COUNT_DAY]), batch_id, options)
-        sums = [F.sum(name).alias(name) for name in counters]
-        write_table(batch.unionByName(stored).groupBy(*keys, COUNT_DAY).agg(*sums), table)
+        # Only earlier batches are folded. They are committed, so no replay can write their partitions again.
+        span = 1
+        while batch_id and batch_id % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        if span > 1:
+            earlier = read_table(batch.sparkSession, table).where(F.col(BATCH).between(batch_id - span, batch_id - 1))
+            rewrite_partitions(summed(earlier, batch_id - span), table, partition_keys(earlier, [BATCH]))
+        write_table(summed(batch, batch_id), table, rebalance=False)
+
+    prepare_table(increments.sparkSession, table, summed(increments, 0).schema, BATCH)
+    return start_batches(increments, add, options, "update")
+
 
-    return start_batches(dated, add, options, "update")
+def _sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counters = [name for name in rows.columns if name not in (*keys, BATCH)]
+    sums = [F.coalesce(F.sum(F.col(name).cast("long")), F.lit(0)).alias(name) for name in counters]
+    return rows.groupBy(*keys).agg(*sums)

@@ -1,50 +1,105 @@
-"""Keeping silver and gold at the latest version of every ride while corrections stream in."""
+"""Keeping silver and gold at the latest version of every ride while corrections stream in.
 
-from pyspark.sql import DataFrame
+Silver is cut into *slices* by day and start hour, so that a micro-batch costs what it changes: repeated and outdated
+messages touch no table, new rides are appended, and a correction rewrites only the slice that held the ride. Gold is
+merged from stored totals per slice, of which only those of the touched slices are computed again.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelog.functions.dates import day_key
 from ridelog.operators.cleaning import clean_rides
 from ridelog.operators.duplicates import MESSAGE_ORDER
-from ridelog.operators.summary import daily_summary
+from ridelog.operators.summary import ride_totals, summary_of_totals
+from ridelog.plans.layout import Layout
 from ridelog.schema import DAY, GOLD_SCHEMA
-from ridelog.sinks.tables import replace_partitions
-from ridelog.sources.tables import partition_keys, read_partitions
-from ridelog.streaming.runtime import StreamOptions, prepare_table, rows_before_batch, start_batches
+from ridelog.scratch import materialize
+from ridelog.sinks.changes import replace_versions
+from ridelog.sinks.tables import replace_partitions, rewrite_partitions
+from ridelog.sources.tables import PartitionKey, partition_filter, partition_keys, read_partitions
+from ridelog.streaming.runtime import StreamOptions, prepare_table, start_batches
 from ridelog.table import Table
 
+START_HOUR = "start_hour"
+SLICE = (DAY, START_HOUR)
+
+
+@dataclass(frozen=True)
+class FeedTables:
+    """The tables of the ride stream.
+
+    Attributes:
+        slice_hours: How many hours of start times share a slice. Keep it for as long as the tables. Narrow slices make
+            corrections cheap, and wide ones suit a thin feed, whose cost lies in the number of files.
+    """
+
+    silver: Table
+    totals: Table
+    gold: Table
+    slice_hours: int = 1
+
+    @classmethod
+    def of(cls, layout: Layout, slice_hours: int = 1) -> "FeedTables":
+        """The stream's tables in a layout, beside those of the batch job."""
+        by_day = [layout.table(role, [DAY]) for role in ("feed_totals", "feed_gold")]
+        return cls(layout.table("feed_silver", SLICE), *by_day, slice_hours)
+
 
 def start_ride_upsert(
-    messages: DataFrame, silver: Table, options: StreamOptions, gold: Table | None = None
+    messages: DataFrame, tables: FeedTables, options: StreamOptions, with_gold: bool = True
 ) -> StreamingQuery:
-    """Insert, update and remove rides in ``silver`` as messages arrive, and keep ``gold`` in step if it is given.
+    """Insert, update and remove rides in silver as messages arrive and, unless told not to, keep gold in step.
 
-    A ride counts by its latest message, and is absent while that message is incomplete. The stream's state holds this
-    message and the days that the ride has ever been on, so a correction finds the row to remove without a search, and
-    only those days are rewritten. Both tables must be partitioned by day.
+    A ride counts by its latest message, and is absent while that message is incomplete.
     """
     spark = messages.sparkSession
+    changes = _changed_rides(messages.withColumn(START_HOUR, _start_hour(tables.slice_hours)))
+    prepare_table(spark, tables.silver, clean_rides(changes.drop("slices")).schema, *SLICE)
+    if with_gold:
+        prepare_table(spark, tables.totals, ride_totals(spark.table(tables.silver.name), SLICE).schema, DAY)
+        prepare_table(spark, tables.gold, GOLD_SCHEMA, DAY)
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        if slices := partition_keys(changed.select(F.inline("slices")), SLICE):
+            versions = changed.select("ride_id", "message_id")
+            replace_versions(clean_rides(changed.drop("slices")), versions, tables.silver, slices)
+            if with_gold:
+                _refresh_gold(changed.sparkSession, tables, slices)
+
+    return start_batches(changes, upsert, options, "update")
+
+
+def _start_hour(slice_hours: int) -> Column:
+    """The first hour of the ride's slice, as text like every partition key. An unreadable hour counts as 0."""
+    hour = F.coalesce(F.substring("data_inicio", 12, 2).try_cast("int"), F.lit(0))
+    return (F.floor(F.pmod(hour, F.lit(24)) / slice_hours) * slice_hours).cast("string")
+
+
+def _changed_rides(messages: DataFrame) -> DataFrame:
+    """The rides whose latest message is new in this micro-batch, with it and the ``slices`` they have ever been in."""
     details = [name for name in messages.columns if name not in ("ride_id", *MESSAGE_ORDER)]
-    latest = (
-        messages.where(F.col("ride_id").isNotNull())
-        .groupBy("ride_id")
-        .agg(
-            F.max(F.struct(*MESSAGE_ORDER, *details)).alias("message"),
-            F.collect_set(day_key("data_inicio")).alias("days"),
-        )
-        .select("ride_id", "message.*", "days")
+    # Age falls from batch to batch, so of a message and its repeats the state keeps the one that came first.
+    aged = messages.where(F.col("ride_id").isNotNull()).withColumn("_age", -F.unix_micros(F.current_timestamp()))
+    rides = aged.groupBy("ride_id").agg(
+        F.max(F.struct(*MESSAGE_ORDER, "_age", *details)).alias("message"),
+        F.min("_age").alias("batch_age"),
+        F.collect_set(F.struct(day_key("data_inicio").alias(DAY), START_HOUR)).alias("slices"),
+    )
+    return rides.where("message._age = batch_age").select("ride_id", "message.*", "slices").drop("_age")
+
+
+def _refresh_gold(spark: SparkSession, tables: FeedTables, slices: Collection[PartitionKey]) -> None:
+    days = {key[:1] for key in slices}
+    untouched = ~partition_filter(SLICE, slices)
+    fresh = ride_totals(read_partitions(spark, tables.silver, slices), SLICE)
+    totals = materialize(
+        read_partitions(spark, tables.totals, days).where(untouched).unionByName(fresh), kept=F.count_if(untouched)
     )
-    prepare_table(spark, silver, clean_rides(latest.drop("days")).schema, DAY)
-    if gold:
-        prepare_table(spark, gold, GOLD_SCHEMA, DAY)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        days = partition_keys(changed.select(F.explode("days").alias(DAY)), [DAY])
-        kept = rows_before_batch(session, silver, days, batch_id, options).join(changed, "ride_id", "left_anti")
-        replace_partitions(kept.unionByName(clean_rides(changed.drop("days"))), silver, days)
-        if gold:
-            replace_partitions(daily_summary(read_partitions(session, silver, days)), gold, days)
-
-    return start_batches(latest, upsert, options, "update")
+    store = rewrite_partitions if totals.metrics["kept"] else replace_partitions
+    store(totals.rows, tables.totals, days)
+    replace_partitions(summary_of_totals(totals.rows), tables.gold, days)

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from ridelog import filesystem
 from ridelog.session import scan_settings, settings, unless_set
-from ridelog.sinks.catalog import ensure_table, recover_partitions
+from ridelog.sinks.catalog import recover_partitions
+from ridelog.sinks.tables import open_for_writing
 from ridelog.sources.tables import PartitionKey, read_partitions, read_table
 from ridelog.table import Table
 
@@ -82,7 +83,7 @@ def start_batches(
 def prepare_table(spark: SparkSession, table: Table, schema: StructType, *partition_by: str) -> None:
     """Check a job's table and have the catalog know all of it, whatever the job was doing when it last stopped."""
     table.require_partitioning(*partition_by)
-    if ensure_table(spark, table, schema):
+    if open_for_writing(spark, table, schema):
         recover_partitions(spark, table)
 
 

@@ -45,6 +45,8 @@ def layout(spark) -> Layout:
 @pytest.fixture(scope="session")
 def generated_data() -> Path:
     """The folder that holds the generated datasets in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

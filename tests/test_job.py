@@ -61,6 +61,14 @@ def test_bad_input_fails_in_bronze_and_changes_nothing(spark, loaded, tmp_path):
     assert stored_files(spark, loaded) == before
 
 
+def test_every_refused_file_is_stored_although_the_run_fails(spark, layout, tmp_path):
+    for number in range(12):
+        write_csv_file(tmp_path / f"{number}.csv", CSV_FILES[4])
+    with pytest.raises(StageError, match="12 file"):
+        run_job(spark, layout, str(tmp_path))
+    assert read_table(spark, layout.refused_files).count() == 12
+
+
 def test_no_stage_runs_after_a_failure(spark, layout):
     broken = JobOptions(transforms=[lambda rows: rows.select("no_such_column")])
     with pytest.raises(StageError, match="silver stage failed"):

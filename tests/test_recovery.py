@@ -1,11 +1,17 @@
 """Failed and retried tasks leave tables and counts right."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ridelog import filesystem
 from ridelog.scratch import materialize, materialize_as_parquet
-from ridelog.sinks.tables import write_table
+from ridelog.sinks import tables
+from ridelog.sinks.changes import replace_where, upsert_summary
+from ridelog.sinks.compaction import compact
+from ridelog.sinks.tables import append_once, write_table
 from ridelog.sources.tables import read_location, read_table
 from tests.compare import bag
 
@@ -38,8 +44,9 @@ def test_retried_tasks_are_measured_once(spark, store):
     assert stored.count == stored.rows.count() == ROWS
 
 
-def test_an_overwrite_that_fails_leaves_the_stored_days(spark, layout):
-    table = layout.table("kept", ["day"])
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_an_overwrite_that_fails_leaves_the_stored_rows(spark, layout, partition_by):
+    table = layout.table("kept", partition_by)
     write_table(spark.range(2).withColumn("day", F.lit("1")), table)
     with pytest.raises(Exception, match="task lost"):
         write_table(numbers(spark, failing_attempts=99), table, rebalance=False)
@@ -52,3 +59,58 @@ def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, layou
     spark.range(100, 101).write.parquet(f"{table.location}/_temporary/0/task_202401010000_0001_m_000000")
     write_table(spark.range(1, 2), table, "append")
     assert bag(read_table(spark, table)) == bag([(0,), (1,)])
+
+
+@contextmanager
+def killed_in(module, name: str, last_act):
+    """Expect the block to die in a function, of which only ``last_act`` gets done."""
+
+    def die(*arguments, **_named):
+        last_act(*arguments)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, name, die)
+        yield
+
+
+def on_two_days(spark, start: int, stop: int):
+    return spark.range(start, stop, numPartitions=2).withColumn("day", (F.col("id") % 2).cast("string"))
+
+
+@pytest.mark.parametrize("change", ["replace", "compact"])
+def test_a_rewrite_killed_between_deleting_and_renaming_loses_no_row(spark, layout, change):
+    table = layout.table("rewritten", ["day"])
+    for start in (0, 4):
+        write_table(on_two_days(spark, start, start + 4), table, "append")
+
+    def rewrite() -> None:
+        if change == "replace":
+            replace_where(on_two_days(spark, 0, 2), table, "id < 2")
+        else:
+            compact(spark, table)
+
+    with killed_in(tables, "_insert", lambda *_: tables._empty_partitions(spark, table, [("0",)])):
+        rewrite()
+    assert read_table(spark, table).count() == 4
+    rewrite()
+    assert bag(read_table(spark, table)) == bag(read_location(spark, table)) == bag(on_two_days(spark, 0, 8))
+
+
+def test_an_unpartitioned_table_killed_between_two_renames_loses_no_row(spark, layout):
+    table = layout.table("summary")
+    write_table(on_two_days(spark, 0, 8), table)
+    with killed_in(filesystem, "move", filesystem.move):
+        replace_where(on_two_days(spark, 0, 2), table, "id < 2")
+    upsert_summary(on_two_days(spark, 8, 9), table, ["id"])
+    assert bag(read_table(spark, table)) == bag(read_location(spark, table)) == bag(on_two_days(spark, 0, 9))
+
+
+def test_a_named_append_happens_once_however_often_it_is_tried(spark, layout):
+    table = layout.table("loaded", ["day"])
+    with killed_in(filesystem, "move", filesystem.move):
+        append_once(on_two_days(spark, 0, 4), table, "first")
+    for _ in range(2):
+        append_once(on_two_days(spark, 0, 4), table, "first")
+        append_once(on_two_days(spark, 4, 6), table, "second")
+    assert bag(read_table(spark, table)) == bag(on_two_days(spark, 0, 6))

@@ -1,22 +1,26 @@
 """Changing some days of silver and gold, and the records of numbered runs."""
 
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ridelog.errors import ValidationError
 from ridelog.operators.deliveries import summary_as_of
 from ridelog.operators.summary import daily_summary
-from ridelog.plans import records, refresh
-from ridelog.plans.job import StageReport
+from ridelog.plans import records, refresh, retention, withdrawal
+from ridelog.plans.job import JobOptions, StageReport, run_job
 from ridelog.plans.layout import read_gold, scratch_layout
+from ridelog.schema import MESSAGE_SCHEMA
 from ridelog.sinks.catalog import drop_table
 from ridelog.sinks.changes import replace_where
 from ridelog.sinks.tables import write_table
 from ridelog.sources.datasets import FEED, read_dataset
-from ridelog.sources.tables import read_table
+from ridelog.sources.tables import read_location, read_table
 from tests.compare import bag, counts_and_means
-from tests.samples import AFTER_FIRST, AFTER_SECOND, FIRST, SECOND, clean_frame, ride
+from tests.samples import AFTER_FIRST, AFTER_SECOND, FIRST, SECOND, clean_frame, message, raw_frame, ride
+from tests.test_recovery import killed_in
 
 
 @pytest.fixture(params=[False, True], ids=["gold by day", "compact gold"])
@@ -56,6 +60,53 @@ def test_a_retried_merge_adds_no_ride_twice(spark, layout, odd_data):
     assert counts_and_means(read_gold(spark, layout))["2024-03-10"] == (3, Decimal("5.33"))
 
 
+def test_later_merges_correct_move_and_remove_rides_without_opening_other_days(spark, loaded):
+    def merge(sent_at: str, *versions) -> int:
+        sent = [message(hash((sent_at, ride_id)), ride_id, sent_at, *details) for ride_id, *details in versions]
+        return refresh.merge_late_rides(spark.createDataFrame(sent, MESSAGE_SCHEMA), loaded)
+
+    # The file of 6 May is corrupted on purpose: opening it would fail.
+    next(Path(loaded.silver.location).glob("dt_refe=2024-05-06/part-*")).write_bytes(b"unreadable")
+    reported = [(1, "05-07-2024 10:00", "500"), (2, "05-08-2024 10:00", "7"), (3, "05-07-2024 11:00", "9")]
+    corrected = [(1, "05-07-2024 10:00", "6"), (2, "05-09-2024 10:00", "7"), (3, "05-07-2024 11:00", None)]
+    assert merge("2024-05-10", *reported) == 3
+    with killed_in(refresh, "rebuild_gold_days", lambda *_: None):
+        merge("2024-05-11", *corrected)
+    assert [merge("2024-05-11", *corrected), merge("2024-05-10", *reported)] == [0, 0]
+    expected = {"2024-05-06": (1, 1), "2024-05-07": (3, 4), "2024-05-09": (1, 7)}
+    assert counts_and_means(read_gold(spark, loaded)) == expected
+
+
+def test_archiving_that_stopped_is_finished_without_repeating_a_ride(spark, layout):
+    old, staying = [*FIRST[:1] * 2, ride("01-01-1970 00:00")], [*FIRST[1:3], ride("02-30-2020 08:00")]
+    refresh.refresh_days(clean_frame(spark, old + staying), layout)
+    untouched = set(Path(layout.silver.location).glob("dt_refe=2024-05-07/part-*"))
+    with killed_in(retention, "rewrite_partitions", lambda *_: None):
+        retention.archive_days(spark, layout, date(2000, 1, 1))
+    assert [retention.archive_days(spark, layout, date(2024, 5, 7)) for _ in range(2)] == [2, 0]
+    assert bag(read_table(spark, layout.archive)) == bag(clean_frame(spark, old))
+    for read in (read_table, read_location):
+        assert bag(read(spark, layout.silver)) == bag(clean_frame(spark, staying))
+    assert set(Path(layout.silver.location).glob("dt_refe=2024-05-07/part-*")) == untouched
+    assert refresh.find_stale_days(spark, layout).isEmpty()
+
+
+def test_deliveries_are_withdrawn_in_any_order_after_reruns_and_stops(spark, layout):
+    for batch_no, rides in [(None, FIRST), (1, SECOND), (1, SECOND), (2, [ride("05-07-2024 08:00", "30")])]:
+        run_job(spark, layout, raw_frame(spark, rides), options=JobOptions(withdrawable_as=batch_no))
+    with pytest.raises(ValidationError, match="later 2"):
+        withdrawal.deliver_days(clean_frame(spark, SECOND), layout, 1)
+    for table in (layout.delivered_days, layout.replaced_rides):
+        drop_table(spark, table.name)
+    with killed_in(withdrawal, "rebuild_gold_days", lambda *_: None):
+        withdrawal.withdraw(spark, layout, 1)
+    assert [withdrawal.withdraw(spark, layout, batch_no) for batch_no in (1, 1, 9)] == [1, 0, 0]
+    assert counts_and_means(read_gold(spark, layout)) == {"2024-05-06": (1, 1), "2024-05-07": (1, 30)}
+    assert withdrawal.withdraw(spark, layout, 2) == 1
+    assert counts_and_means(read_gold(spark, layout)) == AFTER_FIRST
+    assert bag(read_location(spark, layout.silver)) == bag(clean_frame(spark, FIRST))
+
+
 def test_the_shrink_guard_quarantines_what_it_holds_back(spark, layout):
     write_table(clean_frame(spark, [ride("05-06-2024 08:00")] * 3 + [ride("05-07-2024 08:00")] * 2), layout.silver)
     verdicts = refresh.refresh_unless_shrunk(clean_frame(spark, FIRST[:1] + SECOND), layout, refresh.ShrinkGuard(4))

@@ -1,14 +1,17 @@
 """Reading CSV exports and Parquet folders."""
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from ridelog.queries.exports import ARCHIVED_RECORDS_SQL
-from ridelog.schema import RIDE_COLUMNS
+from ridelog.schema import LINE_SCHEMA, RIDE_COLUMNS
 from ridelog.session import settings
 from ridelog.sinks.files import write_parquet
-from ridelog.sources.exports import read_exports
+from ridelog.sources.exports import PEEK_ABOVE_BYTES, archived_lines, parse_lines, read_exports
 from ridelog.sources.files import read_csv, read_parquet
+from ridelog.sources.literals import literal_rows
 from tests.compare import assert_matches_sql, bag
 from tests.samples import CSV_FILES, EXPORT, raw_frame, write_csv_file
 
@@ -62,3 +65,29 @@ def test_a_split_windows_file_loses_only_its_header(spark, tmp_path):
         rows = read_exports(spark, location).rows
         assert rows.rdd.getNumPartitions() > 4
         assert bag(rows.select("data_inicio", "categoria", "distancia", "proposito")) == bag(records)
+
+
+@pytest.mark.usefixtures("any_splits")
+@pytest.mark.parametrize("peek_above", [0, PEEK_ABOVE_BYTES])
+def test_files_and_lines_agree_on_tabs_marks_and_late_headers(spark, tmp_path, peek_above):
+    header, mark = "data_inicio;categoria;distancia;proposito", "\N{BYTE ORDER MARK}"
+    files = {
+        1: [mark + header, "\t", "first"],
+        2: ["\t", header, "refused"],
+        3: [mark, *[" "] * 300, header, "late", header],
+        4: [" "],
+    }
+    for file_id, lines in files.items():
+        write_csv_file(tmp_path / f"{file_id}.csv", lines)
+    archive = [(file_id, *line) for file_id, lines in files.items() for line in enumerate(lines, start=1)]
+    from_lines = parse_lines(archived_lines(literal_rows(spark, archive, LINE_SCHEMA)))
+    for delivery in (read_exports(spark, str(tmp_path), peek_above), from_lines):
+        assert sorted(row.data_inicio for row in delivery.rows.collect()) == ["data_inicio", "first", "late"]
+        assert (delivery.accepted_files, delivery.refused_files) == (2, 2)
+
+
+def test_a_large_file_is_read_only_up_to_its_header(spark, tmp_path):
+    # The archive is cut off on purpose, so reading it to its end would fail.
+    whole = gzip.compress(b"data_inicio;categoria;distancia;proposito\n" + b"a;b;c;d\n" * 5_000_000)
+    (tmp_path / "cut.csv.gz").write_bytes(whole[:-100])
+    assert read_exports(spark, str(tmp_path), peek_above=1000).accepted_files == 1

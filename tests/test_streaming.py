@@ -12,14 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from ridelog.queries import sql, streams
 from ridelog.queries.exports import ARCHIVED_RECORDS_SQL
 from ridelog.schema import BATCH_SCHEMA, DAY, MEASURES, MESSAGE_SCHEMA, RIDE_COLUMNS
+from ridelog.sinks.compaction import compact
+from ridelog.streaming import monitors
 from ridelog.streaming.deliveries import start_delivery_refresh
 from ridelog.streaming.exports import IngestTables, start_export_ingest
 from ridelog.streaming.messages import lane_tables, message_table, start_lane_routing, start_message_landing
-from ridelog.streaming.monitors import COUNT_DAY, count_table, start_place_demand, start_quality_monitor
-from ridelog.streaming.rides import start_ride_upsert
+from ridelog.streaming.monitors import count_table, read_counts, start_place_demand, start_quality_monitor
+from ridelog.streaming.rides import FeedTables, start_ride_upsert
 from ridelog.streaming.runtime import StreamOptions, current_rows, parquet_stream
 from tests import samples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, counts_and_means
 
 
 @dataclass
@@ -89,24 +91,57 @@ def test_lane_routing(spark, layout, odd_data, ordeal, feed):
 
 
 def test_ride_upsert_moves_a_ride_and_drops_its_emptied_day(spark, layout, odd_data, ordeal, feed):
-    ordeal.run_on_feed(lambda: start_ride_upsert(feed, layout.silver, ordeal.options, layout.gold))
-    silver = current_rows(spark, layout.silver).select("ride_id", "message_id", "sent_at", *RIDE_COLUMNS, DAY)
+    tables = FeedTables.of(layout)
+    ordeal.run_on_feed(lambda: start_ride_upsert(feed, tables, ordeal.options))
+    silver = current_rows(spark, tables.silver).select("ride_id", "message_id", "sent_at", *RIDE_COLUMNS, DAY)
     assert_matches_sql(silver, odd_data, streams.STREAM_RIDE_UPSERT_SQL)
-    assert_matches_sql(current_rows(spark, layout.gold).select(DAY, *MEASURES), odd_data, streams.STREAM_GOLD_DAILY_SQL)
+    assert_matches_sql(current_rows(spark, tables.gold).select(DAY, *MEASURES), odd_data, streams.STREAM_GOLD_DAILY_SQL)
+
+
+def test_a_micro_batch_rewrites_only_the_slice_that_it_corrects(spark, layout, ordeal, feed):
+    tables = FeedTables.of(layout)
+
+    def files_after(*messages) -> set[str]:
+        file = ordeal.inbox / f"{len(list(ordeal.inbox.iterdir()))}.parquet"
+        samples.write_parquet_rows(file, messages, samples.FEED_FIELDS)
+        start_ride_upsert(feed, tables, ordeal.options).awaitTermination()
+        return {str(path.relative_to(layout.root)) for path in Path(layout.root).rglob("part-*")}
+
+    first = [samples.message(n, n, "2024-05-06 12:00:00", f"05-06-2024 0{n}:00", "10") for n in (7, 8, 9)]
+    stored = files_after(*first)
+    outdated = samples.message(1, 8, "2024-05-06 11:00:00", "05-06-2024 07:30", "99")
+    assert files_after(*first, outdated) == stored
+
+    correction = samples.message(2, 8, "2024-05-06 13:00:00", "05-06-2024 08:00", "2")
+    changed = files_after(correction, samples.message(3, 3, "2024-05-06 13:00:00", "05-06-2024 09:30", "2"))
+    replaced = {file.rpartition("/")[0] for file in stored - changed if file.startswith("feed_silver")}
+    assert replaced == {"feed_silver/dt_refe=2024-05-06/start_hour=8"}
+    assert counts_and_means(current_rows(spark, tables.gold)) == {"2024-05-06": (4, 6)}
+
+
+def test_increments_are_folded_now_and_then(spark, layout, ordeal, monkeypatch):
+    monkeypatch.setattr(monitors, "FOLD_EVERY", 2)
+    for number in range(6):
+        sent = [samples.message(n, n, "2024-05-06 09:00:00", "05-06-2024 08:10") for n in (0, number)]
+        samples.write_parquet_rows(ordeal.inbox / f"{number}.parquet", sent, samples.FEED_FIELDS)
+    table, file_by_file = count_table(layout, "counts"), parquet_stream(spark, str(ordeal.inbox), MESSAGE_SCHEMA, 1)
+    start_place_demand(file_by_file, table, ordeal.options).awaitTermination()
+    assert [row.rides for row in read_counts(spark, table, monitors.DEMAND_KEYS).collect()] == [6, 6]
+    assert {row.batch_id: row.rides for row in current_rows(spark, table).collect()} == {0: 4, 4: 1, 5: 1}
 
 
 @pytest.mark.parametrize(
-    ("start", "expected"),
+    ("start", "keys", "expected"),
     [
-        (start_place_demand, streams.STREAM_PLACE_DEMAND_SQL),
-        (start_quality_monitor, streams.STREAM_QUALITY_MONITOR_SQL),
+        (start_place_demand, monitors.DEMAND_KEYS, streams.STREAM_PLACE_DEMAND_SQL),
+        (start_quality_monitor, monitors.QUALITY_KEYS, streams.STREAM_QUALITY_MONITOR_SQL),
     ],
     ids=["place_demand", "quality"],
 )
-def test_monitors_count_nothing_twice(spark, layout, odd_data, ordeal, feed, start, expected):
+def test_monitors_count_nothing_twice(spark, layout, odd_data, ordeal, feed, start, keys, expected):
     table = count_table(layout, "counts")
     ordeal.run_on_feed(lambda: start(feed, table, ordeal.options))
-    assert_matches_sql(current_rows(spark, table).drop(COUNT_DAY), odd_data, expected)
+    assert_matches_sql(read_counts(spark, table, keys), odd_data, expected)
 
 
 def test_the_newest_delivery_wins_though_it_comes_first_and_in_pieces(spark, layout, odd_data, ordeal):
@@ -130,3 +165,5 @@ def test_every_export_file_is_loaded_once(spark, layout, odd_data, ordeal):
     silver = current_rows(spark, tables.silver).select(*RIDE_COLUMNS, DAY)
     assert_matches_sql(silver, odd_data, "FROM " + sql.clean(f"({ARCHIVED_RECORDS_SQL})"))
     assert current_rows(spark, tables.refused_files).count() == 4
+    # Both loads brought rides of 2 January, one complete ride from each of the first three files.
+    assert compact(spark, tables.silver).where("dt_refe = '2024-01-02'").collect() == [("2024-01-02", 3, 2, 1)]
