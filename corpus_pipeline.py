@@ -4,17 +4,22 @@ A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before
 of the tables. Every stage but the last returns exactly the columns that it was given, extra ones included, and every
 stage turns no rows into no rows. Each result is stored before the next stage reads it, so a lost executor never costs
 more than part of one stage.
+
+As a script, this runs all stages and writes one file per shard: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.llm import queries
 from ridelog.llm.decontamination import drop_contaminated
 from ridelog.llm.language import filter_languages, train_language_model
 from ridelog.llm.mixing import mix_documents
-from ridelog.llm.sharding import shard_documents
+from ridelog.llm.sharding import shard_documents, write_shards
 from ridelog.llm.simhash import drop_near_duplicates
 from ridelog.scratch import new_folder
+from ridelog.session import build_session
 from ridelog.sources.datasets import read_dataset
 
 
@@ -74,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.tables), args.output)

@@ -144,13 +144,13 @@ def _with_best(prints: DataFrame, claim: Column, radius: int) -> DataFrame:
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts, WHITESPACE)
     # With one space between words, every shingle is a slice.
-    joined = b" ".join(words.data.split())
+    joined = words.joined()
     bounds = np.append(0, np.cumsum(words.ends - words.starts + 1))
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     owners, firsts = expand_ranges(words.first[:-1], words.first[:-1] + shingles)
     starts, stops = bounds[firsts], bounds[firsts + np.minimum(words.counts, shingle_words)[owners]] - 1
-    slices = zip(starts.tolist(), stops.tolist())
-    hashes = np.array([xxhash.xxh64_intdigest(joined[start:stop], _SEED) for start, stop in slices], "<u8")
+    slices = zip(memoryview(starts), memoryview(stops))
+    hashes = np.fromiter((xxhash.xxh64_intdigest(joined[start:stop], _SEED) for start, stop in slices), "<u8")
 
     # Counting each byte's 256 values per text, and then their bits, takes 8 passes over the hashes instead of 64.
     votes = [

@@ -18,6 +18,9 @@ from ridelog.scratch import materialize_as_parquet
 
 Learner = Callable[[pa.Array, np.ndarray], dict[str, np.ndarray]]
 
+# Multiples of this add up exactly, so a mean does not depend on the order in which tasks finish.
+_GRID = 2.0**-24
+
 
 def sample_examples(texts: DataFrame, labels: DataFrame, limit: int, crowding: Column | float = 1.0) -> DataFrame:
     """At most ``limit`` examples (``id``, ``label``, ``text``), one for each id.
@@ -64,4 +67,5 @@ class TrainingShards:
 
         schema = ", ".join(["feature bigint", *(f"{name} double" for name in values)])
         learned = self.examples.mapInArrow(learn_shard, schema)
-        return learned.groupBy("feature").agg(*[(F.sum(name) / self.count).alias(name) for name in values])
+        means = [(F.sum(F.rint(F.col(name) / _GRID)) * _GRID / self.count).alias(name) for name in values]
+        return learned.groupBy("feature").agg(*means)

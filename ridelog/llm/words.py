@@ -44,6 +44,13 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def joined(self) -> bytes:
+        """All words, each followed by exactly one space."""
+        data = np.frombuffer(self.data, np.uint8)
+        wanted = data != ord(" ")
+        wanted[self.ends] = True
+        return data[wanted].tobytes()
+
     def encode(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and the index of every word among them."""
         offsets = pa.py_buffer(np.append(self._edges, len(self.data)))
