@@ -135,4 +135,10 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    """The library's own setting, or else the threshold that the session's owner has given Spark, or else 32 MB."""
+    spark = rows.sparkSession
+    if own := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(own)
+    chosen = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() if chosen else 0
+    return threshold if threshold > 0 else _DEFAULT_BROADCAST_LIMIT

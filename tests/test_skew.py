@@ -38,6 +38,13 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how):
     assert len({row.task for row in rows if row.key == 0}) >= 4
 
 
+@pytest.mark.parametrize(("threshold", "salted"), [("1k", True), ("1m", False), ("-1", False)])
+def test_the_sessions_own_threshold_limits_broadcasts(spark, skewed, threshold, salted):
+    lookup = materialize(spark.range(1000).toDF("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert ("_salt" in join_lookup(skewed, lookup, ["key"])._jdf.queryExecution().toString()) == salted
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, layout):
     table = layout.table("hot", ["day"])
     numbers = spark.range(0, 30_000, numPartitions=8)
