@@ -144,11 +144,12 @@ def _learn_shard(ftrl: Ftrl, state: pa.Table, texts: pa.Array, labels: np.ndarra
             gradient = (_logistic(weights.sum()) - label) * (ftrl.toxic_weight if label else 1)
             root[present] = new_root = np.sqrt(old_root**2 + gradient**2)
             z[present] = old_z + gradient - (new_root - old_root) / ftrl.alpha * weights
-    absent = _find(known, features) < 0
+    # Most features barely move, and are left out here instead of after the shuffle.
+    sent, absent = (slots >= 0) | (np.abs(z) > ftrl.l1 * _PROMISING_SHARE), _find(known, features) < 0
     return {
-        "feature": np.concatenate([features, known[absent]]),
-        "z": np.concatenate([z, known_z[absent]]),
-        "root": np.concatenate([root, known_root[absent]]),
+        "feature": np.concatenate([features[sent], known[absent]]),
+        "z": np.concatenate([z[sent], known_z[absent]]),
+        "root": np.concatenate([root[sent], known_root[absent]]),
     }
 
 
