@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents in which one language has at least half of the words, by a model learned from ``lang``.
 
     Texts that are null or have no letter go. A document whose own ``lang`` is null is judged like any other, and so are
-    repeated rows. If no document has a ``lang``, there is nothing to judge by and all stay.
+    repeated rows. If no document has a ``lang``, there is nothing to learn from and all stay.
     """
     model = train_language_model(docs)
     return filter_languages(docs, model) if model.languages else docs

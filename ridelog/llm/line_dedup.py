@@ -9,6 +9,7 @@ A line's key is the line without outer ASCII whitespace and with A-Z in lower ca
 """
 
 import re
+import secrets
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -42,17 +43,18 @@ class Run(NamedTuple):
     last: int
     level: int
     buckets: int
+    attempt: int
 
     @property
     def name(self) -> str:
-        return "batches-{}-{}-level-{}-buckets-{}".format(*self)
+        return "batches-{}-{}-level-{}-buckets-{}-attempt-{}".format(*self)
 
 
 class LineIndex:
     """The runs in a folder on shared storage. They are found again by their names, so any later session can go on.
 
-    One job at a time may add to an index. A run counts once its folder is complete. Runs that have been compacted are
-    ignored but not deleted; ``runs`` lists those that are still needed.
+    One job at a time may add to an index. A run counts once its folder is complete. Incomplete and compacted runs
+    are ignored but not deleted; ``runs`` lists those that are still needed.
 
     Args:
         buckets: The files of each run, by default the session's shuffle partitions. An existing index keeps its own.
@@ -89,30 +91,31 @@ class LineIndex:
 
     def admit(self, lines: DataFrame, batch_no: int) -> DataFrame:
         """Store and return the batch's run: the hashes that no earlier run has, each with its smallest ``owner``."""
-        own, runs = Run(batch_no, batch_no, 0, self._buckets), self.runs()
-        if own not in runs[-1:]:
-            if batch_no <= max((run.last for run in runs), default=-1):
-                raise ValidationError(f"batch {batch_no} does not follow the batches that the index holds")
-            self._compact()
-            # Each task first reduces its own lines, so a line that most documents have is shuffled once per task.
-            owners = lines.groupBy(*_HASH).agg(F.min("owner").alias("owner")).repartition(self._buckets, *_HASH)
-            for run in self.runs():
-                owners = owners.join(self._read_sorted(run).hint("merge"), _HASH, "left_anti")
-            self._write(owners, own)
-        return self._read(own)
+        runs = self.runs()
+        if runs and runs[-1].first == runs[-1].last == batch_no:
+            return self._read(runs[-1])
+        if batch_no <= max((run.last for run in runs), default=-1):
+            raise ValidationError(f"batch {batch_no} does not follow the batches that the index holds")
+        self._compact()
+        # Each task first reduces its own lines, so a line that most documents have is shuffled once per task.
+        owners = lines.groupBy(*_HASH).agg(F.min("owner").alias("owner")).repartition(self._buckets, *_HASH)
+        for run in self.runs():
+            owners = owners.join(self._read_sorted(run).hint("merge"), _HASH, "left_anti")
+        return self._read(self._write(owners, batch_no, batch_no, level=0))
 
     def _compact(self) -> None:
         while len(newest := self.runs()[-self._fan_in :]) == self._fan_in and newest[0].level == newest[-1].level:
             merged = self._read(*newest).repartition(self._buckets, *_HASH)
-            self._write(merged, Run(newest[0].first, newest[-1].last, newest[0].level + 1, self._buckets))
+            self._write(merged, newest[0].first, newest[-1].last, newest[0].level + 1)
 
-    def _write(self, hashes: DataFrame, run: Run) -> None:
+    def _write(self, hashes: DataFrame, first: int, last: int, level: int) -> Run:
         # Spark knows of buckets only through its catalog. The tables are external, so dropping one leaves its files.
-        table = unique_name()
+        run, table = Run(first, last, level, self._buckets, secrets.randbits(48)), unique_name()
         writer = hashes.write.format("parquet").bucketBy(run.buckets, *_HASH).sortBy(*_HASH)
         with settings(self._spark, _SORTED_SCANS):
-            writer.saveAsTable(table, mode="overwrite", path=f"{self._folder}/{run.name}")
+            writer.saveAsTable(table, path=f"{self._folder}/{run.name}")
         self._spark.sql(f"DROP TABLE {table}")
+        return run
 
     def _read(self, *runs: Run) -> DataFrame:
         return self._spark.read.schema(_RUN_SCHEMA).parquet(*[f"{self._folder}/{run.name}" for run in runs])

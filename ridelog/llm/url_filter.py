@@ -45,7 +45,7 @@ def filter_urls(
     url_col: str = "url",
     label_col: str | None = None,
 ) -> DataFrame:
-    """Judge every row's URL. This adds six columns, or replaces those of the same names:
+    """Decide on every row's URL. This adds six columns, or replaces those of the same names:
 
     - ``host``: from the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and ``path``: from there up
       to ``?`` or ``#``. Both are empty if the URL is null or lacks ``://``.

@@ -61,7 +61,7 @@ def test_a_template_may_trim_texts_and_leave_turns_out():
     assert [span[-1] for span in located["spans"]] == [False, False, True]
 
 
-def test_a_long_conversation_is_formatted_in_parts(spark):
+def test_a_long_conversation_is_formatted_in_parts(spark, no_broadcast):
     turns = [(("user", "assistant")[number % 2], f"<|turn {number}") for number in range(30)]
     rows = [(7, 100 * number, *turn) for number, turn in enumerate(turns)] + [(8, 0, "user", "hi")]
     table = stored(spark.createDataFrame(rows, TURN_SCHEMA).repartition(3))

@@ -43,7 +43,7 @@ def test_batches_are_compacted_found_again_and_replayed(spark, tmp_path):
     for number, expected in enumerate(brute_force(rows)):
         index, batch = LineIndex(spark, folder, buckets=2 + number, fan_in=2), documents(spark, [rows[number]], 1)
         assert index.add(batch, number).select(*RESULT).collect() == [expected]
-    assert index.runs() == [(0, 3, 2, 2), (4, 4, 0, 2)]
+    assert [run[:4] for run in index.runs()] == [(0, 3, 2, 2), (4, 4, 0, 2)]
     assert index.add(batch, 4).select(*RESULT).collect() == [expected]
 
     # As if the last batch had stopped before its run was complete.
