@@ -114,7 +114,13 @@ def run_job(
     chosen = names[_position(first, names) : _position(names[-1] if last is None else last, names) + 1]
     if not chosen:
         raise ValidationError(f"stage {first} comes after stage {last}")
-    return [_run(spark, layout, name, stages[name]) for name in chosen]
+    reports = {}
+    for name in chosen:
+        reports[name] = _run(spark, layout, name, stages[name])
+        if name == "silver":
+            read = reports["bronze"].table_rows if "bronze" in reports else count_rows(spark, layout.bronze)
+            log.info("silver: read %d rows and kept %d", read, reports[name].rows_written)
+    return list(reports.values())
 
 
 def run_stage(
@@ -168,7 +174,7 @@ def _write_bronze(spark: SparkSession, layout: Layout, source: Source | None, op
         refusals = f"see table {layout.refused_files.name}: {delivery.describe_refusals()}"
         raise ValidationError(f"no file at {source} has the required columns; {refusals}")
     if delivery.refused_files:
-        log.warning("%d file(s) refused; see table %s", delivery.refused_files, layout.refused_files.name)
+        log.warning("see table %s: %s", layout.refused_files.name, delivery.describe_refusals())
     return write_table(delivery.rows, layout.bronze)
 
 

@@ -32,13 +32,20 @@ def clean(raw: str) -> str:
     FROM {raw} WHERE {COMPLETE})"""
 
 
-def summary(rides: str, keys: str = "dt_refe", count_type: str = "INTEGER", meeting: str = "reunião") -> str:
+def summary(
+    rides: str,
+    keys: str = "dt_refe",
+    count_type: str = "INTEGER",
+    meeting: str = "reunião",
+    business: str = "negocio",
+    personal: str = "pessoal",
+) -> str:
     """A query with the eight summary measures per key. The mean is rounded in whole numbers, so it is exact."""
     return f"""
 SELECT {keys},
     count(*)::{count_type} AS qt_corr,
-    count(*) FILTER (categoria = 'negocio')::{count_type} AS qt_corr_neg,
-    count(*) FILTER (categoria = 'pessoal')::{count_type} AS qt_corr_pess,
+    count(*) FILTER (categoria = '{business}')::{count_type} AS qt_corr_neg,
+    count(*) FILTER (categoria = '{personal}')::{count_type} AS qt_corr_pess,
     TRY_CAST(round(max(distance), 2) AS DECIMAL(17, 2)) AS vl_max_dist,
     TRY_CAST(round(min(distance), 2) AS DECIMAL(17, 2)) AS vl_min_dist,
     TRY_CAST((sign(sum(millionths)) * ((abs(sum(millionths)) + 5000 * count(distance))

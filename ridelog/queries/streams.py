@@ -22,6 +22,9 @@ from ridelog.streaming.monitors import (
 from ridelog.streaming.rides import FeedTables, start_ride_upsert
 from ridelog.streaming.runtime import current_rows, parquet_stream
 
+# Catching up takes few micro-batches and so rewrites little, which favours fewer and wider slices than a live job has.
+SLICE_HOURS = 4
+
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's bronze table: every message exactly once."""
@@ -52,7 +55,7 @@ SELECT message_id,
 FROM timed"""
 
 
-def stream_ride_upsert(spark: SparkSession, data_dir: str, slice_hours: int = 4) -> DataFrame:
+def stream_ride_upsert(spark: SparkSession, data_dir: str, slice_hours: int = SLICE_HOURS) -> DataFrame:
     """The feed's silver table: the latest version of every ride, unless that version is incomplete."""
     tables = FeedTables.of(scratch_layout(spark), slice_hours)
     catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), tables, with_gold=False))
@@ -62,7 +65,7 @@ def stream_ride_upsert(spark: SparkSession, data_dir: str, slice_hours: int = 4)
 STREAM_RIDE_UPSERT_SQL = f"SELECT ride_id, message_id, sent_at, {sql.RIDE_COLUMNS}, dt_refe FROM {sql.FEED_RIDES}"
 
 
-def stream_gold_daily(spark: SparkSession, data_dir: str, slice_hours: int = 4) -> DataFrame:
+def stream_gold_daily(spark: SparkSession, data_dir: str, slice_hours: int = SLICE_HOURS) -> DataFrame:
     """The feed's gold table: the daily summary over the latest version of every ride."""
     tables = FeedTables.of(scratch_layout(spark), slice_hours)
     catch_up(spark, partial(start_ride_upsert, _feed(spark, data_dir), tables))

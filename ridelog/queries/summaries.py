@@ -46,7 +46,8 @@ _FARES = f"""(
     FROM {sql.clean("ride_export_v2")})"""
 
 SUMMARY_OF_NAMED_COLUMNS_SQL = f"""
-FROM ({sql.summary(_FARES)}) AS fares(dt_corrida, qt_corr, {", ".join(_FARE_MEASURES.values())})"""
+FROM ({sql.summary(_FARES, business="cartão", personal="faturado", meeting=BUSINESS)})
+    AS fares(dt_corrida, qt_corr, {", ".join(_FARE_MEASURES.values())})"""
 
 
 def gold_daily_summary_text_order(spark: SparkSession, data_dir: str) -> DataFrame:

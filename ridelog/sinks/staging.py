@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from ridelog import filesystem
+from ridelog.scratch import unique_name
 from ridelog.table import Table
 
 
@@ -21,9 +22,14 @@ class Staging:
     name: str
 
     @classmethod
-    def marked(cls, spark: SparkSession, table: Table, step: str) -> list["Staging"]:
-        """All changes to the table that have reached the step."""
-        markers = filesystem.find(spark, _root(table), f"*/_{step}")
+    def new(cls, spark: SparkSession, table: Table, kind: str) -> "Staging":
+        """A folder that no other attempt at a change uses."""
+        return cls(spark, table, f"{kind}-{unique_name()}")
+
+    @classmethod
+    def marked(cls, spark: SparkSession, table: Table, kind: str, step: str) -> list["Staging"]:
+        """The changes of one kind that have reached the step."""
+        markers = filesystem.find(spark, _root(table), f"{kind}-*/_{step}")
         return [cls(spark, table, marker.split("/")[-2]) for marker in markers]
 
     @property

@@ -7,7 +7,7 @@ staged first, and if it is killed while they are being swapped, the next write t
 import json
 import secrets
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from ridelog import filesystem
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.scratch import unique_name
 from ridelog.session import input_bytes, scan_settings, settings, unless_set
 from ridelog.sinks.catalog import ensure_table, recover_partitions, widen_table
 from ridelog.sinks.staging import Staging
@@ -49,7 +48,7 @@ _PARTITIONED_INSERT = {
 def open_for_writing(spark: SparkSession, table: Table, schema: StructType) -> bool:
     """Register the table if need be, finish any rewrite that a killed run has staged, and tell whether it existed."""
     existed = ensure_table(spark, table, schema)
-    unfinished = Staging.marked(spark, table, "pending")
+    unfinished = Staging.marked(spark, table, "rewrite", "pending")
     for staging in unfinished:
         _swap_in(staging)
     return existed or bool(unfinished)
@@ -84,22 +83,19 @@ def write_table(rows: DataFrame, table: Table, mode: str = "overwrite", rebalanc
     return _insert_measured(arranged, table, mode == "overwrite", F.count("*"))
 
 
-def append_once(rows: DataFrame, table: Table, name: str) -> None:
-    """Append rows to a partitioned table exactly once, however often and however far this is tried under one name."""
+def append_once(rows: DataFrame, table: Table, load_no: int) -> None:
+    """Append rows to a partitioned table exactly once, however often and however far this is tried under one number."""
+    spark, kind = rows.sparkSession, f"load-{load_no}"
     _open_partitioned(rows, table)
-    staging = Staging(rows.sparkSession, table, name)
-    if staging.has("written"):
-        staging.publish()
+    if earlier := Staging.marked(spark, table, kind, "written"):
+        earlier[0].publish()
     else:
-        # The folder of an attempt that failed is written over, but it is not this run's to remove.
-        fresh = not filesystem.exists(staging.spark, staging.rows)
-        with filesystem.working_folder(staging.spark, staging.rows) if fresh else nullcontext():
-            with _write_settings(rows, table):
-                arranged = _rebalanced(_in_table_columns(rows, table), table)
-                arranged.write.parquet(staging.rows, mode="overwrite", partitionBy=list(table.partition_by))
+        staging, arranged = Staging.new(spark, table, kind), _rebalanced(_in_table_columns(rows, table), table)
+        with filesystem.working_folder(spark, staging.rows), _write_settings(rows, table):
+            arranged.write.parquet(staging.rows, mode="append", partitionBy=list(table.partition_by))
             staging.mark("written")
             staging.publish()
-    recover_partitions(staging.spark, table)
+    recover_partitions(spark, table)
 
 
 def replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
@@ -124,7 +120,7 @@ def rewrite_files(rows: DataFrame, table: Table, tasks: int) -> None:
 
 
 def _rewrite(rows: DataFrame, table: Table, keys: Collection[PartitionKey], tasks: int = 0) -> None:
-    staging = Staging(rows.sparkSession, table, unique_name())
+    staging = Staging.new(rows.sparkSession, table, "rewrite")
     # The staged files of an unpartitioned table become its own. Partitions are written from theirs.
     staged = rows if table.partition_by else _in_table_columns(rows, table)
     with filesystem.working_folder(staging.spark, staging.folder):

@@ -8,9 +8,9 @@ from ridelog.operators.cleaning import clean_rides
 from ridelog.operators.ranking import top_per_group
 from ridelog.operators.summary import daily_summary
 from ridelog.schema import DAY
-from ridelog.sinks.tables import write_table
-from ridelog.sources.tables import partition_keys
-from ridelog.streaming.runtime import StreamOptions, prepare_table, rows_before_batch, start_batches
+from ridelog.sinks.tables import rewrite_partitions
+from ridelog.sources.tables import partition_keys, read_partitions
+from ridelog.streaming.runtime import StreamOptions, prepare_table, start_batches
 from ridelog.table import Table
 
 
@@ -22,10 +22,11 @@ def start_delivery_refresh(batches: DataFrame, gold: Table, options: StreamOptio
     summaries = daily_summary(clean_rides(batches), also_by=["batch_no"])
     prepare_table(batches.sparkSession, gold, summaries.schema, DAY)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        stored = rows_before_batch(changed.sparkSession, gold, partition_keys(changed, [DAY]), batch_id, options)
-        # Within one delivery, the summary with more rides has seen more of its pieces.
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        days = partition_keys(changed, [DAY])
+        stored = read_partitions(changed.sparkSession, gold, days)
+        # Within one delivery, the summary with more rides has seen more of its pieces. A replay chooses alike.
         newest = top_per_group(changed.unionByName(stored), [DAY], [F.desc("batch_no"), F.desc("qt_corr")], 1)
-        write_table(newest, gold)
+        rewrite_partitions(newest, gold, days)
 
     return start_batches(summaries, publish, options, "update")

@@ -70,7 +70,7 @@ def start_export_ingest(
             write_table(delivery.refused.withColumn(LOAD, load_id), tables.refused_files)
         write_table(delivery.rows.withColumn(LOAD, load_id), tables.bronze, rebalance=False)
         loaded = read_partitions(text.sparkSession, tables.bronze, [(batch_id,)]).drop(LOAD)
-        append_once(clean_rides(loaded), tables.silver, f"load-{batch_id}")
+        append_once(clean_rides(loaded), tables.silver, batch_id)
 
     text = spark.readStream.option("maxBytesPerTrigger", max_bytes).text(folder, recursiveFileLookup=True)
     return start_batches(with_origin(text), load, options)

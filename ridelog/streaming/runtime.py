@@ -1,6 +1,6 @@
-"""What all streaming jobs share: file sources, triggers, state settings and writes that survive a replay."""
+"""What all streaming jobs share: file sources, triggers, state settings and the opening of their tables."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridelog import filesystem
 from ridelog.session import scan_settings, settings, unless_set
 from ridelog.sinks.catalog import recover_partitions
 from ridelog.sinks.tables import open_for_writing
-from ridelog.sources.tables import PartitionKey, read_partitions, read_table
+from ridelog.sources.tables import read_table
 from ridelog.table import Table
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -87,23 +86,6 @@ def prepare_table(spark: SparkSession, table: Table, schema: StructType, *partit
         recover_partitions(spark, table)
 
 
-def rows_before_batch(
-    spark: SparkSession, table: Table, keys: Collection[PartitionKey], batch_id: int, options: StreamOptions
-) -> DataFrame:
-    """The given partitions as they were before the micro-batch first ran. A job may call this once per micro-batch.
-
-    The rows are copied beside the checkpoint before the table is touched. A replayed batch starts from that copy and
-    not from a table that it may have changed in part or in full, so it writes the same result again.
-    """
-    stored = read_partitions(spark, table, keys)
-    copy = f"{options.checkpoint}/before_batch"
-    marker = f"{copy}/_complete_for_{batch_id}"
-    if not filesystem.exists(spark, marker):
-        stored.write.parquet(copy, mode="overwrite")
-        filesystem.make_folder(spark, marker)
-    return spark.read.schema(stored.schema).parquet(copy)
-
-
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of the columns, once, in the micro-batch that first has it. Needs ``update`` mode.
 

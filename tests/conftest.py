@@ -10,8 +10,11 @@ from ridelog.plans.layout import Layout, scratch_layout
 from ridelog.session import build_session
 from tests import samples
 
-# Tests run many short jobs, for which the optimising compiler costs more than it gains.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests run many short jobs, for which the optimising compiler costs more than it gains. Without its native library,
+# Hadoop also starts a process for every file that it writes.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",  # It slows down every compilation of generated code.
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",

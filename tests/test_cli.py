@@ -110,3 +110,13 @@ def test_help_tells_what_each_report_is_for(capsys):
         main(["report", "--help"])
     shown = capsys.readouterr().out
     assert all(name in shown and report.purpose in shown for name, report in REPORTS.items())
+
+
+def test_withdrawing_and_archiving(shell):
+    assert shell.status("run", "--input", shell.export(FIRST)) == 0
+    assert shell.status("run", "--input", shell.export(SECOND), "--withdrawable") == 1
+    assert shell.status("run", "--input", shell.export(SECOND), "--withdrawable", "--run-no", "1") == 0
+    assert shell.status("withdraw", "--run-no", "1") == 0
+    assert shell.status("archive", "--before", "2024-05-07") == 0
+    assert shell.result("sql", "SELECT DISTINCT dt_refe FROM silver").collect() == [("2024-05-07",)]
+    assert shell.status("verify") == 0 and shell.gold() == AFTER_FIRST

@@ -44,8 +44,9 @@ def test_a_stopped_run_resumes_from_the_stored_files_alone(spark, layout):
     assert counts_and_means(read_gold(spark, layout)) == AFTER_SECOND
 
 
-def test_bad_input_fails_in_bronze_and_changes_nothing(spark, loaded, tmp_path):
-    before = stored_files(spark, loaded)
+def test_bad_input_fails_in_bronze_and_changes_no_layer(spark, layout, tmp_path):
+    run_job(spark, layout, raw_frame(spark, FIRST))
+    before = stored_files(spark, layout)
     attempts = [
         (str(tmp_path / "absent"), AnalysisException, "PATH_NOT_FOUND"),
         (raw_frame(spark, SECOND).drop("proposito"), ValidationError, "proposito"),
@@ -54,11 +55,11 @@ def test_bad_input_fails_in_bronze_and_changes_nothing(spark, loaded, tmp_path):
     ]
     for source, cause, text in attempts:
         with pytest.raises(StageError, match=text) as failure:
-            run_job(spark, loaded, source)
+            run_job(spark, layout, source)
         assert failure.value.stage == "bronze" and isinstance(failure.value.__cause__, cause)
     with pytest.raises(UnknownStageError, match="platinum"):
-        run_job(spark, loaded, raw_frame(spark, SECOND), last="platinum")
-    assert stored_files(spark, loaded) == before
+        run_job(spark, layout, raw_frame(spark, SECOND), last="platinum")
+    assert stored_files(spark, layout) == before
 
 
 def test_every_refused_file_is_stored_although_the_run_fails(spark, layout, tmp_path):

@@ -106,11 +106,11 @@ def test_an_unpartitioned_table_killed_between_two_renames_loses_no_row(spark, l
     assert bag(read_table(spark, table)) == bag(read_location(spark, table)) == bag(on_two_days(spark, 0, 9))
 
 
-def test_a_named_append_happens_once_however_often_it_is_tried(spark, layout):
+def test_a_numbered_append_happens_once_however_often_it_is_tried(spark, layout):
     table = layout.table("loaded", ["day"])
     with killed_in(filesystem, "move", filesystem.move):
-        append_once(on_two_days(spark, 0, 4), table, "first")
+        append_once(on_two_days(spark, 0, 4), table, 1)
     for _ in range(2):
-        append_once(on_two_days(spark, 0, 4), table, "first")
-        append_once(on_two_days(spark, 4, 6), table, "second")
+        append_once(on_two_days(spark, 0, 4), table, 1)
+        append_once(on_two_days(spark, 4, 6), table, 10)
     assert bag(read_table(spark, table)) == bag(on_two_days(spark, 0, 6))
