@@ -44,6 +44,7 @@ class CrfTraining:
         max_examples: The most labelled documents to learn from, chosen by a hash of their ids and evenly by language.
         lexicon_size: The most pairs of word and language in the lexicon, commonest first.
         longest_run: A spliced sentence switches documents after 1 to this many words.
+        longest_word: Words of more bytes, such as gene sequences, are not learned from. They are still labelled.
         epochs: How often the shards' results are averaged.
         steps: The updates that a task makes in each epoch.
         rate: The size of a weight's first update.
@@ -53,6 +54,7 @@ class CrfTraining:
     max_examples: int = 5_000
     lexicon_size: int = 20_000
     longest_run: int = 24
+    longest_word: int = 1024
     epochs: int = 2
     steps: int = 60
     rate: float = 0.2
@@ -203,7 +205,9 @@ def _learn_shard(
     squares = np.ones_like(parameters)
     transition_columns = _FEATURES + np.arange(len(model.languages))
     for _ in range(training.steps if len(words) else 0):
-        chosen, begins = _splice(words, training.longest_run, random)
+        chosen, begins = _splice(words, training, random)
+        if not len(chosen):
+            continue
         distinct, word_slots = np.unique(codes[chosen], return_inverse=True)
         owners, features = _features(vocabulary.take(distinct), model.lexicon)
         scores = _sum_by(owners, parameters.take(features, axis=1), len(distinct)).take(word_slots, axis=1)
@@ -222,10 +226,11 @@ def _learn_shard(
     return {"feature": np.flatnonzero(changes), "change": changes[changes != 0].astype(float)}
 
 
-def _splice(words: Words, longest_run: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _splice(words: Words, training: CrfTraining, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the words of some code-switched sentences, and which of these words begin a sentence."""
     texts = random.choice(np.flatnonzero(words.counts), _RUNS_PER_STEP)
     starts = random.integers(words.first[texts], words.first[texts + 1])
-    stops = np.minimum(starts + random.integers(1, longest_run + 1, len(texts)), words.first[texts + 1])
+    stops = np.minimum(starts + random.integers(1, training.longest_run + 1, len(texts)), words.first[texts + 1])
     runs, chosen = expand_ranges(starts, stops)
-    return chosen, is_first(runs // _RUNS_PER_CHAIN)
+    ordinary = words.ends[chosen] - words.starts[chosen] <= training.longest_word
+    return chosen[ordinary], is_first(runs[ordinary] // _RUNS_PER_CHAIN)

@@ -93,6 +93,12 @@ def test_awkward_rows(awkward):
     assert_keeps_own_columns(rows, "score")
 
 
+def test_an_endless_word_is_labelled_but_not_learned_from(spark, model):
+    docs = documents(spark, [(1, "ver" * 300_000, "aa"), (2, "ka" * 300_000, "bb")])
+    assert not train_language_model(docs).parameters.any()
+    assert dict(identify_languages(docs, model).select("doc_id", "lang_pred").collect()) == {1: "bb", 2: "aa"}
+
+
 def test_no_rows_and_too_many_languages(spark, no_documents):
     empty = train_language_model(no_documents)
     assert identify_languages(no_documents, empty).collect() == []
