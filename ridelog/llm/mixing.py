@@ -4,7 +4,8 @@ A *schedule* gives a source's weight at evenly spaced moments from the start of
 straight lines between them; a single weight is a constant. The area under the schedule decides the source's share of
 all words. The area up to a moment, scaled to that share, is the source's demand by then. A source's documents are
 laid end to end in a seeded order, epoch after epoch, and each one's *position* is the moment at which the demand
-reaches its middle. Sorted by position, the documents follow all schedules at once.
+reaches its middle. Sorted by position, the documents follow all schedules at once. Where the next document would
+overshoot the source's target, shorter ones from the rest of that epoch fill the gap.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,11 +19,14 @@ from ridelog.llm.batches import describe_texts
 from ridelog.llm.prefix_sums import prefix_sums
 from ridelog.llm.rows import ADDRESS, field, pack_with_address, unpack
 from ridelog.llm.words import WHITESPACE, Words
-from ridelog.operators.skew import join_lookup, join_unique
+from ridelog.operators.skew import LookupJoin, join_unique
 from ridelog.scratch import materialize_as_parquet
 
 Schedule = Sequence[float]
 
+# A text has fewer than 2^30 words, so sizes fall into at most 480 classes.
+_CLASSES_PER_DOUBLING = 16
+
 
 @dataclass(frozen=True)
 class Curriculum:
@@ -66,7 +70,8 @@ def plan_mix(
 
     ``size`` counts the runs of characters between ASCII whitespace. ``target`` is the number of words due to the
     document's source, and ``taken`` is what the mix takes of the document: its size for each of its ``positions``.
-    Documents are taken whole, so a source misses its target by at most half of its largest document.
+    Documents are taken whole, and those of one source equally often, give or take once. A source with short documents
+    meets its target to a few words, and none misses it by more than half of its largest document.
 
     Null is a source like any other. A null or empty text has size 0 and is never taken. Repeated rows are separate
     documents. The result does not depend on the order or partitioning of the rows. Other columns are not read.
@@ -117,17 +122,55 @@ def _measures(doc_id: Column, text: Column, source: Column) -> list[Column]:
 
 def _plan(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Add ``source_size``, ``target`` and ``positions``."""
-    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
+    size, target = F.col("size"), F.col("target")
     order = ["source", F.xxhash64(F.lit(curriculum.seed), "id"), "id", "size"]
     laid, totals = prefix_sums(sized, order, offset=size)
     sources = laid.groupBy("source").agg(F.sum(size).alias("source_size"), F.min("offset").alias("source_offset"))
-    targets = _share_out(sources, curriculum, budget=totals["offset"] * float(curriculum.budget))
-    planned = join_lookup(laid, materialize_as_parquet(targets), ["source"])
+    targets = materialize_as_parquet(_share_out(sources, curriculum, totals["offset"] * float(curriculum.budget)))
+    by_source = LookupJoin(laid, ["source"])
+    fillers = _fill_gaps(by_source.join(targets), curriculum.max_epochs)
+    planned = by_source.join(materialize_as_parquet(targets.rows.join(fillers, "source", "left")))
+
+    as_filler = F.when(size > 0, F.try_element_at("fillers", "offset"))
+    starts = F.array_compact(F.array_append(_fitting_starts(curriculum.max_epochs), as_filler))
+    return planned.withColumn("positions", F.transform(starts, lambda start: _moment((start + size / 2) / target)))
+
+
+def _fitting_starts(max_epochs: int) -> Column:
+    """After how many words of its source the document starts, for each epoch in which it ends within the target."""
+    size, first = F.col("size"), F.col("offset") - F.col("source_offset")
+    starts = F.array(*[first + F.col("source_size") * epoch for epoch in range(max_epochs)])
+    return F.filter(starts, lambda start: (size > 0) & (start + size <= F.col("target")))
 
-    middle = F.col("offset") - F.col("source_offset") + size / 2
-    middles = F.array(*[middle + source_size * epoch for epoch in range(curriculum.max_epochs)])
-    demanded = F.filter(middles, lambda words: (size > 0) & (words < target))
-    return planned.withColumn("positions", F.transform(demanded, lambda words: _moment(words / target)))
+
+def _fill_gaps(planned: DataFrame, max_epochs: int) -> DataFrame:
+    """Each source's ``fillers``: a map from the offsets of the documents that close its gap to their starts.
+
+    The *spares* are, for each class of sizes, the first document that the last epoch has not reached. Longest first,
+    all that fit are taken. Then the shortest of the others is, if that ends nearer to the target.
+    """
+    size, target, copies = F.col("size"), F.col("target"), F.size(_fitting_starts(max_epochs))
+    is_spare = (copies < max_epochs) & (copies * F.col("source_size") <= target)
+    classes = planned.where(size > 0).groupBy("source", "target", F.floor(F.log2(size) * _CLASSES_PER_DOUBLING))
+    spare_offset = F.when(is_spare, F.col("offset"))
+    firsts = classes.agg(
+        F.sum(size * copies).alias("words"),
+        F.min(spare_offset).alias("offset"),
+        F.min_by(size, spare_offset).alias("size"),
+    )
+    spares = F.sort_array(F.collect_list(F.when(size.isNotNull(), F.struct(size, "offset")))).alias("spares")
+    sources = firsts.groupBy("source", "target").agg(F.sum("words").alias("words"), spares)
+
+    def take(state: Column, spare: Column, share_that_must_fit: float) -> Column:
+        words, fillers = state["words"], state["fillers"]
+        fits = (words + spare["size"] * share_that_must_fit <= target) & ~F.map_contains_key(fillers, spare["offset"])
+        extended = F.map_concat(fillers, F.create_map(spare["offset"], words)).alias("fillers")
+        return F.when(fits, F.struct((words + spare["size"]).alias("words"), extended)).otherwise(state)
+
+    unfilled = F.struct("words", F.create_map().cast("map<bigint, bigint>").alias("fillers"))
+    below = F.aggregate(F.reverse("spares"), unfilled, lambda state, spare: take(state, spare, 1))
+    nearest = F.aggregate("spares", below, lambda state, spare: take(state, spare, 0.5))
+    return sources.select("source", nearest["fillers"].alias("fillers"))
 
 
 def _share_out(sources: DataFrame, curriculum: Curriculum, budget: float) -> DataFrame:

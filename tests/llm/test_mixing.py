@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,6 +46,8 @@ def assert_meets_targets(plan: list, rows: list) -> None:
         assert row.taken == row.size * len(row.positions) <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= largest[name] / 2 for name in sizes)
+    for name in +sizes:
+        assert np.ptp([len(row.positions) for row in plan if row.source == name and row.size]) <= 1
 
 
 def test_query_meets_the_targets(spark, tables):
@@ -63,6 +66,18 @@ def test_excess_is_reshared_again_and_again_whatever_the_partitioning(spark, no_
     assert bag((row.doc_id, row.position) for row in mixed) == bag((r.doc_id, p) for r in plan for p in r.positions)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    sizes = [1000, 512, 256, 128, 64, 32, 16, 8, 4, 2, 1, 0]
+    rows = [(number, "word " * size, None, name) for number, (name, size) in enumerate(product("abcdefgh", sizes))]
+    plan = plan_mix(documents(spark, rows), Curriculum([(1,)], budget=1 + 700 / sum(sizes))).collect()
+    for name in "abcdefgh":
+        copies = sorted((position, row.size) for row in plan if row.source == name for position in row.positions)
+        positions, taken = np.array(copies).T
+        unused = [row.size for row in plan if row.source == name and len(row.positions) == 1]
+        assert abs(taken.sum() - sum(sizes) - 700) <= min(unused) / 2
+        assert positions == pytest.approx((taken.cumsum() - taken / 2) / (sum(sizes) + 700))
+
+
 def test_positions_invert_the_demand_and_rows_come_in_their_order(spark):
     schedules = {"early": (2, 0), "late": (0, 0, 4), "steady": (1,)}
     rows = [(number, "two words", None, [*schedules, "unnamed"][number % 4]) for number in range(400)]
