@@ -7,8 +7,10 @@ staged first, and if it is killed while they are being swapped, the next write t
 import json
 import secrets
 from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,6 +46,13 @@ _PARTITIONED_INSERT = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
+# Inserts without rows have no files to commit. They can overlap if none tidies up or marks the folder that they share.
+_OVERLAPPING_INSERTS = {
+    "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+_INSERTS_AT_ONCE = 16
+
 
 def open_for_writing(spark: SparkSession, table: Table, schema: StructType) -> bool:
     """Register the table if need be, finish any rewrite that a killed run has staged, and tell whether it existed."""
@@ -181,13 +190,16 @@ def _in_table_columns(rows: DataFrame, table: Table) -> DataFrame:
 @contextmanager
 def _write_settings(rows: DataFrame, table: Table) -> Iterator[None]:
     spark = rows.sparkSession
-    # Under Hadoop's default attempt number, a commit would also publish the files that a killed write left behind.
-    own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    with settings(spark, own_attempt | scan_settings(spark)):
+    with settings(spark, _own_attempt() | scan_settings(spark)):
         with settings(spark, _PARTITIONED_INSERT | _task_size(rows) if table.partition_by else {}):
             yield
 
 
+def _own_attempt() -> dict[str, str]:
+    """Under Hadoop's default attempt number, a commit would also publish the files that a killed write left behind."""
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 def _task_size(rows: DataFrame) -> dict[str, str]:
     """Unless the session names a size, cut hot partitions small enough that every core gets a share of the write."""
     spark = rows.sparkSession
@@ -217,13 +229,23 @@ def _empty_partitions(spark: SparkSession, table: Table, keys: Collection[Partit
     """Overwrite the partitions with no rows before unlisting them, so that reads by location agree with the catalog."""
     stored = read_partitions(spark, table, keys)
     nulls = ", ".join(["NULL"] * (len(stored.columns) - len(table.partition_by)))
-    partitions, values = [], {}
+    partitions = {}
     for number, key in enumerate(partition_keys(stored, table.partition_by)):
         markers = [f"key{number}_{index}" for index in range(len(key))]
-        values |= dict(zip(markers, key))
         equalities = (f"{quote_name(name)} = :{marker}" for name, marker in zip(table.partition_by, markers))
-        partitions.append(f"PARTITION ({', '.join(equalities)})")
+        partitions[f"PARTITION ({', '.join(equalities)})"] = dict(zip(markers, key), name=table.name)
+
+    def empty(partition: str) -> None:
+        spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) {partition} SELECT {nulls} LIMIT 0", partitions[partition])
+
     if partitions:
-        inserts = " ".join(f"INSERT OVERWRITE IDENTIFIER(:name) {partition} SELECT {nulls}" for partition in partitions)
-        spark.sql(f"FROM range(0) {inserts}", {"name": table.name, **values})
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {', '.join(partitions)}", {"name": table.name, **values})
+        *overlapping, last = partitions
+        with settings(spark, _own_attempt()):
+            with settings(spark, _OVERLAPPING_INSERTS), ThreadPoolExecutor(_INSERTS_AT_ONCE) as pool:
+                # Wrapped one by one, the inserts each get a copy of the caller's job group and other properties.
+                inserts = [pool.submit(inheritable_thread_target(spark)(empty), partition) for partition in overlapping]
+                for insert in inserts:
+                    insert.result()
+            empty(last)
+        values = {marker: value for arguments in partitions.values() for marker, value in arguments.items()}
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {', '.join(partitions)}", values)

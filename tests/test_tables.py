@@ -5,11 +5,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ridelog import filesystem
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.sinks.catalog import create_table_as, drop_table
 from ridelog.sinks.changes import append_missing, replace_where, upsert_summary
 from ridelog.sinks.compaction import compact
-from ridelog.sinks.tables import write_table
+from ridelog.sinks.tables import replace_partitions, write_table
 from ridelog.sources.literals import literal_rows
 from ridelog.sources.tables import open_table, read_location, read_partitions, read_table
 from tests.compare import bag
@@ -48,6 +49,17 @@ def test_overwrite_keeps_other_partitions_of_a_table_registered_elsewhere(spark,
     assert bag(read_table(spark, table)) == bag([(1, "a"), (3, "b")])
 
 
+def test_many_partitions_are_emptied_together_and_leave_nothing_behind(spark, frame, table):
+    days = [*AWKWARD_KEYS, *map(str, range(30))]
+    write_table(frame((-1, "kept"), *enumerate(days)), table)
+    untouched = files_of(spark, table, "day = 'kept'")
+    replace_partitions(frame(), table, {(day,) for day in days})
+    assert bag(read_table(spark, table)) == bag(read_location(spark, table)) == bag([(-1, "kept")])
+    assert files_of(spark, table) == untouched
+    assert bag(spark.sql(f"SHOW PARTITIONS {table.name}")) == bag([("day=kept",)])
+    assert {path.split("/")[-1] for path in filesystem.find(spark, table.location, "*")} <= {"day=kept", "_SUCCESS"}
+
+
 def test_two_keys_select_and_replace_exact_pairs(spark, frame, layout):
     table, schema = layout.table("pairs", ["day", "kind"]), "n int, day string, kind int"
     write_table(frame((1, "a", 1), (2, "a", None), (3, "b", 1), (4, "b", None), schema=schema), table)
