@@ -3,8 +3,12 @@
 A text's features are the presence of its words, word pairs and skip-grams, hashed to 40 bits. So large a space keeps
 a long harmless text from colliding with the few features that matter. It costs nothing, because the L1 penalty leaves
 nearly all weights at zero and only the others are broadcast.
+
+In an inflecting language an insult has many forms, each too rare to be learned. So a *stem*, the beginning that
+different words of one text share, counts as one more word of that text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +27,7 @@ from ridelog.llm.training import TrainingShards, sample_examples
 from ridelog.llm.words import NOT_ALPHANUMERIC, Words, extend_hashes
 
 _FEATURE_BITS = 40
+_STEM_LETTERS = range(3, 9)
 _INTERCEPT = 0  # the feature that every text has
 _PROMISING_SHARE = 1 / 16  # how far towards a weight a feature must have come to be remembered for the next epoch
 
@@ -117,16 +122,41 @@ def _features(texts: pa.Array, max_skip: int) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a feature, as the number of its text and its hash."""
     words = Words.of_any_script(texts, NOT_ALPHANUMERIC)
     vocabulary, codes = words.encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[codes]
+    hashes = _hashes(vocabulary)[codes]
     owners = [np.arange(len(texts), dtype=np.int32), words.owners]
     features = [np.full(len(texts), _INTERCEPT, np.uint64), hashes]
     for distance in range(1, max_skip + 2):
         same_text = words.owners[distance:] == words.owners[:-distance]
         owners.append(words.owners[distance:][same_text])
         features.append(extend_hashes(hashes[:-distance] + np.uint64(distance), hashes[distance:])[same_text])
+    for stem_owners, stems in _shared_stems(vocabulary, words.owners, codes):
+        owners.append(stem_owners)
+        features.append(stems)
     return np.concatenate(owners), (np.concatenate(features) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
 
+def _shared_stems(vocabulary: pa.Array, owners: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length: the texts in which two different, longer words begin alike, and the hashes of those stems."""
+    # Among a text's distinct words in alphabetical order, those with the same stem are neighbours.
+    order = pc.sort_indices(vocabulary).to_numpy()
+    owners, ranks = distinct_pairs(owners, np.argsort(order)[codes])
+    vocabulary = vocabulary.take(order)
+    lengths = pc.utf8_length(vocabulary).to_numpy()
+    for letters in _STEM_LETTERS:
+        longer = lengths[ranks] > letters
+        owners, ranks = owners[longer], ranks[longer]
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, letters).dictionary_encode()
+        numbers = stems.indices.to_numpy()[ranks]
+        first = is_first(owners) | is_first(numbers)
+        second = ~first & np.roll(first, 1)
+        shared, slots = np.unique(numbers[second], return_inverse=True)
+        yield owners[second].astype(np.int32), extend_hashes(_hashes(stems.dictionary.take(shared)), letters)[slots]
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def _learn_shard(ftrl: Ftrl, state: pa.Table, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
     """Continue from ``state`` through one shard, example by example, and return the state that results.
 
