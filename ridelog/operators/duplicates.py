@@ -5,14 +5,30 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.text import quote_name
 from ridelog.operators.ranking import top_per_group
+from ridelog.scratch import materialize_as_parquet
+from ridelog.session import MOST_SPLIT_BYTES, input_bytes, settings, shuffle_partitions, small_splits
 
 # Of two messages about one ride, the one that is greater in these columns is the later.
 MESSAGE_ORDER = ("sent_at", "message_id")
 
+# Spark takes an input of unknown size to be endless. Only the session's own setting goes beyond this many partitions.
+_MOST_ESTIMATED_SPLITS = 2000
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct row, with its number of ``copies``. Copies collapse before the shuffle."""
-    return rows.groupBy(*map(quote_name, rows.columns)).agg(F.count("*").alias("copies"))
+    """One row per distinct row, with its number of ``copies``. Copies collapse before the shuffle.
+
+    Each task holds all its distinct rows, so a large input is counted in small tasks. Their sizes apply only during
+    this call, which therefore stores the result in the shared folder.
+    """
+    spark = rows.sparkSession
+    counted = rows.groupBy(*map(quote_name, rows.columns)).agg(F.count("*").alias("copies"))
+    if rows.isStreaming or (splits := input_bytes(rows) // MOST_SPLIT_BYTES) <= 1:
+        return counted
+    # Few rides are copies, so they need as many tasks after the shuffle as before it.
+    partitions = max(shuffle_partitions(spark), min(splits, _MOST_ESTIMATED_SPLITS))
+    with settings(spark, small_splits(spark) | {"spark.sql.shuffle.partitions": str(partitions)}):
+        return materialize_as_parquet(counted).rows
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:

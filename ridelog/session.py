@@ -19,6 +19,9 @@ _SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 # On a single machine, listing folders with a task for each only adds delay.
 _LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
+# Rides take twenty times their Parquet size in memory. This is up to 400,000 of them, or 100 MB.
+MOST_SPLIT_BYTES = 4 * 1024**2
+
 
 def build_session(app_name: str = "ridelog", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and catalog are left to ``spark-submit`` or to ``overrides``."""
@@ -43,6 +46,12 @@ def scan_settings(spark: SparkSession) -> dict[str, str]:
     return unless_set(spark, _SPLITS | (_LOCAL_LISTING if is_local(spark) else {}))
 
 
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """How to split files for tasks that hold all the rows they read. The session's own size stands if it is smaller."""
+    own_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {"spark.sql.files.maxPartitionBytes": str(min(own_size, MOST_SPLIT_BYTES))}
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings on which the session's owner has made no choice."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
