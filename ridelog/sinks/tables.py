@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ridelog import filesystem
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.session import input_bytes, scan_settings, settings, unless_set
+from ridelog.session import input_bytes, scan_settings, settings, small_splits, unless_set
 from ridelog.sinks.catalog import ensure_table, recover_partitions, widen_table
 from ridelog.sinks.staging import Staging
 from ridelog.sources.literals import literal_rows
@@ -31,9 +31,9 @@ WRITE_MODES = ("overwrite", "append", "ignore", "error")
 # with it. Adaptive execution then merges and splits them by size.
 _SHUFFLE_PARTITIONS = 1024
 
-# The range of shuffled bytes that one task writes. The upper end makes Parquet files of about 100 MB.
+# The range of shuffled bytes that one task writes. The upper end is a million rides, which take 300 MB to sort.
 _LEAST_TASK_BYTES = 1024**2
-_MOST_TASK_BYTES = 256 * 1024**2
+_MOST_TASK_BYTES = 64 * 1024**2
 
 FILE_NO = "_file_no"
 
@@ -44,6 +44,8 @@ _PARTITIONED_INSERT = {
     "spark.sql.adaptive.enabled": "true",
     # Many small partitions cost time per file, not per byte, so they should not be merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # One task reads a whole row group, so a hot partition needs many of them to be split when it is read again.
+    "parquet.block.row.count.limit": "250000",
 }
 
 # Inserts without rows have no files to commit. They can overlap if none tidies up or marks the folder that they share.
@@ -189,8 +191,10 @@ def _in_table_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 @contextmanager
 def _write_settings(rows: DataFrame, table: Table) -> Iterator[None]:
+    """A partitioned write reads small splits: a task buffers its whole split, and its share of a day stays together."""
     spark = rows.sparkSession
-    with settings(spark, _own_attempt() | scan_settings(spark)):
+    splits = small_splits(spark) if table.partition_by else {}
+    with settings(spark, _own_attempt() | scan_settings(spark) | splits):
         with settings(spark, _PARTITIONED_INSERT | _task_size(rows) if table.partition_by else {}):
             yield
 

@@ -2,12 +2,17 @@
 
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.operators.duplicates import count_copies
+from ridelog.plans.withdrawal import deliver_days, withdraw
+from ridelog.schema import DAY, RIDE_COLUMNS
 from ridelog.session import settings
+from ridelog.sinks.tables import write_table
+from ridelog.sources.tables import read_table
 from tests.compare import bag
 
 ROWS = 24_000
@@ -36,6 +41,11 @@ def with_reader(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reader", F.spark_partition_id())
 
 
+def as_rides_of_one_day(rows: DataFrame) -> DataFrame:
+    """Add made-up ride columns that are the same in every row."""
+    return rows.withColumns(dict.fromkeys(RIDE_COLUMNS, F.lit("1")) | {DAY: F.lit("2024-05-06")})
+
+
 def largest_group(rows: DataFrame, column: str) -> int:
     """The most rows that share a value of the column."""
     return rows.groupBy(column).count().agg(F.max("count")).first()[0]
@@ -52,3 +62,18 @@ def test_copies_in_different_splits_add_up_and_the_session_stays_as_it_was(spark
     kinds = rows.select(F.when(F.col("id") % 3 == 0, "").when(F.col("id") == 1, "one").alias("ride.kind"))
     assert bag(count_copies(kinds)) == bag([("", 8000), ("one", 1), (None, 15_999)])
     assert spark.conf.getAll == before
+
+
+def test_a_delivery_is_read_in_small_splits(spark, layout, rows):
+    assert deliver_days(with_reader(as_rides_of_one_day(rows.drop("note"))), layout, 1) == ROWS
+    assert largest_group(read_table(spark, layout.silver), "reader") < ROWS / 4
+
+
+def test_a_hot_day_is_saved_and_restored_in_row_groups_that_tasks_can_share(spark, layout):
+    write_table(as_rides_of_one_day(spark.range(0, 300_000, numPartitions=1)), layout.silver)
+    deliver_days(as_rides_of_one_day(spark.range(1)), layout, 1)
+    assert withdraw(spark, layout, 1) == 1
+    for table in (layout.replaced_rides, layout.silver):
+        footers = [pq.read_metadata(file) for file in read_table(spark, table).inputFiles()]
+        sizes = [footer.row_group(index).num_rows for footer in footers for index in range(footer.num_row_groups)]
+        assert sum(sizes) == 300_000 and max(sizes) <= 250_000
