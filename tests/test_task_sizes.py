@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.operators.cleaning import with_ride_kind
 from ridelog.operators.duplicates import count_copies
 from ridelog.plans.withdrawal import deliver_days, withdraw
 from ridelog.schema import DAY, RIDE_COLUMNS
@@ -77,3 +78,16 @@ def test_a_hot_day_is_saved_and_restored_in_row_groups_that_tasks_can_share(spar
         footers = [pq.read_metadata(file) for file in read_table(spark, table).inputFiles()]
         sizes = [footer.row_group(index).num_rows for footer in footers for index in range(footer.num_row_groups)]
         assert sum(sizes) == 300_000 and max(sizes) <= 250_000
+
+
+@pytest.mark.parametrize(("own_size", "most_rows"), [("1g", ROWS / 4), ("1m", ROWS / 12)])
+def test_a_write_by_two_keys_takes_the_sessions_split_size_only_if_smaller(spark, layout, rows, own_size, most_rows):
+    table = layout.table("rides_by_kind", [DAY, "ride_kind"])
+    category = F.when(F.col("id") % 2 == 0, "negocio").otherwise("pessoal")
+    rides = with_ride_kind(as_rides_of_one_day(rows.drop("note")).withColumn("categoria", category))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": own_size}):
+        write_table(with_reader(rides), table)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == own_size
+    stored = read_table(spark, table)
+    assert bag(stored.groupBy("ride_kind").count()) == bag([("negocio", ROWS // 2), ("pessoal", ROWS // 2)])
+    assert largest_group(stored, "reader") < most_rows
