@@ -52,6 +52,12 @@ def small_splits(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.files.maxPartitionBytes": str(min(own_size, MOST_SPLIT_BYTES))}
 
 
+def size_setting(spark: SparkSession, key: str) -> int | None:
+    """The size that the session's owner has chosen for a setting, in bytes, or ``None`` if there is no such choice."""
+    size = spark.conf.get(key, None)
+    return None if size is None else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings on which the session's owner has made no choice."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ridelog import filesystem
 from ridelog.errors import TableExistsError, ValidationError
 from ridelog.functions.text import column_named, quote_name
-from ridelog.session import input_bytes, scan_settings, settings, small_splits, unless_set
+from ridelog.session import input_bytes, scan_settings, settings, size_setting, small_splits
 from ridelog.sinks.catalog import ensure_table, recover_partitions, widen_table
 from ridelog.sinks.staging import Staging
 from ridelog.sources.literals import literal_rows
@@ -27,14 +27,19 @@ from ridelog.table import Table
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
-# Far more shuffle partitions than a write has days, so that a small day rarely shares one with a hot day and is split
-# with it. Adaptive execution then merges and splits them by size.
-_SHUFFLE_PARTITIONS = 1024
+# Many shuffle partitions, so that few small days share one with a hot day and are split with it. Adaptive execution
+# then merges and splits them by size. Up to this number, Spark streams rows to the shuffle files. With more, a task
+# first buffers all that it reads, which is at least a row group of whatever size.
+_SHUFFLE_PARTITIONS = 200
 
 # The range of shuffled bytes that one task writes. The upper end is a million rides, which take 300 MB to sort.
 _LEAST_TASK_BYTES = 1024**2
 _MOST_TASK_BYTES = 64 * 1024**2
 
+# Every open file buffers a row group. Those of one task share the room that Parquet would give to a single one.
+_OPEN_FILES = 8
+_FILE_BUFFER_BYTES = 128 * 1024**2
+
 FILE_NO = "_file_no"
 
 _PARTITIONED_INSERT = {
@@ -46,6 +51,10 @@ _PARTITIONED_INSERT = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     # One task reads a whole row group, so a hot partition needs many of them to be split when it is read again.
     "parquet.block.row.count.limit": "250000",
+    # What one task has read of a hot partition cannot be split, so it is streamed to its file instead of being sorted.
+    # Only a task that meets this many partitions sorts the rest of its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
+    "parquet.block.size": str(_FILE_BUFFER_BYTES // _OPEN_FILES),
 }
 
 # Inserts without rows have no files to commit. They can overlap if none tidies up or marks the folder that they share.
@@ -191,7 +200,7 @@ def _in_table_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 @contextmanager
 def _write_settings(rows: DataFrame, table: Table) -> Iterator[None]:
-    """A partitioned write reads small splits: a task buffers its whole split, and its share of a day stays together."""
+    """A partitioned write reads small splits, since a split's share of a day stays together in one writing task."""
     spark = rows.sparkSession
     splits = small_splits(spark) if table.partition_by else {}
     with settings(spark, _own_attempt() | scan_settings(spark) | splits):
@@ -205,11 +214,11 @@ def _own_attempt() -> dict[str, str]:
 
 
 def _task_size(rows: DataFrame) -> dict[str, str]:
-    """Unless the session names a size, cut hot partitions small enough that every core gets a share of the write."""
-    spark = rows.sparkSession
+    """The session's size for a task, or else one that gives every core a share, but no more than a task should sort."""
+    spark, key = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     per_core = input_bytes(rows) // spark.sparkContext.defaultParallelism
-    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-    return unless_set(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)})
+    task_bytes = size_setting(spark, key) or max(per_core, _LEAST_TASK_BYTES)
+    return {key: str(min(task_bytes, _MOST_TASK_BYTES))}
 
 
 def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:

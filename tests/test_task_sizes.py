@@ -1,10 +1,12 @@
 """Tasks that hold their rows in memory get a bounded share of the input, however few cores there are."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.operators.cleaning import with_ride_kind
@@ -52,6 +54,25 @@ def largest_group(rows: DataFrame, column: str) -> int:
     return rows.groupBy(column).count().agg(F.max("count")).first()[0]
 
 
+def most_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Run the action with an event log in the folder, and return the most bytes that Spark granted one of its tasks."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return max(event["Task Metrics"]["Peak On Heap Execution Memory"] for event in events if "Task Metrics" in event)
+
+
 def test_copies_are_counted_in_small_tasks_on_both_sides_of_the_shuffle(rows):
     counted = count_copies(with_reader(rows))
     assert largest_group(counted, "reader") < ROWS / 4
@@ -91,3 +112,32 @@ def test_a_write_by_two_keys_takes_the_sessions_split_size_only_if_smaller(spark
     stored = read_table(spark, table)
     assert bag(stored.groupBy("ride_kind").count()) == bag([("negocio", ROWS // 2), ("pessoal", ROWS // 2)])
     assert largest_group(stored, "reader") < most_rows
+
+
+def test_no_task_holds_a_large_row_group_in_memory(spark, layout, tmp_path):
+    table, folder = layout.table("rides_by_kind", [DAY, "ride_kind"]), str(tmp_path / "rides")
+    category = F.when(F.col("id") % 100 == 0, "pessoal").otherwise("negocio")
+    as_rides_of_one_day(spark.range(0, 10**6, numPartitions=1)).withColumn("categoria", category).write.parquet(folder)
+    rides = with_ride_kind(spark.read.parquet(folder))
+    assert [pq.read_metadata(file).num_row_groups for file in rides.inputFiles()] == [1]
+    assert most_task_memory(spark, tmp_path, lambda: write_table(rides, table)) < 100 * 1024**2
+    stored = read_table(spark, table)
+    assert bag(stored.groupBy("ride_kind").count()) == bag([("negocio", 990_000), ("pessoal", 10_000)])
+
+
+@pytest.mark.parametrize(("own_size", "most_rows"), [("1g", 4 * ROWS), ("8m", ROWS / 2)])
+def test_a_write_takes_the_sessions_task_size_only_if_small(spark, layout, rows, own_size, most_rows):
+    twice = as_rides_of_one_day(rows.union(rows))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": own_size}):
+        before = spark.conf.getAll
+        assert write_table(twice.union(twice).union(twice), layout.silver) == 6 * ROWS
+        assert spark.conf.getAll == before
+    assert largest_group(read_table(spark, layout.silver), "_metadata.file_name") < most_rows
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_one_file_for_each(spark, layout):
+    table = layout.table("numbers", ["key"])
+    write_table(spark.range(0, 600, numPartitions=1).withColumn("key", F.col("id") % 30), table, rebalance=False)
+    stored = read_table(spark, table)
+    assert bag(stored) == bag([(number, number % 30) for number in range(600)])
+    assert len(stored.inputFiles()) == 30
