Compact a day's files without shuffling its rows

Symptom: silver_compaction shuffled 302 MB for 36 MB of input.
Evidence: 67 MB came from compaction, which mixed the days in its staged copy and then shuffled 1.0 million rides to separate them again; the appends account for the other 234 MB.
Fix: Read each day in one task per file that it needs, stage it by partition and copy the staged files one by one. Only tiny days and days with an oversized file are still shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 685 s, shuffle 3.39 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.90 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2862 -> 2976 s, shuffle 23.83 -> 14.02 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 8.10 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 660 -> 666 s, shuffle 3.27 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.85 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,5 +1,7 @@
 """Merging the small files that appends leave behind."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ ROWS_PER_FILE = 5_000_000  # about 100 MB of rides
 _LEAST_CORE_SHARE = 250_000
 # Files go to tasks by hash. With more tasks than full files, few tasks get two of them.
 _TASKS_PER_FILE = 3
+# A smaller partition is not worth a scan and a task of its own.
+_LEAST_OWN_SCAN_ROWS = 10_000
+# Each such scan is a branch of the plan. One rewrite takes this many, or one for each core.
+_SCANS_PER_REWRITE = 100
+# Merged files get equally many splits, so a split of tiny files should hold nearly as many rows as any other.
+_EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "4k"}
 
 
 def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -40,24 +48,40 @@ def compact(spark: SparkSession, table: Table, rows_per_file: int = ROWS_PER_FIL
 
 
 def _rewrite_scattered(spark: SparkSession, table: Table, census: Materialized, rows_per_file: int) -> None:
-    """Deal the rows of each partition with too many files out to those it needs, by a hash of where they lie now."""
+    """Read each partition with too many files in one task for each file that it needs.
+
+    Only tiny partitions are shuffled instead, and those with a file that is too large and has to be cut.
+    """
     table_rows, cores = census.metrics["table_rows"] or 0, spark.sparkContext.defaultParallelism
     file_rows = min(rows_per_file, max(table_rows // cores, _LEAST_CORE_SHARE))
-    needed = ceiling_quotient(F.col("row_count"), file_rows)
-    scattered = census.narrow(lambda rows: rows.where(F.col("files") > needed).select("_key", needed.alias("_needed")))
-    keys = partition_keys(scattered.rows.select("_key.*"), table.partition_by)
-    if not keys:
-        return
+    needed = ceiling_quotient(F.col("row_count"), file_rows).alias("_needed")
+    scattered = census.narrow(lambda rows: rows.where(F.col("files") > needed))
+    own_scan = (F.col("row_count") >= _LEAST_OWN_SCAN_ROWS) & (F.col("most_file_rows") <= file_rows)
+    parts = [
+        read_partitions(spark, table, [tuple(key)]).coalesce(files)
+        for key, files in scattered.rows.where(own_scan).select("_key", needed).collect()
+    ]
+    others = scattered.narrow(lambda rows: rows.where(~own_scan).select("_key", needed))
+    if keys := partition_keys(others.rows.select("_key.*"), table.partition_by):
+        tasks = max(table_rows // file_rows, cores) * _TASKS_PER_FILE
+        parts.append(_dealt_to_files(read_partitions(spark, table, keys), table, others, tasks))
+    at_once = max(_SCANS_PER_REWRITE, cores)
+    with settings(spark, _EVEN_SPLITS):
+        for start in range(0, len(parts), at_once):
+            rewrite_files(reduce(DataFrame.unionByName, parts[start : start + at_once]), table)
+
+
+def _dealt_to_files(rows: DataFrame, table: Table, needed: Materialized, tasks: int) -> DataFrame:
+    """Deal each partition's rows out to the files that it needs, by a hash of where they lie now."""
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    rows = read_partitions(spark, table, keys).withColumns({"_key": F.struct(*table.partition_by), "_row": position})
-    tasks = max(table_rows // file_rows, cores) * _TASKS_PER_FILE
-    dealt = join_lookup(rows, scattered, ["_key"]).withColumn(FILE_NO, F.pmod("_row", "_needed"))
-    rewrite_files(dealt.drop("_key", "_row", "_needed"), table, tasks)
+    placed = rows.withColumns({"_key": F.struct(*table.partition_by), "_row": position})
+    dealt = join_lookup(placed, needed, ["_key"]).withColumn(FILE_NO, F.pmod("_row", "_needed"))
+    return dealt.drop("_key", "_row", "_needed").repartition(tasks, *table.partition_by, FILE_NO).drop(FILE_NO)
 
 
 def _file_census(spark: SparkSession, table: Table) -> DataFrame:
     """Rows and files per partition. The keys are packed in a struct, where null joins with null."""
     files = read_table(spark, table).groupBy(*table.partition_by, "_metadata.file_name").count()
     return files.groupBy(F.struct(*table.partition_by).alias("_key")).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("files")
+        F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("most_file_rows")
     )

@@ -57,6 +57,11 @@ _PARTITIONED_INSERT = {
     "parquet.block.size": str(_FILE_BUFFER_BYTES // _OPEN_FILES),
 }
 
+# Spark would otherwise run a union of one-task parts as a single task.
+_PARTS_APART = {"spark.sql.unionOutputPartitioning": "false"}
+# No file is split, and none shares a task with another.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 # Inserts without rows have no files to commit. They can overlap if none tidies up or marks the folder that they share.
 _OVERLAPPING_INSERTS = {
     "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
@@ -133,20 +138,24 @@ def rewrite_partitions(rows: DataFrame, table: Table, keys: Collection[Partition
     _rewrite(rows, table, keys)
 
 
-def rewrite_files(rows: DataFrame, table: Table, tasks: int) -> None:
-    """Like ``rewrite_partitions`` for the rows' partitions, with at most one file per value of ``FILE_NO``."""
-    _open_partitioned(rows.drop(FILE_NO), table)
-    _rewrite(rows, table, (), tasks)
+def rewrite_files(rows: DataFrame, table: Table) -> None:
+    """Like ``rewrite_partitions`` for the rows' partitions, but unshuffled: each task makes one file per partition."""
+    _open_partitioned(rows, table)
+    _rewrite(rows, table, (), by_file=True)
 
 
-def _rewrite(rows: DataFrame, table: Table, keys: Collection[PartitionKey], tasks: int = 0) -> None:
+def _rewrite(rows: DataFrame, table: Table, keys: Collection[PartitionKey], by_file: bool = False) -> None:
     staging = Staging.new(rows.sparkSession, table, "rewrite")
     # The staged files of an unpartitioned table become its own. Partitions are written from theirs.
     staged = rows if table.partition_by else _in_table_columns(rows, table)
     with filesystem.working_folder(staging.spark, staging.folder):
-        with settings(staging.spark, scan_settings(staging.spark)):
-            staged.write.parquet(staging.rows)
-        plan = {"schema": staged.schema.jsonValue(), "keys": list(keys), "tasks": tasks}
+        if by_file:
+            with _write_settings(staged, table), settings(staging.spark, _PARTS_APART):
+                staged.write.parquet(staging.rows, partitionBy=list(table.partition_by))
+        else:
+            with settings(staging.spark, scan_settings(staging.spark)):
+                staged.write.parquet(staging.rows)
+        plan = {"schema": staged.schema.jsonValue(), "keys": list(keys), "by_file": by_file}
         filesystem.write_text(staging.spark, f"{staging.folder}/plan.json", json.dumps(plan, default=str))
         staging.mark("pending")
         _swap_in(staging)
@@ -162,11 +171,11 @@ def _swap_in(staging: Staging) -> None:
             _insert(literal_rows(spark, [], schema), table, overwrite=True)
             staging.mark("emptied")
         staging.publish()
-    elif plan["tasks"]:
-        staged = spark.read.schema(schema).parquet(staging.rows)
-        _insert(staged.repartition(plan["tasks"], *table.partition_by, FILE_NO).drop(FILE_NO), table, overwrite=True)
+    elif plan.get("by_file"):
+        _insert(spark.read.schema(schema).parquet(staging.rows), table, overwrite=True, by_file=True)
     else:
-        _replace_partitions(spark.read.schema(schema).parquet(staging.rows), table, plan["keys"])
+        # A compaction that an earlier version left unfinished has staged its file numbers with the rows.
+        _replace_partitions(spark.read.schema(schema).parquet(staging.rows).drop(FILE_NO), table, plan["keys"])
     staging.advance("pending", "done")
 
 
@@ -187,9 +196,9 @@ def _replace_partitions(rows: DataFrame, table: Table, keys: Collection[Partitio
         _empty_partitions(rows.sparkSession, table, unwritten)
 
 
-def _insert(rows: DataFrame, table: Table, overwrite: bool) -> None:
+def _insert(rows: DataFrame, table: Table, overwrite: bool, by_file: bool = False) -> None:
     """Insert into a registered table without a shuffle: each task writes one file per partition that it holds."""
-    with _write_settings(rows, table):
+    with _write_settings(rows, table), settings(rows.sparkSession, _TASK_PER_FILE if by_file else {}):
         _in_table_columns(rows, table).write.insertInto(table.name, overwrite=overwrite)
 
 

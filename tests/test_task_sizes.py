@@ -54,8 +54,8 @@ def largest_group(rows: DataFrame, column: str) -> int:
     return rows.groupBy(column).count().agg(F.max("count")).first()[0]
 
 
-def most_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """Run the action with an event log in the folder, and return the most bytes that Spark granted one of its tasks."""
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """Run the action with an event log in the folder, and return the metrics of each of its tasks."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -70,7 +70,12 @@ def most_task_memory(spark: SparkSession, folder: Path, action: Callable[[], obj
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    return max(event["Task Metrics"]["Peak On Heap Execution Memory"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def most_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Run the action with an event log in the folder, and return the most bytes that Spark granted one of its tasks."""
+    return max(task["Peak On Heap Execution Memory"] for task in task_metrics(spark, folder, action))
 
 
 def test_copies_are_counted_in_small_tasks_on_both_sides_of_the_shuffle(rows):
