@@ -4,6 +4,8 @@ A numbered delivery records its days in ``delivered_days``, and first saves the
 ``replaced_rides``, under the number of the delivery that had brought them. Only re-sent days are thus stored twice.
 Whatever silver held before the first numbered delivery has the number null. From then on, number every delivery, in
 rising order.
+
+A file of silver or of ``replaced_rides`` holds a single day, so rides are copied between the two without a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +38,7 @@ def deliver_days(rides: DataFrame, layout: Layout, batch_no: int) -> int:
         raise ValidationError(f"delivery {batch_no} would replace days of the later {suppliers.metrics['newest']}")
     stored = join_lookup(read_partitions(spark, layout.silver, days), suppliers, [DAY], "left")
     # Days that already carry this number were saved by an earlier attempt.
-    write_table(stored.where(~F.col("batch_no").eqNullSafe(batch_no)), layout.replaced_rides)
+    write_table(stored.where(~F.col("batch_no").eqNullSafe(batch_no)), layout.replaced_rides, rebalance=False)
     delivered = literal_rows(spark, [(*day, batch_no) for day in days], _DELIVERED_DAYS_SCHEMA)
     write_table(delivered, layout.delivered_days, "append", rebalance=False)
     return write_table(rides, layout.silver)
@@ -55,7 +57,8 @@ def withdraw(spark: SparkSession, layout: Layout, batch_no: int, summarize: Tran
         before = read_table(spark, layout.delivered_days).where(partition_filter([DAY], days)).groupBy(DAY)
         saved = partition_keys(before.agg(F.max(others).alias("batch_no")), layout.replaced_rides.partition_by)
         open_for_writing(spark, layout.replaced_rides, _REPLACED_RIDES_SCHEMA)
-        replace_partitions(read_partitions(spark, layout.replaced_rides, saved).drop("batch_no"), layout.silver, days)
+        restored = read_partitions(spark, layout.replaced_rides, saved).drop("batch_no")
+        replace_partitions(restored, layout.silver, days, rebalance=False)
         rebuild_gold_days(spark, layout, days, summarize)
     replace_partitions(literal_rows(spark, [], _DELIVERED_DAYS_SCHEMA), layout.delivered_days, [(batch_no,)])
     return len(days)

@@ -89,7 +89,8 @@ def write_table(rows: DataFrame, table: Table, mode: str = "overwrite", rebalanc
             table is replaced whole. ``append`` adds the rows. ``ignore`` and ``error`` write only a new table: an
             existing one is left alone, silently or with a ``TableExistsError``.
         rebalance: Shuffle a partitioned write so that each small partition gets one file and a large one is split
-            over many tasks. Turn it off if all rows go to one partition, or each to a partition of its own.
+            over many tasks. Turn it off if all rows go to one partition, or each to a partition of its own, or if
+            they come from files that each go to a single partition.
     """
     mode = "error" if mode.lower() == "errorifexists" else mode.lower()
     if mode not in WRITE_MODES:
@@ -123,13 +124,16 @@ def append_once(rows: DataFrame, table: Table, load_no: int) -> None:
     recover_partitions(spark, table)
 
 
-def replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
+def replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey], rebalance: bool = True) -> None:
     """Make ``rows`` the whole content of the given partitions. Those that get no row end up empty and unlisted.
 
     If this is killed, run it again. For rows that are read from these very partitions, use ``rewrite_partitions``.
+
+    Args:
+        rebalance: As for ``write_table``.
     """
     _open_partitioned(rows, table)
-    _replace_partitions(rows, table, keys)
+    _replace_partitions(rows, table, keys, rebalance)
 
 
 def rewrite_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
@@ -186,12 +190,12 @@ def _open_partitioned(rows: DataFrame, table: Table) -> None:
     open_for_writing(rows.sparkSession, table, rows.schema)
 
 
-def _replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey]) -> None:
+def _replace_partitions(rows: DataFrame, table: Table, keys: Collection[PartitionKey], rebalance: bool = True) -> None:
     def as_text(key: PartitionKey) -> PartitionKey:
         return tuple(None if value is None else str(value) for value in as_stored(key))
 
     written_keys = F.collect_set(F.struct(*map(column_named, table.partition_by)))
-    written = _insert_measured(_rebalanced(rows, table), table, True, written_keys)
+    written = _insert_measured(_rebalanced(rows, table) if rebalance else rows, table, True, written_keys)
     if unwritten := set(map(as_text, keys)) - set(map(as_text, written)):
         _empty_partitions(rows.sparkSession, table, unwritten)
 

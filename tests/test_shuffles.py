@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog import filesystem
+from ridelog.plans.withdrawal import deliver_days, withdraw
+from ridelog.schema import DAY, RIDE_COLUMNS
 from ridelog.sinks import compaction, tables
 from ridelog.sinks.compaction import compact
 from ridelog.sinks.staging import Staging
@@ -29,6 +31,12 @@ def on_days(spark, days, count: int) -> DataFrame:
     return numbers.withColumn("day", F.explode(F.lit(days).cast("array<string>")))
 
 
+def rides_on(spark, days, count: int) -> DataFrame:
+    """Like ``on_days``, as made-up silver rows that have ``n`` in every ride column."""
+    cells = [F.col("n").cast("string").alias(name) for name in RIDE_COLUMNS]
+    return on_days(spark, days, count).select(*cells, F.col("day").alias(DAY))
+
+
 def copies(rows: DataFrame):
     """Each distinct row with its number of copies."""
     return bag(rows.groupBy(*rows.columns).count())
@@ -88,3 +96,24 @@ def test_a_compaction_staged_with_file_numbers_is_finished(spark, table):
     staging.mark("pending")
     compact(spark, table)
     assert bag(read_table(spark, table)) == bag(rows)
+
+
+def test_replaced_days_are_saved_and_restored_without_a_shuffle(spark, layout, tmp_path):
+    first = rides_on(spark, [*AWKWARD_KEYS, "untouched"], 5000)
+    write_table(first, layout.silver)
+
+    def deliver_and_withdraw() -> None:
+        deliver_days(rides_on(spark, [*AWKWARD_KEYS, "new"], 1), layout, 1)
+        assert withdraw(spark, layout, 1) == len(AWKWARD_KEYS) + 1
+
+    assert shuffled_rows(task_metrics(spark, tmp_path, deliver_and_withdraw)) < 1000
+    assert copies(read_table(spark, layout.silver)) == copies(read_location(spark, layout.silver)) == copies(first)
+
+
+@pytest.mark.parametrize("days", [[], ["new"], ["", *map(str, range(100))]], ids=["none", "only new", "many"])
+def test_a_delivery_of_no_stored_day_or_of_many_tiny_ones_is_withdrawn(spark, layout, days):
+    first = rides_on(spark, [None, *map(str, range(100))], 2)
+    write_table(first, layout.silver)
+    assert deliver_days(rides_on(spark, days, 1), layout, 1) == withdraw(spark, layout, 1) == len(days)
+    stored = read_table(spark, layout.silver)
+    assert bag(stored) == bag(first) and len(stored.inputFiles()) == 101
