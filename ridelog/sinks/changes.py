@@ -75,6 +75,7 @@ def replace_versions(rows: DataFrame, versions: DataFrame, table: Table, within:
     """Bring some records of a partitioned table to their current versions, and return how many rows were added.
 
     Only partitions that hold an outdated version are rewritten. New versions are appended, unless they are there.
+    A join of keys and versions settles both, so whole rows are joined only if one of them is stored already.
 
     Args:
         rows: The current version of each record that still exists.
@@ -84,14 +85,18 @@ def replace_versions(rows: DataFrame, versions: DataFrame, table: Table, within:
     spark, (key, version) = rows.sparkSession, versions.columns
     open_for_writing(spark, table, rows.schema)
     widen_table(spark, table, rows.schema)
-
-    def judged(stored: DataFrame) -> DataFrame:
-        return stored.where(F.col(key).isNotNull()).join(versions.toDF(key, "_current"), key, "left")
-
+    current = versions.toDF(key, "_current")
     outdated = F.col("_current").isNotNull() & ~F.col("_current").eqNullSafe(F.col(version))
-    if stale := partition_keys(judged(read_partitions(spark, table, within)).where(outdated), table.partition_by):
+    keyed = read_partitions(spark, table, within).where(F.col(key).isNotNull())
+    matches = keyed.join(current, key).withColumn("_outdated", outdated)
+    # Spark would shuffle all the versions before it finds that there is nothing to join them with.
+    found = set() if keyed.isEmpty() else partition_keys(matches, [*table.partition_by, "_outdated"])
+    stale = {tuple(partition) for *partition, is_outdated in found if is_outdated}
+    holding_current = {tuple(partition) for *partition, is_outdated in found if not is_outdated}
+    if stale:
         stored = read_partitions(spark, table, stale)
         # Rows without a key may be most of the table, and would all meet in one task of the join.
-        kept = stored.where(F.col(key).isNull()).unionByName(judged(stored).where(~outdated).drop("_current"))
+        judged = stored.where(F.col(key).isNotNull()).join(current, key, "left")
+        kept = stored.where(F.col(key).isNull()).unionByName(judged.where(~outdated).drop("_current"))
         rewrite_partitions(kept, table, stale)
-    return append_missing(rows, table, key, within)
+    return append_missing(rows, table, key, holding_current)

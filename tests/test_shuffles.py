@@ -1,4 +1,4 @@
-"""Rows that already lie together by partition reach their files without a shuffle, and all of them arrive."""
+"""Changes to stored tables shuffle whole rows only where they must, and all rows arrive."""
 
 import json
 
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from ridelog import filesystem
 from ridelog.plans.withdrawal import deliver_days, withdraw
 from ridelog.schema import DAY, RIDE_COLUMNS
+from ridelog.session import settings
 from ridelog.sinks import compaction, tables
+from ridelog.sinks.changes import replace_versions
 from ridelog.sinks.compaction import compact
 from ridelog.sinks.staging import Staging
 from ridelog.sinks.tables import write_table
+from ridelog.sources.literals import literal_rows
 from ridelog.sources.tables import read_location, read_table
 from tests.compare import bag
 from tests.test_recovery import killed_in
@@ -117,3 +120,33 @@ def test_a_delivery_of_no_stored_day_or_of_many_tiny_ones_is_withdrawn(spark, la
     assert deliver_days(rides_on(spark, days, 1), layout, 1) == withdraw(spark, layout, 1) == len(days)
     stored = read_table(spark, layout.silver)
     assert bag(stored) == bag(first) and len(stored.inputFiles()) == 101
+
+
+@pytest.mark.parametrize(("stored_id", "key_joins"), [(None, 0), (-1, 1), (7, 2)], ids=["no key", "other", "outdated"])
+def test_new_versions_are_shuffled_whole_only_to_be_written(spark, table, tmp_path, stored_id, key_joins):
+    """Their keys are shuffled once to look for stored versions, and once more to remove outdated ones."""
+    write_table(literal_rows(spark, [(stored_id, 1, "a")], "id long, version int, day string"), table)
+    rows = spark.range(5000).withColumns({"version": F.lit(2), "day": F.lit("a")})
+
+    def merge() -> None:
+        assert replace_versions(rows, rows.select("id", "version"), table, [("a",)]) == 5000
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(task_metrics(spark, tmp_path, merge)) < (1 + key_joins) * 5000 + 100
+
+
+def test_versions_are_replaced_among_null_and_repeated_keys(spark, table):
+    def frame(rows) -> DataFrame:
+        return literal_rows(spark, rows, "id long, version int, day string")
+
+    def merge(rows, gone=()) -> int:
+        versions = frame([*rows, *gone]).drop("day")
+        return replace_versions(frame(rows), versions, table, [("a",), ("b",), ("c",), ("d",), (None,)])
+
+    staying = [(None, None, "a"), (None, 1, "a"), (1, 1, "a"), (2, 2, None), (2, 2, None), (3, 1, "c"), (4, 2, "b")]
+    outdated = [(4, 1, "a"), (5, 1, "a"), (5, 1, "a"), (6, None, None), (7, 1, "d")]
+    held_already, added = [(2, 2, ""), (3, None, "a"), (4, 2, "b")], [(5, 2, "b"), (6, 2, None), (8, 1, "a")]
+    write_table(frame(staying + outdated), table)
+    assert merge([]) == 0
+    assert [merge(held_already + added, gone=[(7, 2, "d")]) for _ in range(2)] == [3, 0]
+    assert bag(read_table(spark, table)) == bag(read_location(spark, table)) == bag(staying + added)
